@@ -51,8 +51,8 @@ def is_one_digit_repeated(number: Column) -> Column:
 
 def embedded_cpf(name: Column) -> Column:
     """The first 11 consecutive digits of a sole trader's name, unless they are a placeholder."""
-    number = F.regexp_substr(name, F.lit("[0-9]{11}"))
-    return F.when(~is_one_digit_repeated(number), number)
+    number = F.regexp_extract(name, "[0-9]{11}", 0)
+    return F.when((number != "") & ~is_one_digit_repeated(number), number)
 
 
 def check_digit_matches(number: Column, weights: Sequence[int]) -> Column:

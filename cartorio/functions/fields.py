@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from cartorio import codes
 from cartorio.functions.numbers import integer, long_integer, null_outside
-from cartorio.functions.text import SPACE, digits, is_digits, punctuate, tidy, zero_pad
+from cartorio.functions.text import SPACE, digits, punctuate, tidy, zero_pad
+from cartorio.tuning import seldom
 
 
 def state(text: Column, allow_abroad: bool = True) -> Column:
     """One of the 27 states in upper case, or ``EX`` for abroad; else null."""
     letters = tidy(text)
     known = (*codes.STATES, codes.ABROAD) if allow_abroad else codes.STATES
-    return F.when(letters.isin(*known), letters)
+    return F.when(text.isin(*known), text).otherwise(seldom(F.when(letters.isin(*known), letters)))
 
 
 def postcode(text: Column) -> Column:
@@ -32,7 +33,7 @@ def option(text: Column) -> Column:
     """``S`` or ``N`` for the known spellings of yes and no, else null."""
     word = tidy(text)
     spelled_out = F.when(word.isin(*codes.YES_WORDS), "S").when(word.isin(*codes.NO_WORDS), "N")
-    return F.when(text.isin("S", "N"), text).otherwise(spelled_out)
+    return F.when(text.isin("S", "N"), text).otherwise(seldom(spelled_out))
 
 
 def company_size(text: Column) -> Column:
@@ -53,8 +54,7 @@ def trade_name(text: Column) -> Column:
 
 def proper_name(text: Column) -> Column:
     """The tidy name of a person or country; null if it is just a number."""
-    name = tidy(text)
-    return F.when(~is_digits(name), name)
+    return F.when(~text.rlike(rf"^{SPACE}*+[0-9]++{SPACE}*+\z"), tidy(text))
 
 
 def role(text: Column) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartorio.codes import MINOR_WORDS
 from cartorio.layouts import MISSING_TOKENS
+from cartorio.tuning import seldom
 
 # The characters with the Unicode property White_Space, as text and as a regex class.
 WHITE_SPACE = (
@@ -16,9 +19,14 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 
 
+@cache
+def _missing_tokens() -> Column:
+    return F.lit(list(MISSING_TOKENS))
+
+
 def null_if_missing(text: Column) -> Column:
     """Null where the dump wrote one of its tokens for "no value"."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~F.array_contains(_missing_tokens(), text), text)
 
 
 def trim(text: Column) -> Column:
@@ -49,7 +57,7 @@ def is_digits(text: Column) -> Column:
 def digits(text: Column) -> Column:
     """The characters 0-9 of the text, in order."""
     # Nearly every value is clean already, and matching costs a third of what replacing does.
-    return F.when(is_digits(text), text).otherwise(F.regexp_replace(text, "[^0-9]+", ""))
+    return F.when(is_digits(text), text).otherwise(seldom(F.regexp_replace(text, "[^0-9]+", "")))
 
 
 def zero_pad(text: Column, width: int) -> Column:

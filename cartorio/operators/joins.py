@@ -50,8 +50,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     if estimated_bytes(rows) < SALTING_FLOOR_BYTES:
         return None
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    # Unlike ``sample``, a filter is pushed down to the scan, so keys are only computed for the sampled rows.
+    counts = rows.where(F.rand(seed=1) < HOT_KEY_SAMPLE).groupBy(*keys).count()
+    share = F.col("count") / HOT_KEY_SAMPLE / rows.agg(F.count("*")).scalar()
     ways = F.ceil(share * 4 * shuffle_partitions(rows.sparkSession)).cast("int")
     return materialize(counts.select(*keys, ways.alias("ways")).where(F.col("ways") > 1))
 

@@ -17,6 +17,7 @@ from cartorio.session import run_together
 from cartorio.sinks.lake import Lake
 from cartorio.sources.registry import RECORD_KEYS, read_raw
 from cartorio.sources.tables import literal_table, read_code_table
+from cartorio.tuning import filter_in_place
 
 # Tables whose roots must occur in another table of the same snapshot: (source, target).
 ROOT_RELATIONS = (
@@ -82,21 +83,27 @@ def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keyed_contents(raw: DataFrame, entity: str) -> DataFrame:
+def _fingerprints(raw: DataFrame, entity: str) -> DataFrame:
+    """Each keyed row's key, and a 128-bit hash of its other fields that is shuffled in their place."""
     key = establishment_number() if entity == "estabelecimento" else root_text(company_root(F.col("cnpj_basico")))
-    contents = F.array(*(field for field in LAYOUTS[entity] if field not in _KEY_FIELDS))
-    return raw.select(
-        key.alias("record_key"), F.lit(entity).alias("entity"), "snapshot", "line_id", contents.alias("contents")
+    # The hash would skip nulls. No field that is present is empty, so that can stand for a missing one.
+    contents = F.array(*(F.coalesce(field, F.lit("")) for field in LAYOUTS[entity] if field not in _KEY_FIELDS))
+    rows = raw.select(
+        key.alias("record_key"),
+        F.lit(entity).alias("entity"),
+        "snapshot",
+        "line_id",
+        *(F.xxhash64(F.lit(half), contents).alias(half) for half in ("hash_high", "hash_low")),
     )
+    return filter_in_place(rows, F.col("record_key").isNotNull())
 
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that repeat within a dump, which would multiply panel rows, and how many variants they have."""
-    record = ["record_key", "entity", "snapshot"]
-    rows = union_all(_keyed_contents(read_raw(spark, data_dir, entity), entity) for entity in RECORD_KEYS)
-    repeats = rows.dropna(subset="record_key").groupBy(*record).agg(
+    rows = union_all(_fingerprints(read_raw(spark, data_dir, entity), entity) for entity in RECORD_KEYS)
+    repeats = rows.groupBy("record_key", "entity", "snapshot").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("contents").alias("variants"),
+        F.count_distinct("hash_high", "hash_low").alias("variants"),
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),
     )

@@ -12,7 +12,7 @@ _LISTS_WITH_USE = f"""(
         UNION ALL SELECT 'qualificacao_socio', role FROM {_ROLES}) ON list = tabela AND used = codigo
     WHERE tabela IN ('motivo', 'natureza_juridica', 'qualificacao_socio') GROUP BY ALL)"""
 
-_CATEGORY = """CASE upper(id_secao)
+ACTIVITY_CATEGORY = """CASE upper(id_secao)
     WHEN 'A' THEN 'Agricultura, Pecuária e Pesca' WHEN 'B' THEN 'Indústrias Extrativas'
     WHEN 'C' THEN 'Indústrias de Transformação' WHEN 'D' THEN 'Eletricidade e Gás'
     WHEN 'E' THEN 'Água, Esgoto e Resíduos' WHEN 'F' THEN 'Construção' WHEN 'G' THEN 'Comércio e Reparação'
@@ -130,7 +130,7 @@ FROM {_LISTS_WITH_USE}
 """
 
 CATEGORIES_BY_STATE = f"""
-SELECT snapshot, coalesce(uf, 'unknown') AS uf, {_CATEGORY} AS categoria, count(*) AS row_count
+SELECT snapshot, coalesce(uf, 'unknown') AS uf, {ACTIVITY_CATEGORY} AS categoria, count(*) AS row_count
 FROM {ESTABLISHMENTS} LEFT JOIN cnae ON id_subclasse = codigo_cnae GROUP BY 1, 2, 3
 """
 
@@ -147,7 +147,7 @@ SELECT snapshot, id_subclasse,
         'grupo': {{'id': id_grupo, 'descricao': desc_grupo}},
         'classe': {{'id': id_classe, 'descricao': desc_classe}},
         'subclasse': {{'id': id_subclasse, 'descricao': desc_subclasse}}}})::TEXT AS hierarquia,
-    {_CATEGORY} AS categoria,
+    {ACTIVITY_CATEGORY} AS categoria,
     {holds("regexp_full_match(upper(id_secao), '[B-D]')")} AS is_industrial,
     {holds("upper(id_secao) = 'G'")} AS is_comercio,
     {holds("regexp_full_match(upper(id_secao), '[H-NP-T]')")} AS is_servicos,

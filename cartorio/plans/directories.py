@@ -17,6 +17,7 @@ from cartorio.layouts import COMPANY_KEY
 from cartorio.operators.joins import broadcast_if_small, describe_code
 from cartorio.sources.registry import read_cleaned, read_raw, read_standing, with_standing_company
 from cartorio.sources.tables import read_code_table
+from cartorio.tuning import filter_in_place
 
 
 def _regime_columns(regime: str) -> list[Column]:
@@ -72,14 +73,16 @@ def partner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secondary_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per establishment row and further activity, with its place in the list and its description."""
-    items = read_cleaned(spark, data_dir, "estabelecimento").select(
+    listed = read_cleaned(spark, data_dir, "estabelecimento").where(F.col("cnae_secundaria").isNotNull())
+    items = listed.select(
         "line_id",
         "snapshot",
         "cnpj_completo",
         F.col("codigo_cnae").alias("main_activity"),
         F.posexplode(F.split("cnae_secundaria", ",")).alias("place", "item"),
     )
-    activities = items.withColumn("codigo_cnae", integer(F.col("item"))).dropna(subset="codigo_cnae")
+    activities = items.withColumn("codigo_cnae", integer(F.col("item")))
+    activities = filter_in_place(activities, F.col("codigo_cnae").isNotNull())
     catalog = broadcast_if_small(read_code_table(spark, data_dir, "cnae"))
     return activities.join(catalog, F.col("codigo_cnae") == F.col("id_subclasse"), "left").select(
         "line_id",

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cartorio.operators.cleaning import clean, establishment_number, null_missing
 from cartorio.operators.history import changes, merge_snapshot, snapshots_of, versions
+from cartorio.session import run_together
 from cartorio.sinks.incremental import VersionedTable
 from cartorio.sinks.lake import Lake
 from cartorio.sources.registry import read_standing
 from cartorio.sources.tables import read_table
+from cartorio.tuning import filter_in_place
 
 WATCHED_ESTABLISHMENT_FIELDS = (
     "cep",
@@ -32,14 +34,17 @@ def upsert_establishments(spark: SparkSession, data_dir: str, output: str | None
     are quarantined. A stop during a merge leaves the state before it readable.
     """
     raw, lake = read_table(spark, data_dir, "estabelecimento"), Lake(spark, output)
-    unidentified = null_missing(raw, "estabelecimento").where(establishment_number().isNull())
-    lake.write("estabelecimento_without_number", unidentified, source=raw)
-
     key, months = "cnpj_completo", snapshots_of(raw)
+    numbered = null_missing(raw, "estabelecimento").withColumn(key, establishment_number())
+    unidentified = filter_in_place(numbered, F.col(key).isNull()).drop(key)
     dumps = clean(raw, "estabelecimento").select(key, "line_id", *CURRENT_ESTABLISHMENT_FIELDS, "snapshot")
     table = VersionedTable(spark, f"{lake.root}/estabelecimento_atual", merge_snapshot(None, dumps, key).schema)
-    for month in months:
-        table.commit(merge_snapshot(table.read(), dumps.where(F.col("snapshot") == month), key))
+
+    def merge_months() -> None:
+        for month in months:
+            table.commit(merge_snapshot(table.read(), dumps.where(F.col("snapshot") == month), key))
+
+    run_together(spark, [merge_months, lambda: lake.write("estabelecimento_without_number", unidentified, source=raw)])
     return table.read().withColumn("in_latest", F.col("last_snapshot") == max(months, default=""))
 
 

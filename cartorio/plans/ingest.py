@@ -12,15 +12,19 @@ from cartorio import codes
 from cartorio.functions.dates import date_digits, parse_date
 from cartorio.functions.text import null_if_blank
 from cartorio.layouts import ENTITIES
+from cartorio.operators.cleaning import clean
 from cartorio.operators.joins import union_all
 from cartorio.operators.transforms import Transform, apply_transforms, on_columns
 from cartorio.session import run_together
 from cartorio.sinks.catalog import publish, store_table
 from cartorio.sinks.lake import Lake
 from cartorio.sinks.text import export_json
+from cartorio.sources.delimited import is_broken, records_of
+from cartorio.sources.dump_files import read_dump_lines
 from cartorio.sources.registry import read_cleaned, read_raw
 from cartorio.sources.tables import available_code_tables
 from cartorio.storage import output_folder
+from cartorio.tuning import filter_in_place
 
 
 def ingest(
@@ -51,13 +55,37 @@ def ingest_socio(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest(spark, data_dir, "socio", output)
 
 
+def ingest_dump_files(
+    spark: SparkSession,
+    data_dir: str,
+    entity: str,
+    output: str | None = None,
+    month: str | None = None,
+    separator: str | None = None,
+    encoding: str | None = None,
+) -> DataFrame:
+    """Clean and store the extracted dump files of one entity in ``data_dir``, quarantining broken lines.
+
+    Name their ``month`` unless they lie in folders like ``snapshot=2025-01``. Separator and encoding are
+    detected per file unless given.
+    """
+    lines, lake = read_dump_lines(spark, data_dir, separator, encoding), Lake(spark, output)
+    if month is not None:
+        lines = lines.withColumn("snapshot", F.lit(month))
+    writes = [
+        partial(lake.write, entity, clean(records_of(lines, entity, "snapshot"), entity), source=lines),
+        partial(lake.write, f"{entity}_broken_lines", filter_in_place(lines, is_broken()), source=lines),
+    ]
+    return run_together(spark, writes)[0]
+
+
 def export_state_subsets(
     spark: SparkSession, data_dir: str, output: str | None = None, state: str | None = None
 ) -> DataFrame:
     """Write each state's establishments, or one state's, to a folder per month, and count what was written."""
     uf = F.col("uf")
     is_wanted = uf == codes.state_code(state) if state else uf.isNotNull()
-    rows = read_cleaned(spark, data_dir, "estabelecimento").where(is_wanted)
+    rows = filter_in_place(read_cleaned(spark, data_dir, "estabelecimento"), is_wanted)
     # Rebalancing gives small states one file each and splits the large ones over many tasks.
     rows = rows.withColumn("subfolder", F.concat(F.lit("uf_"), F.lower(uf))).hint("rebalance", "snapshot", "subfolder")
     written = Lake(spark, output).write("estabelecimento_por_uf", rows, subfolders=["subfolder"])
@@ -89,7 +117,7 @@ def export_private_companies(
 ) -> DataFrame:
     """Store the private companies as a table of their own; see ``is_private_company`` for the rules."""
     companies = read_cleaned(spark, data_dir, "empresa")
-    private = companies.where(is_private_company(rule, legal_forms))
+    private = filter_in_place(companies, is_private_company(rule, legal_forms))
     return Lake(spark, output).write("empresa_privada", private, source=companies)
 
 

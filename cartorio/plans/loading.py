@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,7 @@ class MonthLoad:
         self.run_id = time.time_ns()
         self.started = time.time()
         self.tables: dict[str, DataFrame] = {}
+        self._published_marker = f"{lake.month_folder(month)}/_PUBLISHED"
 
     def _log_folder(self, name: str) -> str:
         return f"{self.lake.root}/logs/{name}.parquet/run_id={self.run_id}"
@@ -57,10 +58,22 @@ class MonthLoad:
         return extract(landing.current_files(archives), folder)
 
     def write_tables(self, blocks: DataFrame, entities: Sequence[str]) -> DataFrame:
-        """Replace the month's entity tables, and return the run's statistics, one row per archive."""
-        blocks = blocks.where(F.col("entity").isin(*entities))
-        writes = [partial(self._write_table, blocks, entity) for entity in entities]
-        return run_together(self.lake.spark, [partial(self._write_logs, blocks), *writes])[0]
+        """Replace the month's entity tables, and return the run's statistics, one row per archive.
+
+        The catalog reads a published month in place. So if archives of such a month now fail or are gone, its
+        tables are left alone and the rows go to ``<root>/incomplete`` instead.
+        """
+        spark, blocks = self.lake.spark, blocks.where(F.col("entity").isin(*entities))
+
+        def writes(lake: Lake) -> list[Callable[[], None]]:
+            return [partial(self._write_table, lake, blocks, entity) for entity in entities]
+
+        if not storage.exists(spark, self._published_marker):
+            return run_together(spark, [partial(self._write_logs, blocks), *writes(self.lake)])[0]
+        statistics = self._write_logs(blocks)
+        is_complete = _archive_counts(statistics).where(F.col("failed_archives") == 0).count() == len(entities)
+        run_together(spark, writes(self.lake if is_complete else Lake(spark, f"{self.lake.root}/incomplete")))
+        return statistics
 
     def run(self, deliveries: DataFrame, entities: Sequence[str]) -> DataFrame:
         """Extract and write in one go. The extracted text is not kept."""
@@ -80,6 +93,7 @@ class MonthLoad:
         stored = dict(zip(code_tables, run_together(spark, writes)))
         for entity, rows in self.tables.items():
             stored[entity] = StoredTable(self.lake.folder(entity, self.month), rows.drop("snapshot").schema)
+        storage.touch(spark, self._published_marker)
         created = len(publish(self.lake, stored, database))
         entry = literal_table(
             spark,
@@ -90,8 +104,8 @@ class MonthLoad:
         entry.write.parquet(self._log_folder("run_log"), mode="append")
         return created == len(stored)
 
-    def _write_table(self, blocks: DataFrame, entity: str) -> None:
-        self.tables[entity] = self.lake.write_month(entity, self.month, cleaned_records(blocks, entity))
+    def _write_table(self, lake: Lake, blocks: DataFrame, entity: str) -> None:
+        self.tables[entity] = lake.write_month(entity, self.month, cleaned_records(blocks, entity))
 
     def _write_logs(self, blocks: DataFrame) -> DataFrame:
         quarantined = store(broken_lines(blocks), self._log_folder("broken_lines"))

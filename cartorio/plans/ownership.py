@@ -9,18 +9,19 @@ from cartorio.functions.documents import CNPJ_LENGTH, company_root
 from cartorio.functions.text import digits
 from cartorio.operators.graph import connected_components, reachable_ends
 from cartorio.sources.registry import read_raw
+from cartorio.tuning import filter_in_place
 
 
 def ownership_links(raw_partners: DataFrame) -> DataFrame:
     """A link from each held company (``source``) to each partner that is another company (``target``)."""
-    document = F.col("cnpj_cpf_socio")
-    is_company = (F.octet_length(document) >= CNPJ_LENGTH) & (F.length(digits(document)) == CNPJ_LENGTH)
-    links = raw_partners.where(is_company).select(
+    long_enough = raw_partners.where(F.octet_length("cnpj_cpf_socio") >= CNPJ_LENGTH)
+    number = F.col("number")
+    links = long_enough.withColumn("number", digits(F.col("cnpj_cpf_socio"))).select(
         "snapshot",
         company_root(F.col("cnpj_basico")).alias("source"),
-        company_root(F.substring(digits(document), 1, 8)).alias("target"),
+        F.when(F.length(number) == CNPJ_LENGTH, company_root(F.substring(number, 1, 8))).alias("target"),
     )
-    return links.where(F.col("source") != F.col("target"))
+    return filter_in_place(links, F.col("source") != F.col("target"))
 
 
 def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

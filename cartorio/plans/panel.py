@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartorio import codes
-from cartorio.functions.classify import regime_standing
-from cartorio.functions.labels import all_that_hold, any_of, flag, label
+from cartorio.functions.classify import activity_category, regime_standing
+from cartorio.functions.labels import all_that_hold, any_of, first_that_holds, flag, label
 from cartorio.functions.numbers import percent
 from cartorio.layouts import PANEL_ENTITIES
 from cartorio.operators.history import snapshots_of
+from cartorio.operators.joins import broadcast_if_small
 from cartorio.operators.panel import (
     PANEL_CODE_TABLES,
     PANEL_COMPRESSION,
@@ -29,7 +30,7 @@ from cartorio.sinks.incremental import MonthlyHistory
 from cartorio.sinks.lake import Lake
 from cartorio.sinks.text import export_csv
 from cartorio.sources.registry import read_cleaned
-from cartorio.sources.tables import available_code_tables
+from cartorio.sources.tables import available_code_tables, read_code_table
 from cartorio.storage import output_folder
 
 STANDARD_EXTRACTS = {
@@ -87,6 +88,16 @@ def panel_extracts(
     return stored.where(F.col("extract_name").isin(*extracts))
 
 
+def panel_with_activities(spark: SparkSession, data_dir: str, keep: PanelFilter | None = None) -> DataFrame:
+    """The panel with the description and the main category of each establishment's activity."""
+    panel, activities = read_panel(spark, data_dir, keep), broadcast_if_small(read_code_table(spark, data_dir, "cnae"))
+    return panel.join(activities, F.col("codigo_cnae") == F.col("id_subclasse"), "left").select(
+        *panel.columns,
+        F.coalesce("desc_subclasse", F.lit(codes.NOT_INFORMED)).alias("descricao_cnae"),
+        activity_category(F.col("id_secao")).alias("categoria_cnae"),
+    )
+
+
 def export_panel_csv(
     spark: SparkSession,
     data_dir: str,
@@ -156,3 +167,9 @@ def validate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = read_panel(spark, data_dir).groupBy("snapshot").agg(F.count("*").alias("checked_rows"), *violations)
     by_field = counts.unpivot(["snapshot", "checked_rows"], list(checks), "field", "violations")
     return by_field.select("snapshot", "field", "checked_rows", "violations")
+
+
+def first_error_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's panel rows by the first field whose rule they break; null stands for the valid rows."""
+    error = first_that_holds(panel_checks()).alias("error")
+    return read_panel(spark, data_dir).groupBy("snapshot", error).agg(F.count("*").alias("row_count"))

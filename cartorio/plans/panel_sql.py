@@ -1,5 +1,6 @@
 """The results of ``panel`` in DuckDB SQL."""
 
+from cartorio.plans.code_profiles_sql import ACTIVITY_CATEGORY
 from cartorio.plans.terms_sql import COMPANIES, ESTABLISHMENTS, STATES, TAX_REGIMES, holds
 
 
@@ -119,3 +120,18 @@ FROM (
     FROM ({PANEL}))
 GROUP BY snapshot, field
 """
+
+FIRST_PANEL_ERRORS = f"""
+SELECT snapshot,
+    CASE WHEN cnpj_basico < 10000000 THEN 'cnpj_basico' WHEN codigo_situacao > 8 THEN 'codigo_situacao'
+        WHEN tipo_situacao_cadastral = 0 THEN 'tipo_situacao_cadastral'
+        WHEN natureza_juridica NOT BETWEEN 1 AND 9999 THEN 'natureza_juridica'
+        WHEN upper(sigla_uf) NOT IN ({STATES}) THEN 'sigla_uf' END AS error,
+    count(*) AS row_count
+FROM ({PANEL}) GROUP BY ALL
+"""
+
+PANEL_WITH_ACTIVITIES = f"""
+SELECT p.*, coalesce(desc_subclasse, 'Não informado') AS descricao_cnae, {ACTIVITY_CATEGORY} AS categoria_cnae
+FROM ({PANEL}) p LEFT JOIN cnae ON id_subclasse = codigo_cnae
+"""

@@ -13,7 +13,8 @@ from cartorio.operators.manifest import COMPLETED, ERROR, latest_entries, with_p
 from cartorio.sinks.archive_tables import NOT_LOADED, ArchiveTables
 from cartorio.sinks.catalog import PARQUET_MAGIC
 from cartorio.sources import landing
-from cartorio.sources.tables import read_table
+from cartorio.sources.outputs import list_lake_files
+from cartorio.sources.tables import read_table, read_table_if_present
 from cartorio.storage import materialize
 
 MIN_OUTPUT_BYTES = 1024
@@ -32,8 +33,8 @@ def _monthly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that still need processing, and why: new, changed, interrupted, retry or output_missing."""
     archives = landing.current_listing(_monthly_archives(spark, data_dir))
-    manifest = latest_entries(read_table(spark, data_dir, "file_status"))
-    pending = with_pending_reason(archives, manifest, read_table(spark, data_dir, "stored_files"))
+    manifest = latest_entries(read_table_if_present(spark, data_dir, "file_status"))
+    pending = with_pending_reason(archives, manifest, read_table_if_present(spark, data_dir, "stored_files"))
     return pending.dropna(subset="reason").select("folder", "name", "file_id", "reason", "last_ts")
 
 
@@ -56,8 +57,8 @@ def resume_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     The job works on its own copy of the manifest in ``output``. Run again, it only retries what failed.
     """
     archives, tables = _monthly_archives(spark, data_dir), ArchiveTables(spark, output)
-    tables.adopt(latest_entries(read_table(spark, data_dir, "file_status")))
-    outputs = read_table(spark, data_dir, "stored_files").select("path").union(tables.outputs()).distinct()
+    tables.adopt(latest_entries(read_table_if_present(spark, data_dir, "file_status")))
+    outputs = read_table_if_present(spark, data_dir, "stored_files").select("path").union(tables.outputs()).distinct()
     plan = materialize(with_pending_reason(landing.current_listing(archives), tables.manifest.read(), outputs))
     return _actions(plan, tables.load(landing.fetch(archives, plan.dropna(subset="reason"))))
 
@@ -140,7 +141,16 @@ def plan_restart_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every workspace has usable Parquet files for each entity."""
+    """Check that every workspace in the listing ``stored_files`` has usable Parquet files for each entity."""
+    return _audit_files(read_table(spark, data_dir, "stored_files"))
+
+
+def audit_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``audit_outputs`` for a folder that the loads wrote to. Each month is a workspace."""
+    return _audit_files(list_lake_files(spark, data_dir))
+
+
+def _audit_files(files: DataFrame) -> DataFrame:
     is_intact = (F.col("size") >= MIN_OUTPUT_BYTES) & (F.col("tail") == F.lit(PARQUET_MAGIC))
 
     def audit(entity: str) -> Column:
@@ -153,7 +163,6 @@ def audit_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.count_if(is_valid) == 0).alias("is_missing"),
         )
 
-    files = read_table(spark, data_dir, "stored_files")
     workspaces = files.groupBy("workspace").agg(F.array(*map(audit, ENTITIES)).alias("entities"))
     is_complete = ~F.array_contains("entities.is_missing", True)
     return workspaces.select("workspace", F.inline("entities"), is_complete.alias("is_complete"))

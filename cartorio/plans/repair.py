@@ -86,3 +86,15 @@ def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
         percent(corrected, original).alias("correction_rate"),
         percent(cleaned, original).alias("success_rate"),
     )
+
+
+def correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the repair changes in the rows that it saves, per dump and month."""
+
+    def changed_fields(entity: str) -> DataFrame:
+        rows = repair(read_raw(spark, data_dir, entity), entity)
+        field = F.explode(F.when(F.col("row_status") == CORRECTED, F.col("corrections")))
+        return rows.select(F.lit(entity).alias("entity"), "snapshot", field.alias("field"))
+
+    changes = union_all(map(changed_fields, ENTITIES))
+    return changes.groupBy("entity", "snapshot", "field").agg(F.count("*").alias("corrected_rows"))

@@ -71,8 +71,8 @@ def validate_socio(spark: SparkSession, data_dir: str, output: str | None = None
 
 def _error_patterns(checked: DataFrame) -> DataFrame:
     """How many rows have each combination of errors. The rules, not the data, bound their number."""
-    pattern = F.arrays_zip(F.col("errors.field").alias("field"), F.col("errors.error_type").alias("error_type"))
-    return checked.groupBy("entity", "snapshot", pattern.alias("errors")).agg(F.count("*").alias("rows"))
+    counts = checked.groupBy("entity", "snapshot", "errors.field", "errors.error_type").agg(F.count("*").alias("rows"))
+    return counts.select("entity", "snapshot", F.arrays_zip("field", "error_type").alias("errors"), "rows")
 
 
 def _patterns_or_nothing(spark: SparkSession, data_dir: str, entity: str) -> DataFrame | None:
@@ -121,8 +121,8 @@ def validation_summary(spark: SparkSession, data_dir: str, entities: Sequence[st
 def top_validation_errors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most common validation errors over all dumps and months, with their share of all errors."""
     kind = ["entity", "field", "error_type"]
-    errors = union_all(_checked(spark, data_dir, entity).select("entity", F.inline("errors")) for entity in ENTITIES)
-    counts = errors.groupBy(*kind).agg(F.count("*").alias("error_count"))
+    patterns = union_all(_error_patterns(_checked(spark, data_dir, entity)) for entity in ENTITIES)
+    counts = patterns.select("entity", "rows", F.inline(F.array_compact("errors"))).groupBy(*kind).agg(F.sum("rows").alias("error_count"))
     # The rules bound the kinds of error, so their counts fit in one array.
     ranking = F.sort_array(F.collect_list(F.struct((-F.col("error_count")).alias("rank"), *kind, "error_count")))
     pooled = counts.agg(F.slice(ranking, 1, count).alias("top"), F.sum("error_count").alias("all_errors"))

@@ -17,6 +17,7 @@ from cartorio.layouts import fields_of
 from cartorio.operators.cleaning import carried_columns
 from cartorio.quality.rules import parsed
 from cartorio.quality.schema_rules import schema_rules
+from cartorio.tuning import seldom
 
 VALID, CORRECTED, INVALID = "valid", "corrected", "invalid"
 
@@ -59,17 +60,15 @@ CORRECTIONS: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
 def _corrected_fields(entity: str) -> dict[str, Column]:
     def corrected(field: str) -> Column:
         text, correct = F.col(field), CORRECTIONS[entity].get(field)
-        return F.when(F.col("was_valid"), text).otherwise(null_if_blank(correct(text) if correct else text))
+        return F.when(F.col("was_valid"), text).otherwise(seldom(null_if_blank(correct(text) if correct else text)))
 
     return {field: corrected(field) for field in fields_of(entity)}
 
 
 @cache
 def _changed_fields(entity: str) -> Column:
-    was_invalid = ~F.col("was_valid")
-    return all_that_hold(
-        {field: was_invalid & ~F.col(field).eqNullSafe(F.col(f"original.{field}")) for field in fields_of(entity)}
-    )
+    changed = all_that_hold({field: ~F.col(field).eqNullSafe(F.col(f"original.{field}")) for field in fields_of(entity)})
+    return F.when(F.col("was_valid"), F.array()).otherwise(seldom(changed))
 
 
 def repair(raw: DataFrame, entity: str, *, correct: bool = True, revert_invalid: bool = False) -> DataFrame:
@@ -81,14 +80,14 @@ def repair(raw: DataFrame, entity: str, *, correct: bool = True, revert_invalid:
     """
     rules, fields = schema_rules(entity), fields_of(entity)
     was_valid, is_valid = F.col("was_valid"), F.col("is_valid")
-    rows = rules.check(raw).drop("errors").withColumnRenamed("is_valid", "was_valid")
-    rows = rows.withColumn("original", F.when(~was_valid, F.struct(*fields)))
-    rows = rules.check(rows.withColumns(_corrected_fields(entity)) if correct else rows)
+    rows = rules.judge(rules.read(raw)).withColumn("was_valid", is_valid)
+    rows = rows.withColumn("original", F.when(~was_valid, seldom(F.struct(*fields))))
+    if correct:
+        rows = rules.judge(rules.read(rows.withColumns(_corrected_fields(entity)), again_where=~was_valid))
     if revert_invalid:
-        rows = rows.withColumns(
-            {field: F.when(is_valid, F.col(field)).otherwise(F.col(f"original.{field}")) for field in fields}
-        )
-    return rules.read(rows).select(
+        texts = {field: F.when(is_valid, F.col(field)).otherwise(F.col(f"original.{field}")) for field in fields}
+        rows = rules.read(rows.withColumns(texts), again_where=~is_valid)
+    return rows.select(
         *carried_columns(raw, entity),
         *(parsed(field).alias(field) if field in rules.readings else field for field in fields),
         F.when(was_valid, VALID).when(is_valid, CORRECTED).otherwise(INVALID).alias("row_status"),

@@ -47,45 +47,43 @@ class RuleSet:
         return replace(self, rules=(*self.rules, *rules)) if rules else self
 
     @cached_property
-    def _verdicts(self) -> dict[tuple[str, bool], Column]:
-        """For each field and kind of rule, the type of its first error."""
+    def _projections(self) -> list[dict[str, Column]]:
+        """First one verdict per field and kind of rule, then the outcome of the row."""
         candidates: dict[tuple[str, bool], list[Column]] = {}
         for rule in self.rules:
             candidates.setdefault((rule.field, rule.cross_field), []).append(F.when(rule.is_broken, rule.error_type))
-        return {place: F.coalesce(*errors) for place, errors in candidates.items()}
-
-    @cached_property
-    def _steps(self) -> list[dict[str, Column]]:
-        """The projections that lead from the text of a row to its errors."""
-        names = {place: f"verdict_{index}" for index, place in enumerate(self._verdicts)}
+        names = {place: f"verdict_{index}" for index, place in enumerate(candidates)}
         passes = {place: F.col(name).isNull() for place, name in names.items()}
         fields_pass = all_of(passed for (_, cross_field), passed in passes.items() if not cross_field)
-        is_valid, nothing = all_of(passes.values()), F.array().cast(ERRORS_TYPE)
 
-        def listed(field: str, cross_field: bool) -> Column:
-            error_type = F.col(names[field, cross_field])
-            error = F.struct(
-                F.lit(field).alias("field"), error_type.alias("error_type"), F.col(field).cast("string").alias("value")
-            )
-            applies = error_type.isNotNull() & fields_pass if cross_field else error_type.isNotNull()
-            return F.when(applies, F.array(error)).otherwise(nothing)
+        def error(field: str, cross_field: bool) -> Column:
+            error_type, value = F.col(names[field, cross_field]), F.col(field).cast("string")
+            details = F.struct(F.lit(field).alias("field"), error_type.alias("error_type"), value.alias("value"))
+            return F.when(error_type.isNotNull() & fields_pass if cross_field else error_type.isNotNull(), details)
 
-        errors = F.when(is_valid, nothing).otherwise(F.concat(nothing, *(listed(*place) for place in names)))
+        is_valid = all_of(passes.values())
+        errors = F.array_compact(F.array(*(error(*place) for place in names)))
         return [
-            {names[place]: verdict for place, verdict in self._verdicts.items()},
-            {"is_valid": is_valid, "errors": errors},
+            {names[place]: F.coalesce(*error_types) for place, error_types in candidates.items()},
+            {"is_valid": is_valid, "errors": F.when(is_valid, F.array().cast(ERRORS_TYPE)).otherwise(errors)},
         ]
 
-    def read(self, rows: DataFrame) -> DataFrame:
-        """Add the values that ``parsed`` refers to."""
-        return rows.withColumns({f"parsed_{field}": value for field, value in self.readings.items()})
+    def read(self, rows: DataFrame, again_where: Column | None = None) -> DataFrame:
+        """Add the values that ``parsed`` refers to, or read them again for just the rows that have changed."""
+
+        def reading(field: str, value: Column) -> Column:
+            return value if again_where is None else F.when(again_where, value).otherwise(parsed(field))
+
+        return rows.withColumns({f"parsed_{field}": reading(field, value) for field, value in self.readings.items()})
+
+    def judge(self, read_rows: DataFrame) -> DataFrame:
+        """Add ``is_valid`` and ``errors``, an array of (field, error_type, value), to the result of ``read``."""
+        verdicts, outcome = self._projections
+        return read_rows.withColumns(verdicts).withColumns(outcome).drop(*verdicts)
 
     def check(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_valid`` and ``errors``, an array of (field, error_type, value). Missing values must be null."""
-        checked = self.read(rows)
-        for step in self._steps:
-            checked = checked.withColumns(step)
-        return checked.select(*rows.columns, "is_valid", "errors")
+        """``read`` and ``judge`` in one. Missing values must be null."""
+        return self.judge(self.read(rows)).drop(*(f"parsed_{field}" for field in self.readings))
 
 
 def broken_checks(rows: DataFrame, checks: Mapping[str, Column], *columns: str | Column) -> DataFrame:

@@ -48,19 +48,24 @@ class Lake:
         self.spark = spark
         self.root = storage.output_folder(spark, root)
 
+    def month_folder(self, month: str) -> str:
+        """Where the tables of one month lie."""
+        return f"{self.root}/snapshot={storage.partition_name(month)}"
+
     def folder(self, table: str, month: str) -> str:
         """Where one month of a table lies."""
-        return f"{self.root}/snapshot={storage.partition_name(month)}/table={table}"
+        return f"{self.month_folder(month)}/table={table}"
 
     def has(self, table: str, month: str) -> bool:
         """Whether ``write_month`` finished for this table and month."""
         return storage.is_complete(self.spark, self.folder(table, month))
 
-    def read(self, table: str, schema: StructType | None = None, month: str = "*") -> DataFrame:
+    def read(self, table: str, schema: StructType | None = None, month: str | None = None) -> DataFrame:
         """All months of a table, or one. Given a schema, a table that was never written reads as empty."""
-        folders = storage.find(self.spark, self.root, f"snapshot={month}/table={table}")
+        months = "*" if month is None else storage.partition_name(month)
+        folders = storage.find(self.spark, self.root, f"snapshot={months}/table={table}")
         if not folders and schema is None:
-            raise FileNotFoundError(f"No table {table} for snapshot {month} in {self.root}")
+            raise FileNotFoundError(f"No table {table} for snapshot {months} in {self.root}")
         return read_partitions(self.spark, self.root, [f"{self.root}/{folder}" for folder in folders], schema)
 
     def write_month(self, table: str, month: str, rows: DataFrame, compression: str = "snappy") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cartorio import storage
 from cartorio.sources import zip_members
-from cartorio.sources.files import map_files
+from cartorio.sources.files import explode_lines, map_files
 
 _BLOCK_COLUMNS = "verdict string, line_count bigint, member_no int, separator string, first_line_no bigint, text string"
 BLOCKS_SCHEMA = (
@@ -40,13 +40,9 @@ def extract(archives: DataFrame, folder: str) -> DataFrame:
     An archive can only be inflated from its start, by one task. That is all this step does: the table
     is splittable, so the far costlier parsing and cleaning is spread evenly, whatever the archives' sizes.
     """
-    blocks = map_files(archives, zip_members.text_blocks, _BLOCK_COLUMNS)
-    # A verdict covers corrupt content. An error means that storage failed, perhaps halfway through the text.
-    verdict = F.when(F.col("error").isNull(), F.col("verdict")).otherwise(
-        F.raise_error(F.concat_ws(" ", F.lit("Cannot read"), "folder", "name", "error"))
-    )
+    blocks = map_files(archives, zip_members.text_blocks, _BLOCK_COLUMNS, isolate=False)
     options = {"parquet.block.size": _ROW_GROUP_BYTES, "partitionOverwriteMode": "static", **storage.MARK_SUCCESS}
-    writer = blocks.withColumn("verdict", verdict).select(*StructType.fromDDL(BLOCKS_SCHEMA).names).write
+    writer = blocks.select(*StructType.fromDDL(BLOCKS_SCHEMA).names).write
     writer.options(**options).parquet(folder, mode="overwrite", partitionBy="entity")
     return read_blocks(archives.sparkSession, folder)
 
@@ -57,8 +53,5 @@ def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_of(blocks: DataFrame) -> DataFrame:
-    """The non-empty lines of extracted blocks. ``line_no`` counts the empty ones too, as an editor would."""
-    origin = ["file_id", "folder", "name", "entity", "member_no", "separator"]
-    lines = blocks.select(*origin, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
-    line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
-    return lines.where(F.col("line") != "").select(*origin, line_no, "line")
+    """The non-empty lines of extracted blocks, each with its archive, member and line number."""
+    return explode_lines(blocks, "file_id", "folder", "name", "entity", "member_no", "separator")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.layouts import fields_of
+from cartorio.tuning import filter_in_place
 
 # No line holds a line feed, so it can stand for "a field ends here".
 _END = "\n"
@@ -53,6 +54,5 @@ def _fields_by_position(entity: str) -> list[Column]:
 
 def records_of(lines: DataFrame, entity: str, *carried: str | Column) -> DataFrame:
     """The raw table of the lines that are not broken. Absent fields are null, surplus ones dropped."""
-    # Unlike a filter, a generator is not pushed down, which would split every line a second time.
-    unless_broken = F.explode(F.when(F.col("fields").isNotNull(), F.array(F.lit(True))))
-    return split_lines(lines).withColumn("is_record", unless_broken).select(*carried, *_fields_by_position(entity))
+    records = filter_in_place(split_lines(lines), F.col("fields").isNotNull())
+    return records.select(*carried, *_fields_by_position(entity))

@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 FileFunction = Callable[[BinaryIO], Iterable[tuple]]
 
+BLOCK_BYTES = 64 * 1024
+_READ_AHEAD_BYTES = 4 * 1024 * 1024
+
 # Results can be blocks of text, so they are handed back to the JVM in small batches.
 _ROWS_PER_BATCH = 128
 
@@ -30,31 +34,40 @@ def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def line_blocks(stream: BinaryIO, head: bytes = b"") -> Iterator[tuple[int, bytes]]:
+    """A stream in pieces of whole lines, each with the number of its first. ``head`` is what was read already."""
+    line_no = 1
+    while block := head + stream.read(BLOCK_BYTES) + stream.readline():
+        yield line_no, block
+        head, line_no = b"", line_no + block.count(b"\n")
+
+
 def _open(content_or_path: bytes | str) -> BinaryIO:
     if isinstance(content_or_path, bytes):
         return io.BytesIO(content_or_path)
     file_system, path = FileSystem.from_uri(quote(content_or_path, safe=":/@").replace("s3a://", "s3://", 1))
-    return file_system.open_input_file(path)
+    return io.BufferedReader(file_system.open_input_file(path), _READ_AHEAD_BYTES)
 
 
-def _results(sources: pa.Array, function: FileFunction, width: int) -> Iterator[tuple]:
+def _results(sources: pa.Array, function: FileFunction, width: int, isolate: bool) -> Iterator[tuple]:
     """(index of the file, the function's values, error) for everything the function yields."""
     for index, source in enumerate(sources):
         try:
             with _open(source.as_py()) as stream:
                 for values in function(stream):
                     yield index, *values, None
-        except MemoryError:
-            raise
         except Exception as error:
+            if not isolate:
+                raise
             yield index, *[None] * width, describe_error(error)
 
 
-def map_files(files: DataFrame, function: FileFunction, schema: str) -> DataFrame:
+def map_files(files: DataFrame, function: FileFunction, schema: str, isolate: bool = True) -> DataFrame:
     """Call ``function`` with each file as a seekable stream; it yields tuples that fit ``schema``.
 
     ``files`` has the bytes in ``content`` or their location in ``path``. Every result keeps the file's other
-    columns. A call that raises gives a row with the reason in ``error`` and does not stop the others.
+    columns. A call that raises gives a row with the reason in ``error`` and does not stop the others. Where
+    half a file would do harm, turn ``isolate`` off: the task then fails, and Spark tries it again.
     """
     source = "content" if "content" in files.columns else "path"
     carried = files.drop("content").schema
@@ -63,7 +76,7 @@ def map_files(files: DataFrame, function: FileFunction, schema: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = _results(batch.column(source), function, len(added) - 1)
+            results = _results(batch.column(source), function, len(added) - 1, isolate)
             while chunk := list(islice(results, _ROWS_PER_BATCH)):
                 indices, *columns = zip(*chunk)
                 arrays = batch.select(carried.names).take(list(indices)).columns
@@ -71,3 +84,17 @@ def map_files(files: DataFrame, function: FileFunction, schema: str) -> DataFram
                 yield pa.RecordBatch.from_arrays(arrays, carried.names + added.names)
 
     return files.mapInArrow(run, StructType([*carried, *added]).toNullable())
+
+
+def explode_lines(blocks: DataFrame, *carried: str) -> DataFrame:
+    """The non-empty lines of blocks (first_line_no, text). ``line_no`` counts empty ones too, as an editor would."""
+    lines = blocks.select(*carried, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+    line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
+    return lines.where(F.col("line") != "").select(*carried, line_no, "line")
+
+
+def utf8_lines(files: DataFrame) -> DataFrame:
+    """(file_id, line_no, line) of UTF-8 files. Blocks are dealt out afresh, so a large file is shared by many tasks."""
+    blocks = map_files(files, line_blocks, "first_line_no bigint, bytes binary", isolate=False)
+    texts = blocks.select("file_id", "first_line_no", F.col("bytes").cast("string").alias("text"))
+    return explode_lines(texts.repartition("file_id", "first_line_no"), "file_id")

@@ -67,6 +67,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(_existing_path(spark, data_dir, table))
 
 
+def read_table_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table that a first run may lack; it then has no rows."""
+    is_present = storage.exists(spark, table_path(data_dir, table))
+    return read_table(spark, data_dir, table) if is_present else literal_table(spark, [], SCHEMAS[table])
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
     path = _existing_path(spark, data_dir, table)

@@ -15,7 +15,8 @@ from zipfile import ZipFile, ZipInfo
 
 from pyspark import cloudpickle
 
-from cartorio.sources.files import describe_error
+from cartorio.layouts import SEPARATORS
+from cartorio.sources.files import BLOCK_BYTES, describe_error, line_blocks
 
 SOUND = "ok"
 MIN_ARCHIVE_BYTES = 1024
@@ -24,11 +25,6 @@ MIN_ARCHIVE_BYTES = 1024
 SNIFFED_BYTES = 4096
 MAX_HIGH_BYTES_PERCENT = 30
 
-# The separators that dumps come with, in order of preference.
-SEPARATORS = (";", ",", "|", "\t")
-
-BLOCK_BYTES = 64 * 1024
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -44,11 +40,8 @@ class TextTraits(NamedTuple):
 TEXT_TRAITS_SCHEMA = "is_text boolean, encoding string, separator string, line_count bigint"
 
 
-def _line_blocks(stream: BinaryIO, head: bytes = b"") -> Iterator[bytes]:
-    """The stream in pieces that end where a line ends, with CRLF turned into LF."""
-    while block := head + stream.read(BLOCK_BYTES) + stream.readline():
-        head = b""
-        yield block.replace(b"\r\n", b"\n")
+def _unix_blocks(stream: BinaryIO, head: bytes = b"") -> Iterator[tuple[int, bytes]]:
+    return ((line_no, block.replace(b"\r\n", b"\n")) for line_no, block in line_blocks(stream, head))
 
 
 def _is_utf8(block: bytes) -> bool:
@@ -72,7 +65,7 @@ def text_traits(stream: BinaryIO) -> TextTraits:
         return TextTraits(is_text=False)
 
     is_utf8, line_count, first_lines = True, 0, []
-    for block in _line_blocks(stream, head):
+    for _, block in _unix_blocks(stream, head):
         is_utf8 = is_utf8 and _is_utf8(block)
         lines = list(filter(None, block.split(b"\n")))
         line_count += len(lines)
@@ -149,8 +142,7 @@ def text_blocks(stream: BinaryIO) -> Iterator[tuple]:
         return
     with ZipFile(stream) as archive:
         for number, member, traits in texts:
-            decoder, line_no = codecs.getincrementaldecoder(traits.encoding)(), 1
+            decoder = codecs.getincrementaldecoder(traits.encoding)()
             with archive.open(member) as member_stream:
-                for block in _line_blocks(member_stream):
+                for line_no, block in _unix_blocks(member_stream):
                     yield verdict, 0, number, traits.separator, line_no, decoder.decode(block, final=True)
-                    line_no += block.count(b"\n")

@@ -32,6 +32,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, relative to it and sorted."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -60,6 +60,8 @@ JOBS_AND_SQL = {
     panel.top_states: panel_sql.TOP_STATES,
     panel.panel_status_summary: panel_sql.STATUS_SUMMARY,
     panel.validate_panel: panel_sql.PANEL_VIOLATIONS,
+    panel.first_error_panel: panel_sql.FIRST_PANEL_ERRORS,
+    panel.panel_with_activities: panel_sql.PANEL_WITH_ACTIVITIES,
     validation.validate_empresa: validation_sql.COMPANY_ERRORS,
     validation.validate_estabelecimento: validation_sql.ESTABLISHMENT_ERRORS,
     validation.validate_simples: validation_sql.TAX_REGIME_ERRORS,

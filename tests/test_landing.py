@@ -7,7 +7,7 @@ import pytest
 from cartorio.layouts import LAYOUTS
 from cartorio.plans import landing
 from tests.support.compare import assert_rows
-from tests.support.plain_files import current, deliveries_in, fit
+from tests.support.plain_files import Member, current, deliveries_in, fit
 from tests.support.tables import add_rows, archive, delivery
 
 
@@ -31,10 +31,22 @@ def test_hostile_tables_hold_every_kind_of_archive(hostile_dir):
     assert {file.verdict for file in _archives(hostile_dir)} == {"ok", "too_small", "not_zip", "no_members", "damaged"}
 
 
+def _traits(member):
+    return (True, member.encoding, member.separator, len(member.lines)) if member.is_text else (False, None, None, None)
+
+
+def test_loose_files_are_described(spark, any_data_dir):
+    expected = [
+        (file.file_id, file.folder, file.name, file.size, *_traits(Member(file.name, file.content)), None)
+        for file in deliveries_in(any_data_dir)
+        if not file.name.endswith(".zip")
+    ]
+    assert_rows(landing.inspect_loose_files(spark, any_data_dir), expected)
+
+
 def test_members_are_described(spark, any_data_dir):
     expected = [
-        (file.file_id, number, member.name, len(member.data), member.is_text)
-        + ((member.encoding, member.separator, len(member.lines)) if member.is_text else (None, None, None))
+        (file.file_id, number, member.name, len(member.data), *_traits(member))
         for file in _archives(any_data_dir)
         for number, member in enumerate(file.members, 1)
     ]

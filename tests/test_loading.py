@@ -66,6 +66,12 @@ def test_only_a_complete_month_replaces_the_catalog(spark, data_dir, output):
     add_rows(data_dir, "landing_files", [delivery(21, "Socios1.zip", archive(b"12345678\n"), "2025-02", minute=1)])
     assert load() == ({True}, "SECOND")
 
+    add_rows(data_dir, "landing_files", [delivery(22, "Empresas0.zip", b"cut off", "2025-02", minute=1)])
+    assert load() == ({False}, "SECOND")
+
+    add_rows(data_dir, "landing_files", [delivery(23, "Empresas0.zip", archive(b"1;third\n"), "2025-02", minute=2)])
+    assert load() == ({True}, "THIRD")
+
 
 def test_a_load_leaves_logs_that_the_reports_can_read(spark, data_dir, output):
     add_complete_month(data_dir)
