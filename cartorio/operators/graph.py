@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio.operators.joins import hot_keys, salted_join
+from cartorio.operators.joins import JoinSide, salted_join
 from cartorio.storage import materialize, staging_folder
 
 Save = Callable[[DataFrame], DataFrame]
@@ -27,22 +27,29 @@ def _saved_steps(spark: SparkSession) -> Iterator[Save]:
         yield lambda rows: materialize(rows, f"{folder}/{next(steps)}")
 
 
-def _join(rows: DataFrame, lookup: DataFrame, node: str, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
-    """Join on snapshot and ``node``. Hubs are looked for in ``like``, by default ``rows``: a stored table."""
-    keys = [node, "snapshot"]
-    return salted_join(rows, [(lookup, how)], keys, hot_keys(rows if like is None else like, keys), rows.columns)
+def _join(
+    rows: DataFrame, lookup: DataFrame, node: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join on snapshot and ``node``. Unless ``rows`` are stored, ``like`` names a stored table with the same hubs."""
+    sides = [JoinSide(rows, row_id=rows.columns, stored_like=like), JoinSide(lookup, how)]
+    return salted_join(sides, [node, "snapshot"])
 
 
 def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node picks, among itself and its neighbours, the one that comes first in this step's random order."""
+    """Each node's ``leader``: its favourite neighbour or that one's favourite, whichever ranks first.
 
-    def rank(node: Column) -> Column:
+    The ranking is a fresh permutation of the nodes in every step, and a favourite is the first in it.
+    """
+
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    source, target = F.col("source"), F.col("target")
-    first = F.when(rank(source) < rank(target), source).otherwise(target).alias("first")
-    ends = edges.select("snapshot", first, F.explode(F.array(source, target)).alias("node"))
-    return ends.groupBy("node", "snapshot").agg(F.min_by("first", rank(F.col("first"))).alias("leader"))
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "favourite")
+    neighbours = edges.select("snapshot", both_ways)
+    picks = neighbours.groupBy("node", "snapshot").agg(F.min_by("favourite", rank("favourite")).alias("favourite"))
+    onward = picks.select("snapshot", F.col("node").alias("favourite"), F.col("favourite").alias("next"))
+    leader = F.when(rank("next") < rank("favourite"), F.col("next")).otherwise(F.col("favourite"))
+    return _join(picks, onward, "favourite", like=neighbours).select("node", "snapshot", leader.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -59,8 +66,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(snapshot, node, component, size) for both ends of every link; ``component`` is its smallest node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges nodes into leaders and
-    shrinks the graph by a constant factor, so even long chains take logarithmically many steps.
+    This follows randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges nodes into leaders
+    and shrinks the graph by a constant factor, so even long chains take logarithmically many steps.
     """
     with _saved_steps(links.sparkSession) as save:
         edges, elections = save(links), []
@@ -74,56 +81,56 @@ def connected_components(links: DataFrame) -> DataFrame:
             followed = _join(leaders, above, "leader", "left")
             members = followed.select("node", "snapshot", F.coalesce("last_leader", "leader").alias("leader"))
         members = save(members)
-        components = members.groupBy("leader", "snapshot").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        components = members.groupBy("leader", "snapshot").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
         return materialize(_join(members, components, "leader").select("snapshot", "node", "component", "size"))
 
 
+def _extend(paths: DataFrame, onward: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    """Continue paths (snapshot, source, target, depth) along those that start where they end.
+
+    ``next`` is the path that was appended, if any.
+    """
+    onward = onward.select("snapshot", F.col("source").alias("target"), F.struct("*").alias("next"))
+    return _join(paths, onward, "target", how, like).select(
+        "snapshot",
+        "source",
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
+        "next",
+    )
+
+
 def _shortcut_chains(links: DataFrame, save: Save) -> DataFrame:
     """Take the links of nodes that have just one, and lead each to the first node that has none or several.
 
     Pointers double their reach in every step. Those that circle never settle and are left out.
     """
     settled = F.col("settled")
-    pointers, unsettled = save(links.withColumns({"depth": F.lit(1).cast("bigint"), "settled": F.lit(False)})), None
-    while (remaining := pointers.where(~settled).count()) not in (0, unsettled):
-        unsettled = remaining
-        onward = pointers.select(
-            "snapshot", F.col("source").alias("target"), F.struct("target", "depth", "settled").alias("next")
-        )
-        jumped = _join(pointers.where(~settled), onward, "target", "left").select(
-            "snapshot",
-            "source",
-            F.coalesce("next.target", "target").alias("target"),
-            (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-            F.coalesce("next.settled", F.lit(True)).alias("settled"),
-        )
+    pointers, unsettled, before = links.withColumn("settled", F.lit(False)), -1, None
+    while unsettled not in (0, before):
+        jumped = _extend(pointers.where(~settled), pointers, "left")
+        jumped = jumped.withColumn("settled", F.coalesce("next.settled", F.lit(True))).drop("next")
         pointers = save(jumped.unionByName(pointers.where(settled)))
+        unsettled, before = pointers.where(~settled).count(), unsettled
     return pointers.where(settled).drop("settled")
 
 
-def _extend(paths: DataFrame, onward: DataFrame, how: str = "inner") -> DataFrame:
-    """Continue paths (snapshot, source, target, depth) along those that start where they end."""
-    onward = onward.select("snapshot", F.col("source").alias("target"), F.struct("target", "depth").alias("next"))
-    return _join(paths, onward, "target", how).select(
-        "snapshot",
-        "source",
-        F.coalesce("next.target", "target").alias("target"),
-        (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-    )
-
-
 def _spread_distances(arcs: DataFrame, ends: DataFrame, save: Save) -> DataFrame:
     """Shortest paths along weighted ``arcs`` to the ``ends``. Each step passes on only what has just improved."""
-    known = save(ends.withColumn("improved", F.lit(True)))
-    while not (improved := known.where("improved")).isEmpty():
-        offers = _extend(arcs, improved).withColumn("improved", F.lit(True))
-        old_depth = F.min(F.when(~F.col("improved"), F.col("depth")))
-        known = save(
-            offers.unionByName(known.withColumn("improved", F.lit(False)))
+    known, improved = ends.limit(0), ends
+    while True:
+        offers = _extend(arcs, improved).drop("next").withColumn("known_depth", F.lit(None))
+        best = save(
+            offers.unionByName(known.withColumn("known_depth", F.col("depth")))
             .groupBy("source", "target", "snapshot")
-            .agg(F.min("depth").alias("depth"), (~old_depth.eqNullSafe(F.min("depth"))).alias("improved"))
+            .agg(F.min("depth").alias("depth"), F.min("known_depth").alias("known_depth"))
         )
-    return known.drop("improved")
+        known = best.drop("known_depth")
+        improved = best.where(~F.col("known_depth").eqNullSafe(F.col("depth"))).drop("known_depth")
+        if improved.isEmpty():
+            return known
 
 
 def reachable_ends(links: DataFrame) -> DataFrame:
@@ -132,17 +139,20 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     ``depth`` is the fewest links on the way. Chains are shortcut first, in logarithmically many steps, so the
     search proper only steps from fork to fork. No table holds pairs other than (node, end).
     """
+    one_link, ways_out = F.lit(1).cast("bigint").alias("depth"), F.col("ways_out")
     with _saved_steps(links.sparkSession) as save:
         links = save(links.distinct())
-        degrees = save(links.groupBy("source", "snapshot").agg(F.count("*").alias("links"), F.min("target").alias("target")))
-        chains = _shortcut_chains(degrees.where(F.col("links") == 1).drop("links"), save)
-
-        forks = degrees.where(F.col("links") > 1).select("source", "snapshot")
-        fork_links = save(_join(links, forks, "source").withColumn("depth", F.lit(1)))
-        targets = links.select(F.col("target").alias("source"), "snapshot").distinct()
-        ends = targets.join(degrees, ["source", "snapshot"], "left_anti")
-        ends = ends.withColumns({"target": F.col("source"), "depth": F.lit(0).cast("bigint")})
-        from_forks_and_ends = _spread_distances(save(_extend(fork_links, chains, "left")), ends, save)
-
-        from_forks = from_forks_and_ends.where(F.col("depth") > 0)
-        return materialize(_extend(chains, from_forks_and_ends).unionByName(from_forks))
+        mentions = links.select("snapshot", F.stack(F.lit(2), "source", "target", "target").alias("source", "target"))
+        nodes = save(
+            mentions.groupBy("source", "snapshot").agg(
+                F.count("target").alias("ways_out"), F.min("target").alias("target")
+            )
+        )
+        ends = nodes.where(ways_out == 0).withColumns({"target": F.col("source"), "depth": ways_out}).drop("ways_out")
+        chains = _shortcut_chains(nodes.where(ways_out == 1).select(*links.columns, one_link), save)
+
+        fork_links = _join(links, nodes.where(ways_out > 1).select("source", "snapshot"), "source")
+        arcs = save(_extend(fork_links.select("*", one_link), chains, "left", like=links).drop("next"))
+        from_forks = _spread_distances(arcs, ends, save)
+        from_chains = _extend(chains, from_forks.unionByName(ends)).drop("next")
+        return materialize(from_chains.unionByName(from_forks))

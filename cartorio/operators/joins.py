@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.codes import NOT_INFORMED
+from cartorio.functions.labels import flag
 from cartorio.session import shuffle_partitions
 from cartorio.storage import materialize
 
@@ -18,6 +21,10 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 SALTING_FLOOR_BYTES = 16 * 1024 * 1024
 HOT_KEY_SAMPLE = 0.01
 
+# In units of one task's fair share: when a key is hot, and how large its pieces are. Pieces land on tasks by
+# hash, so they must be small enough for several to meet without making a straggler.
+HOT_LOAD, PIECE_LOAD = 1 / 4, 1 / 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which it derives from the sizes of the input files."""
@@ -41,44 +48,77 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would overload a join task, with the number of ``ways`` to split each.
+class JoinSide(NamedTuple):
+    """One table of a ``salted_join``.
 
-    A key is hot when it holds over a quarter of one task's fair share, so there are fewer than four
-    hot keys per shuffle partition, however large the table. The sample only steers the layout of a
-    join, never its result. It is written down so that both sides and all retries see the same keys.
+    ``row_id`` names columns that tell the rows of one key apart; leave it out if no key can have many rows.
+    The first side may name ``stored_like``, a table with similar keys that is cheaper to sample than ``rows``.
     """
-    if estimated_bytes(rows) < SALTING_FLOOR_BYTES:
-        return None
+
+    rows: DataFrame
+    how: Literal["inner", "left"] = "inner"
+    row_id: Sequence[str] = ()
+    stored_like: DataFrame | None = None
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys of a table, with the number of ``ways`` to split each."""
     # Unlike ``sample``, a filter is pushed down to the scan, so keys are only computed for the sampled rows.
     counts = rows.where(F.rand(seed=1) < HOT_KEY_SAMPLE).groupBy(*keys).count()
     share = F.col("count") / HOT_KEY_SAMPLE / rows.agg(F.count("*")).scalar()
-    ways = F.ceil(share * 4 * shuffle_partitions(rows.sparkSession)).cast("int")
-    return materialize(counts.select(*keys, ways.alias("ways")).where(F.col("ways") > 1))
+    loads = counts.withColumn("load", share * shuffle_partitions(rows.sparkSession))
+    return loads.where(F.col("load") > HOT_LOAD).select(*keys, F.ceil(F.col("load") / PIECE_LOAD).alias("ways"))
+
+
+def plan_splits(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame | None:
+    """For each key that is hot on some side, the array of ``ways`` to split each side. None for small tables.
+
+    A side has fewer than four hot keys per shuffle partition, however large it is. The sample only steers the
+    layout of a join, never its result. It is written down so that all sides and all retries see the same.
+    """
+    found = []
+    for place, side in enumerate(sides):
+        stored = side.rows if side.stored_like is None else side.stored_like
+        if side.row_id and estimated_bytes(stored) >= SALTING_FLOOR_BYTES:
+            found.append(_hot_keys(stored, keys).withColumn("side", F.lit(place)))
+    if not found:
+        return None
+    ways = (F.max(F.when(F.col("side") == place, F.col("ways")).otherwise(1)) for place in range(len(sides)))
+    return materialize(union_all(found).groupBy(*keys).agg(F.array(*ways).alias("ways")))
+
+
+def _salted(sides: Sequence[JoinSide], place: int, keys: list[str], splits: DataFrame) -> DataFrame:
+    """One side's rows, each with the ``salt`` of every cell that it belongs to.
+
+    The cells of a key form a grid with one axis per side. A hash fixes a row's position on its own axis,
+    and it is copied along the others. A key that is not hot has the one cell 0.
+    """
+    side, ways = sides[place], [F.coalesce(F.col("ways")[axis], F.lit(1)) for axis in range(len(sides))]
+    before, after = math.prod(ways[:place], start=F.lit(1)), math.prod(ways[place + 1 :], start=F.lit(1))
+    own = F.pmod(F.xxhash64(*side.row_id), ways[place]) if side.row_id else F.lit(0)
+    copy = F.col("copy")
+    salt = copy % before + before * (own + ways[place] * F.floor(copy / before))
+    copies = F.explode(F.sequence(F.lit(0), before * after - 1))
+    return side.rows.join(splits, keys, "left").withColumn("copy", copies).withColumn("salt", salt).drop("copy")
 
 
-def salted_join(
-    facts: DataFrame,
-    lookups: Sequence[tuple[DataFrame, str]],
-    keys: Sequence[str],
-    hot: DataFrame | None,
-    row_id: Sequence[str],
-) -> DataFrame:
-    """Join ``facts`` to each (table, "inner" or "left") in turn, with one shuffle per table.
+def salted_join(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame:
+    """Join the first side to each of the others in turn, with one shuffle per side.
 
-    The facts of a key in ``hot`` (see ``hot_keys``) are dealt out over several tasks by a hash of
-    ``row_id``, and only that key's lookup rows are copied to each of them.
+    The rows of a hot key, on whichever side, are dealt out over several tasks, and only that key's rows on
+    the other sides are copied to each of them.
     """
-    keys = join_keys = list(keys)
-    if hot is not None:
-        hot, ways = broadcast_if_small(hot), F.coalesce("ways", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*row_id), ways).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-        facts = facts.join(hot, keys, "left").withColumn("salt", one_salt).drop("ways")
-        lookups = [
-            (table.join(hot, keys, "left").withColumn("salt", every_salt).drop("ways"), how) for table, how in lookups
-        ]
-        join_keys = [*keys, "salt"]
-    for table, how in lookups:
-        facts = facts.join(table, join_keys, how)
-    return facts.drop("salt")
+    keys, splits = list(keys), plan_splits(sides, keys)
+    if splits is None:
+        return reduce(lambda joined, side: joined.join(side.rows, keys, side.how), sides[1:], sides[0].rows)
+
+    splits = broadcast_if_small(splits)
+    joined = _salted(sides, 0, keys, splits)
+    for place, side in enumerate(sides[1:], 1):
+        salted = _salted(sides, place, keys, splits).drop("ways").withColumn("matched", F.lit(True))
+        joined = joined.join(salted, [*keys, "salt"], side.how)
+        if side.how == "left" and side.row_id:
+            # A key that is hot on this side has matches, even if none of them fell into this cell.
+            joined = joined.where(F.col("matched") | ~flag(F.col("ways")[place] > 1))
+        joined = joined.drop("matched")
+    return joined.drop("salt", "ways")

@@ -37,5 +37,5 @@ def archive_outcomes(blocks: DataFrame, quarantined: DataFrame) -> DataFrame:
     broken = quarantined.groupBy("file_id").agg(F.count("*").alias("broken_lines"))
     archives = blocks.where(F.col("member_no").isNull()).join(broken, "file_id", "left").fillna({"broken_lines": 0})
     verdict, records = F.col("verdict"), F.col("line_count") - F.col("broken_lines")
-    failure = F.when(verdict != SOUND, verdict).when(records == 0, NO_RECORDS)
-    return archives.select(*LISTING_COLUMNS, "entity", records.alias("records"), "broken_lines", failure.alias("failure"))
+    failure = F.when(verdict != SOUND, verdict).when(records == 0, NO_RECORDS).alias("failure")
+    return archives.select(*LISTING_COLUMNS, "entity", records.alias("records"), "broken_lines", failure)

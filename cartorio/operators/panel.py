@@ -14,7 +14,7 @@ from cartorio import codes
 from cartorio.functions.labels import all_of, flag, label
 from cartorio.layouts import COMPANY_KEY, LAYOUTS
 from cartorio.operators.cleaning import with_status_type
-from cartorio.operators.joins import broadcast_if_small, describe_code, hot_keys, salted_join
+from cartorio.operators.joins import JoinSide, broadcast_if_small, describe_code, salted_join
 
 log = logging.getLogger(__name__)
 
@@ -84,19 +84,23 @@ class PanelFilter:
         return all_of(criteria)
 
 
+def _row_id(rows: DataFrame) -> list[str]:
+    return [column for column in _ROW_ID_COLUMNS if column in rows.columns] or rows.columns
+
+
+def _company_side(rows: DataFrame, fields: list[str], how: str) -> JoinSide:
+    return JoinSide(rows.select(*COMPANY_KEY, *fields, F.xxhash64(*_row_id(rows)).alias("row_hash")), how, ["row_hash"])
+
+
 def join_company_records(establishments: DataFrame, companies: DataFrame, regimes: DataFrame) -> DataFrame:
     """Pair each establishment with its company's rows (none: dropped) and tax-regime rows (none: nulls)."""
-    row_id = [column for column in _ROW_ID_COLUMNS if column in establishments.columns] or establishments.columns
-    return salted_join(
-        establishments,
-        [
-            (companies.select(*COMPANY_KEY, "natureza_juridica", "porte_empresa"), "inner"),
-            (regimes.select("snapshot", *LAYOUTS["simples"]), "left"),
-        ],
-        COMPANY_KEY,
-        hot_keys(establishments, COMPANY_KEY),
-        row_id,
-    )
+    regime_fields = [field for field in LAYOUTS["simples"] if field not in COMPANY_KEY]
+    sides = [
+        JoinSide(establishments, row_id=_row_id(establishments)),
+        _company_side(companies, ["natureza_juridica", "porte_empresa"], "inner"),
+        _company_side(regimes, regime_fields, "left"),
+    ]
+    return salted_join(sides, COMPANY_KEY).drop("row_hash")
 
 
 def _locate(rows: DataFrame, municipalities: DataFrame | None) -> DataFrame:

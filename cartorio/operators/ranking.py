@@ -36,7 +36,8 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     are then added. Range bounds come from a sample, so the ranges are written down before they are counted.
     """
     ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    ranges = materialize(ranges.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ranges = materialize(ranges.withColumns(places))
     extents = ranges.groupBy(*groups, "range").agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
     last_position = F.sum("rows").over(Window.partitionBy(*groups).orderBy("range"))
     shifts = extents.select(*groups, "range", (last_position - F.col("last_serial")).alias("shift"))

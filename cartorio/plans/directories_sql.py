@@ -32,7 +32,9 @@ def _formatted(number: str) -> str:
     return rf"coalesce(regexp_replace({as_company}, '^(\d{{3}})(\d{{3}})(\d{{3}})(\d\d)$', '\1.\2.\3-\4'), '')"
 
 
-TAX_REGIME_STANDINGS = f"SELECT line_id, snapshot, cnpj_basico, {_regime('simples')}, {_regime('mei')} FROM {TAX_REGIMES}"
+TAX_REGIME_STANDINGS = f"""
+SELECT line_id, snapshot, cnpj_basico, {_regime("simples")}, {_regime("mei")} FROM {TAX_REGIMES}
+"""
 
 ESTABLISHMENT_DIRECTORY = f"""
 SELECT snapshot, cnpj_completo, {_formatted("cnpj_completo")} AS numero_formatado, razao_social, nome_fantasia,

@@ -36,19 +36,10 @@ def _active_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def openings_and_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly series of openings, closures and the running stock of establishments, per dump and state."""
-
-    def event(date: str, opened: int, closed: int) -> Column:
-        return F.struct(F.trunc(date, "month").alias("month"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
-
-    events = _life_events(spark, data_dir).select(
-        "snapshot",
-        F.coalesce("uf", F.lit(codes.UNKNOWN)).alias("uf"),
-        F.inline(F.array(event("opened_on", 1, 0), event("closed_on", 0, 1))),
-    )
-    months = (
-        events.dropna(subset="month")
-        .groupBy("snapshot", "uf", "month")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    events = _life_events(spark, data_dir).fillna({"uf": codes.UNKNOWN})
+    events = events.unpivot(["snapshot", "uf"], ["opened_on", "closed_on"], "event", "day").dropna(subset="day")
+    months = events.groupBy("snapshot", "uf", F.trunc("day", "month").alias("month")).agg(
+        *(F.count_if(F.col("event") == f"{name}_on").alias(name) for name in ("opened", "closed"))
     )
     stock = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("snapshot", "uf").orderBy("month"))
     return months.select(

@@ -19,6 +19,9 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
+# An average hash bucket holds this many times fewer rows than a frequent value.
+BUCKETS_PER_FREQUENT_VALUE = 32
+
 
 def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct companies and establishments per state and month, with totals over both.
@@ -26,10 +29,11 @@ def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row goes into one HyperLogLog sketch; the totals are unions of those sketches.
     """
     keys = {"companies": "cnpj_basico", "establishments": "cnpj_completo"}
+    per_key = [F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items()]
     sketches = (
         read_cleaned(spark, data_dir, "estabelecimento")
         .groupBy("snapshot", F.coalesce("uf", F.lit(UNKNOWN)).alias("uf"))
-        .agg(F.count("*").alias("rows"), *(F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items()))
+        .agg(F.count("*").alias("rows"), *per_key)
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys]
     totals = sketches.cube("snapshot", "uf").agg(F.sum("rows").alias("row_count"), *estimates)
@@ -55,7 +59,7 @@ def frequent_partners(spark: SparkSession, data_dir: str, share: float = 0.002)
     and a month has fewer than ``1 / share`` of those. The second pass counts just their partners, exactly.
     """
     name, document = F.col("nome_socio"), F.col("cnpj_cpf_socio")
-    buckets = round(32 / share)
+    buckets = int(BUCKETS_PER_FREQUENT_VALUE / share)
     partners = (
         read_raw(spark, data_dir, "socio")
         .where(~is_blank(name) & ~is_blank(document))

@@ -24,7 +24,7 @@ WATCHED_ESTABLISHMENT_FIELDS = (
     "uf",
 )
 VERSIONED_COMPANY_FIELDS = ("razao_social", "natureza_juridica", "capital_social", "porte_empresa")
-CURRENT_ESTABLISHMENT_FIELDS = ("cnpj_basico", "nome_fantasia", "codigo_situacao", "codigo_cnae", "uf", "codigo_municipio")
+KEPT_ESTABLISHMENT_FIELDS = ("cnpj_basico", "nome_fantasia", "codigo_situacao", "codigo_cnae", "uf", "codigo_municipio")
 
 
 def upsert_establishments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def upsert_establishments(spark: SparkSession, data_dir: str, output: str | None
     key, months = "cnpj_completo", snapshots_of(raw)
     numbered = null_missing(raw, "estabelecimento").withColumn(key, establishment_number())
     unidentified = filter_in_place(numbered, F.col(key).isNull()).drop(key)
-    dumps = clean(raw, "estabelecimento").select(key, "line_id", *CURRENT_ESTABLISHMENT_FIELDS, "snapshot")
+    dumps = clean(raw, "estabelecimento").select(key, "line_id", *KEPT_ESTABLISHMENT_FIELDS, "snapshot")
     table = VersionedTable(spark, f"{lake.root}/estabelecimento_atual", merge_snapshot(None, dumps, key).schema)
 
     def merge_months() -> None:

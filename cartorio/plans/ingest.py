@@ -14,7 +14,7 @@ from cartorio.functions.text import null_if_blank
 from cartorio.layouts import ENTITIES
 from cartorio.operators.cleaning import clean
 from cartorio.operators.joins import union_all
-from cartorio.operators.transforms import Transform, apply_transforms, on_columns
+from cartorio.operators.transforms import Transform, apply_transforms
 from cartorio.session import run_together
 from cartorio.sinks.catalog import publish, store_table
 from cartorio.sinks.lake import Lake
@@ -153,7 +153,8 @@ def publish_catalog(
 
 def null_empty_names(companies: DataFrame) -> DataFrame:
     """Turn empty legal names and public bodies into null."""
-    return companies.transform(on_columns(dict.fromkeys(("razao_social", "ente_federativo_responsavel"), null_if_blank)))
+    names = ("razao_social", "ente_federativo_responsavel")
+    return companies.withColumns({name: null_if_blank(F.col(name)) for name in names})
 
 
 def apply_named_transforms(

@@ -83,7 +83,8 @@ class MonthLoad:
     def roots(self) -> DataFrame:
         """The entity, snapshot and root of every row that was written."""
         return union_all(
-            rows.select(F.lit(entity).alias("entity"), "snapshot", "cnpj_basico") for entity, rows in self.tables.items()
+            rows.select(F.lit(entity).alias("entity"), "snapshot", "cnpj_basico")
+            for entity, rows in self.tables.items()
         )
 
     def publish(self, code_tables: dict[str, DataFrame], records: int, database: str | None) -> bool:

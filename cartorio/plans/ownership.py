@@ -33,5 +33,8 @@ def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each held company to the companies at the top of its chains, with the fewest links to each."""
     return reachable_ends(ownership_links(read_raw(spark, data_dir, "socio"))).select(
-        "snapshot", F.col("source").alias("cnpj_basico"), F.col("target").alias("owner_root"), F.col("depth").cast("int")
+        "snapshot",
+        F.col("source").alias("cnpj_basico"),
+        F.col("target").alias("owner_root"),
+        F.col("depth").cast("int"),
     )

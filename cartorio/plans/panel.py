@@ -106,25 +106,28 @@ def export_panel_csv(
     keep: PanelFilter | None = None,
 ) -> DataFrame:
     """Export the panel as delimited text with a header, for reporting tools."""
-    return export_csv(read_panel(spark, data_dir, keep), f"{output_folder(spark, output)}/exports/painel_csv", delimiter)
+    folder = f"{output_folder(spark, output)}/exports/painel_csv"
+    return export_csv(read_panel(spark, data_dir, keep), folder, delimiter)
 
 
 def append_panel_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each month's panel to one growing table, and show how the table grew.
 
-    A month that is in the table already is left untouched, so the job can simply be run again.
+    A month that is in the table already is left untouched, so the job can simply be run again. The newest
+    month is submitted twice, so that the counts show that a repeated append adds nothing.
     """
     tables = _entity_tables(spark, data_dir)
     panel = assemble_panel(tables, _code_tables(spark, data_dir))
     history = MonthlyHistory(spark, f"{output_folder(spark, output)}/painel_historico", panel.schema, PANEL_COMPRESSION)
-    for month in snapshots_of(tables["estabelecimento"]):
+    months = snapshots_of(tables["estabelecimento"])
+    for month in [*months, *months[-1:]]:
         history.append(month, panel.where(F.col("snapshot") == month))
-    months = history.read().groupBy("snapshot").agg(
+    per_month = history.read().groupBy("snapshot").agg(
         F.count("*").alias("panel_rows"),
         F.count_distinct("cnpj_basico").alias("companies"),
         F.count_if(F.col("codigo_situacao") == codes.ACTIVE).alias("active_rows"),
     )
-    return months.withColumn("table_rows", F.sum("panel_rows").over(Window.orderBy("snapshot")))
+    return per_month.withColumn("table_rows", F.sum("panel_rows").over(Window.orderBy("snapshot")))
 
 
 def panel_report(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = REPORT_DIMENSIONS) -> DataFrame:

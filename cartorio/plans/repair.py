@@ -70,15 +70,19 @@ def repair_socio(spark: SparkSession, data_dir: str, output: str | None = None,
     return repair_table(spark, data_dir, "socio", output, **options)
 
 
-def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows the repair would keep, correct and remove in each dump and month. Nothing is written."""
-    outcomes = union_all(
-        repair(read_raw(spark, data_dir, entity), entity).select(F.lit(entity).alias("entity"), "snapshot", "row_status")
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["snapshot", "row_status", "corrections"]
+    return union_all(
+        repair(read_raw(spark, data_dir, entity), entity).select(F.lit(entity).alias("entity"), *columns)
         for entity in ENTITIES
     )
+
+
+def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the repair would keep, correct and remove in each dump and month. Nothing is written."""
     status = F.col("row_status")
     original, cleaned, corrected = F.count("*"), F.count_if(status != INVALID), F.count_if(status == CORRECTED)
-    return outcomes.groupBy("entity", "snapshot").agg(
+    return _outcomes(spark, data_dir).groupBy("entity", "snapshot").agg(
         original.alias("original_rows"),
         cleaned.alias("cleaned_rows"),
         corrected.alias("corrected_rows"),
@@ -90,11 +94,6 @@ def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the repair changes in the rows that it saves, per dump and month."""
-
-    def changed_fields(entity: str) -> DataFrame:
-        rows = repair(read_raw(spark, data_dir, entity), entity)
-        field = F.explode(F.when(F.col("row_status") == CORRECTED, F.col("corrections")))
-        return rows.select(F.lit(entity).alias("entity"), "snapshot", field.alias("field"))
-
-    changes = union_all(map(changed_fields, ENTITIES))
+    field = F.explode(F.when(F.col("row_status") == CORRECTED, F.col("corrections")))
+    changes = _outcomes(spark, data_dir).withColumn("field", field)
     return changes.groupBy("entity", "snapshot", "field").agg(F.count("*").alias("corrected_rows"))

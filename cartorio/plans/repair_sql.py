@@ -13,7 +13,8 @@ def _kept(entity: str, corrections: str) -> str:
     return f"""(
         WITH judged AS {checked(entity, raw(entity))},
         corrected AS (
-            SELECT line_id, snapshot, {blanks} FROM (SELECT * REPLACE ({corrections}) FROM judged WHERE len(errors) > 0))
+            SELECT line_id, snapshot, {blanks}
+            FROM (SELECT * REPLACE ({corrections}) FROM judged WHERE len(errors) > 0))
         SELECT * EXCLUDE (errors), 'valid' AS row_status FROM judged WHERE len(errors) = 0
         UNION ALL SELECT * EXCLUDE (errors), 'corrected' FROM {checked(entity, "corrected")} WHERE len(errors) = 0)"""
 

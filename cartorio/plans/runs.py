@@ -124,7 +124,7 @@ def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every failure, what else went wrong in its run during the ten and the five minutes up to it."""
-    events = read_table(spark, data_dir, "failure_events").select("event_id", "run_id", "ts", "failure_type", "component")
+    events = read_table(spark, data_dir, "failure_events").drop("received_at", "criticality", "message")
     return with_trailing_counts(events).drop("component", "slice")
 
 

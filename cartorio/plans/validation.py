@@ -122,7 +122,8 @@ def top_validation_errors(spark: SparkSession, data_dir: str, count: int = 10) -
     """The most common validation errors over all dumps and months, with their share of all errors."""
     kind = ["entity", "field", "error_type"]
     patterns = union_all(_error_patterns(_checked(spark, data_dir, entity)) for entity in ENTITIES)
-    counts = patterns.select("entity", "rows", F.inline(F.array_compact("errors"))).groupBy(*kind).agg(F.sum("rows").alias("error_count"))
+    errors = patterns.select("entity", "rows", F.inline_outer("errors")).dropna(subset="field")
+    counts = errors.groupBy(*kind).agg(F.sum("rows").alias("error_count"))
     # The rules bound the kinds of error, so their counts fit in one array.
     ranking = F.sort_array(F.collect_list(F.struct((-F.col("error_count")).alias("rank"), *kind, "error_count")))
     pooled = counts.agg(F.slice(ranking, 1, count).alias("top"), F.sum("error_count").alias("all_errors"))
@@ -135,11 +136,11 @@ def top_validation_errors(spark: SparkSession, data_dir: str, count: int = 10) -
 
 def validation_samples(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first valid and the first invalid rows of each dump and month, with their errors."""
-    columns = ["entity", "line_id", "snapshot", "is_valid", "cnpj_basico", "errors"]
-    rows = union_all(_checked(spark, data_dir, entity).select(*columns) for entity in ENTITIES)
+    place = ["entity", "line_id", "snapshot", "is_valid"]
+    rows = union_all(_checked(spark, data_dir, entity).select(*place, "cnpj_basico", "errors") for entity in ENTITIES)
     samples = first_per_group(rows, ["entity", "snapshot", "is_valid"], ["line_id"], count)
     errors = F.sort_array(F.transform("errors", lambda error: F.concat_ws(":", error.field, error.error_type)))
-    return samples.select("entity", "line_id", "snapshot", "is_valid", "position", "cnpj_basico", errors.alias("errors"))
+    return samples.select(*place, "position", "cnpj_basico", errors.alias("errors"))
 
 
 def validate_first_rows(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:

@@ -67,8 +67,8 @@ def _corrected_fields(entity: str) -> dict[str, Column]:
 
 @cache
 def _changed_fields(entity: str) -> Column:
-    changed = all_that_hold({field: ~F.col(field).eqNullSafe(F.col(f"original.{field}")) for field in fields_of(entity)})
-    return F.when(F.col("was_valid"), F.array()).otherwise(seldom(changed))
+    changes = {field: ~F.col(field).eqNullSafe(F.col(f"original.{field}")) for field in fields_of(entity)}
+    return F.when(F.col("was_valid"), F.array()).otherwise(seldom(all_that_hold(changes)))
 
 
 def repair(raw: DataFrame, entity: str, *, correct: bool = True, revert_invalid: bool = False) -> DataFrame:

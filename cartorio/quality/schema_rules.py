@@ -63,7 +63,8 @@ def _establishment_rules() -> RuleSet:
 
 
 def _tax_regime_rules() -> RuleSet:
-    return _rule_set({}, [Rule(field, "value", ~F.col(field).isin("S", "N")) for field in ("opcao_simples", "opcao_mei")])
+    options = ("opcao_simples", "opcao_mei")
+    return _rule_set({}, [Rule(field, "value", ~F.col(field).isin("S", "N")) for field in options])
 
 
 def _partner_rules() -> RuleSet:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio import storage
@@ -77,7 +77,8 @@ class ArchiveTables:
         with storage.staging_folder(self.spark) as staging:
             blocks = extract(archives, f"{staging}/blocks")
             quarantined = store(broken_lines(blocks), f"{self.root}/broken_lines/load={load}")
-            outcomes = store(self._decide(archive_outcomes(blocks, quarantined), admit), f"{self.root}/outcomes/load={load}")
+            decided = self._decide(archive_outcomes(blocks, quarantined), admit)
+            outcomes = store(decided, f"{self.root}/outcomes/load={load}")
             completed = outcomes.where(F.col("status") == COMPLETED).select("file_id")
             blocks = blocks.join(broadcast_if_small(completed), "file_id", "left_semi")
             run_together(self.spark, [partial(self._write_rows, blocks, entity, load) for entity in ENTITIES])
@@ -85,7 +86,7 @@ class ArchiveTables:
         return outcomes
 
     @staticmethod
-    def _holds_rows():
+    def _holds_rows() -> Column:
         return (F.col("status") == COMPLETED) & F.col("load").isNotNull()
 
     @staticmethod
@@ -95,7 +96,8 @@ class ArchiveTables:
         return outcomes.join(admitted, "file_id", "left").withColumn("status", status)
 
     def _write_rows(self, blocks: DataFrame, entity: str, load: int) -> None:
-        parquet_writer(cleaned_records(blocks, entity)).save(f"{self.root}/{entity}/load={load}", partitionBy="snapshot")
+        rows = cleaned_records(blocks, entity)
+        parquet_writer(rows).partitionBy("snapshot").save(f"{self.root}/{entity}/load={load}")
 
     def _record(self, outcomes: DataFrame, load: int) -> None:
         folder = F.concat(F.lit(f"{self.root}/"), "entity", F.lit(f"/load={load}"))

@@ -45,7 +45,8 @@ def unreadable_files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
     files = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
     footers = spark.read.load(folders, "parquet", "unused int", recursiveFileLookup=True, ignoreCorruptFiles=True)
     is_intact_and_small = (F.col("length") <= _MAX_EMPTY_FILE_BYTES) & F.endswith("content", F.lit(PARQUET_MAGIC))
-    readable = footers.select(path).union(files.where(is_intact_and_small).select(path)).distinct()
+    with_rows = footers.where(F.col("_metadata.row_index") == 0).select(path)
+    readable = with_rows.union(files.where(is_intact_and_small).select(path))
     return files.select(path).join(readable, "path", "left_anti")
 
 

@@ -7,7 +7,6 @@ from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartorio import storage
@@ -31,7 +30,8 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
 def map_members(archives: DataFrame, check: Callable[[BinaryIO], tuple], schema: str) -> DataFrame:
     """One row per member of each sound archive, with what ``check`` returns for it or else ``member_error``."""
     inspect = partial(zip_members.inspect, check=check, width=len(StructType.fromDDL(schema)))
-    return map_files(archives, inspect, f"member_no int, member string, size_bytes bigint, {schema}, member_error string")
+    columns = f"member_no int, member string, size_bytes bigint, {schema}, member_error string"
+    return map_files(archives, inspect, columns)
 
 
 def extract(archives: DataFrame, folder: str) -> DataFrame:

@@ -107,8 +107,8 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def fetch(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deliveries whose ``file_id`` is in ``chosen``, spread out. Their bytes are shuffled once."""
-    return spread(deliveries).join(chosen.select("file_id"), "file_id")
+    """The deliveries whose ``file_id`` is in ``chosen``, spread out. Their bytes are shuffled once, not sorted."""
+    return spread(deliveries).join(chosen.select("file_id").hint("shuffle_hash"), "file_id")
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartorio.layouts import COMPANY_KEY
 from cartorio.operators.cleaning import clean, null_missing
 from cartorio.operators.history import standing_rows
-from cartorio.operators.joins import hot_keys, salted_join
+from cartorio.operators.joins import JoinSide, salted_join
 from cartorio.sources.tables import read_table
 
 # What identifies a record of each entity within one snapshot. Partners have no such key.
@@ -33,6 +33,6 @@ def with_standing_company(establishments: DataFrame, data_dir: str, *columns: st
     """Add ``columns`` of the company's standing row in the same snapshot, or nulls without one."""
     spark = establishments.sparkSession
     companies = read_standing(spark, data_dir, "empresa").select(*COMPANY_KEY, *columns)
-    # Large companies are looked for in the stored table, which is cheaper to sample than what was derived from it.
-    large_companies = hot_keys(read_cleaned(spark, data_dir, "estabelecimento"), COMPANY_KEY)
-    return salted_join(establishments, [(companies, "left")], COMPANY_KEY, large_companies, ["cnpj_completo"])
+    stored = read_cleaned(spark, data_dir, "estabelecimento")
+    sides = [JoinSide(establishments, row_id=["cnpj_completo"], stored_like=stored), JoinSide(companies, "left")]
+    return salted_join(sides, COMPANY_KEY)

@@ -61,7 +61,8 @@ def stream_fan_out(
         "empresa": {"empresa_privada": F.col("natureza_juridica").between(*codes.PRIVATE_LEGAL_FORM_RANGE)},
     }
     fans = [
-        FanOut(stream_table(spark, data_dir, entity, files_per_batch), entity, subsets[entity], root) for entity in subsets
+        FanOut(stream_table(spark, data_dir, entity, files_per_batch), entity, subsets[entity], root)
+        for entity in subsets
     ]
     catch_up({fan.entity: fan.writer() for fan in fans}, root)
     written = union_all(fan.written_roots() for fan in fans)

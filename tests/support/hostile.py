@@ -15,13 +15,14 @@ SHARE_OF_CELLS = 0.04
 
 TEXTS = (
     None, "", " ", "\t\xa0", "NULL", " null", "Null", "00000000", " 00000000", "0", "-0", "1", "+2", "-3", "08", "99",
-    '"2"', '""8', '" 1 "', ' "1"', '"', "2.0", "1e1", "1_0", "0x1", "2\n", "\x012", "2\x1f", "\N{ARABIC-INDIC DIGIT TWO}",
+    '"2"', '""8', '" 1 "', ' "1"', '"', "2.0", "1e1", "1_0", "0x1", "2\n", "\x012", "2\x1f",
     "2147483647", "2147483648", "-2147483648", "9223372036854775808", "0" * 30 + "2062", "99999999", "100000000",
     "12.345.678", "11111111111", "11144477735", "111.444.777-35", "11222333000181", "1" * 25, "A 123456789012 B",
     "***123456**", "5,", ",5", ".", "1.234,56", "1,2,3", "-0,00", " -2000000,5", "R$ 3000000", "20240229", "20230229",
-    "18991231", "99991231", " 20200131\N{IDEOGRAPHIC SPACE}", "2020-01-31", "s", " não ", "Sim", "sp", "EX", "rjx", "ab",
-    "1 2 3", 'a;"b"\\', "line\nbreak", "carriage\r\nreturn", "lone\rreturn", "#x", "\N{CACTUS}山", "\N{HALFWIDTH KATAKANA LETTER A}",
-    "1,,x, 2 ,3000000000", "Sócio-gerente da  pessoa física", "baixa PÓS-ACORDO 2a", "\N{ZERO WIDTH SPACE}", "\x85x\x85",
+    "18991231", "99991231", " 20200131\N{IDEOGRAPHIC SPACE}", "2020-01-31", "s", " não ", "Sim", "sp", "EX", "rjx",
+    "ab", "1 2 3", 'a;"b"\\', "line\nbreak", "carriage\r\nreturn", "lone\rreturn", "#x", "1,,x, 2 ,3000000000",
+    "Sócio-gerente da  pessoa física", "baixa PÓS-ACORDO 2a", "\N{ZERO WIDTH SPACE}", "\x85x\x85",
+    "\N{ARABIC-INDIC DIGIT TWO}", "\N{CACTUS}山", "\N{HALFWIDTH KATAKANA LETTER A}",
 )
 VALUES = {
     pa.string(): TEXTS,
@@ -48,7 +49,7 @@ JSON_LINES = (
     '{"cnpj_basico": 1, "razao_social": "", "capital_social": 5, "porte_empresa": -0}',
     '{"cnpj_basico": "1", "razao_social": 7, "natureza_juridica": 2.0, "porte_empresa": 1e0, "capital_social": "5"}',
     '{"cnpj_basico": 9223372036854775808, "natureza_juridica": 2147483648, "capital_social": 1.5e3}',
-    '{"capital_social": 123456789012345678901234567890123456789012345, "razao_social": {"a": 1, "a": 2}, "porte_empresa": 1}',
+    '{"capital_social": ' + "123456789" * 5 + ', "razao_social": {"a": 1, "a": 2}, "porte_empresa": 1}',
     '{"razao_social": ["x"], "porte_empresa": true, "capital_social": 0.1, "Natureza_Juridica": 3}',
     '{"other": {"cnpj_basico": 5}, "porte_empresa": 1, "porte_empresa": 2, "_seal": 1}',
     ' {"razao_social": "\\u00e7\\n\\"\\\\"} \r',
@@ -68,7 +69,8 @@ def _mutated(table: str, row: dict) -> dict:
 def _random_lines(dice: random.Random, separator: str, count: int) -> str:
     pieces = ['"', '""', separator, separator, f'"{separator}"', "12345678", "ç", " ", "\\", "\r", "NULL", "$1", ";"]
     lines = ("".join(dice.choices(pieces, k=dice.randrange(9))) for _ in range(count))
-    return f"1{separator}2\n" + "".join(dice.choice(['"{}"', "{}"]).format(line) + dice.choice(["\n", "\r\n"]) for line in lines)
+    finished = (dice.choice(['"{}"', "{}"]).format(line) + dice.choice(["\n", "\r\n"]) for line in lines)
+    return f"1{separator}2\n" + "".join(finished)
 
 
 def _awkward_files() -> list[tuple[str, bytes]]:

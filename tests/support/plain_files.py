@@ -61,7 +61,8 @@ class Member:
 
     @cached_property
     def lines(self) -> list[tuple[int, str]]:
-        return [(number, line) for number, line in enumerate(re.split("\r?\n", self.data.decode(self.encoding)), 1) if line]
+        lines = re.split("\r?\n", self.data.decode(self.encoding))
+        return [(number, line) for number, line in enumerate(lines, 1) if line]
 
     @cached_property
     def separator(self) -> str:

@@ -70,7 +70,7 @@ def archive(*members: bytes, method: int = zipfile.ZIP_DEFLATED) -> bytes:
 
 
 def delivery(file_id: int, name: str, content: bytes, folder: str = "2025-01", minute: float = 0) -> dict:
-    return {"file_id": file_id, "folder": folder, "name": name, "size": len(content), "mtime": at(minute), "content": content}
+    return dict(file_id=file_id, folder=folder, name=name, size=len(content), mtime=at(minute), content=content)
 
 
 def files_in(folder, pattern: str = "part-*") -> dict[str, float]:

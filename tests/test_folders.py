@@ -84,7 +84,8 @@ def test_the_panel_warns_about_each_absent_code_table(spark, data_dir, caplog):
 
 def test_the_command_line_passes_options_to_a_job(spark, data_dir, output, capsys):
     add_lines(data_dir, "empresa", [{"cnpj_basico": "1"}])
-    add_lines(data_dir, "estabelecimento", [{"cnpj_basico": "1", "uf": state, "codigo_situacao": "2"} for state in ("SP", "RJ")])
+    active = {"cnpj_basico": "1", "codigo_situacao": "2"}
+    add_lines(data_dir, "estabelecimento", [active | {"uf": "SP"}, active | {"uf": "RJ"}])
     cli.main(["build_panel", data_dir, f"output={output}", 'keep={"state": "rj", "include_inactive": false}'])
     assert Lake(spark, output).read("painel").count() == 1
     assert "Ativa" in capsys.readouterr().out

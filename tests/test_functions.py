@@ -24,15 +24,16 @@ CASES = {
         numbers.integer,
         {"08": 8, '" -3\xa0"': -3, "+2": 2, "2.0": None, "1e1": None, "2147483648": None, ' "1"': None, "\x011": None},
     ),
-    "amount": (numbers.amount, {"1000,00": 1000.0, "R$ -5.5": 5.5, ",5": 0.5, "1.234,56": None, ".": None, "n/a": None}),
+    "amount": (
+        numbers.amount,
+        {"1000,00": 1000.0, "R$ -5.5": 5.5, ",5": 0.5, "1.234,56": None, ".": None, "n/a": None},
+    ),
     "grouped_amount": (
         partial(numbers.amount, thousands=".", data_type="decimal(18,2)"),
         {"1.234,56": Decimal("1234.56"), "1.000": Decimal("1000.00")},
     ),
-    "date": (
-        dates.parse_date,
-        {"20240229": date(2024, 2, 29), " 19000101": date(1900, 1, 1), "20230229": None, "18991231": None, "2020-01-31": None},
-    ),
+    "date": (dates.parse_date, {"20240229": date(2024, 2, 29), " 19000101": date(1900, 1, 1)}),
+    "no_date": (dates.parse_date, {"20230229": None, "18991231": None, "2020-01-31": None}),
     "date_digits": (dates.date_digits, {"2020-01-31": "20200131", "1": "00000001", "0": None, "x": None}),
     "root": (
         documents.company_root,
@@ -42,7 +43,10 @@ CASES = {
         documents.partner_document,
         {"***123456**": "00000123456", "x": "00000000000", "123456789012": "00123456789012", "1" * 16: "1" * 14},
     ),
-    "embedded_cpf": (documents.embedded_cpf, {"A 123456789012": "12345678901", "A 11111111111 12345678901": None, "A 1": None}),
+    "embedded_cpf": (
+        documents.embedded_cpf,
+        {"A 123456789012": "12345678901", "A 11111111111 12345678901": None, "A 1": None},
+    ),
     "format_document": (
         documents.format_document,
         {"11144477735": "111.444.777-35", "11222333000181": "11.222.333/0001-81", "123": "123"},
@@ -88,4 +92,5 @@ def test_exactly_one_pair_of_check_digits_is_accepted(spark, is_valid, length, c
     dice = random.Random(1)
     bodies = [f"{dice.randrange(10**length):0{length}d}" for _ in range(60)]
     verdicts = evaluate(spark, is_valid, [f"{body}{ending:02d}" for body in bodies for ending in range(100)])
-    assert {number for number, valid in verdicts.items() if valid} == {_with_check_digits(body, cycle) for body in bodies}
+    accepted = {number for number, valid in verdicts.items() if valid}
+    assert accepted == {_with_check_digits(body, cycle) for body in bodies}

@@ -60,5 +60,6 @@ def test_reachable_ends(links):
     for snapshot, shape in _shapes().items():
         sources = {source for source, _ in shape}
         for node in sources:
-            expected += [(snapshot, node, end, depth) for end, depth in _distances(shape, node).items() if end not in sources]
+            reached = _distances(shape, node)
+            expected += [(snapshot, node, end, reached[end]) for end in reached.keys() - sources]
     assert_rows(reachable_ends(links), expected)

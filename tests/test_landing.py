@@ -54,7 +54,8 @@ def test_members_are_described(spark, any_data_dir):
 
 
 def test_a_failing_member_check_is_reported_and_spares_the_others(spark, data_dir):
-    add_rows(data_dir, "landing_files", [delivery(1, "a.zip", archive(b"12", b"x", b"7")), delivery(2, "b.zip", archive(b"3"))])
+    files = [delivery(1, "a.zip", archive(b"12", b"x", b"7")), delivery(2, "b.zip", archive(b"3"))]
+    add_rows(data_dir, "landing_files", files)
     checked = landing.check_members(spark, data_dir, lambda stream: (int(stream.read()),), "number int")
     assert_rows(
         checked.selectExpr("file_id", "member_no", "number", "left(error, 10)"),
@@ -122,8 +123,9 @@ def test_json_lines_are_read_strictly(spark, any_data_dir, output):
     ]
     records = landing.parse_json_records(spark, any_data_dir, output)
     assert_rows(records, [(file_id, number, *_json_record(line)) for file_id, number, line in lines])
-    stored = spark.read.schema("file_id bigint, line_no bigint, line string, sink string").parquet(f"{output}/json_lines")
-    assert_rows(stored.where("sink = 'quarantine'").drop("sink"), [line for line in lines if not _json_record(line[2])[0]])
+    columns = "file_id bigint, line_no bigint, line string, sink string"
+    quarantine = spark.read.schema(columns).parquet(f"{output}/json_lines").where("sink = 'quarantine'")
+    assert_rows(quarantine.drop("sink"), [line for line in lines if not _json_record(line[2])[0]])
 
 
 @pytest.mark.parametrize("file_types, wanted", [(["Socios"], ["Socios1.zip"]), ([], [])])

@@ -82,7 +82,8 @@ def test_a_load_leaves_logs_that_the_reports_can_read(spark, data_dir, output):
     broken = spark.read.parquet(f"{output}/logs/broken_lines.parquet")
     assert_rows(broken.select("name", "line_no", "line"), [("Empresas0.zip", 2, '"broken')])
     summary = runs.run_summary(spark, f"{output}/logs")
-    assert_rows(summary.select("successful_processing", "published", "tables_created", "published_records"), [(2, True, 7, 2)])
+    figures = summary.select("successful_processing", "published", "tables_created", "published_records")
+    assert_rows(figures, [(2, True, 7, 2)])
 
 
 def test_backfill_loads_every_month_from_the_start(spark, any_data_dir):

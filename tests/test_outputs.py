@@ -15,7 +15,7 @@ from cartorio.sinks.text import export_csv, export_json
 from cartorio.sources.tables import literal_table
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
 from tests.support.hostile import TEXTS
-from tests.support.tables import add_lines, files_in, write_empty_tables
+from tests.support.tables import add_lines, files_in, read_rows, write_empty_tables
 
 
 def _folders(output):
@@ -79,7 +79,7 @@ def test_the_panel_is_stored_as_zstd_with_its_row_counts(spark, small_dir, outpu
     assert _codecs(output) == {"ZSTD"}
     counts = dict(spark.read.json(f"{output}/reports/panel_row_counts").select("table_name", "row_count").collect())
     inputs = ("estabelecimento", "empresa", "simples")
-    assert counts == {"painel": rows, **{name: pq.read_table(f"{small_dir}/{name}.parquet").num_rows for name in inputs}}
+    assert counts == {"painel": rows, **{name: len(read_rows(small_dir, name)) for name in inputs}}
 
 
 def test_appending_again_or_after_a_stop_doubles_nothing(spark, small_dir, output):
@@ -128,7 +128,8 @@ def test_json_export_writes_nulls_and_numbers(spark, output):
 
 
 def test_compaction_applies_its_decisions(spark, data_dir, output):
-    add_lines(data_dir, "simples", [{"cnpj_basico": "007", "opcao_mei": "1"}, {"cnpj_basico": "NULL", "opcao_mei": " 1"}])
+    rows = [{"cnpj_basico": "007", "opcao_mei": "1"}, {"cnpj_basico": "NULL", "opcao_mei": " 1"}]
+    add_lines(data_dir, "simples", rows)
     audits.compact_columns(spark, data_dir, output)
     stored = Lake(spark, output).read("simples_compact").drop("snapshot")
     assert stored.dtypes == [("line_id", "bigint"), ("cnpj_basico", "bigint"), ("opcao_mei", "string")]
@@ -150,5 +151,6 @@ def test_publishing_skips_bad_files_and_goes_on_after_bad_tables(spark, output,
         published = publish(Lake(spark, output), tables, "publishing")
         assert {name: rows.count() for name, rows in published.items()} == {"numbers": 3, "nothing": 0}
     assert spark.table("publishing.managed").count() == 5
-    assert [Path(row.path).name for row in spark.read.json(f"{output}/reports/unreadable_files").collect()] == ["cut.parquet"]
+    skipped = spark.read.json(f"{output}/reports/unreadable_files").collect()
+    assert [Path(row.path).name for row in skipped] == ["cut.parquet"]
     assert "Could not publish the table absent" in caplog.text

@@ -35,7 +35,10 @@ def test_validation_splits_a_dump_into_valid_rows_and_quarantine(spark, companie
     assert_rows(lake.read("empresa_valid").select("line_id", "razao_social"), [(1, "valid")])
     assert_rows(
         lake.read("empresa_quarantine").select("line_id", "errors.field", "errors.error_type"),
-        [(2, ["cnpj_basico", "porte_empresa"], ["type", "type"]), (3, ["cnpj_basico", "razao_social"], ["type", "length"])],
+        [
+            (2, ["cnpj_basico", "porte_empresa"], ["type", "type"]),
+            (3, ["cnpj_basico", "razao_social"], ["type", "length"]),
+        ],
     )
 
 
@@ -49,7 +52,8 @@ def test_extra_rules_leave_the_built_in_ones_unchanged(spark, companies):
 def test_the_caller_can_bring_other_establishment_checks(spark, data_dir):
     add_lines(data_dir, "estabelecimento", [{"uf": "EX"}, {"uf": "EX", "pais": "249"}])
     checks = {"abroad_without_country": (F.col("uf") == "EX") & F.col("pais").isNull()}
-    assert_rows(validation.validate_date_rules(spark, data_dir, checks), [(1, "abroad_without_country", "2025-01", None)])
+    broken = validation.validate_date_rules(spark, data_dir, checks)
+    assert_rows(broken, [(1, "abroad_without_country", "2025-01", None)])
 
 
 def test_an_unreadable_table_does_not_stop_the_summary(spark, companies, caplog):
@@ -82,11 +86,15 @@ def test_repair_records_corrections_and_sets_removed_rows_aside(spark, companies
     [
         ({"correct": False}, [(1, 12345678, "valid")]),
         ({"keep_invalid": True}, [(1, 12345678, "valid"), (2, 22345678, "corrected"), (3, None, "invalid")]),
-        ({"correct": False, "keep_invalid": True}, [(1, 12345678, "valid"), (2, None, "invalid"), (3, None, "invalid")]),
+        (
+            {"correct": False, "keep_invalid": True},
+            [(1, 12345678, "valid"), (2, None, "invalid"), (3, None, "invalid")],
+        ),
     ],
 )
 def test_repair_options(spark, companies, options, expected):
-    assert_rows(repair.repair_empresa(spark, companies, **options).select("line_id", "cnpj_basico", "row_status"), expected)
+    repaired = repair.repair_empresa(spark, companies, **options)
+    assert_rows(repaired.select("line_id", "cnpj_basico", "row_status"), expected)
 
 
 def test_correction_counts_agree_with_the_repaired_tables(spark, any_data_dir, output):

@@ -56,8 +56,8 @@ def _good(file_id, minute):
     return delivery(file_id, f"Empresas{file_id}.zip", archive(b"%d;name\n" % file_id), minute=minute)
 
 
-def _corrupt(file_id, minute, entity="Empresas"):
-    return delivery(file_id, f"{entity}{file_id}.zip", b"made-up junk", minute=minute)
+def _corrupt(file_id, minute):
+    return delivery(file_id, f"Empresas{file_id}.zip", b"made-up junk", minute=minute)
 
 
 def _without_records(file_id, minute):
@@ -68,7 +68,10 @@ def _without_records(file_id, minute):
     "failures, reason",
     [
         ([_corrupt(10 + step, 10 + 2 * step) for step in range(5)], "threshold"),
-        ([*(_corrupt(10 + step, 10) for step in range(3)), _without_records(20, 11), _without_records(21, 12)], "cascade"),
+        (
+            [*(_corrupt(10 + step, 10) for step in range(3)), _without_records(20, 11), _without_records(21, 12)],
+            "cascade",
+        ),
     ],
     ids=["threshold", "cascade"],
 )

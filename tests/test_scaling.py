@@ -8,14 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartorio import storage
-from cartorio.layouts import ENTITIES
+from cartorio.layouts import COMPANY_KEY, ENTITIES
 from cartorio.operators import joins
 from cartorio.operators.failures import with_trailing_counts
+from cartorio.operators.joins import JoinSide
 from cartorio.operators.ranking import number_rows
-from cartorio.plans import code_profiles, directories, directories_sql, economy, economy_sql, panel, panel_sql, validation
+from cartorio.plans import (
+    code_profiles,
+    directories,
+    directories_sql,
+    economy,
+    economy_sql,
+    panel,
+    panel_sql,
+    validation,
+)
 from cartorio.quality.repair import repair
 from cartorio.sources.registry import read_cleaned, read_raw
-from tests.support.compare import assert_matches_sql
+from cartorio.sources.tables import literal_table
+from tests.support.compare import assert_matches_sql, tuples
 
 
 def plan_of(rows) -> str:
@@ -82,13 +93,26 @@ def test_a_large_table_is_not_broadcast(spark, as_if_large):
     assert "BroadcastExchange" not in operators_in(rows.join(joins.broadcast_if_small(spark.range(10**9)), "id"))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_large):
-    facts = spark.range(90_000).withColumn("key", F.when(F.col("id") < 30_000, 0).otherwise(F.col("id")))
-    lookup = spark.range(60_000).select(F.col("id").alias("key"), F.lit("found").alias("value"))
-    joined = joins.salted_join(facts, [(lookup, "left")], ["key"], joins.hot_keys(facts, ["key"]), ["id"])
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("value").alias("found")).collect()
-    assert (sum(task.rows for task in tasks), sum(task.found for task in tasks)) == (90_000, 60_000)
-    assert max(task.rows for task in tasks) < 2 * 90_000 / 24
+@pytest.mark.parametrize("hot_side, joined_rows", [(0, 90_000), (1, 90_000), (2, 119_999)])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_large, hot_side, joined_rows):
+    def side(place, how):
+        ids = spark.range(90_000)
+        key = F.when(F.col("id") < 30_000, 0).otherwise(F.col("id")) if place == hot_side else F.col("id")
+        return JoinSide(ids.select(key.alias("key"), F.col("id").alias(f"id{place}")), how, [f"id{place}"])
+
+    joined = joins.salted_join([side(0, "inner"), side(1, "inner"), side(2, "left")], ["key"])
+    rows_per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == joined_rows
+    assert max(rows_per_task) < 2 * joined_rows / 24
+
+
+def test_keys_that_are_hot_on_several_sides_join_as_without_salt(spark, as_if_large):
+    keys = [[1] * 6 + [2] * 5 + [3, 4, None], [1] * 4 + [2, 3, 3, 3, None], [1] * 3 + [3] * 5 + [4, None]]
+    first, second, third = (
+        literal_table(spark, enumerate(values), f"id{place} int, key int") for place, values in enumerate(keys)
+    )
+    sides = [JoinSide(first, "inner", ["id0"]), JoinSide(second, "inner", ["id1"]), JoinSide(third, "left", ["id2"])]
+    assert tuples(joins.salted_join(sides, ["key"])) == tuples(first.join(second, "key").join(third, "key", "left"))
 
 
 SALTED_JOBS = {
@@ -101,7 +125,8 @@ SALTED_JOBS = {
 
 @pytest.mark.parametrize("job", SALTED_JOBS, ids=lambda job: job.__name__)
 def test_salting_changes_no_result(spark, hostile_dir, as_if_large, job):
-    assert not joins.hot_keys(read_cleaned(spark, hostile_dir, "estabelecimento"), ["cnpj_basico", "snapshot"]).isEmpty()
+    establishments = JoinSide(read_cleaned(spark, hostile_dir, "estabelecimento"), row_id=["line_id"])
+    assert not joins.plan_splits([establishments], COMPANY_KEY).isEmpty()
     assert_matches_sql(job(spark, hostile_dir), SALTED_JOBS[job], hostile_dir)
 
 
@@ -113,7 +138,11 @@ def test_groups_that_span_many_ranges_are_numbered_throughout(spark, as_if_large
 
 def test_a_burst_of_failures_is_counted_without_pairing_them(spark):
     burst = spark.range(200_000).selectExpr(
-        "id AS event_id", "1 AS run_id", "timestamp_millis(id) AS ts", "'memory' AS failure_type", "string(id) AS component"
+        "id AS event_id",
+        "1 AS run_id",
+        "timestamp_millis(id) AS ts",
+        "'memory' AS failure_type",
+        "string(id) AS component",
     )
     is_right = "same_type_10m = event_id + 1 AND components_5m = event_id + 1 AND types_5m = 1"
     assert with_trailing_counts(burst).where(is_right).count() == 200_000
@@ -121,7 +150,8 @@ def test_a_burst_of_failures_is_counted_without_pairing_them(spark):
 
 def test_stacking_tables_widens_types_and_fills_absent_columns(spark):
     stacked = joins.union_all([spark.sql("SELECT 1 AS a"), spark.sql("SELECT 'x' AS b, 2L AS a")])
-    assert (stacked.dtypes, sorted(map(tuple, stacked.collect()))) == ([("a", "bigint"), ("b", "string")], [(1, None), (2, "x")])
+    assert stacked.dtypes == [("a", "bigint"), ("b", "string")]
+    assert tuples(stacked) == [(1, None), (2, "x")]
 
 
 def test_intermediate_tables_live_in_the_shared_folder_and_are_cleared(spark):
