@@ -20,13 +20,14 @@ SPACE = r"\p{IsWhite_Space}"
 
 
 @cache
-def _missing_tokens() -> Column:
-    return F.lit(list(MISSING_TOKENS))
+def _tokens_and_null() -> tuple[Column, Column]:
+    return F.lit([token for token in MISSING_TOKENS if token]), seldom(F.lit(None).cast("string"))
 
 
 def null_if_missing(text: Column) -> Column:
-    """Null where the dump wrote one of its tokens for "no value"."""
-    return F.when(~F.array_contains(_missing_tokens(), text), text)
+    """Null where the dump wrote one of its tokens for "no value". Of those, only the empty text is common."""
+    tokens, null = _tokens_and_null()
+    return F.when(text == "", None).when(F.array_contains(tokens, text), null).otherwise(text)
 
 
 def trim(text: Column) -> Column:

@@ -108,6 +108,12 @@ def establishment_number() -> Column:
     return documents.full_number(root, F.col("cnpj_ordem"), F.col("cnpj_dv"))
 
 
+def lacks_establishment_number() -> Column:
+    """Whether a row of the stored dump has no full tax number, judged without cleaning its other fields."""
+    branch, check_digits = null_if_missing(F.col("cnpj_ordem")), null_if_missing(F.col("cnpj_dv"))
+    return documents.company_root(F.col("cnpj_basico")).isNull() | branch.isNull() | check_digits.isNull()
+
+
 def null_missing(raw: DataFrame, entity: str) -> DataFrame:
     """The raw text of every field, with the dump's tokens for "no value" turned into null."""
     return raw.select(*carried_columns(raw, entity), *_nulled_fields(entity))

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio.operators.cleaning import clean, establishment_number, null_missing
+from cartorio.operators.cleaning import clean, lacks_establishment_number
 from cartorio.operators.history import changes, merge_snapshot, snapshots_of, versions
 from cartorio.session import run_together
 from cartorio.sinks.incremental import VersionedTable
 from cartorio.sinks.lake import Lake
 from cartorio.sources.registry import read_standing
 from cartorio.sources.tables import read_table
-from cartorio.tuning import filter_in_place
 
 WATCHED_ESTABLISHMENT_FIELDS = (
     "cep",
@@ -35,8 +34,7 @@ def upsert_establishments(spark: SparkSession, data_dir: str, output: str | None
     """
     raw, lake = read_table(spark, data_dir, "estabelecimento"), Lake(spark, output)
     key, months = "cnpj_completo", snapshots_of(raw)
-    numbered = null_missing(raw, "estabelecimento").withColumn(key, establishment_number())
-    unidentified = filter_in_place(numbered, F.col(key).isNull()).drop(key)
+    unidentified = raw.where(lacks_establishment_number())
     dumps = clean(raw, "estabelecimento").select(key, "line_id", *KEPT_ESTABLISHMENT_FIELDS, "snapshot")
     table = VersionedTable(spark, f"{lake.root}/estabelecimento_atual", merge_snapshot(None, dumps, key).schema)
 

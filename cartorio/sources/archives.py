@@ -19,7 +19,7 @@ BLOCKS_SCHEMA = (
 )
 
 # Small row groups let many tasks share the blocks of one large archive.
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
 def archive_verdicts(archives: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def explode_lines(blocks: DataFrame, *carried: str) -> DataFrame:
     return lines.where(F.col("line") != "").select(*carried, line_no, "line")
 
 
-def utf8_lines(files: DataFrame) -> DataFrame:
-    """(file_id, line_no, line) of UTF-8 files. Blocks are dealt out afresh, so a large file is shared by many tasks."""
+def utf8_lines(files: DataFrame, tasks: int) -> DataFrame:
+    """(file_id, line_no, line) of UTF-8 files. Blocks are dealt out afresh, so all ``tasks`` share a large file."""
     blocks = map_files(files, line_blocks, "first_line_no bigint, bytes binary", isolate=False)
     texts = blocks.select("file_id", "first_line_no", F.col("bytes").cast("string").alias("text"))
-    return explode_lines(texts.repartition("file_id", "first_line_no"), "file_id")
+    return explode_lines(texts.repartition(tasks, "file_id", "first_line_no"), "file_id")

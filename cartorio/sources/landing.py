@@ -96,14 +96,15 @@ def current_listing(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("name", "folder").agg(newest).select("folder", "name", "newest.*")
 
 
+def task_count(files: DataFrame) -> int:
+    """How many tasks should share the files. Reading them is far more work than their stored size suggests."""
+    packed_bytes = estimated_bytes(files) if "content" in files.columns else files.agg(F.sum("size")).first()[0]
+    return max(files.sparkSession.sparkContext.defaultParallelism, (packed_bytes or 0) // PACKED_BYTES_PER_TASK)
+
+
 def spread(files: DataFrame) -> DataFrame:
-    """Deal files out over the cluster. Unpacking is far more work than their stored size suggests."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if "content" in files.columns:
-        packed_bytes = estimated_bytes(files)
-    else:
-        packed_bytes = files.agg(F.sum("size")).first()[0] or 0
-    return files.repartition(max(cores, packed_bytes // PACKED_BYTES_PER_TASK), "file_id")
+    """Deal files out over the cluster."""
+    return files.repartition(task_count(files), "file_id")
 
 
 def fetch(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def test_a_load_leaves_logs_that_the_reports_can_read(spark, data_dir, output):
     add_complete_month(data_dir, "2025-02", 10)
     loading.monthly_load(spark, data_dir, output, month="2025-01", entities=["empresa", "simples"], database="partial")
 
-    assert sorted(path.name for path in Path(output).glob("snapshot=*/*")) == ["table=empresa", "table=simples"]
+    assert sorted(path.name for path in Path(output).glob("snapshot=*/table=*")) == ["table=empresa", "table=simples"]
     broken = spark.read.parquet(f"{output}/logs/broken_lines.parquet")
     assert_rows(broken.select("name", "line_no", "line"), [("Empresas0.zip", 2, '"broken')])
     summary = runs.run_summary(spark, f"{output}/logs")

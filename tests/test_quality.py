@@ -59,7 +59,8 @@ def test_the_caller_can_bring_other_establishment_checks(spark, data_dir):
 def test_an_unreadable_table_does_not_stop_the_summary(spark, companies, caplog):
     Path(companies, "socio.parquet", "cut.parquet").write_bytes(b"made-up junk")
     summary = validation.validation_summary(spark, companies).select("entity", "snapshot", "valid_rows", "warning")
-    assert_rows(summary, [(*level, 1, "very_low") for level in [("empresa", "2025-01"), ("empresa", "all"), ("all", "all")]])
+    levels = [("empresa", "2025-01"), ("empresa", "all"), ("all", "all")]
+    assert_rows(summary, [(*level, 1, "very_low") for level in levels])
     assert "socio could not be validated" in caplog.text
 
 
