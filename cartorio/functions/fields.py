@@ -11,11 +11,21 @@ from cartorio.functions.text import SPACE, digits, punctuate, tidy, zero_pad
 from cartorio.tuning import seldom
 
 
+def is_valid_state(text: Column, allow_abroad: bool = True) -> Column:
+    """Whether the text is exactly one of the 27 states, or ``EX`` for abroad."""
+    return text.isin(*codes.STATES, codes.ABROAD) if allow_abroad else text.isin(*codes.STATES)
+
+
+def is_valid_postcode(text: Column) -> Column:
+    """Whether the text is exactly eight digits."""
+    return text.rlike(r"^[0-9]{8}\z")
+
+
 def state(text: Column, allow_abroad: bool = True) -> Column:
-    """One of the 27 states in upper case, or ``EX`` for abroad; else null."""
+    """The tidy state if it is valid, else null."""
     letters = tidy(text)
-    known = (*codes.STATES, codes.ABROAD) if allow_abroad else codes.STATES
-    return F.when(text.isin(*known), text).otherwise(seldom(F.when(letters.isin(*known), letters)))
+    tidied = F.when(is_valid_state(letters, allow_abroad), letters)
+    return F.when(is_valid_state(text, allow_abroad), text).otherwise(seldom(tidied))
 
 
 def postcode(text: Column) -> Column:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartorio.codes import MINOR_WORDS
 from cartorio.layouts import MISSING_TOKENS
-from cartorio.tuning import seldom
+from cartorio.tuning import built_once, seldom
 
 # The characters with the Unicode property White_Space, as text and as a regex class.
 WHITE_SPACE = (
@@ -19,7 +17,7 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 
 
-@cache
+@built_once
 def _tokens_and_null() -> tuple[Column, Column]:
     return F.lit([token for token in MISSING_TOKENS if token]), seldom(F.lit(None).cast("string"))
 

@@ -6,7 +6,6 @@ Columns outside the layout, such as ``line_id`` and ``snapshot``, pass through a
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from cartorio.functions.classify import status_type
 from cartorio.functions.numbers import amount, integer, long_integer, null_outside
 from cartorio.functions.text import null_if_missing, tidy
 from cartorio.layouts import fields_of
+from cartorio.tuning import built_once
 
 
 def _company_columns() -> dict[str, Column]:
@@ -86,13 +86,12 @@ _COLUMNS: dict[str, Callable[[], dict[str, Column]]] = {
 }
 
 
-# Building a wide projection takes hundreds of calls into the JVM, so each is built once per process.
-@cache
+@built_once
 def _nulled_fields(entity: str) -> list[Column]:
     return [null_if_missing(F.col(field)).alias(field) for field in fields_of(entity)]
 
 
-@cache
+@built_once
 def _cleaned_fields(entity: str) -> list[Column]:
     return [column.alias(name) for name, column in _COLUMNS[entity]().items()]
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from cartorio.functions.labels import all_of, flag, label
 from cartorio.layouts import COMPANY_KEY, LAYOUTS
 from cartorio.operators.cleaning import with_status_type
 from cartorio.operators.joins import JoinSide, broadcast_if_small, describe_code, salted_join
+from cartorio.tuning import built_once
 
 log = logging.getLogger(__name__)
 
@@ -118,12 +118,12 @@ def _locate(rows: DataFrame, municipalities: DataFrame | None) -> DataFrame:
     return located.withColumn("location", F.coalesce("sigla_uf", "own_state"))
 
 
-@cache
+@built_once
 def _option_labels() -> dict[str, Column]:
     return {name: label(F.col(name), codes.OPTIONS, codes.NOT_INFORMED) for name in ("opcao_simples", "opcao_mei")}
 
 
-@cache
+@built_once
 def _code_labels() -> dict[str, Column]:
     return {
         "descricao_matriz_filial": label(F.col("matriz_filial"), codes.ESTABLISHMENT_KINDS, codes.NOT_INFORMED),

@@ -83,13 +83,13 @@ def export_state_subsets(
     spark: SparkSession, data_dir: str, output: str | None = None, state: str | None = None
 ) -> DataFrame:
     """Write each state's establishments, or one state's, to a folder per month, and count what was written."""
-    uf = F.col("uf")
-    is_wanted = uf == codes.state_code(state) if state else uf.isNotNull()
-    rows = filter_in_place(read_cleaned(spark, data_dir, "estabelecimento"), is_wanted)
+    establishments, lake = read_cleaned(spark, data_dir, "estabelecimento"), Lake(spark, output)
+    states = [codes.state_code(state)] if state else [*codes.STATES, codes.ABROAD]
+    tables, subfolder = [f"uf_{code.lower()}" for code in states], F.concat(F.lit("uf_"), F.lower("uf"))
     # Rebalancing gives small states one file each and splits the large ones over many tasks.
-    rows = rows.withColumn("subfolder", F.concat(F.lit("uf_"), F.lower(uf))).hint("rebalance", "snapshot", "subfolder")
-    written = Lake(spark, output).write("estabelecimento_por_uf", rows, subfolders=["subfolder"])
-    return written.where(is_wanted).groupBy("snapshot", "uf", "subfolder").agg(
+    rows = filter_in_place(establishments, F.col("uf").isin(states)).hint("rebalance", "snapshot", "uf")
+    lake.write_routed(tables, subfolder, rows, source=establishments)
+    return lake.read(tables, rows.schema).groupBy("snapshot", "uf", subfolder.alias("subfolder")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("cnpj_completo").alias("establishments"),
         F.count_if(F.col("codigo_situacao") == codes.ACTIVE).alias("active_rows"),

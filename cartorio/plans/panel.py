@@ -56,17 +56,29 @@ def read_panel(spark: SparkSession, data_dir: str, keep: PanelFilter | None = No
     return assemble_panel(_entity_tables(spark, data_dir), _code_tables(spark, data_dir), keep)
 
 
-def build_panel(
-    spark: SparkSession, data_dir: str, output: str | None = None, keep: PanelFilter | None = None
+def _store_panel(
+    lake: Lake, tables: Mapping[str, DataFrame], code_tables: Mapping[str, DataFrame], keep: PanelFilter | None
 ) -> DataFrame:
-    """Store the panel by month, with a report of how many rows went in and came out."""
-    lake, tables = Lake(spark, output), _entity_tables(spark, data_dir)
-    panel = assemble_panel(tables, _code_tables(spark, data_dir), keep)
+    panel = assemble_panel(tables, code_tables, keep)
     stored = lake.write("painel", panel, source=tables["estabelecimento"], compression=PANEL_COMPRESSION)
     lake.report("panel_row_counts", row_counts({**tables, "painel": stored}))
     return stored
 
 
+def build_panel(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep: PanelFilter | None = None
+) -> DataFrame:
+    """Store the panel by month, with a report of how many rows went in and came out."""
+    return _store_panel(Lake(spark, output), _entity_tables(spark, data_dir), _code_tables(spark, data_dir), keep)
+
+
+def panel_from_lake(spark: SparkSession, data_dir: str, output: str, keep: PanelFilter | None = None) -> DataFrame:
+    """``build_panel`` from the cleaned tables that are in ``output`` already; ``data_dir`` has the code tables."""
+    lake = Lake(spark, output)
+    tables = {entity: lake.read(entity) for entity in PANEL_ENTITIES}
+    return _store_panel(lake, tables, _code_tables(spark, data_dir), keep)
+
+
 def panel_without_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as it is built when no code table is available: built-in labels, no municipality."""
     return assemble_panel(_entity_tables(spark, data_dir), {})
@@ -79,13 +91,13 @@ def panel_extracts(
     extracts: Mapping[str, PanelFilter] = STANDARD_EXTRACTS,
 ) -> DataFrame:
     """Store one filtered panel per named extract. All extracts share a single join."""
+    lake, tables = Lake(spark, output), _entity_tables(spark, data_dir)
     conditions = {name: extract.condition() for name, extract in extracts.items()}
-    rows = join_panel(_entity_tables(spark, data_dir), _code_tables(spark, data_dir), any_of(conditions.values()))
+    rows = join_panel(tables, _code_tables(spark, data_dir), any_of(conditions.values()))
     named = rows.select(F.explode(all_that_hold(conditions)).alias("extract_name"), *panel_columns(rows))
-    stored = Lake(spark, output).write(
-        "painel_extratos", named, subfolders=["extract_name"], compression=PANEL_COMPRESSION
-    )
-    return stored.where(F.col("extract_name").isin(*extracts))
+    outputs, route = [f"painel_{name}" for name in extracts], F.concat(F.lit("painel_"), "extract_name")
+    lake.write_routed(outputs, route, named, source=tables["estabelecimento"], compression=PANEL_COMPRESSION)
+    return lake.read(outputs, named.schema)
 
 
 def panel_with_activities(spark: SparkSession, data_dir: str, keep: PanelFilter | None = None) -> DataFrame:

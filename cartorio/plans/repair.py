@@ -41,12 +41,12 @@ def repair_table(
     Without ``correct``, invalid rows get no second chance. With ``keep_invalid``, rows that stay invalid
     remain in the table, uncorrected and with the status ``invalid``.
     """
-    raw = read_raw(spark, data_dir, entity)
+    raw, lake = read_raw(spark, data_dir, entity), Lake(spark, output)
     kept, removed = f"{entity}_repaired", f"{entity}_removed"
     route = F.lit(kept) if keep_invalid else F.when(F.col("row_status") == INVALID, removed).otherwise(kept)
     rows = repair(raw, entity, correct=correct, revert_invalid=keep_invalid)
-    stored = Lake(spark, output).write_routed([kept, removed], route, rows, source=raw)
-    return stored[kept].drop("corrections", "errors", "original")
+    lake.write_routed([kept, removed], route, rows, source=raw)
+    return lake.read(kept, rows.schema).drop("corrections", "errors", "original")
 
 
 def repair_empresa(spark: SparkSession, data_dir: str, output: str | None = None, **options: bool) -> DataFrame:

@@ -40,12 +40,12 @@ def validate(
     spark: SparkSession, data_dir: str, entity: str, output: str | None = None, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
     """Split a dump into its valid table and its quarantine, and list the errors, one per row and field."""
-    raw = read_raw(spark, data_dir, entity)
+    raw, lake = read_raw(spark, data_dir, entity), Lake(spark, output)
     checked = schema_rules(entity).extended(extra_rules).check(raw)
     valid, quarantine = f"{entity}_valid", f"{entity}_quarantine"
     route = F.when(F.col("is_valid"), valid).otherwise(quarantine)
-    stored = Lake(spark, output).write_routed([valid, quarantine], route, checked, source=raw)
-    errors = stored[quarantine].select("line_id", "snapshot", F.inline("errors"))
+    lake.write_routed([valid, quarantine], route, checked, source=raw)
+    errors = lake.read(quarantine, checked.schema).select("line_id", "snapshot", F.inline("errors"))
     return errors.select("line_id", "field", "snapshot", "error_type", "value")
 
 

@@ -5,16 +5,15 @@ The checks of the dumps read raw text in which missing values are null.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartorio import codes
-from cartorio.functions import documents
+from cartorio.functions import documents, fields
 from cartorio.functions.labels import all_of, flag, label
 from cartorio.functions.numbers import amount, has_minus_sign, integer, long_integer
 from cartorio.functions.text import is_blank, is_digits, trim
+from cartorio.tuning import built_once
 
 Checks = dict[str, Column]
 
@@ -31,7 +30,7 @@ def _root_checks() -> Checks:
     return {"root_missing": _unless(root != 0), "root_range": ~root.between(*documents.STRICT_ROOT_RANGE)}
 
 
-@cache
+@built_once
 def company_checks() -> Checks:
     """Checks of a raw company row."""
     name, capital = F.col("razao_social"), F.col("capital_social")
@@ -44,13 +43,13 @@ def company_checks() -> Checks:
     }
 
 
-@cache
+@built_once
 def tax_regime_checks() -> Checks:
     """Checks of a raw tax-regime row."""
     return {**_root_checks(), **{field: ~F.col(field).isin("S", "N") for field in ("opcao_simples", "opcao_mei")}}
 
 
-@cache
+@built_once
 def establishment_checks() -> Checks:
     """Checks of a raw establishment row that also carries its full number as ``cnpj_completo``."""
     number = F.col("cnpj_completo")
@@ -60,13 +59,13 @@ def establishment_checks() -> Checks:
         "number_repeated": documents.is_one_digit_repeated(number),
         "first_check_digit": ~documents.check_digit_matches(number, documents.CNPJ_WEIGHTS[1:]),
         "second_check_digit": ~documents.check_digit_matches(number, documents.CNPJ_WEIGHTS),
-        "uf": ~F.col("uf").isin(*codes.STATES, codes.ABROAD),
-        "cep": ~F.col("cep").rlike(r"^[0-9]{8}\z"),
+        "uf": ~fields.is_valid_state(F.col("uf")),
+        "cep": ~fields.is_valid_postcode(F.col("cep")),
         "matriz_filial": ~integer(F.col("matriz_filial")).isin(codes.HEAD_OFFICE, codes.BRANCH),
     }
 
 
-@cache
+@built_once
 def partner_checks() -> Checks:
     """Checks of a raw partner row."""
     document = F.col("cnpj_cpf_socio")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from cartorio.layouts import fields_of
 from cartorio.operators.cleaning import carried_columns
 from cartorio.quality.rules import parsed
 from cartorio.quality.schema_rules import schema_rules
-from cartorio.tuning import seldom
+from cartorio.tuning import built_once, seldom
 
 VALID, CORRECTED, INVALID = "valid", "corrected", "invalid"
 
@@ -56,7 +56,7 @@ CORRECTIONS: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
 }
 
 
-@cache
+@built_once
 def _corrected_fields(entity: str) -> dict[str, Column]:
     def corrected(field: str) -> Column:
         text, correct = F.col(field), CORRECTIONS[entity].get(field)
@@ -65,7 +65,7 @@ def _corrected_fields(entity: str) -> dict[str, Column]:
     return {field: corrected(field) for field in fields_of(entity)}
 
 
-@cache
+@built_once
 def _changed_fields(entity: str) -> Column:
     changes = {field: ~F.col(field).eqNullSafe(F.col(f"original.{field}")) for field in fields_of(entity)}
     return F.when(F.col("was_valid"), F.array()).otherwise(seldom(all_that_hold(changes)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from cartorio.functions.documents import CNPJ_LENGTH, CPF_LENGTH, STRICT_ROOT_RA
 from cartorio.functions.numbers import amount, has_minus_sign, integer, long_integer
 from cartorio.functions.text import digits, is_digits, tidy, trim
 from cartorio.quality.rules import Rule, RuleSet, parsed
+from cartorio.tuning import built_once
 
 Readers = Mapping[str, Callable[[Column], Column]]
 
@@ -90,7 +90,7 @@ _BUILDERS = {
 }
 
 
-@cache
+@built_once
 def schema_rules(entity: str) -> RuleSet:
     """The built-in rule set of ``entity``."""
     return _BUILDERS[entity]()

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings; they only make the jobs faster.
@@ -19,7 +16,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next join a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Join by hash instead of sorting where every partition of the smaller side turns out to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task holds few months, so it can write their folders side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streams that remember every key keep that state on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # One load alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,7 +42,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that the tail of one does not leave the cluster idle.
 
     All of them run to their end; the first failure, if any, is raised afterwards.

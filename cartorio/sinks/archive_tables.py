@@ -16,7 +16,7 @@ from cartorio.operators.loading import archive_outcomes, broken_lines, cleaned_r
 from cartorio.operators.manifest import COMPLETED, ERROR
 from cartorio.session import run_together
 from cartorio.sinks.incremental import VersionedTable
-from cartorio.sinks.lake import parquet_writer, store
+from cartorio.sinks.lake import store, write_parquet
 from cartorio.sources.archives import extract
 from cartorio.sources.landing import FILE_KEY, LISTING_COLUMNS, VERSION_KEY
 from cartorio.sources.tables import literal_table
@@ -96,8 +96,7 @@ class ArchiveTables:
         return outcomes.join(admitted, "file_id", "left").withColumn("status", status)
 
     def _write_rows(self, blocks: DataFrame, entity: str, load: int) -> None:
-        rows = cleaned_records(blocks, entity)
-        parquet_writer(rows).partitionBy("snapshot").save(f"{self.root}/{entity}/load={load}")
+        write_parquet(cleaned_records(blocks, entity), f"{self.root}/{entity}/load={load}", ["snapshot"])
 
     def _record(self, outcomes: DataFrame, load: int) -> None:
         folder = F.concat(F.lit(f"{self.root}/"), "entity", F.lit(f"/load={load}"))

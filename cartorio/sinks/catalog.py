@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartorio import storage
-from cartorio.sinks.lake import Lake, parquet_writer
+from cartorio.sinks.lake import Lake, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +28,13 @@ class StoredTable(NamedTuple):
 
     folder: str
     schema: StructType
-    partitioned_by: str | None = None
+    partitioned_by: Sequence[str] = ()
 
 
 def store_table(rows: DataFrame, folder: str) -> StoredTable:
     """Write a table to a folder of its own, partitioned by snapshot if it has that column."""
-    partitioned_by = "snapshot" if "snapshot" in rows.columns else None
-    parquet_writer(rows).save(folder, partitionBy=partitioned_by)
+    partitioned_by = ["snapshot"] if "snapshot" in rows.columns else []
+    write_parquet(rows, folder, partitioned_by)
     return StoredTable(folder, rows.schema, partitioned_by)
 
 
@@ -59,7 +59,7 @@ def _replace_table(spark: SparkSession, name: str, table: StoredTable, skip_unre
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it would destroy its contents")
         spark.sql(f"DROP TABLE {name}")
-    partitioning = f"PARTITIONED BY ({_quoted(table.partitioned_by)})" if table.partitioned_by else ""
+    partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, table.partitioned_by))})" if table.partitioned_by else ""
     location = table.folder.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({table.schema.toNullable().toDDL()}) USING parquet "

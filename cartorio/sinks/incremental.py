@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartorio import storage
-from cartorio.sinks.lake import parquet_writer, read_partitions
+from cartorio.sinks.lake import read_partitions, write_parquet
 from cartorio.sources.tables import literal_table
 
 
@@ -42,7 +42,7 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the current state, the next state."""
-        parquet_writer(rows).save(f"{self.folder}/version={self.version() + 1}")
+        write_parquet(rows, f"{self.folder}/version={self.version() + 1}")
 
 
 class MonthlyHistory:
@@ -59,7 +59,7 @@ class MonthlyHistory:
         partition = f"{self.folder}/snapshot={storage.partition_name(month)}"
         if storage.is_complete(self.spark, partition):
             return False
-        parquet_writer(rows.drop("snapshot"), self.compression).save(partition)
+        write_parquet(rows.drop("snapshot"), partition, compression=self.compression)
         return True
 
     def read(self) -> DataFrame:
@@ -79,7 +79,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch; fit to be passed to ``foreachBatch``."""
-        parquet_writer(rows).partitionBy(*self.partition_by).save(f"{self.folder}/batch={batch_id}")
+        write_parquet(rows, f"{self.folder}/batch={batch_id}", self.partition_by)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

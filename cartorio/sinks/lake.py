@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,15 @@ from cartorio.sources.tables import literal_table
 MAX_ROWS_PER_FILE = 500_000
 
 
-def parquet_writer(rows: DataFrame, compression: str = "snappy") -> DataFrameWriter:
-    """A writer that replaces its target, caps the rows per file and marks a finished folder."""
-    options = {"compression": compression, "maxRecordsPerFile": MAX_ROWS_PER_FILE, **storage.MARK_SUCCESS}
-    return rows.write.format("parquet").mode("overwrite").options(partitionOverwriteMode="static", **options)
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str = "snappy") -> None:
+    """Replace the table in ``folder``."""
+    writer = storage.replacing_writer(rows, folder).partitionBy(*partition_by)
+    writer.save(format="parquet", compression=compression, maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table in ``folder``, and return it as stored."""
-    parquet_writer(rows).partitionBy(*partition_by).save(folder)
+    write_parquet(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -54,41 +54,36 @@ class Lake:
 
     def folder(self, table: str, month: str) -> str:
         """Where one month of a table lies."""
-        return f"{self.month_folder(month)}/table={table}"
+        return f"{self.month_folder(month)}/table={storage.partition_name(table)}"
 
     def has(self, table: str, month: str) -> bool:
         """Whether ``write_month`` finished for this table and month."""
         return storage.is_complete(self.spark, self.folder(table, month))
 
-    def read(self, table: str, schema: StructType | None = None, month: str | None = None) -> DataFrame:
-        """All months of a table, or one. Given a schema, a table that was never written reads as empty."""
-        months = "*" if month is None else storage.partition_name(month)
-        folders = storage.find(self.spark, self.root, f"snapshot={months}/table={table}")
+    def read(self, table: str | Sequence[str], schema: StructType | None = None, month: str | None = None) -> DataFrame:
+        """All months, or one, of a table or of several with the same columns.
+
+        Given a schema, a table that was never written reads as empty.
+        """
+        folders = self._folders([table] if isinstance(table, str) else table, month)
         if not folders and schema is None:
-            raise FileNotFoundError(f"No table {table} for snapshot {months} in {self.root}")
-        return read_partitions(self.spark, self.root, [f"{self.root}/{folder}" for folder in folders], schema)
+            raise FileNotFoundError(f"{self.root} has no table {table} for {month or 'any month'}")
+        return read_partitions(self.spark, self.root, folders, schema)
 
     def write_month(self, table: str, month: str, rows: DataFrame, compression: str = "snappy") -> DataFrame:
         """Replace one month of a table, and return it as stored."""
-        parquet_writer(rows.drop("snapshot"), compression).save(self.folder(table, month))
+        write_parquet(rows.drop("snapshot"), self.folder(table, month), compression=compression)
         return self.read(table, rows.schema, month)
 
     def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        *,
-        source: DataFrame | None = None,
-        subfolders: Sequence[str] = (),
-        compression: str = "snappy",
+        self, table: str, rows: DataFrame, *, source: DataFrame | None = None, compression: str = "snappy"
     ) -> DataFrame:
         """Replace every month that ``rows`` hold, in one pass, and return the table as stored.
 
         Name the ``source`` of a filtered table, so that a month of which nothing is left is emptied too.
         """
-        return self.write_routed(
-            [table], F.lit(table), rows, source=source, subfolders=subfolders, compression=compression
-        )[table]
+        self.write_routed([table], F.lit(table), rows, source=source, compression=compression)
+        return self.read(table, rows.schema)
 
     def write_routed(
         self,
@@ -97,25 +92,27 @@ class Lake:
         rows: DataFrame,
         *,
         source: DataFrame | None = None,
-        subfolders: Sequence[str] = (),
         compression: str = "snappy",
-    ) -> dict[str, DataFrame]:
+    ) -> None:
         """Like ``write``, but each row goes to the one of ``tables`` that ``route`` names."""
-        earlier = self._files(tables, source)
-        writer = parquet_writer(rows.withColumn("table", route), compression)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot", "table", *subfolders).save(self.root)
-        for (table, month), files in earlier.items():
-            if storage.find(self.spark, self.folder(table, month), "*") == files:
-                self.write_month(table, month, rows.limit(0), compression)
-        return {table: self.read(table, rows.schema) for table in tables}
-
-    def _files(self, tables: Sequence[str], source: DataFrame | None) -> dict[tuple[str, str], list[str]]:
-        """The files that an earlier run left for the months of ``source``."""
-        if source is None or not any(storage.find(self.spark, self.root, f"*/table={table}") for table in tables):
-            return {}
-        places = [(table, month) for month in snapshots_of(source) for table in tables]
-        listings = {place: storage.find(self.spark, self.folder(*place), "*") for place in places}
-        return {place: files for place, files in listings.items() if files}
+        months = snapshots_of(source) if source is not None and self._folders(tables) else []
+        folders = [folder for month in months for folder in self._folders(tables, month)]
+        earlier_files = {folder: storage.find(self.spark, folder, "*") for folder in folders}
+
+        # In dynamic mode Spark replaces just the month-and-table folders that get new rows.
+        writer = rows.withColumn("table", route).write.partitionBy("snapshot", "table")
+        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer.parquet(self.root, mode="overwrite", compression=compression)
+
+        for folder, files in earlier_files.items():
+            if storage.find(self.spark, folder, "*") == files:
+                write_parquet(rows.drop("snapshot").limit(0), folder)
+
+    def _folders(self, tables: Sequence[str], month: str | None = None) -> list[str]:
+        months = "*" if month is None else storage.partition_name(month)
+        names = {f"table={storage.partition_name(table)}" for table in tables}
+        found = storage.find(self.spark, self.root, f"snapshot={months}/table=*")
+        return [f"{self.root}/{folder}" for folder in found if folder.split("/")[1] in names]
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a report as JSON lines under ``<root>/reports/<name>``, and return it as stored."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cartorio.storage import replacing_writer
+
 # Quoted line breaks make a delimited file unsplittable, so no file may grow large.
 MAX_ROWS_PER_CSV_FILE = 500_000
 
@@ -24,12 +26,12 @@ def export_csv(rows: DataFrame, folder: str, delimiter: str = ";") -> DataFrame:
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
-    rows.write.mode("overwrite").options(maxRecordsPerFile=MAX_ROWS_PER_CSV_FILE, **dialect).csv(folder)
+    replacing_writer(rows, folder).save(format="csv", maxRecordsPerFile=MAX_ROWS_PER_CSV_FILE, **dialect)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.options(multiLine=True, nullValue=_NULL_STAND_IN, mode="FAILFAST", **dialect).csv(folder)
 
 
 def export_json(rows: DataFrame, folder: str) -> DataFrame:
     """Write one JSON object per line, with a key for every column, null or not."""
-    rows.write.mode("overwrite").json(folder, ignoreNullFields=False, timestampFormat=_JSON_TIMESTAMPS)
+    replacing_writer(rows, folder).save(format="json", ignoreNullFields=False, timestampFormat=_JSON_TIMESTAMPS)
     return rows.sparkSession.read.json(folder, schema=rows.schema, mode="FAILFAST", timestampFormat=_JSON_TIMESTAMPS)

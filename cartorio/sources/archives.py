@@ -41,9 +41,8 @@ def extract(archives: DataFrame, folder: str) -> DataFrame:
     is splittable, so the far costlier parsing and cleaning is spread evenly, whatever the archives' sizes.
     """
     blocks = map_files(archives, zip_members.text_blocks, _BLOCK_COLUMNS, isolate=False)
-    options = {"parquet.block.size": _ROW_GROUP_BYTES, "partitionOverwriteMode": "static", **storage.MARK_SUCCESS}
-    writer = blocks.select(*StructType.fromDDL(BLOCKS_SCHEMA).names).write
-    writer.options(**options).parquet(folder, mode="overwrite", partitionBy="entity")
+    writer = storage.replacing_writer(blocks.select(*StructType.fromDDL(BLOCKS_SCHEMA).names), folder)
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(format="parquet", partitionBy="entity")
     return read_blocks(archives.sparkSession, folder)
 
 

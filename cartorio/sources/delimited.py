@@ -7,19 +7,17 @@ scan, so lines are split by expressions instead. They read the columns ``line``
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.layouts import fields_of
-from cartorio.tuning import filter_in_place
+from cartorio.tuning import built_once, filter_in_place
 
 # No line holds a line feed, so it can stand for "a field ends here".
 _END = "\n"
 
 
-@cache
+@built_once
 def _terminated_fields() -> Column:
     """The unquoted fields of a line, each followed by ``_END``. A broken line does not end in it."""
     line, separator, quote, end = F.col("line"), F.col("separator"), F.lit('"'), F.lit(_END)
@@ -47,7 +45,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("pieces", F.split(_terminated_fields(), _END)).withColumn("fields", fields).drop("pieces")
 
 
-@cache
+@built_once
 def _fields_by_position(entity: str) -> list[Column]:
     return [F.get("fields", place).alias(field) for place, field in enumerate(fields_of(entity))]
 

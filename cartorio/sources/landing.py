@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cartorio import storage
 from cartorio.functions.labels import any_of, first_that_holds
 from cartorio.layouts import ARCHIVE_PREFIXES, ENTITIES
-from cartorio.operators.joins import estimated_bytes
 from cartorio.sources.tables import read_table, stream_table, table_path
 
 FILE_KEY = ("folder", "name")
@@ -98,8 +97,8 @@ def current_listing(deliveries: DataFrame) -> DataFrame:
 
 def task_count(files: DataFrame) -> int:
     """How many tasks should share the files. Reading them is far more work than their stored size suggests."""
-    packed_bytes = estimated_bytes(files) if "content" in files.columns else files.agg(F.sum("size")).first()[0]
-    return max(files.sparkSession.sparkContext.defaultParallelism, (packed_bytes or 0) // PACKED_BYTES_PER_TASK)
+    packed_bytes = files.agg(F.sum("size")).first()[0] or 0
+    return max(files.sparkSession.sparkContext.defaultParallelism, packed_bytes // PACKED_BYTES_PER_TASK)
 
 
 def spread(files: DataFrame) -> DataFrame:

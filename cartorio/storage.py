@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The names of what a finished or interrupted write leaves in its folder.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 # Restarts rely on the marker, so writers ask for it even on clusters that turn it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +24,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, hadoop_path = _locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(hadoop_path) or ()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _locate(spark, path)
@@ -40,13 +49,22 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, relative to it and sorted."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, hadoop_path = _locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+    paths = (status.getPath().toString() for status in _glob(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result in ``folder`` and marks the folder when it is finished.
+
+    It refuses a folder that holds anything but Spark's output, so a mistyped path destroys nothing.
+    """
+    spark = rows.sparkSession
+    if len(_glob(spark, folder, "*")) > len(_glob(spark, folder, _SPARK_OUTPUT)):
+        raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
+    return rows.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static", **_MARK_SUCCESS)
+
+
 def partition_name(value: str) -> str:
     """A value as the name of a partition folder, escaped so that Spark reads the same value back."""
     escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda match: f"%{ord(match[0]):02X}", value)

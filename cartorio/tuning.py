@@ -1,11 +1,21 @@
-"""Two ways to keep long chains of costly expressions fast. Neither changes a result."""
+"""Ways to keep long chains of costly expressions fast. None of them changes a result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a function's expressions for the life of the Spark context; a wide projection takes hundreds of calls."""
+    cached = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def seldom(value: Column) -> Column:
     """Mark the value of a branch that few rows take, so that Spark interprets it instead of compiling it.
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cartorio.plans import audits, history, history_sql, ingest, panel
+from cartorio.plans import audits, history, history_sql, ingest, panel, panel_sql
 from cartorio.sinks import lake as lake_module
 from cartorio.sinks.catalog import StoredTable, publish, store_table
 from cartorio.sinks.incremental import VersionedTable
@@ -58,7 +58,7 @@ def test_any_text_survives_as_a_snapshot(spark, data_dir):
 def test_state_export_can_be_limited_to_one_state(spark, data_dir, output):
     add_lines(data_dir, "estabelecimento", [{"uf": "sp "}, {"uf": "RJ"}, {"uf": "??"}])
     assert_rows(ingest.export_state_subsets(spark, data_dir, output, " Sp"), [("2025-01", "SP", "uf_sp", 1, 0, 0)])
-    assert _folders(output) == {"snapshot=2025-01/table=estabelecimento_por_uf/subfolder=uf_sp"}
+    assert _folders(output) == {"snapshot=2025-01/table=uf_sp"}
     with pytest.raises(ValueError, match="Unknown state"):
         ingest.export_state_subsets(spark, data_dir, output, "XX")
 
@@ -82,6 +82,30 @@ def test_the_panel_is_stored_as_zstd_with_its_row_counts(spark, small_dir, outpu
     assert counts == {"painel": rows, **{name: len(read_rows(small_dir, name)) for name in inputs}}
 
 
+def test_the_panel_can_be_built_from_ingested_tables(spark, small_dir, output):
+    for job in (ingest.ingest_empresa, ingest.ingest_estabelecimento, ingest.ingest_simples):
+        job(spark, small_dir, output)
+    assert_matches_sql(panel.panel_from_lake(spark, small_dir, output), panel_sql.PANEL, small_dir)
+
+
+def test_a_rerun_empties_the_subsets_that_have_no_rows_any_more(spark, tmp_path, output):
+    for state, extracts in (("RJ", 1), ("BA", 0)):
+        folder = write_empty_tables(tmp_path / state)
+        add_lines(folder, "empresa", [{"cnpj_basico": "1"}])
+        add_lines(folder, "estabelecimento", [{"cnpj_basico": "1", "uf": state}])
+        assert_rows(ingest.export_state_subsets(spark, folder, output).select("uf"), [(state,)])
+        assert panel.panel_extracts(spark, folder, output).count() == extracts
+
+
+def test_files_of_others_are_never_overwritten(spark, small_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write in (export_csv, export_json, store_table):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path))
+    ingest.ingest_simples(spark, small_dir, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_appending_again_or_after_a_stop_doubles_nothing(spark, small_dir, output):
     growth = tuples(panel.append_panel_history(spark, small_dir, output))
     files = files_in(output)
