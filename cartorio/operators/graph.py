@@ -108,13 +108,15 @@ def _shortcut_chains(links: DataFrame, save: Save) -> DataFrame:
     Pointers double their reach in every step. Those that circle never settle and are left out.
     """
     settled = F.col("settled")
-    pointers, unsettled, before = links.withColumn("settled", F.lit(False)), -1, None
-    while unsettled not in (0, before):
+    pointers, unsettled_before = links.withColumn("settled", F.lit(False)), None
+    while True:
         jumped = _extend(pointers.where(~settled), pointers, "left")
         jumped = jumped.withColumn("settled", F.coalesce("next.settled", F.lit(True))).drop("next")
         pointers = save(jumped.unionByName(pointers.where(settled)))
-        unsettled, before = pointers.where(~settled).count(), unsettled
-    return pointers.where(settled).drop("settled")
+        unsettled = pointers.where(~settled).count()
+        if unsettled in (0, unsettled_before):
+            return pointers.where(settled).drop("settled")
+        unsettled_before = unsettled
 
 
 def _spread_distances(arcs: DataFrame, ends: DataFrame, save: Save) -> DataFrame:
@@ -142,13 +144,14 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     one_link, ways_out = F.lit(1).cast("bigint").alias("depth"), F.col("ways_out")
     with _saved_steps(links.sparkSession) as save:
         links = save(links.distinct())
+        # Each link is a way out of its source, and names its target as a node.
         mentions = links.select("snapshot", F.stack(F.lit(2), "source", "target", "target").alias("source", "target"))
         nodes = save(
             mentions.groupBy("source", "snapshot").agg(
                 F.count("target").alias("ways_out"), F.min("target").alias("target")
             )
         )
-        ends = nodes.where(ways_out == 0).withColumns({"target": F.col("source"), "depth": ways_out}).drop("ways_out")
+        ends = nodes.where(ways_out == 0).drop("ways_out").withColumns({"target": F.col("source"), "depth": F.lit(0)})
         chains = _shortcut_chains(nodes.where(ways_out == 1).select(*links.columns, one_link), save)
 
         fork_links = _join(links, nodes.where(ways_out > 1).select("source", "snapshot"), "source")

@@ -15,14 +15,14 @@ from cartorio.layouts import ENTITIES
 from cartorio.operators.cleaning import clean
 from cartorio.operators.joins import union_all
 from cartorio.operators.transforms import Transform, apply_transforms
-from cartorio.session import run_together
-from cartorio.sinks.catalog import publish, store_table
+from cartorio.session import for_each_table, run_together
+from cartorio.sinks.catalog import StoredTable, publish, store_table
 from cartorio.sinks.lake import Lake
 from cartorio.sinks.text import export_json
 from cartorio.sources.delimited import is_broken, records_of
 from cartorio.sources.dump_files import read_dump_lines
 from cartorio.sources.registry import read_cleaned, read_raw
-from cartorio.sources.tables import available_code_tables
+from cartorio.sources.tables import CODE_TABLES, read_code_table
 from cartorio.storage import output_folder
 from cartorio.tuning import filter_in_place
 
@@ -131,12 +131,17 @@ def export_json_records(
 def publish_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish all months of the cleaned tables and the code tables, and count each through the catalog."""
+    """Publish all months of the cleaned tables and the code tables, and count each through the catalog.
+
+    A table that cannot be written or created is logged and does not stop the others.
+    """
     lake = Lake(spark, output)
-    tables = {entity: read_cleaned(spark, data_dir, entity) for entity in ENTITIES}
-    tables |= available_code_tables(spark, data_dir)
-    writes = [partial(store_table, rows, f"{lake.root}/catalog/{name}") for name, rows in tables.items()]
-    published = publish(lake, dict(zip(tables, run_together(spark, writes))), database)
+
+    def write(name: str) -> StoredTable:
+        read = read_cleaned if name in ENTITIES else read_code_table
+        return store_table(read(spark, data_dir, name), f"{lake.root}/catalog/{name}")
+
+    published = publish(lake, for_each_table(spark, "write", (*ENTITIES, *CODE_TABLES), write), database)
     if not published:
         raise RuntimeError("No table could be published")
 

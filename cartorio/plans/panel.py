@@ -139,6 +139,7 @@ def append_panel_history(spark: SparkSession, data_dir: str, output: str | None
         F.count_distinct("cnpj_basico").alias("companies"),
         F.count_if(F.col("codigo_situacao") == codes.ACTIVE).alias("active_rows"),
     )
+    # The window sees one row per month.
     return per_month.withColumn("table_rows", F.sum("panel_rows").over(Window.orderBy("snapshot")))
 
 

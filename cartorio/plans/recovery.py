@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from cartorio.layouts import ENTITIES, PANEL_ENTITIES
 from cartorio.operators.failures import first_stops
 from cartorio.operators.loading import NO_RECORDS
 from cartorio.operators.manifest import COMPLETED, ERROR, latest_entries, with_pending_reason
+from cartorio.operators.profiling import row_counts
+from cartorio.session import run_together
 from cartorio.sinks.archive_tables import NOT_LOADED, ArchiveTables
 from cartorio.sinks.catalog import PARQUET_MAGIC
+from cartorio.sinks.lake import Lake
 from cartorio.sources import landing
 from cartorio.sources.outputs import list_lake_files
 from cartorio.sources.tables import read_table, read_table_if_present
@@ -114,6 +119,13 @@ def load_with_failure_stop(
     return _actions(plan, outcomes).withColumn("stop_reason", F.lit(monitor.stop_reason).cast("string"))
 
 
+def consolidate_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy what was loaded archive by archive into ``data_dir`` to plain monthly tables, and count their rows."""
+    tables, lake = ArchiveTables(spark, data_dir), Lake(spark, output)
+    stored = run_together(spark, [partial(lake.write, entity, tables.read(entity)) for entity in ENTITIES])
+    return row_counts(dict(zip(ENTITIES, stored)))
+
+
 def _is_file_of(area: str, suffix: str) -> Column:
     return (F.col("area") == area) & F.col("name").endswith(suffix)
 

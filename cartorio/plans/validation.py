@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +17,11 @@ from cartorio.operators.joins import broadcast_if_small, union_all
 from cartorio.operators.ranking import first_per_group
 from cartorio.quality.rules import Rule, broken_checks
 from cartorio.quality.schema_rules import schema_rules
-from cartorio.session import run_together
+from cartorio.session import for_each_table
 from cartorio.sinks.lake import Lake
 from cartorio.sources.registry import read_raw
 from cartorio.storage import materialize
 
-log = logging.getLogger(__name__)
-
 VERY_LOW_SUCCESS, MODERATE_SUCCESS = 50, 80
 MANY_ERRORS = 10
 
@@ -75,21 +69,14 @@ def _error_patterns(checked: DataFrame) -> DataFrame:
     return counts.select("entity", "snapshot", F.arrays_zip("field", "error_type").alias("errors"), "rows")
 
 
-def _patterns_or_nothing(spark: SparkSession, data_dir: str, entity: str) -> DataFrame | None:
-    try:
-        return materialize(_error_patterns(_checked(spark, data_dir, entity)))
-    except (PySparkException, Py4JJavaError, FileNotFoundError):
-        log.exception("The table %s could not be validated and is left out of the summary", entity)
-        return None
-
-
 def validation_summary(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Success rates and warnings per table and month, per table, and overall.
 
     A table that cannot be read is logged and does not stop the others.
     """
-    results = run_together(spark, [partial(_patterns_or_nothing, spark, data_dir, entity) for entity in entities])
-    patterns = [result for result in results if result is not None]
+    patterns = for_each_table(
+        spark, "validate", entities, lambda entity: materialize(_error_patterns(_checked(spark, data_dir, entity)))
+    )
     if not patterns:
         raise RuntimeError(f"None of the tables in {data_dir} could be validated")
 
@@ -112,7 +99,7 @@ def validation_summary(spark: SparkSession, data_dir: str, entities: Sequence[st
         has_many("value").alias("many_value_errors"),
         has_many("type").alias("many_type_errors"),
     ]
-    pooled = union_all(patterns)
+    pooled = union_all(patterns.values())
     by_table = pooled.groupingSets([["entity", "snapshot"], ["entity"]], "entity", "snapshot").agg(*measures)
     # A rollup would give no overall row when all tables are empty.
     return union_all([by_table, pooled.agg(*measures)]).fillna(ALL, ["entity", "snapshot"])
@@ -122,6 +109,7 @@ def top_validation_errors(spark: SparkSession, data_dir: str, count: int = 10) -
     """The most common validation errors over all dumps and months, with their share of all errors."""
     kind = ["entity", "field", "error_type"]
     patterns = union_all(_error_patterns(_checked(spark, data_dir, entity)) for entity in ENTITIES)
+    # A plain ``inline`` would make the optimizer run all rules a second time, in a filter for rows with errors.
     errors = patterns.select("entity", "rows", F.inline_outer("errors")).dropna(subset="field")
     counts = errors.groupBy(*kind).agg(F.sum("rows").alias("error_count"))
     # The rules bound the kinds of error, so their counts fit in one array.

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings; they only make the jobs faster.
@@ -50,3 +56,17 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each_table[T](spark: SparkSession, verb: str, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+    """Run ``action`` on several tables at once. A table for which it fails is logged and left out of the result."""
+
+    def attempt(name: str) -> list[tuple[str, T]]:
+        try:
+            return [(name, action(name))]
+        except (PySparkException, Py4JJavaError, OSError):
+            log.exception("Could not %s the table %s; going on without it", verb, name)
+            return []
+
+    attempts = run_together(spark, [partial(attempt, name) for name in names])
+    return {name: result for succeeded in attempts for name, result in succeeded}

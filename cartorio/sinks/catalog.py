@@ -6,13 +6,12 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartorio import storage
+from cartorio.session import for_each_table
 from cartorio.sinks.lake import Lake, write_parquet
 
 log = logging.getLogger(__name__)
@@ -55,12 +54,14 @@ def _quoted(*parts: str) -> str:
 
 
 def _replace_table(spark: SparkSession, name: str, table: StoredTable, skip_unreadable: bool) -> None:
+    if not storage.exists(spark, table.folder):
+        raise FileNotFoundError(table.folder)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it would destroy its contents")
+            raise FileExistsError(f"{name} is not an external table; replacing it would destroy its contents")
         spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, table.partitioned_by))})" if table.partitioned_by else ""
-    location = table.folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = storage.qualified(spark, table.folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({table.schema.toNullable().toDDL()}) USING parquet "
         f"OPTIONS (ignoreCorruptFiles {skip_unreadable}) {partitioning} LOCATION '{location}'"
@@ -85,13 +86,8 @@ def publish(lake: Lake, tables: Mapping[str, StoredTable], database: str | None
     if skipped:
         log.warning("Skipping %d unreadable files; see the reports in %s", skipped, lake.root)
 
-    published = {}
-    for name, table in tables.items():
-        try:
-            if table.folder not in folders:
-                raise FileNotFoundError(table.folder)
-            _replace_table(spark, _quoted(database, name), table, skip_unreadable=skipped > 0)
-            published[name] = spark.table(_quoted(database, name))
-        except (PySparkException, Py4JJavaError, FileNotFoundError, ValueError):
-            log.exception("Could not publish the table %s", name)
-    return published
+    def register(name: str) -> DataFrame:
+        _replace_table(spark, _quoted(database, name), tables[name], skip_unreadable=skipped > 0)
+        return spark.table(_quoted(database, name))
+
+    return for_each_table(spark, "publish", tables, register)

@@ -1,6 +1,7 @@
 """Working from plain folders instead of tables, and from the command line."""
 
 import codecs
+import os
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,19 @@ def test_a_month_is_loaded_from_a_landing_folder_and_audited(spark, downloads, o
     assert_rows(december.select("entity", "is_complete"), [("empresa", False)])
 
 
+def test_tables_published_from_a_relative_folder_have_their_rows(spark, downloads, output):
+    loading.monthly_load(spark, downloads, os.path.relpath(output), entities=["empresa"], database="relative")
+    assert spark.table("relative.empresa").count() == 2
+
+
+def test_loads_made_archive_by_archive_can_feed_the_panel(spark, downloads, tmp_path, output):
+    _write_files(downloads, {"landing/2025-01/Simples.zip": archive(b"1;sim\n")})
+    recovery.resume_load(spark, downloads, str(tmp_path / "loads"))
+    counts = recovery.consolidate_loads(spark, str(tmp_path / "loads"), output)
+    assert_rows(counts, [("empresa", 3), ("estabelecimento", 1), ("simples", 1), ("socio", 0)])
+    assert_rows(panel.panel_from_lake(spark, downloads, output).select("cnpj_basico", "opcao_simples"), [(1, "Sim")])
+
+
 def test_other_file_jobs_work_on_a_landing_folder(spark, downloads):
     assert_rows(recovery.resume_load(spark, downloads).groupBy("action").count(), [("loaded", 3), ("failed", 1)])
     assert_rows(landing.parse_json_records(spark, downloads).select("cnpj_basico"), [(3,)])

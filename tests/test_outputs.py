@@ -178,3 +178,10 @@ def test_publishing_skips_bad_files_and_goes_on_after_bad_tables(spark, output,
     skipped = spark.read.json(f"{output}/reports/unreadable_files").collect()
     assert [Path(row.path).name for row in skipped] == ["cut.parquet"]
     assert "Could not publish the table absent" in caplog.text
+
+
+def test_an_unreadable_input_does_not_keep_the_other_tables_from_the_catalog(spark, data_dir, caplog):
+    Path(data_dir, "socio.parquet", "cut.parquet").write_bytes(b"made-up junk")
+    names = {row.table_name for row in ingest.publish_catalog(spark, data_dir, database="partly").collect()}
+    assert len(names) == 8 and "socio" not in names
+    assert "Could not write the table socio" in caplog.text

@@ -61,7 +61,7 @@ def test_an_unreadable_table_does_not_stop_the_summary(spark, companies, caplog)
     summary = validation.validation_summary(spark, companies).select("entity", "snapshot", "valid_rows", "warning")
     levels = [("empresa", "2025-01"), ("empresa", "all"), ("all", "all")]
     assert_rows(summary, [(*level, 1, "very_low") for level in levels])
-    assert "socio could not be validated" in caplog.text
+    assert "Could not validate the table socio" in caplog.text
 
 
 @pytest.mark.parametrize("sample_size", [3, 1500])
