@@ -18,7 +18,7 @@ BLOCKS_SCHEMA = (
     f"file_id bigint, folder string, name string, size bigint, mtime timestamp, {_BLOCK_COLUMNS}, entity string"
 )
 
-# Small row groups let many tasks share the blocks of one large archive.
+# Readers hold a row group at a time, and a row is a whole block of text.
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
@@ -37,11 +37,12 @@ def map_members(archives: DataFrame, check: Callable[[BinaryIO], tuple], schema:
 def extract(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack dump archives into a table of text blocks in ``folder``, and return it.
 
-    An archive can only be inflated from its start, by one task. That is all this step does: the table
-    is splittable, so the far costlier parsing and cleaning is spread evenly, whatever the archives' sizes.
+    An archive can only be inflated from its start, by one task. That is all the task does: its blocks are
+    dealt out at once, so storing, parsing and cleaning them is spread evenly, whatever the archives' sizes.
     """
     blocks = map_files(archives, zip_members.text_blocks, _BLOCK_COLUMNS, isolate=False)
-    writer = storage.replacing_writer(blocks.select(*StructType.fromDDL(BLOCKS_SCHEMA).names), folder)
+    blocks = blocks.select(*StructType.fromDDL(BLOCKS_SCHEMA).names)
+    writer = storage.replacing_writer(blocks.hint("rebalance", "file_id", "member_no", "first_line_no"), folder)
     writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(format="parquet", partitionBy="entity")
     return read_blocks(archives.sparkSession, folder)
 
