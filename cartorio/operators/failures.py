@@ -1,4 +1,4 @@
-"""The failure monitor's rules, and the exact trailing counts that they rest on."""
+"""Exact trailing counts of failures, and the point at which each run should stop."""
 
 from __future__ import annotations
 
@@ -7,63 +7,30 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartorio.functions.labels import first_that_holds, flag, label
+from cartorio.functions import failures as rules
+from cartorio.functions.failures import CASCADE_PERIOD, THRESHOLD_PERIOD, microseconds
+from cartorio.functions.labels import first_that_holds, flag
+from cartorio.operators.joins import JoinSide, salted_join, union_all
+from cartorio.operators.ranking import first_per_group, running_totals
+from cartorio.storage import materialize
 
-THRESHOLD_PERIOD = timedelta(minutes=10)
-CASCADE_PERIOD = timedelta(minutes=5)
+TRAILING_COUNTS = ("same_type_10m", "events_5m", "types_5m", "components_5m")
 
-# How many failures of one type within THRESHOLD_PERIOD stop a run.
-THRESHOLDS = {
-    "disk_space": 1,
-    "permissions": 1,
-    "memory": 2,
-    "system_resource": 2,
-    "processing_failure": 3,
-    "download_failure": 15,
-}
-DEFAULT_THRESHOLD = 5
+# More events than this in one slice of one run are too many for one task.
+MAX_EVENTS_PER_SLICE = 250_000
 
-# How many events, failure types and components within CASCADE_PERIOD make a cascade.
-CASCADE_EVENTS, CASCADE_TYPES, CASCADE_COMPONENTS = 5, 2, 2
 
-SEVERE_LEVELS = ("critical", "fatal")
-SYSTEM_FAILURES = ("disk_space", "memory", "permissions")
-
-
-def microseconds(period: timedelta) -> int:
-    """The length of a period in the unit of Spark's timestamps."""
-    return period // timedelta(microseconds=1)
-
-
-def threshold() -> Column:
-    """The threshold of an event's failure type."""
-    return label(F.col("failure_type"), THRESHOLDS, DEFAULT_THRESHOLD)
-
-
-def is_severe() -> Column:
-    """Whether an event is grave enough to stop a run by itself."""
-    return F.col("criticality").isin(*SEVERE_LEVELS)
-
-
-def is_system_failure() -> Column:
-    """Whether the machine, not the data, is at fault."""
-    return F.col("failure_type").isin(*SYSTEM_FAILURES)
-
-
-def is_cascade(events: Column, types: Column, components: Column) -> Column:
-    """Whether failures are both many and widespread."""
-    return (events >= CASCADE_EVENTS) & (types >= CASCADE_TYPES) & (components >= CASCADE_COMPONENTS)
+def _own_slice() -> Column:
+    """The start, in microseconds, of the event's slice of time. Slices are as long as the longer period."""
+    time = F.unix_micros("ts")
+    return time - F.pmod(time, F.lit(microseconds(THRESHOLD_PERIOD)))
 
 
 def _in_slices(events: DataFrame) -> DataFrame:
-    """Cut each run into slices of the longer period, and lend every event to the next slice as history.
-
-    A window then never holds more than twenty minutes of one run, however long the run lives.
-    """
-    length, time = microseconds(THRESHOLD_PERIOD), F.col("time")
-    own_slice = time - F.pmod(time, F.lit(length))
+    """Put every event in its own slice, and lend it to the next one as history."""
+    slices = F.array(_own_slice(), _own_slice() + microseconds(THRESHOLD_PERIOD))
     timed = events.withColumn("time", F.unix_micros("ts"))
-    return timed.withColumn("slice", F.explode(F.array(own_slice, own_slice + length))).repartition("run_id", "slice")
+    return timed.withColumn("slice", F.explode(slices)).repartition("run_id", "slice")
 
 
 def _with_spells(events: DataFrame, column: str) -> DataFrame:
@@ -78,11 +45,10 @@ def _with_spells(events: DataFrame, column: str) -> DataFrame:
     )
 
 
-def with_trailing_counts(events: DataFrame, later_ties: bool = True) -> DataFrame:
-    """For each distinct event, count the run's events in the periods that end at it, both ends included.
+def _count_in_slices(events: DataFrame, later_ties: bool) -> DataFrame:
+    """The trailing counts and the ``slice``, from windows over twenty minutes of one run, with one shuffle.
 
-    Adds ``same_type_10m``, ``events_5m``, ``types_5m`` and ``components_5m``. Without ``later_ties``, an event
-    does not see those with the same time and a greater id.
+    Without ``later_ties``, an event does not see those with the same time and a greater id.
 
     Every count is a running total of what has entered the period minus one of what has left it, so the work
     stays linear in a burst, where a sliding frame would be quadratic. Distinct values are counted as open spells.
@@ -99,7 +65,7 @@ def with_trailing_counts(events: DataFrame, later_ties: bool = True) -> DataFram
         return trailing(CASCADE_PERIOD, F.col(f"{column}_opens"), F.col(f"{column}_closes"))
 
     every = F.lit(True)
-    by_type = _with_spells(_in_slices(events.distinct()), "failure_type")
+    by_type = _with_spells(_in_slices(events), "failure_type")
     by_type = by_type.withColumn("same_type_10m", trailing(THRESHOLD_PERIOD, every, every, "failure_type"))
     counted = _with_spells(by_type, "component").withColumns(
         {
@@ -109,19 +75,71 @@ def with_trailing_counts(events: DataFrame, later_ties: bool = True) -> DataFram
         }
     )
     own_events = counted.where(F.col("time") >= F.col("slice"))
-    return own_events.select(*events.columns, "slice", "same_type_10m", "events_5m", "types_5m", "components_5m")
+    return own_events.select(*events.columns, "slice", *TRAILING_COUNTS)
+
+
+def _levels(events: DataFrame, column: str, period: timedelta) -> DataFrame:
+    """Per run and value of ``column``: each ``time`` the trailing count moves, by ``step`` and to ``level``."""
+    entry = F.unix_micros("ts")
+    moves = F.stack(F.lit(2), entry, F.lit(1), entry + microseconds(period) + 1, F.lit(-1)).alias("time", "step")
+    steps = events.select("run_id", column, moves).groupBy("run_id", column, "time").agg(F.sum("step").alias("step"))
+    return running_totals(steps, ["run_id", column], ["time"], {"level": F.col("step")})
+
+
+def _count_along_timeline(events: DataFrame) -> DataFrame:
+    """The trailing counts from running totals over whole runs. This takes several shuffles, but splits any burst."""
+    step, level = F.col("step"), F.col("level")
+    appearance = (level > 0).cast("int") - (level - step > 0).cast("int")
+    types = _levels(events, "failure_type", CASCADE_PERIOD).withColumns({"events_5m": step, "types_5m": appearance})
+    components = _levels(events.dropna(subset="component"), "component", CASCADE_PERIOD)
+    changes, names = union_all([types, components.withColumn("components_5m", appearance)]), TRAILING_COUNTS[1:]
+    steps = changes.fillna(0, names).groupBy("run_id", "time").agg(*(F.sum(name).alias(name) for name in names))
+
+    timelines = {
+        ("run_id", "time"): running_totals(steps, ["run_id"], ["time"], {name: F.col(name) for name in names}),
+        ("run_id", "time", "failure_type"): _levels(events, "failure_type", THRESHOLD_PERIOD),
+    }
+    counted = timed = events.withColumn("time", F.unix_micros("ts"))
+    for keys, timeline in timelines.items():
+        counted = salted_join([JoinSide(counted, row_id=["event_id"], stored_like=timed), JoinSide(timeline)], keys)
+    return counted.withColumnRenamed("level", "same_type_10m")
+
+
+def with_trailing_counts(events: DataFrame) -> DataFrame:
+    """For each distinct event, count the run's events in the periods that end at it, both ends included.
+
+    Adds the columns in ``TRAILING_COUNTS``. Runs are cut into slices of time, unless a burst crowds one.
+    """
+    slices = events.groupBy("run_id", _own_slice()).count()
+    if slices.where(F.col("count") > MAX_EVENTS_PER_SLICE).isEmpty():
+        counted = _count_in_slices(events.distinct(), later_ties=True)
+    else:
+        counted = _count_along_timeline(materialize(events.distinct()))
+    return counted.select(*events.columns, *TRAILING_COUNTS)
+
+
+def _up_to_a_certain_stop(events: DataFrame) -> DataFrame:
+    """Leave out events that are sure to come after their run's stop, which keeps a burst from filling a task.
+
+    Events of one type in one slice all see each other, so the run has stopped once they reach every threshold.
+    """
+    enough = max(rules.DEFAULT_THRESHOLD, *rules.THRESHOLDS.values())
+    sliced = events.withColumn("slice", _own_slice())
+    first = first_per_group(sliced, ["run_id", "slice", "failure_type"], ["ts", "event_id"], enough)
+    return first.select(*events.columns)
 
 
 def first_stops(events: DataFrame) -> DataFrame:
     """Per run: the first event that trips a rule, the ``reason``, and the number of ``events_before`` it."""
     reasons = {
-        "criticality": is_severe(),
-        "threshold": F.col("same_type_10m") >= threshold(),
-        "system": is_system_failure(),
-        "cascade": is_cascade(F.col("events_5m"), F.col("types_5m"), F.col("components_5m")),
+        "criticality": rules.is_severe(),
+        "threshold": F.col("same_type_10m") >= rules.threshold(),
+        "system": rules.is_system_failure(),
+        "cascade": rules.is_cascade(F.col("events_5m"), F.col("types_5m"), F.col("components_5m")),
     }
     events = events.select("event_id", "run_id", "ts", "failure_type", "criticality", "component")
-    judged = with_trailing_counts(events, later_ties=False).withColumn("reason", first_that_holds(reasons))
+    counted = _count_in_slices(_up_to_a_certain_stop(events.distinct()), later_ties=False)
+    judged = counted.withColumn("reason", first_that_holds(reasons))
 
     # First each slice, then each run from its slices: the first stop, and what comes before any stop.
     stop = F.when(F.col("reason").isNotNull(), F.struct("ts", "event_id", "reason"))

@@ -1,13 +1,13 @@
-"""Ranking within groups, without sending a whole group to one task."""
+"""Ranks and running totals within groups, without sending a whole group to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartorio.operators.joins import broadcast_if_small
+from cartorio.operators.joins import union_all
 from cartorio.session import shuffle_partitions
 from cartorio.storage import materialize
 
@@ -29,17 +29,21 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str
     return cut(rows, groups)
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number all rows of each group from 1 in ``position``. The group columns must not be null.
+def running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name in ``amounts``, the sum of that amount over the group's rows up to this one.
 
-    The rows are cut into sorted ranges and numbered within each; the sizes of a group's earlier ranges
-    are then added. Range bounds come from a sample, so the ranges are written down before they are counted.
+    The rows are cut into sorted ranges of even size. Each range is summed up by itself, starting from one extra
+    row that carries in the totals of the group's earlier ranges. Range bounds come from a sample, so the ranges
+    are written down before they are used twice.
     """
-    ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    ranges = materialize(ranges.withColumns(places))
-    extents = ranges.groupBy(*groups, "range").agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
-    last_position = F.sum("rows").over(Window.partitionBy(*groups).orderBy("range"))
-    shifts = extents.select(*groups, "range", (last_position - F.col("last_serial")).alias("shift"))
-    numbered = ranges.join(broadcast_if_small(shifts), [*groups, "range"])
-    return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"))
+    ranges = rows.withColumns(dict(amounts)).repartitionByRange(*groups, *order)
+    ranges, piece = materialize(ranges.withColumn("range", F.spark_partition_id())), [*groups, "range"]
+    earlier = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.groupBy(*piece).agg(
+        F.lit(True).alias("is_carried"), *(F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts)
+    )
+    so_far = Window.partitionBy(*piece).orderBy(F.desc("is_carried"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = union_all([ranges, carried]).withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    return totals.where(F.col("is_carried").isNull()).drop("range", "is_carried")

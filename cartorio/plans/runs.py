@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.codes import ALL, UNKNOWN
+from cartorio.functions.failures import is_severe
 from cartorio.functions.labels import flag
 from cartorio.functions.numbers import MEGABYTE, finite
-from cartorio.operators.failures import first_stops, is_severe, with_trailing_counts
+from cartorio.operators.failures import first_stops, with_trailing_counts
 from cartorio.sinks.lake import Lake
 from cartorio.sources.tables import read_table
 
@@ -125,7 +126,7 @@ def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every failure, what else went wrong in its run during the ten and the five minutes up to it."""
     events = read_table(spark, data_dir, "failure_events").drop("received_at", "criticality", "message")
-    return with_trailing_counts(events).drop("component", "slice")
+    return with_trailing_counts(events).drop("component")
 
 
 def first_stop_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

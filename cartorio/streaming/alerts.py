@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartorio.functions import failures
 from cartorio.functions.labels import first_that_holds
-from cartorio.operators import failures
 from cartorio.sinks.incremental import BatchLog
 from cartorio.sources.tables import stream_table
 from cartorio.storage import output_folder

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cartorio import storage
 from cartorio.layouts import COMPANY_KEY, ENTITIES
-from cartorio.operators import joins
-from cartorio.operators.failures import with_trailing_counts
+from cartorio.operators import failures, joins
 from cartorio.operators.joins import JoinSide
-from cartorio.operators.ranking import number_rows
+from cartorio.operators.ranking import running_totals
 from cartorio.plans import (
     code_profiles,
     directories,
@@ -21,6 +20,8 @@ from cartorio.plans import (
     economy_sql,
     panel,
     panel_sql,
+    runs,
+    runs_sql,
     validation,
 )
 from cartorio.quality.repair import repair
@@ -133,7 +134,8 @@ def test_salting_changes_no_result(spark, hostile_dir, as_if_large, job):
 def test_groups_that_span_many_ranges_are_numbered_throughout(spark, as_if_large):
     rows = spark.range(6000).select((F.col("id") < 5000).alias("group"), "id")
     expected = F.when(F.col("group"), F.col("id") + 1).otherwise(F.col("id") - 4999)
-    assert number_rows(rows, ["group"], ["id"]).where(F.col("position") == expected).count() == 6000
+    numbered = running_totals(rows, ["group"], ["id"], {"position": F.lit(1)})
+    assert numbered.where(F.col("position") == expected).count() == 6000
 
 
 def test_a_burst_of_failures_is_counted_without_pairing_them(spark):
@@ -145,7 +147,26 @@ def test_a_burst_of_failures_is_counted_without_pairing_them(spark):
         "string(id) AS component",
     )
     is_right = "same_type_10m = event_id + 1 AND components_5m = event_id + 1 AND types_5m = 1"
-    assert with_trailing_counts(burst).where(is_right).count() == 200_000
+    assert failures.with_trailing_counts(burst).where(is_right).count() == 200_000
+
+
+def test_a_crowded_slice_changes_the_method_but_not_the_counts(spark, hostile_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(failures, "MAX_EVENTS_PER_SLICE", 5)
+    counts = runs.trailing_failure_counts(spark, hostile_dir)
+    assert "slice" not in plan_of(counts)
+    assert_matches_sql(counts, runs_sql.TRAILING_COUNTS, hostile_dir)
+
+
+def test_a_run_stops_at_the_right_event_of_a_burst_with_equal_times(spark):
+    burst = spark.range(100_000).selectExpr(
+        "id AS event_id",
+        "1 AS run_id",
+        "timestamp_seconds(if(id < 10, 0, 3600)) AS ts",
+        "'download_failure' AS failure_type",
+        "'warning' AS criticality",
+        "'one' AS component",
+    )
+    assert tuples(failures.first_stops(burst).drop("ts")) == [(1, 24, "threshold", 24)]
 
 
 def test_stacking_tables_widens_types_and_fills_absent_columns(spark):
