@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -124,12 +124,11 @@ def _option_labels() -> dict[str, Column]:
 
 
 @built_once
-def _code_labels() -> dict[str, Column]:
+def _establishment_labels() -> dict[str, Column]:
     return {
         "descricao_matriz_filial": label(F.col("matriz_filial"), codes.ESTABLISHMENT_KINDS, codes.NOT_INFORMED),
         "descricao_situacao": label(F.col("codigo_situacao"), codes.STATUSES, codes.NOT_INFORMED),
         "descricao_tipo_situacao": label(F.col("tipo_situacao_cadastral"), codes.STATUS_TYPES, "Outras Situações"),
-        "descricao_porte": label(F.col("porte_empresa"), codes.COMPANY_SIZES, codes.NOT_INFORMED),
     }
 
 
@@ -141,6 +140,27 @@ def _describe(
     return describe_code(rows, code, code_list, into)
 
 
+def _describe_establishments(rows: DataFrame, code_tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = rows.withColumns(_establishment_labels())
+    return _describe(rows, "codigo_motivo", code_tables.get("motivo"), codes.BUILT_IN_REASONS, "descricao_motivo")
+
+
+def _describe_companies(rows: DataFrame, code_tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = rows.withColumn("descricao_porte", label(F.col("porte_empresa"), codes.COMPANY_SIZES, codes.NOT_INFORMED))
+    legal_forms = code_tables.get("natureza_juridica")
+    return _describe(rows, "natureza_juridica", legal_forms, codes.BUILT_IN_LEGAL_FORMS, "descricao_natureza_juridica")
+
+
+def _sides(tables: Mapping[str, DataFrame], code_tables: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
+    """The establishments, companies and tax regimes, ready to be joined."""
+    for name in PANEL_CODE_TABLES:
+        if name not in code_tables:
+            log.warning("The code table %s is absent; the panel is built without it", name)
+    establishments = with_status_type(tables["estabelecimento"]).withColumnRenamed("uf", "own_state")
+    # Options are labelled before the join, so that a company without a tax-regime row keeps nulls.
+    return establishments, tables["empresa"], tables["simples"].withColumns(_option_labels())
+
+
 def join_panel(
     tables: Mapping[str, DataFrame], code_tables: Mapping[str, DataFrame], keep: Column | None = None
 ) -> DataFrame:
@@ -152,25 +172,39 @@ def join_panel(
 
     Labels and descriptions are added after the shuffle, which therefore only carries codes.
     """
-    for name in PANEL_CODE_TABLES:
-        if name not in code_tables:
-            log.warning("The code table %s is absent; the panel is built without it", name)
-
-    def with_company(rows: DataFrame) -> DataFrame:
-        # Options are labelled before the join, so that a company without a tax-regime row keeps nulls.
-        return join_company_records(rows, tables["empresa"], tables["simples"].withColumns(_option_labels()))
-
-    rows = with_status_type(tables["estabelecimento"]).withColumnRenamed("uf", "own_state")
+    establishments, companies, regimes = _sides(tables, code_tables)
+    municipalities = code_tables.get("municipio")
     if keep is None:
-        rows = _locate(with_company(rows), code_tables.get("municipio"))
+        rows = _locate(join_company_records(establishments, companies, regimes), municipalities)
     else:
         # With the location known first, the optimizer can apply the filter before the shuffle.
-        rows = with_company(_locate(rows, code_tables.get("municipio"))).where(keep)
+        rows = join_company_records(_locate(establishments, municipalities), companies, regimes).where(keep)
+    return _describe_companies(_describe_establishments(rows, code_tables), code_tables)
 
-    rows = rows.withColumns(_code_labels())
-    rows = _describe(rows, "codigo_motivo", code_tables.get("motivo"), codes.BUILT_IN_REASONS, "descricao_motivo")
-    legal_forms = code_tables.get("natureza_juridica")
-    return _describe(rows, "natureza_juridica", legal_forms, codes.BUILT_IN_LEGAL_FORMS, "descricao_natureza_juridica")
+
+def weighted_panel(
+    tables: Mapping[str, DataFrame], code_tables: Mapping[str, DataFrame], columns: Sequence[str]
+) -> DataFrame:
+    """The ``snapshot`` and some ``columns`` of the panel, with the number of panel ``rows`` that each stands for.
+
+    This is for reports. Each table is reduced to a company's distinct values before the join and the counts
+    are multiplied, so neither a large company nor repeated keys produce many rows.
+    """
+    key = list(COMPANY_KEY)
+
+    def folded(rows: DataFrame, count: str) -> DataFrame:
+        wanted = [column for column in rows.columns if column in columns and column not in key]
+        return rows.groupBy(*key, *wanted).agg(F.count("*").alias(count))
+
+    establishments, companies, regimes = _sides(tables, code_tables)
+    establishments = _describe_establishments(_locate(establishments, code_tables.get("municipio")), code_tables)
+    rows = F.col("establishments") * F.col("companies") * F.coalesce("regimes", F.lit(1))
+    return (
+        folded(establishments, "establishments")
+        .join(folded(_describe_companies(companies, code_tables), "companies"), key)
+        .join(folded(regimes, "regimes"), key, "left")
+        .select("snapshot", *columns, rows.alias("rows"))
+    )
 
 
 def panel_columns(rows: DataFrame) -> list[str]:

@@ -33,11 +33,13 @@ def rank_counts(counts: DataFrame, groups: Sequence[str], count: str, ties: Sequ
     )
 
 
-def breakdown(rows: DataFrame, dimensions: Sequence[str], groups: Sequence[str], null_label: str) -> DataFrame:
-    """How the rows of each group are distributed over the labels of each of several columns."""
+def breakdown(
+    rows: DataFrame, dimensions: Sequence[str], groups: Sequence[str], null_label: str, weight: str | None = None
+) -> DataFrame:
+    """How the rows of each group, counted ``weight`` times, are distributed over each of several columns."""
     labels = [F.coalesce(F.col(name).cast("string"), F.lit(null_label)).alias(name) for name in dimensions]
     # Counting combinations first means that only those, not the rows, are repeated per dimension.
-    combinations = rows.groupBy(*groups, *labels).count()
+    combinations = rows.groupBy(*groups, *labels).agg(F.sum(weight or F.lit(1)).alias("count"))
     cells = combinations.unpivot([*groups, "count"], list(dimensions), "dimension", "label")
     counts = cells.groupBy(*groups, "dimension", "label").agg(F.sum("count").alias("row_count"))
     return rank_counts(counts, [*groups, "dimension"], "row_count", ["label"])

@@ -22,6 +22,7 @@ from cartorio.operators.panel import (
     join_company_records,
     join_panel,
     panel_columns,
+    weighted_panel,
 )
 from cartorio.operators.profiling import breakdown, row_counts
 from cartorio.operators.ranking import first_per_group
@@ -51,8 +52,12 @@ def _code_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return available_code_tables(spark, data_dir, PANEL_CODE_TABLES)
 
 
+def _weighted(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return weighted_panel(_entity_tables(spark, data_dir), _code_tables(spark, data_dir), columns)
+
+
 def read_panel(spark: SparkSession, data_dir: str, keep: PanelFilter | None = None) -> DataFrame:
-    """The panel as a plan. Reports on it only read and shuffle the columns they use."""
+    """The panel, without storing it."""
     return assemble_panel(_entity_tables(spark, data_dir), _code_tables(spark, data_dir), keep)
 
 
@@ -145,12 +150,14 @@ def append_panel_history(spark: SparkSession, data_dir: str, output: str | None
 
 def panel_report(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = REPORT_DIMENSIONS) -> DataFrame:
     """How each month's panel is distributed by tax options, kind of establishment, status and company size."""
-    return breakdown(read_panel(spark, data_dir), dimensions, ["snapshot"], codes.NOT_INFORMED)
+    weighted = _weighted(spark, data_dir, dimensions)
+    return breakdown(weighted, dimensions, ["snapshot"], codes.NOT_INFORMED, weight="rows")
 
 
 def top_states(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The states with the most panel rows in each month, and their share of all that month's rows."""
-    counts = read_panel(spark, data_dir).groupBy("snapshot", "sigla_uf").agg(F.count("*").alias("row_count"))
+    weighted = _weighted(spark, data_dir, ["sigla_uf"])
+    counts = weighted.groupBy("snapshot", "sigla_uf").agg(F.sum("rows").alias("row_count"))
     month_rows = F.sum("row_count").over(Window.partitionBy("snapshot"))
     shares = counts.withColumn("pct", percent(F.col("row_count"), month_rows)).dropna(subset="sigla_uf")
     top = first_per_group(shares, ["snapshot"], [F.desc("row_count"), "sigla_uf"], count)
@@ -179,13 +186,15 @@ def panel_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per month and field, the rows of the finished panel that break its schema rules."""
     checks = panel_checks()
-    violations = [F.count_if(is_broken).alias(field) for field, is_broken in checks.items()]
-    counts = read_panel(spark, data_dir).groupBy("snapshot").agg(F.count("*").alias("checked_rows"), *violations)
+    violations = [F.sum(F.when(checks[field], F.col("rows")).otherwise(0)).alias(field) for field in checks]
+    weighted = _weighted(spark, data_dir, list(checks))
+    counts = weighted.groupBy("snapshot").agg(F.sum("rows").alias("checked_rows"), *violations)
     by_field = counts.unpivot(["snapshot", "checked_rows"], list(checks), "field", "violations")
     return by_field.select("snapshot", "field", "checked_rows", "violations")
 
 
 def first_error_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's panel rows by the first field whose rule they break; null stands for the valid rows."""
-    error = first_that_holds(panel_checks()).alias("error")
-    return read_panel(spark, data_dir).groupBy("snapshot", error).agg(F.count("*").alias("row_count"))
+    checks = panel_checks()
+    weighted = _weighted(spark, data_dir, list(checks))
+    return weighted.groupBy("snapshot", first_that_holds(checks).alias("error")).agg(F.sum("rows").alias("row_count"))

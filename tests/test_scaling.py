@@ -28,6 +28,7 @@ from cartorio.quality.repair import repair
 from cartorio.sources.registry import read_cleaned, read_raw
 from cartorio.sources.tables import literal_table
 from tests.support.compare import assert_matches_sql, tuples
+from tests.support.tables import add_lines
 
 
 def plan_of(rows) -> str:
@@ -131,6 +132,13 @@ def test_salting_changes_no_result(spark, hostile_dir, as_if_large, job):
     assert_matches_sql(job(spark, hostile_dir), SALTED_JOBS[job], hostile_dir)
 
 
+def test_panel_reports_count_repeated_keys_without_pairing_them(spark, data_dir):
+    copies = 10_000
+    for entity in ("estabelecimento", "empresa", "simples"):
+        add_lines(data_dir, entity, [{"cnpj_basico": "1"}] * copies)
+    assert tuples(panel.panel_report(spark, data_dir).select("row_count")) == [(copies**3,)] * 5
+
+
 def test_groups_that_span_many_ranges_are_numbered_throughout(spark, as_if_large):
     rows = spark.range(6000).select((F.col("id") < 5000).alias("group"), "id")
     expected = F.when(F.col("group"), F.col("id") + 1).otherwise(F.col("id") - 4999)
