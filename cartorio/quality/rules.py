@@ -88,4 +88,6 @@ class RuleSet:
 
 def broken_checks(rows: DataFrame, checks: Mapping[str, Column], *columns: str | Column) -> DataFrame:
     """``columns`` and the ``rule``, once for every row and every named check that is true for it."""
-    return rows.select(*columns, F.explode(all_that_hold(checks)).alias("rule"))
+    # In a projection of their own, checks share the work on what they have in common.
+    judged = rows.withColumn("broken", all_that_hold(checks))
+    return judged.select(*columns, F.explode_outer("broken").alias("rule")).dropna(subset="rule").drop("broken")

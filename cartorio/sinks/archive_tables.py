@@ -66,7 +66,8 @@ class ArchiveTables:
         if not storage.exists(self.spark, folder):
             return empty
         rows = self.spark.read.schema(empty.withColumn("load", F.lit(0)).schema).parquet(folder)
-        return rows.join(self.loaded_versions(), ["file_id", "load"], "left_semi").select(*empty.columns)
+        counting = broadcast_if_small(self.loaded_versions().select("file_id", "load"))
+        return rows.join(counting, ["file_id", "load"], "left_semi").select(*empty.columns)
 
     def load(self, archives: DataFrame, admit: Admission = lambda outcomes: outcomes) -> DataFrame:
         """Load those dump archives that do not fail and that ``admit`` lets in; quarantine broken lines.
