@@ -26,10 +26,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task holds few months, so it can write their folders side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Streams that remember every key keep that state on disk.
+    # Streams that remember every key keep that state on disk, and save only its changes with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One load alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes building a plan much slower.

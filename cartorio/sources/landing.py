@@ -51,7 +51,7 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_deliveries`` as a stream."""
+    """``read_deliveries`` as a stream. In a folder, Spark does not notice a file that is overwritten in place."""
     folder = _landing_folder(spark, data_dir)
     if folder is None:
         return stream_table(spark, data_dir, "landing_files", files_per_batch)

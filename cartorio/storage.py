@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 # The names of what a finished or interrupted write leaves in its folder.
-_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,__magic*,_*metadata,.*.crc,.spark-staging-*}"
 
 # Restarts rely on the marker, so writers ask for it even on clusters that turn it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

@@ -8,6 +8,7 @@ import pytest
 
 from cartorio import cli
 from cartorio.plans import ingest, landing, loading, panel, recovery
+from cartorio.sinks.archive_tables import ArchiveTables
 from cartorio.sinks.lake import Lake
 from cartorio.streaming import deliveries
 from tests.support.compare import assert_rows
@@ -61,6 +62,13 @@ def test_other_file_jobs_work_on_a_landing_folder(spark, downloads):
     assert_rows(landing.parse_json_records(spark, downloads).select("cnpj_basico"), [(3,)])
 
 
+def test_a_restart_notices_an_archive_that_was_overwritten_in_place(spark, downloads, output):
+    recovery.resume_load(spark, downloads, output)
+    _write_files(downloads, {"landing/2024-12/Empresas0.zip": archive(b"8;revised\n")})
+    recovery.resume_load(spark, downloads, output)
+    assert_rows(ArchiveTables(spark, output).read("empresa").select("cnpj_basico"), [(1,), (2,), (8,)])
+
+
 def test_a_landing_folder_can_be_streamed(spark, downloads, output):
     assert deliveries.stream_load_archives(spark, downloads, output).count() == 3
     _write_files(downloads, {"landing/2025-01/Socios0.zip": archive(b"1\n1\n")})
