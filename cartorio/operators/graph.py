@@ -6,25 +6,11 @@ and a lost executor only costs the step at hand. All joins go through ``_join``,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.operators.joins import JoinSide, salted_join
-from cartorio.storage import materialize, staging_folder
-
-Save = Callable[[DataFrame], DataFrame]
-
-
-@contextmanager
-def _saved_steps(spark: SparkSession) -> Iterator[Save]:
-    """A function that materializes a step. The steps are removed when the block ends."""
-    with staging_folder(spark) as folder:
-        steps = count()
-        yield lambda rows: materialize(rows, f"{folder}/{next(steps)}")
+from cartorio.storage import Save, materialize, saved_steps
 
 
 def _join(
@@ -69,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     This follows randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges nodes into leaders
     and shrinks the graph by a constant factor, so even long chains take logarithmically many steps.
     """
-    with _saved_steps(links.sparkSession) as save:
+    with saved_steps(links.sparkSession) as save:
         edges, elections = save(links), []
         while not elections or not edges.isEmpty():
             elections.append(save(_elect_leaders(edges, len(elections))))
@@ -142,7 +128,7 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     search proper only steps from fork to fork. No table holds pairs other than (node, end).
     """
     one_link, ways_out = F.lit(1).cast("bigint").alias("depth"), F.col("ways_out")
-    with _saved_steps(links.sparkSession) as save:
+    with saved_steps(links.sparkSession) as save:
         links = save(links.distinct())
         # Each link is a way out of its source, and names its target as a node.
         mentions = links.select("snapshot", F.stack(F.lit(2), "source", "target", "target").alias("source", "target"))

@@ -122,3 +122,16 @@ def salted_join(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame:
             joined = joined.where(F.col("matched") | ~flag(F.col("ways")[place] > 1))
         joined = joined.drop("matched")
     return joined.drop("salt", "ways")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a stored table: by broadcast if its size allows, or else salted."""
+    if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join([JoinSide(rows, row_id=row_id), JoinSide(table, how)], keys)

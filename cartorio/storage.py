@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+Save = Callable[[DataFrame], DataFrame]
+
 # The names of what a finished or interrupted write leaves in its folder.
 _SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,__magic*,_*metadata,.*.crc,.spark-staging-*}"
 
@@ -83,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartorio-"))
     return context.getCheckpointDir()
@@ -120,3 +123,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def saved_steps(spark: SparkSession) -> Iterator[Save]:
+    """A function that materializes a step. The steps are removed when the block ends."""
+    with staging_folder(spark) as folder:
+        steps = count()
+        yield lambda rows: materialize(rows, f"{folder}/{next(steps)}")
