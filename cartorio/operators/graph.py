@@ -49,11 +49,12 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.select("snapshot", F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Save = materialize) -> DataFrame:
     """(snapshot, node, component, size) for both ends of every link; ``component`` is its smallest node.
 
     This follows randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges nodes into leaders
     and shrinks the graph by a constant factor, so even long chains take logarithmically many steps.
+    ``keep`` stores the result.
     """
     with saved_steps(links.sparkSession) as save:
         edges, elections = save(links), []
@@ -70,7 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         components = members.groupBy("leader", "snapshot").agg(
             F.min("node").alias("component"), F.count("*").alias("size")
         )
-        return materialize(_join(members, components, "leader").select("snapshot", "node", "component", "size"))
+        return keep(_join(members, components, "leader").select("snapshot", "node", "component", "size"))
 
 
 def _extend(paths: DataFrame, onward: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
