@@ -20,9 +20,11 @@ from cartorio.llm.words import hash_strings, split_words
 SUBWORD_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
 
-# The G statistic that chance exceeds once in a hundred thousand times.
-_SIGNIFICANT = 19.5
-_ADAM_DECAYS = 0.9, 0.999
+# A subword gets a vector if one label has it this many times as often as the other. A few sightings that favour
+# neither are added first, and a text gives only a few, so that neither chance nor one text makes a subword telling.
+_LEAST_RATIO, _NEUTRAL_SIGHTINGS, _SIGHTINGS_PER_TEXT = 3, 8, 3
+
+_RATE, _WEIGHT_DECAY, _ADAM_DECAYS = 0.1, 1e-7, (0.9, 0.95)
 
 # Before any label is seen, clean texts are taken to be ten times as common as toxic ones.
 _PRIOR_COUNTS = 1, 0.1
@@ -47,11 +49,12 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Bags(NamedTuple):
-    """A sparse matrix: which ``share`` of a text's subwords each row of the embedding table stands for."""
+    """A sparse matrix: the ``count`` and ``share`` of a text's subwords that each row of the embeddings stands for."""
 
     text: np.ndarray
     row: np.ndarray
     share: np.ndarray
+    count: np.ndarray
     size: int
 
     @classmethod
@@ -65,12 +68,12 @@ class _Bags(NamedTuple):
         rows, widths = rows[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words.vocabulary))
         used = rows[ranges(offsets_of(widths)[words.codes], widths[words.codes])]
         cells, counts = tally(np.repeat(owners_of(words.counts), widths[words.codes]) << 32 | used)
-        return cls(cells >> 32, cells & 0xFFFFFFFF, counts / lengths[cells >> 32], len(texts))
+        return cls(cells >> 32, cells & 0xFFFFFFFF, counts / lengths[cells >> 32], counts, len(texts))
 
     @classmethod
     def stacked(cls, parts: list[_Bags]) -> _Bags:
         starts = offsets_of([part.size for part in parts])
-        columns = zip(*((part.text + start, part.row, part.share) for part, start in zip(parts, starts)))
+        columns = zip(*((part.text + start, part.row, part.share, part.count) for part, start in zip(parts, starts)))
         return cls(*map(np.concatenate, columns), starts[-1])
 
     def average(self, table: np.ndarray) -> np.ndarray:
@@ -108,54 +111,51 @@ class SubwordClassifier(NamedTuple):
         return prediction(self, text, "double")
 
 
-def _telling_buckets(texts: pa.Array, labels: np.ndarray, limit: int) -> np.ndarray:
-    """The buckets whose presence depends on the label most clearly, by a G-test. The rest would only fit noise."""
-    every_bucket, totals = np.arange(1 << _BUCKET_BITS, dtype=np.int32), np.bincount(labels, minlength=2)[:, None]
-    present = np.zeros((2, len(every_bucket)), np.int32)
+def _telling_buckets(texts: pa.Array, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that lean most to one label, and the logarithm of how much. The rest would only fit noise."""
+    every_bucket = np.arange(1 << _BUCKET_BITS, dtype=np.int32)
+    sightings = np.zeros((2, len(every_bucket)), np.float32)
     for label in (0, 1):
         for part in model_portions(texts.filter(labels == label), 1 << 19):
-            buckets, counts = tally(_Bags.of(part, every_bucket).row)
-            present[label, buckets] += counts
-    candidates = np.flatnonzero(present.sum(axis=0) > 2)
-    statistic = np.zeros(len(candidates))
-    for observed in (present[:, candidates], totals - present[:, candidates]):
-        expected = observed.sum(axis=0) * totals / max(len(labels), 1)
-        statistic += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    best = np.argsort(-statistic, kind="stable")[:limit]
-    return candidates[best[statistic[best] >= _SIGNIFICANT]]
-
-
-def _descend(model: SubwordClassifier, bags: _Bags, labels: np.ndarray, epochs: int, rate: float, decay: float) -> None:
-    """Fit both layers together by Adam on the cross-entropy, with weight decay and the labels weighted equally."""
-    parameters = model.embeddings, model.weights, model.bias
+            bags = _Bags.of(part, every_bucket)
+            np.add.at(sightings[label], bags.row, np.minimum(bags.count, _SIGHTINGS_PER_TEXT).astype(np.float32))
+    seen = np.flatnonzero(sightings.sum(axis=0))
+    totals = sightings.sum(axis=1, keepdims=True) + 1
+    rates = sightings[:, seen] / totals + _NEUTRAL_SIGHTINGS / totals.sum()
+    leaning = np.abs(np.log(rates[1] / rates[0]))
+    best = np.argsort(-leaning, kind="stable")[:limit]
+    best = best[leaning[best] > np.log(_LEAST_RATIO)]
+    return seen[best], leaning[best] - np.log(_LEAST_RATIO)
+
+
+def _descend(model: SubwordClassifier, bags: _Bags, labels: np.ndarray, freedom: np.ndarray, epochs: int) -> None:
+    """Fit both layers together by Adam on the cross-entropy, with weight decay and the labels weighted equally.
+
+    An embedding moves the faster, and decays the less, the more ``freedom`` its row has.
+    """
+    parameters, scales = (model.embeddings, model.weights, model.bias), (freedom[:, None], 1, 1)
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in _ADAM_DECAYS)
     targets, importance = np.eye(2)[labels], 0.5 / np.bincount(labels)[labels, None]
     for step in range(1, epochs + 1):
         errors = (model.probabilities(bags) - targets) * importance
         per_row = bags.spread(errors, len(model.embeddings))
         gradients = (
-            per_row @ model.weights.T + decay * model.embeddings,
-            model.embeddings.T @ per_row + decay * model.weights,
+            per_row @ model.weights.T + _WEIGHT_DECAY * model.embeddings / scales[0] ** 2,
+            model.embeddings.T @ per_row + _WEIGHT_DECAY * model.weights,
             errors.sum(axis=0),
         )
-        size = rate * np.sqrt(1 - _ADAM_DECAYS[1] ** step) / (1 - _ADAM_DECAYS[0] ** step)
-        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
+        size = _RATE * (1 - step / epochs) * np.sqrt(1 - _ADAM_DECAYS[1] ** step) / (1 - _ADAM_DECAYS[0] ** step)
+        for values, scale, gradient, mean, square in zip(parameters, scales, gradients, means, squares):
             mean += (1 - _ADAM_DECAYS[0]) * (gradient - mean)
             square += (1 - _ADAM_DECAYS[1]) * (gradient**2 - square)
-            values -= size * mean / (np.sqrt(square) + 1e-12)
+            values -= size * scale * mean / (np.sqrt(square) + 1e-12)
 
 
 def fit_subword_classifier(
-    texts: pa.Array,
-    labels: np.ndarray,
-    dimensions: int = 16,
-    max_subwords: int = 1 << 16,
-    epochs: int = 300,
-    rate: float = 0.1,
-    decay: float = 1e-7,
+    texts: pa.Array, labels: np.ndarray, dimensions: int = 16, max_subwords: int = 1 << 15, epochs: int = 300
 ) -> SubwordClassifier:
     """Fit on texts labelled 0 or 1. Unless both labels occur, every text scores the smoothed share of label 1."""
-    buckets, random = _telling_buckets(texts, labels, max_subwords), np.random.default_rng(0)
+    (buckets, leaning), random = _telling_buckets(texts, labels, max_subwords), np.random.default_rng(0)
     row_of_bucket = np.full(1 << _BUCKET_BITS, -1, np.int32)
     row_of_bucket[buckets] = np.arange(len(buckets))
     counts = np.bincount(labels, minlength=2)
@@ -163,7 +163,7 @@ def fit_subword_classifier(
     model = SubwordClassifier(row_of_bucket, embeddings, weights, np.log(counts + _PRIOR_COUNTS))
     if counts.all():
         bags = _Bags.stacked([_Bags.of(part, row_of_bucket) for part in model_portions(texts)])
-        _descend(model, bags, labels, epochs, rate, decay)
+        _descend(model, bags, labels, leaning / leaning.max(initial=1), epochs)
     return model
 
 
