@@ -81,6 +81,9 @@ SEPARATORS = (";", ",", "|", "\t")
 # How the name of each entity's archives begins.
 ARCHIVE_PREFIXES = {"empresa": "Empr", "estabelecimento": "Estabele", "simples": "Simples", "socio": "Socio"}
 
+# What the name of each entity's extracted files contains. The first that occurs decides.
+DUMP_FILE_MARKERS = {"empresa": "EMPRESAS", "estabelecimento": "ESTABELE", "simples": "SIMPLES", "socio": "SOCIOS"}
+
 # A company within one monthly dump. The root comes first so that sorts are decided by their key prefix.
 COMPANY_KEY = ("cnpj_basico", "snapshot")
 

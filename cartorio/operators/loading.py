@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.operators.cleaning import clean
+from cartorio.operators.ranking import running_totals
 from cartorio.sources.archives import BLOCKS_SCHEMA, lines_of
 from cartorio.sources.delimited import is_broken, records_of
 from cartorio.sources.landing import LISTING_COLUMNS
@@ -13,13 +14,32 @@ from cartorio.sources.tables import literal_table
 from cartorio.sources.zip_members import SOUND
 
 NO_RECORDS = "no_records"
+ORIGIN = ("file_id", "member_no", "line_no")
 
+_LINES_PER_MONTH = 10**12
 
-def cleaned_records(blocks: DataFrame, entity: str) -> DataFrame:
-    """The cleaned rows of one entity. Each names its archive, member and line; its folder is its snapshot."""
+
+def raw_records(blocks: DataFrame, entity: str) -> DataFrame:
+    """The fields of one entity as text. Each row names its ``ORIGIN``; its folder is its snapshot."""
     lines = lines_of(blocks.where(F.col("entity") == entity))
-    raw = records_of(lines, entity, "file_id", "member_no", "line_no", F.col("folder").alias("snapshot"))
-    return clean(raw, entity)
+    return records_of(lines, entity, *ORIGIN, F.col("folder").alias("snapshot"))
+
+
+def cleaned_records(blocks: DataFrame, entity: str) -> DataFrame:
+    """The ``raw_records``, typed and cleaned."""
+    return clean(raw_records(blocks, entity), entity)
+
+
+def line_id_offsets(blocks: DataFrame) -> DataFrame:
+    """Per (file_id, member_no) in month folders, the ``offset`` that turns its line numbers into ids in load order.
+
+    An id begins with the digits of its month, so loading one month again cannot clash with another.
+    """
+    members = blocks.where(F.col("member_no").isNotNull()).groupBy("folder", "file_id", "member_no")
+    extents = members.agg(F.max(F.col("first_line_no") + F.col("line_count")).alias("lines"))
+    ends = running_totals(extents, ["folder"], ["file_id", "member_no"], {"end": F.col("lines")})
+    month = F.replace("folder", F.lit("-")).cast("bigint") * _LINES_PER_MONTH
+    return ends.select("file_id", "member_no", (month + F.col("end") - F.col("lines")).alias("offset"))
 
 
 def no_records(spark: SparkSession, entity: str) -> DataFrame:

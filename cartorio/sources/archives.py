@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartorio import storage
+from cartorio.operators.joins import broadcast_if_small, union_all
 from cartorio.sources import zip_members
 from cartorio.sources.files import explode_lines, map_files
+from cartorio.sources.tables import literal_table
 
-_BLOCK_COLUMNS = "verdict string, line_count bigint, member_no int, separator string, first_line_no bigint, text string"
+_LISTING = "file_id bigint, folder string, name string, size bigint, mtime timestamp"
+_STORED_SCHEMA = f"{_LISTING}, {zip_members.PIECE_SCHEMA}, entity string"
 BLOCKS_SCHEMA = (
-    f"file_id bigint, folder string, name string, size bigint, mtime timestamp, {_BLOCK_COLUMNS}, entity string"
+    f"{_LISTING}, verdict string, line_count bigint, member_no int, separator string, first_line_no bigint, "
+    "text string, entity string"
 )
 
 # Readers hold a row group at a time, and a row is a whole block of text.
@@ -34,24 +40,40 @@ def map_members(archives: DataFrame, check: Callable[[BinaryIO], tuple], schema:
     return map_files(archives, inspect, columns)
 
 
-def extract(archives: DataFrame, folder: str) -> DataFrame:
-    """Unpack dump archives into a table of text blocks in ``folder``, and return it.
+def extract(files: DataFrame, folder: str, are_archives: bool = True) -> DataFrame:
+    """Unpack dump archives, or plain dump files, into a table of text blocks in ``folder``, and return it.
 
-    An archive can only be inflated from its start, by one task. That is all the task does: its blocks are
-    dealt out at once, so storing, parsing and cleaning them is spread evenly, whatever the archives' sizes.
+    An archive can only be inflated from its start, by one task. That is all the task does, and it does it once:
+    its blocks are dealt out as they come, so decoding, parsing and cleaning them is spread evenly.
     """
-    blocks = map_files(archives, zip_members.text_blocks, _BLOCK_COLUMNS, isolate=False)
-    blocks = blocks.select(*StructType.fromDDL(BLOCKS_SCHEMA).names)
-    writer = storage.replacing_writer(blocks.hint("rebalance", "file_id", "member_no", "first_line_no"), folder)
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(format="parquet", partitionBy="entity")
-    return read_blocks(archives.sparkSession, folder)
+    unpack = zip_members.archive_pieces if are_archives else zip_members.plain_pieces
+    pieces = map_files(files, unpack, zip_members.PIECE_SCHEMA, isolate=False)
+    kind = F.when(F.col("data").isNull(), "summary").otherwise("block").alias("kind")
+    pieces = pieces.select(*StructType.fromDDL(_STORED_SCHEMA).names, kind)
+    writer = storage.replacing_writer(pieces.hint("rebalance", "file_id", "member_no", "first_line_no"), folder)
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(format="parquet", partitionBy=["kind", "entity"])
+    return read_blocks(files.sparkSession, folder)
 
 
 def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that ``extract`` wrote."""
-    return spark.read.schema(BLOCKS_SCHEMA).parquet(folder)
+    """What ``extract`` wrote: a row without ``member_no`` for each file, and the decoded blocks of the sound ones."""
+
+    def stored(kind: str) -> DataFrame:
+        if not storage.exists(spark, f"{folder}/kind={kind}"):
+            return literal_table(spark, [], _STORED_SCHEMA)
+        return spark.read.schema(_STORED_SCHEMA).parquet(f"{folder}/kind={kind}")
+
+    summaries, data, encoding = stored("summary"), F.col("data"), F.col("encoding")
+    members = broadcast_if_small(summaries.select("file_id", "member_no", "encoding", "separator"))
+    blocks = stored("block").drop("encoding", "separator").join(members, ["file_id", "member_no"])
+    has_mark = (encoding == "utf-8-sig") & (F.col("first_line_no") == 1)
+    unmarked = F.when(has_mark, F.substr(data, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(data)
+    text = F.when(encoding == "latin1", F.decode(data, "ISO-8859-1")).otherwise(unmarked.cast("string"))
+    files = summaries.where(F.col("member_no").isNull()).drop("member_no")
+    return union_all([files, blocks.withColumn("text", text)]).select(*StructType.fromDDL(BLOCKS_SCHEMA).names)
 
 
 def lines_of(blocks: DataFrame) -> DataFrame:
     """The non-empty lines of extracted blocks, each with its archive, member and line number."""
-    return explode_lines(blocks, "file_id", "folder", "name", "entity", "member_no", "separator")
+    texts = blocks.where(F.col("member_no").isNotNull())
+    return explode_lines(texts, "file_id", "folder", "name", "entity", "member_no", "separator")

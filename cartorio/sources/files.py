@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
@@ -29,6 +30,25 @@ _ROWS_PER_BATCH = 128
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class StorageError(RuntimeError):
+    """The bytes of a file could not be fetched. That says nothing about the file, so it must fail the task."""
+
+
+class GuardedStream(io.BufferedIOBase):
+    """A stream whose failures to read are told apart from the errors of whatever parses it."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.seek, self.tell, self.seekable, self.readable = stream.seek, stream.tell, stream.seekable, stream.readable
+        self.read, self.readline = partial(_from_storage, stream.read), partial(_from_storage, stream.readline)
+
+
+def _from_storage[T](fetch: Callable[..., T], *arguments: object) -> T:
+    try:
+        return fetch(*arguments)
+    except OSError as error:
+        raise StorageError(describe_error(error)) from error
+
+
 def describe_error(error: Exception) -> str:
     """An exception in one line, for an ``error`` column."""
     return f"{type(error).__name__}: {error}"
@@ -53,11 +73,11 @@ def _results(sources: pa.Array, function: FileFunction, width: int, isolate: boo
     """(index of the file, the function's values, error) for everything the function yields."""
     for index, source in enumerate(sources):
         try:
-            with _open(source.as_py()) as stream:
-                for values in function(stream):
+            with _from_storage(_open, source.as_py()) as stream:
+                for values in function(GuardedStream(stream)):
                     yield index, *values, None
         except Exception as error:
-            if not isolate:
+            if not isolate or isinstance(error, StorageError):
                 raise
             yield index, *[None] * width, describe_error(error)
 
@@ -67,7 +87,8 @@ def map_files(files: DataFrame, function: FileFunction, schema: str, isolate: bo
 
     ``files`` has the bytes in ``content`` or their location in ``path``. Every result keeps the file's other
     columns. A call that raises gives a row with the reason in ``error`` and does not stop the others. Where
-    half a file would do harm, turn ``isolate`` off: the task then fails, and Spark tries it again.
+    half a file would do harm, turn ``isolate`` off: the task then fails, and Spark tries it again. A
+    ``StorageError`` always has that effect.
     """
     source = "content" if "content" in files.columns else "path"
     carried = files.drop("content").schema

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from cartorio import storage
 from cartorio.functions.labels import any_of, first_that_holds
-from cartorio.layouts import ARCHIVE_PREFIXES, ENTITIES
+from cartorio.layouts import ARCHIVE_PREFIXES, DUMP_FILE_MARKERS, ENTITIES
 from cartorio.sources.tables import read_table, stream_table, table_path
 
 FILE_KEY = ("folder", "name")
 VERSION_KEY = ("folder", "name", "size", "mtime")
 LISTING_COLUMNS = ("file_id", *VERSION_KEY)
 
+# Where files arrive: archives, archives from a second source, and files that are extracted already.
+LANDING, MIRROR, EXTRACTED = "landing", "mirror", "extracted"
+
 PACKED_BYTES_PER_TASK = 32 * 1024 * 1024
+MAX_BROADCAST_FILES = 1_000_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,23 +40,28 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def _landing_folder(spark: SparkSession, data_dir: str) -> str | None:
-    folder = f"{data_dir.rstrip('/')}/landing"
-    is_table = storage.exists(spark, table_path(data_dir, "landing_files"))
+def _plain_folder(spark: SparkSession, data_dir: str, area: str) -> str | None:
+    folder = f"{data_dir.rstrip('/')}/{area}"
+    is_table = storage.exists(spark, table_path(data_dir, f"{area}_files"))
     return folder if not is_table and storage.exists(spark, folder) else None
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``landing_files``, or in its absence the files in ``<data_dir>/landing/<folder>/``."""
-    folder = _landing_folder(spark, data_dir)
+def has_area(spark: SparkSession, data_dir: str, area: str) -> bool:
+    """Whether ``read_deliveries`` has anything to read."""
+    return bool(_plain_folder(spark, data_dir, area)) or storage.exists(spark, table_path(data_dir, f"{area}_files"))
+
+
+def read_deliveries(spark: SparkSession, data_dir: str, area: str = LANDING) -> DataFrame:
+    """The table ``<area>_files``, or in its absence the files in ``<data_dir>/<area>/<folder>/``."""
+    folder = _plain_folder(spark, data_dir, area)
     if folder is None:
-        return read_table(spark, data_dir, "landing_files")
+        return read_table(spark, data_dir, f"{area}_files")
     return _as_deliveries(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_deliveries`` as a stream. In a folder, Spark does not notice a file that is overwritten in place."""
-    folder = _landing_folder(spark, data_dir)
+    folder = _plain_folder(spark, data_dir, LANDING)
     if folder is None:
         return stream_table(spark, data_dir, "landing_files", files_per_batch)
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -84,6 +93,13 @@ def dump_archives(deliveries: DataFrame, entities: Iterable[str] = ENTITIES) ->
     return deliveries.where(is_dump_archive(entities)).withColumn("entity", archive_entity())
 
 
+def dump_file_entity() -> Column:
+    """The entity of an extracted dump file; null for any other file."""
+    name = F.col("name")
+    marked = first_that_holds({entity: name.contains(marker) for entity, marker in DUMP_FILE_MARKERS.items()})
+    return F.when(name.endswith(".csv") | name.endswith(".CSV"), marked)
+
+
 def month_folders(deliveries: DataFrame) -> list[str]:
     """The month folders, oldest first."""
     return sorted(row.folder for row in deliveries.select("folder").distinct().where(in_month_folder()).collect())
@@ -95,22 +111,42 @@ def current_listing(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("name", "folder").agg(newest).select("folder", "name", "newest.*")
 
 
+def _task_count(spark: SparkSession, packed_bytes: int | None) -> int:
+    """Reading files is far more work than their stored size suggests."""
+    return max(spark.sparkContext.defaultParallelism, (packed_bytes or 0) // PACKED_BYTES_PER_TASK)
+
+
 def task_count(files: DataFrame) -> int:
-    """How many tasks should share the files. Reading them is far more work than their stored size suggests."""
-    packed_bytes = files.agg(F.sum("size")).first()[0] or 0
-    return max(files.sparkSession.sparkContext.defaultParallelism, packed_bytes // PACKED_BYTES_PER_TASK)
+    """How many tasks should share the files."""
+    return _task_count(files.sparkSession, files.agg(F.sum("size")).first()[0])
+
+
+def _deal(files: DataFrame, listing: DataFrame, tasks: int) -> DataFrame:
+    """The largest files go to one task each, so no two of them meet; the rest are dealt by hash."""
+    largest = listing.select("file_id", "size").orderBy(F.desc("size"), "file_id").limit(tasks)
+    ids = largest.agg(F.sort_array(F.collect_set("file_id")).alias("ids"))
+    seated = files.join(F.broadcast(ids.select(F.posexplode("ids").alias("seat", "file_id"))), "file_id", "left")
+    return seated.repartitionById(tasks, F.coalesce("seat", F.pmod(F.hash("file_id"), F.lit(tasks)))).drop("seat")
 
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out over the cluster."""
-    return files.repartition(task_count(files), "file_id")
+    return _deal(files, files, task_count(files))
 
 
 def fetch(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deliveries whose ``file_id`` is in ``chosen``, spread out. Their bytes are shuffled once, not sorted."""
-    return spread(deliveries).join(chosen.select("file_id").hint("shuffle_hash"), "file_id")
+    """The deliveries in the listing ``chosen``, spread out. The others are dropped before any bytes are shuffled."""
+    count, packed_bytes = chosen.agg(F.count("*"), F.sum("size")).first()
+    ids = chosen.select("file_id").hint("broadcast" if count <= MAX_BROADCAST_FILES else "shuffle_hash")
+    files = deliveries.join(ids, "file_id", "left_semi") if count else deliveries.limit(0)
+    return _deal(files, chosen, _task_count(deliveries.sparkSession, packed_bytes))
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:
     """The newest delivery of each file, with its bytes and spread out."""
     return fetch(deliveries, current_listing(deliveries))
+
+
+def set_version(*columns: str) -> Column:
+    """An aggregate that names a set of files by their ``VERSION_KEY`` and further ``columns``, in any order."""
+    return F.hex(F.bit_xor(F.xxhash64(*VERSION_KEY, *columns)))

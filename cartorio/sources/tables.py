@@ -30,7 +30,10 @@ SCHEMAS = {
         "desc_divisao string, id_grupo int, desc_grupo string, id_classe int, desc_classe string"
     ),
     "dominio": "tabela string, codigo int, descricao string",
-    "landing_files": "file_id bigint, folder string, name string, size bigint, mtime timestamp, content binary",
+    **dict.fromkeys(
+        ("landing_files", "mirror_files", "extracted_files"),
+        "file_id bigint, folder string, name string, size bigint, mtime timestamp, content binary",
+    ),
     "stored_files": (
         "path string, workspace string, area string, subfolder string, name string, size bigint, tail binary"
     ),
@@ -83,11 +86,19 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_code_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def home_of(name: str) -> str:
+    """The input table that holds the named table or code list."""
+    return "dominio" if name in CODE_LISTS else name
+
+
+def code_table_in(home: DataFrame, name: str) -> DataFrame:
     """``municipio``, ``cnae``, or one of the lists in ``dominio`` as (codigo, descricao)."""
-    if name not in CODE_LISTS:
-        return read_table(spark, data_dir, name)
-    return read_table(spark, data_dir, "dominio").where(F.col("tabela") == name).drop("tabela")
+    return home.where(F.col("tabela") == name).drop("tabela") if name in CODE_LISTS else home
+
+
+def read_code_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``CODE_TABLES``."""
+    return code_table_in(read_table(spark, data_dir, home_of(name)), name)
 
 
 def available_code_tables(
@@ -97,7 +108,7 @@ def available_code_tables(
     return {
         name: read_code_table(spark, data_dir, name)
         for name in names
-        if storage.exists(spark, table_path(data_dir, "dominio" if name in CODE_LISTS else name))
+        if storage.exists(spark, table_path(data_dir, home_of(name)))
     }
 
 

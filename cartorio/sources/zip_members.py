@@ -1,30 +1,40 @@
 """The part of archive reading that Spark cannot do: inflating members. It runs inside tasks.
 
-Members are streamed in blocks of whole lines, so memory does not depend on their size. Lines and
-fields are split later, in the JVM, after the blocks have been spread over the cluster.
+Members are streamed in blocks of whole lines, so memory does not depend on their size. They are decoded
+and split into lines and fields later, in the JVM, after the blocks have been spread over the cluster.
 """
 
 from __future__ import annotations
 
 import codecs
 import io
+import lzma
+import struct
 import sys
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Generator, Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO, NamedTuple
-from zipfile import ZipFile, ZipInfo
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark import cloudpickle
 
 from cartorio.layouts import SEPARATORS
-from cartorio.sources.files import BLOCK_BYTES, describe_error, line_blocks
+from cartorio.sources.files import BLOCK_BYTES, GuardedStream, StorageError, describe_error, line_blocks
 
-SOUND = "ok"
+SOUND, NOT_TEXT = "ok", "not_text"
 MIN_ARCHIVE_BYTES = 1024
 
 # A member is text unless its head holds a zero byte or too large a share of bytes above 127.
 SNIFFED_BYTES = 4096
 MAX_HIGH_BYTES_PERCENT = 30
 
+# What corrupt bytes surface as, depending on the header or the codec that meets them.
+_FORMAT_ERRORS = (
+    *(BadZipFile, zlib.error, lzma.LZMAError, struct.error),
+    *(EOFError, OSError, RuntimeError, ValueError, OverflowError),
+)
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -40,8 +50,25 @@ class TextTraits(NamedTuple):
 TEXT_TRAITS_SCHEMA = "is_text boolean, encoding string, separator string, line_count bigint"
 
 
-def _unix_blocks(stream: BinaryIO, head: bytes = b"") -> Iterator[tuple[int, bytes]]:
-    return ((line_no, block.replace(b"\r\n", b"\n")) for line_no, block in line_blocks(stream, head))
+class Piece(NamedTuple):
+    """A block of undecoded ``data``, the ``encoding`` and ``separator`` of a member, or a whole file's ``verdict``.
+
+    ``line_count`` is the most lines that a block can hold, or the number of a file's non-empty lines.
+    """
+
+    verdict: str | None = None
+    line_count: int | None = None
+    member_no: int | None = None
+    encoding: str | None = None
+    separator: str | None = None
+    first_line_no: int | None = None
+    data: bytes | None = None
+
+
+PIECE_SCHEMA = (
+    "verdict string, line_count bigint, member_no int, encoding string, separator string, first_line_no bigint, "
+    "data binary"
+)
 
 
 def _is_utf8(block: bytes) -> bool:
@@ -57,19 +84,28 @@ def _separator_of(line: bytes) -> str:
     return next((mark for mark in SEPARATORS if mark.encode() in unquoted), SEPARATORS[0])
 
 
-def text_traits(stream: BinaryIO) -> TextTraits:
-    """Tell text from binary, and read text to its end for its encoding, separator and non-empty lines."""
+def _outcome[T](steps: Generator[object, None, T]) -> T:
+    """What a generator returns in the end."""
+    while True:
+        try:
+            next(steps)
+        except StopIteration as end:
+            return end.value
+
+
+def _scan_text(stream: BinaryIO, member_no: int = 1) -> Generator[Piece, None, TextTraits]:
+    """Yield the blocks of a text and return its traits, which only its end settles. A binary file yields nothing."""
     head = stream.read(SNIFFED_BYTES)
-    high_bytes = len(head) - len(head.decode("ascii", "ignore"))
-    if 0 in head or 100 * high_bytes > MAX_HIGH_BYTES_PERCENT * len(head):
+    if not looks_like_text(head):
         return TextTraits(is_text=False)
 
     is_utf8, line_count, first_lines = True, 0, []
-    for _, block in _unix_blocks(stream, head):
-        is_utf8 = is_utf8 and _is_utf8(block)
-        lines = list(filter(None, block.split(b"\n")))
-        line_count += len(lines)
-        first_lines = (first_lines + lines[:2])[:2]
+    for line_no, block in line_blocks(stream, head):
+        block = block.replace(b"\r\n", b"\n")
+        is_utf8, lines = is_utf8 and _is_utf8(block), block.split(b"\n")
+        line_count += len(lines) - lines.count(b"")
+        first_lines += islice(filter(None, lines), 2 - len(first_lines))
+        yield Piece(member_no=member_no, first_line_no=line_no, line_count=len(lines), data=block)
 
     has_mark = is_utf8 and head.startswith(codecs.BOM_UTF8)
     if has_mark and first_lines[0] == codecs.BOM_UTF8:
@@ -78,71 +114,88 @@ def text_traits(stream: BinaryIO) -> TextTraits:
     return TextTraits(True, encoding, _separator_of(first_lines[0] if first_lines else b""), line_count)
 
 
-def _read_through(archive: ZipFile, member: ZipInfo, look: Callable[[BinaryIO], object]) -> object:
-    """What ``look`` makes of a member. Reading on to the end verifies the checksum."""
-    with archive.open(member) as stream:
-        finding = look(stream)
-        while stream.read(BLOCK_BYTES):
-            pass
-        if stream.tell() != member.file_size:
-            raise EOFError(f"{member.filename} is cut short")
-    return finding
+def looks_like_text(head: bytes) -> bool:
+    """Whether the first ``SNIFFED_BYTES`` of a file are those of text."""
+    high_bytes = len(head) - len(head.decode("ascii", "ignore"))
+    return 0 not in head and 100 * high_bytes <= MAX_HIGH_BYTES_PERCENT * len(head)
+
+
+def text_traits(stream: BinaryIO) -> TextTraits:
+    """Tell text from binary, and read text to its end for its encoding, separator and non-empty lines."""
+    return _outcome(_scan_text(stream))
+
 
+def _walk(stream: BinaryIO, scan: Callable[[BinaryIO, int], Iterable]) -> Generator[Piece, None, tuple[str, list]]:
+    """Inflate every member once, and pass on what ``scan`` yields for it.
 
-def verify(stream: BinaryIO, look: Callable[[BinaryIO], object] = lambda _: None) -> tuple[str, list]:
-    """The verdict on an archive and, if it is sound, (member, what ``look`` made of it) for each member."""
-    stream.seek(0, io.SEEK_END)
-    if stream.tell() < MIN_ARCHIVE_BYTES:
+    Returns the verdict on the archive and, if it is sound, (member, what ``scan`` returned) for each member.
+    """
+    if stream.seek(0, io.SEEK_END) < MIN_ARCHIVE_BYTES:
         return "too_small", []
-    # Corrupt bytes surface as almost any kind of exception, depending on the codec that meets them.
-    verdict = "not_zip"
+    verdict, members = "not_zip", []
     try:
-        with ZipFile(stream) as archive:
+        with ZipFile(GuardedStream(stream)) as archive:
             verdict = "damaged"
-            members = [(member, _read_through(archive, member, look)) for member in archive.infolist()]
-    except MemoryError:
-        raise
-    except Exception:
+            for member_no, member in enumerate(archive.infolist(), 1):
+                with archive.open(member) as inflated:
+                    members.append((member, (yield from scan(inflated, member_no))))
+                    # Reading on to the end verifies the checksum.
+                    while inflated.read(BLOCK_BYTES):
+                        pass
+                    if inflated.tell() != member.file_size:
+                        return verdict, []
+    except _FORMAT_ERRORS as error:
+        if isinstance(error, StorageError):
+            raise
         return verdict, []
     return SOUND if members else "no_members", members
 
 
+def verify(stream: BinaryIO) -> tuple[str, list[ZipInfo]]:
+    """The verdict on an archive and, if it is sound, its members."""
+    verdict, members = _outcome(_walk(stream, lambda *_: ()))
+    return verdict, [member for member, _ in members]
+
+
 def audit(stream: BinaryIO) -> Iterator[tuple]:
     """(verdict, members, extracted bytes) of an archive."""
     verdict, members = verify(stream)
-    yield (verdict, len(members), sum(member.file_size for member, _ in members)) if members else (verdict, None, None)
+    yield (verdict, len(members), sum(member.file_size for member in members)) if members else (verdict, None, None)
 
 
 def inspect(stream: BinaryIO, check: Callable[[BinaryIO], tuple], width: int) -> Iterator[tuple]:
     """(number, name, size, the ``width`` values of ``check``, its error) for each member of a sound archive."""
+    findings = []
 
-    def attempt(member_stream: BinaryIO) -> tuple:
+    def attempt(inflated: BinaryIO, _member_no: int) -> tuple:
         try:
-            return *check(member_stream), None
+            findings.append((*check(inflated), None))
+        except StorageError:
+            raise
         except Exception as error:
-            return *[None] * width, describe_error(error)
+            findings.append((*[None] * width, describe_error(error)))
+        return ()
 
-    if verify(stream)[0] == SOUND:
-        with ZipFile(stream) as archive:
-            for number, member in enumerate(archive.infolist(), 1):
-                with archive.open(member) as member_stream:
-                    yield number, member.filename, member.file_size, *attempt(member_stream)
+    _, members = _outcome(_walk(stream, attempt))
+    # The error of a check may have been that of a bad checksum, which is reported only once.
+    if not any(finding[-1] for finding in findings) or verify(stream)[0] == SOUND:
+        for member_no, ((member, _), finding) in enumerate(zip(members, findings), 1):
+            yield member_no, member.filename, member.file_size, *finding
 
 
-def text_blocks(stream: BinaryIO) -> Iterator[tuple]:
-    """(verdict, non-empty lines, member number, separator, first line number, text) of an archive.
+def _summaries(verdict: str, members: list[TextTraits]) -> Iterator[Piece]:
+    yield Piece(verdict=verdict, line_count=sum(traits.line_count or 0 for traits in members))
+    for member_no, traits in enumerate(members, 1):
+        yield Piece(member_no=member_no, encoding=traits.encoding, separator=traits.separator)
 
-    The first tuple speaks of the whole archive; each further one is a decoded block of a text member.
-    No text is given out before the whole archive has proved sound.
-    """
-    verdict, members = verify(stream, text_traits)
-    texts = [(number, member, traits) for number, (member, traits) in enumerate(members, 1) if traits.is_text]
-    yield verdict, sum(traits.line_count for *_, traits in texts), None, None, None, None
-    if not texts:
-        return
-    with ZipFile(stream) as archive:
-        for number, member, traits in texts:
-            decoder = codecs.getincrementaldecoder(traits.encoding)()
-            with archive.open(member) as member_stream:
-                for line_no, block in _unix_blocks(member_stream):
-                    yield verdict, 0, number, traits.separator, line_no, decoder.decode(block, final=True)
+
+def archive_pieces(stream: BinaryIO) -> Iterator[Piece]:
+    """The blocks of an archive's text members, then its verdict, and then, only if it is sound, its members."""
+    verdict, members = yield from _walk(stream, _scan_text)
+    yield from _summaries(verdict, [traits for _, traits in members])
+
+
+def plain_pieces(stream: BinaryIO) -> Iterator[Piece]:
+    """``archive_pieces`` for a file that is extracted already, and so is its own only member."""
+    traits = yield from _scan_text(stream)
+    yield from _summaries(SOUND if traits.is_text else NOT_TEXT, [traits])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
@@ -16,7 +17,7 @@ SUCCESS_MARKER = "_SUCCESS"
 Save = Callable[[DataFrame], DataFrame]
 
 # The names of what a finished or interrupted write leaves in its folder.
-_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,__magic*,_*metadata,.*.crc,.spark-staging-*}"
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_input-*,_temporary,__magic*,_*metadata,.*.crc,.spark-staging-*}"
 
 # Restarts rely on the marker, so writers ask for it even on clusters that turn it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -63,6 +64,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def version_of(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes whenever a data file at or directly in one of the ``paths`` does."""
+    located = (_locate(spark, path) for path in paths if exists(spark, path))
+    files = (status for file_system, hadoop_path in located for status in file_system.listStatus(hadoop_path))
+    traits = sorted((status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in files)
+    return hashlib.sha256(repr([file for file in traits if file[0][0] not in "_."]).encode()).hexdigest()
+
+
 def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier result in ``folder`` and marks the folder when it is finished.
 
@@ -102,27 +111,37 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return qualified(spark, output or new_folder(spark, "output"))
 
 
+def claim(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Call this before making ``folder``. The result removes it again, or does nothing if it was there already."""
+    file_system, hadoop_path = _locate(spark, folder)
+    is_own = not file_system.exists(hadoop_path)
+    return lambda: is_own and file_system.delete(hadoop_path, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder for intermediate tables, removed again when the block ends."""
     folder = new_folder(spark, "staging")
-    file_system, hadoop_path = _locate(spark, folder)
+    remove = claim(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(hadoop_path, True)
+        remove()
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
-    true size of the rows.
+    true size of the rows. Unless the caller names the folder, it is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    target = folder or new_folder(spark, "step")
+    rows.write.parquet(target)
+    if folder is None:
+        file_system, hadoop_path = _locate(spark, target)
+        file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 @contextmanager

@@ -38,7 +38,7 @@ PROTECTED = {
     "municipio": ("codigo",),
     "cnae": ("id_subclasse",),
     "dominio": ("tabela", "codigo"),
-    "landing_files": ("file_id", "folder", "name", "size", "mtime", "content"),
+    **{table: arrow_schema(table).names for table in ("landing_files", "mirror_files", "extracted_files")},
     "stored_files": ("path", "workspace", "area", "name", "size"),
     "file_status": ("event_id", "folder", "name", "size", "mtime", "status", "ts"),
     "run_log": ("entry_id", "run_id", "stage", "start_time", "success"),

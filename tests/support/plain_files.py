@@ -124,6 +124,22 @@ class Delivery:
         return [root_of(record[0]) for record in self.records]
 
 
+class ExtractedFile(Delivery):
+    @property
+    def entity(self) -> str | None:
+        markers = {"EMPRESAS": "empresa", "ESTABELE": "estabelecimento", "SIMPLES": "simples", "SOCIOS": "socio"}
+        return next((markers[mark] for mark in markers if re.search(rf"{mark}.*\.(csv|CSV)$", self.name)), None)
+
+    @cached_property
+    def members(self) -> list[Member]:
+        return [Member(self.name, self.content)]
+
+
+def monthly_extracted_files(data_dir: str) -> list[Delivery]:
+    files = current([ExtractedFile(**row) for row in read_rows(data_dir, "extracted_files")])
+    return [file for file in files if file.in_month_folder]
+
+
 def deliveries_in(data_dir: str) -> list[Delivery]:
     return [Delivery(**row) for row in read_rows(data_dir, "landing_files")]
 

@@ -1,11 +1,17 @@
 """Archives, lines, fields and JSON records, against a plain in-memory reading of the same files."""
 
+import io
 import json
+import random
+import zipfile
 
 import pytest
 
 from cartorio.layouts import LAYOUTS
 from cartorio.plans import landing
+from cartorio.sources import zip_members
+from cartorio.sources.files import StorageError, map_files
+from cartorio.sources.tables import literal_table
 from tests.support.compare import assert_rows
 from tests.support.plain_files import Member, current, deliveries_in, fit
 from tests.support.tables import add_rows, archive, delivery
@@ -134,3 +140,46 @@ def test_the_requested_types_decide_what_is_wanted(spark, data_dir, file_types,
     add_rows(data_dir, "landing_files", [delivery(file_id, name, b"") for file_id, name in enumerate(names)])
     plan = landing.plan_downloads(spark, data_dir, file_types)
     assert [row.name for row in plan.where("decision = 'wanted'").collect()] == wanted
+
+
+class _Link(io.BytesIO):
+    """A stream that counts the bytes it delivers, and breaks down after some number of reads."""
+
+    def __init__(self, content: bytes, reads: int = -1) -> None:
+        super().__init__(content)
+        self.reads_left, self.delivered = reads, 0
+
+    def read(self, size=-1):
+        if self.reads_left == 0:
+            raise ConnectionResetError("made-up network failure")
+        data = super().read(size)
+        self.reads_left, self.delivered = self.reads_left - 1, self.delivered + len(data)
+        return data
+
+
+@pytest.mark.parametrize("reads", range(7))
+def test_a_storage_error_is_not_taken_for_a_corrupt_archive(reads):
+    with pytest.raises(StorageError):
+        list(zip_members.archive_pieces(_Link(archive(b"1;a\n"), reads)))
+
+
+def test_a_storage_error_fails_the_task_even_where_other_errors_are_isolated(spark, tmp_path):
+    absent = literal_table(spark, [(f"{tmp_path.as_uri()}/gone.zip",)], "path string")
+    with pytest.raises(Exception, match="StorageError"):
+        map_files(absent, zip_members.audit, "verdict string, members int, bytes bigint").collect()
+
+
+def test_an_archive_is_read_once():
+    content = archive(random.Random(4).randbytes(500_000).hex("\n", 40).encode())
+    link = _Link(content)
+    assert sum(len(piece.data or b"") for piece in zip_members.archive_pieces(link)) > 1_000_000
+    assert link.delivered < 1.2 * len(content)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_any_corrupted_byte_gives_a_verdict(method):
+    content = archive(b"1;a\n" * 9, method=method)
+    for place in range(len(content) - 1024):
+        for byte in (b"\0", b"\x01", b"\xff"):
+            verdict, _ = zip_members.verify(io.BytesIO(content[:place] + byte + content[place + 1 :]))
+            assert verdict in ("ok", "not_zip", "damaged", "no_members")
