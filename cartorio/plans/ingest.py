@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +15,14 @@ from cartorio.operators.cleaning import clean
 from cartorio.operators.joins import union_all
 from cartorio.operators.transforms import Transform, apply_transforms
 from cartorio.session import for_each_table, run_together
-from cartorio.sinks.catalog import StoredTable, publish, store_table
+from cartorio.sinks.catalog import StoredTable, publish, store_version, unreadable_files, without_files
 from cartorio.sinks.lake import Lake
 from cartorio.sinks.text import export_json
-from cartorio.sources.delimited import is_broken, records_of
-from cartorio.sources.dump_files import read_dump_lines
+from cartorio.sources.delimited import records_of
+from cartorio.sources.dump_files import numbered_broken_lines, read_dump_lines, sort_out_files
 from cartorio.sources.registry import read_cleaned, read_raw
-from cartorio.sources.tables import CODE_TABLES, read_code_table
-from cartorio.storage import output_folder
+from cartorio.sources.tables import CODE_TABLES, code_table_in, home_of, read_table, table_path
+from cartorio.storage import output_folder, saved_steps
 from cartorio.tuning import filter_in_place
 
 
@@ -66,17 +65,23 @@ def ingest_dump_files(
 ) -> DataFrame:
     """Clean and store the extracted dump files of one entity in ``data_dir``, quarantining broken lines.
 
-    Name their ``month`` unless they lie in folders like ``snapshot=2025-01``. Separator and encoding are
-    detected per file unless given.
+    Files are picked by name; the others, and those that are no text, are listed in the report ``skipped_files``.
+    Name their ``month`` unless they lie in folders like ``snapshot=2025-01``. Separator and encoding are detected
+    per file unless given. Spark splits the files, so this is the way for ones of many gigabytes.
     """
-    lines, lake = read_dump_lines(spark, data_dir, separator, encoding), Lake(spark, output)
-    if month is not None:
-        lines = lines.withColumn("snapshot", F.lit(month))
-    writes = [
-        partial(lake.write, entity, clean(records_of(lines, entity, "snapshot"), entity), source=lines),
-        partial(lake.write, f"{entity}_broken_lines", filter_in_place(lines, is_broken()), source=lines),
-    ]
-    return run_together(spark, writes)[0]
+    lake = Lake(spark, output)
+    with saved_steps(spark) as save:
+        files = save(sort_out_files(spark, data_dir, entity))
+        lake.report("skipped_files", files.dropna(subset="reason"))
+        lines = read_dump_lines(spark, data_dir, files.where(F.col("reason").isNull()), separator, encoding, save)
+        if month is not None:
+            lines = lines.withColumn("snapshot", F.lit(month))
+        records = clean(records_of(lines.where(F.col("line") != ""), entity, "snapshot"), entity)
+        writes = [
+            lambda: lake.write(entity, records),
+            lambda: lake.write(f"{entity}_broken_lines", numbered_broken_lines(lines, save), source=lines),
+        ]
+        return run_together(spark, writes)[0]
 
 
 def export_state_subsets(
@@ -133,15 +138,17 @@ def publish_catalog(
 ) -> DataFrame:
     """Publish all months of the cleaned tables and the code tables, and count each through the catalog.
 
-    A table that cannot be written or created is logged and does not stop the others.
+    Unreadable input files are skipped and reported. A table that cannot be written or created is logged, stays as
+    it was published before, and does not stop the others.
     """
-    lake = Lake(spark, output)
+    lake, names = Lake(spark, output), (*ENTITIES, *CODE_TABLES)
+    skipped = unreadable_files(spark, {table_path(data_dir, home_of(name)) for name in names})
 
     def write(name: str) -> StoredTable:
-        read = read_cleaned if name in ENTITIES else read_code_table
-        return store_table(read(spark, data_dir, name), f"{lake.root}/catalog/{name}")
+        rows = without_files(read_table(spark, data_dir, home_of(name)), skipped)
+        return store_version(lake, name, clean(rows, name) if name in ENTITIES else code_table_in(rows, name))
 
-    published = publish(lake, for_each_table(spark, "write", (*ENTITIES, *CODE_TABLES), write), database)
+    published = publish(lake, for_each_table(spark, "write", names, write), database, skipped)
     if not published:
         raise RuntimeError("No table could be published")
 

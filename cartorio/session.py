@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# What a Spark action raises when its data or its storage is at fault.
+JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 # No result depends on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,7 +69,7 @@ def for_each_table[T](spark: SparkSession, verb: str, names: Iterable[str], acti
     def attempt(name: str) -> list[tuple[str, T]]:
         try:
             return [(name, action(name))]
-        except (PySparkException, Py4JJavaError, OSError):
+        except JOB_ERRORS:
             log.exception("Could not %s the table %s; going on without it", verb, name)
             return []
 

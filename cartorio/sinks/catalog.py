@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartorio import storage
-from cartorio.session import for_each_table
+from cartorio.session import for_each_table, run_together
 from cartorio.sinks.lake import Lake, write_parquet
+from cartorio.sources.files import map_files
+from cartorio.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 PARQUET_MAGIC = b"PAR1"
 
-# A Parquet file without rows is just a footer, and is never larger than this.
-_MAX_EMPTY_FILE_BYTES = 64 * 1024
-
 
 class StoredTable(NamedTuple):
     """A Parquet folder and its columns."""
@@ -37,29 +41,39 @@ def store_table(rows: DataFrame, folder: str) -> StoredTable:
     return StoredTable(folder, rows.schema, partitioned_by)
 
 
-def unreadable_files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
-    """The ``path`` of every file that Spark cannot open as Parquet. Large files only have their footer read."""
-    folders = list(folders)
-    path = F.col("_metadata.file_path").alias("path")
-    files = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    footers = spark.read.load(folders, "parquet", "unused int", recursiveFileLookup=True, ignoreCorruptFiles=True)
-    is_intact_and_small = (F.col("length") <= _MAX_EMPTY_FILE_BYTES) & F.endswith("content", F.lit(PARQUET_MAGIC))
-    with_rows = footers.where(F.col("_metadata.row_index") == 0).select(path)
-    readable = with_rows.union(files.where(is_intact_and_small).select(path))
-    return files.select(path).join(readable, "path", "left_anti")
+def store_version(lake: Lake, name: str, rows: DataFrame) -> StoredTable:
+    """Write a table to a new folder that nothing ever rewrites, so that its readers are safe from later runs."""
+    return store_table(rows, f"{lake.root}/catalog/{name}/version={time.time_ns()}")
+
+
+def unreadable_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The files at or below ``paths`` that have no readable Parquet footer, whatever their size.
+
+    They are some of the files that Spark lists on the driver anyway.
+    """
+    paths, path = [path for path in paths if storage.exists(spark, path)], F.col("_metadata.file_path").alias("file")
+    if not paths:
+        return []
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(path, "path")
+    rows = spark.read.load(paths, "parquet", "unused int", recursiveFileLookup=True, ignoreCorruptFiles=True)
+    without_rows = files.join(rows.where(F.col("_metadata.row_index") == 0).select(path), "file", "left_anti")
+    if not (suspects := without_rows.collect()):
+        return []
+    listing = literal_table(spark, suspects, without_rows.schema)
+    footers = map_files(listing, lambda stream: [(pq.read_metadata(stream).num_rows,)], "rows bigint")
+    return sorted(row.file for row in footers.where(~F.col("rows").eqNullSafe(0)).collect())
+
+
+def without_files(stored: DataFrame, files: Sequence[str]) -> DataFrame:
+    """A table as it was just read, but for some ``unreadable_files``. Spark does not open those."""
+    return stored.where(~F.col("_metadata.file_path").isin(files)) if files else stored
 
 
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _replace_table(spark: SparkSession, name: str, table: StoredTable, skip_unreadable: bool) -> None:
-    if not storage.exists(spark, table.folder):
-        raise FileNotFoundError(table.folder)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{name} is not an external table; replacing it would destroy its contents")
-        spark.sql(f"DROP TABLE {name}")
+def _create_table(spark: SparkSession, name: str, table: StoredTable, skip_unreadable: bool) -> None:
     partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, table.partitioned_by))})" if table.partitioned_by else ""
     location = storage.qualified(spark, table.folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
@@ -70,24 +84,54 @@ def _replace_table(spark: SparkSession, name: str, table: StoredTable, skip_unre
         spark.catalog.recoverPartitions(name)
 
 
-def publish(lake: Lake, tables: Mapping[str, StoredTable], database: str | None = None) -> dict[str, DataFrame]:
+def _replace_table(spark: SparkSession, database: str, name: str, table: StoredTable, skip_unreadable: bool) -> None:
+    """Set the table up under another name and then swap names, so that a failure leaves the old one in place."""
+    if not storage.exists(spark, table.folder):
+        raise FileNotFoundError(table.folder)
+    token = uuid.uuid4().hex
+    live, new, old = (_quoted(database, f"{name}{suffix}") for suffix in ("", f"_new_{token}", f"_old_{token}"))
+    has_old = spark.catalog.tableExists(live)
+    if has_old and spark.catalog.getTable(live).tableType != "EXTERNAL":
+        raise FileExistsError(f"{live} is not an external table; replacing it would destroy its contents")
+    with ExitStack() as undo:
+        undo.callback(spark.sql, f"DROP TABLE IF EXISTS {new}")
+        _create_table(spark, new, table, skip_unreadable)
+        if has_old:
+            spark.sql(f"ALTER TABLE {live} RENAME TO {old}")
+            undo.callback(spark.sql, f"ALTER TABLE {old} RENAME TO {live}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {live}")
+        undo.pop_all()
+    if has_old:
+        spark.sql(f"DROP TABLE {old}")
+
+
+def publish(
+    lake: Lake, tables: Mapping[str, StoredTable], database: str | None = None, skipped_inputs: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Point one external catalog table at each folder, and return the tables that were published.
 
-    No data is copied. Unreadable files are skipped and listed in the report ``unreadable_files``. A
-    table that cannot be created is logged and does not stop the others.
+    Unreadable files are skipped, and listed with the ``skipped_inputs`` in the report ``unreadable_files``. A
+    table that cannot be created is logged, stays as it was, and does not stop the others.
     """
     spark = lake.spark
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     database = database or spark.catalog.currentDatabase()
 
-    folders = [table.folder for table in tables.values() if storage.exists(spark, table.folder)]
-    skipped = lake.report("unreadable_files", unreadable_files(spark, folders)).count() if folders else 0
+    skipped = [*skipped_inputs, *unreadable_files(spark, {table.folder for table in tables.values()})]
+    lake.report("unreadable_files", literal_table(spark, zip(skipped), "path string"))
     if skipped:
-        log.warning("Skipping %d unreadable files; see the reports in %s", skipped, lake.root)
+        log.warning("Skipping %d unreadable files; see the reports in %s", len(skipped), lake.root)
 
     def register(name: str) -> DataFrame:
-        _replace_table(spark, _quoted(database, name), tables[name], skip_unreadable=skipped > 0)
+        is_damaged = bool(skipped and unreadable_files(spark, [tables[name].folder]))
+        _replace_table(spark, database, name, tables[name], skip_unreadable=is_damaged)
         return spark.table(_quoted(database, name))
 
     return for_each_table(spark, "publish", tables, register)
+
+
+def publish_together(lake: Lake, tables: Mapping[str, DataFrame], database: str | None = None) -> int:
+    """Publish new versions of tables that belong together, none before all are written. Returns how many made it."""
+    stored = run_together(lake.spark, [partial(store_version, lake, name, rows) for name, rows in tables.items()])
+    return len(publish(lake, dict(zip(tables, stored)), database))

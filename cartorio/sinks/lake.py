@@ -28,6 +28,16 @@ def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def store_months(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the months that ``rows`` hold in the table in ``folder``, and return those months as stored."""
+    spark, pattern = rows.sparkSession, "snapshot=*/part-*"
+    earlier = set(storage.find(spark, folder, pattern))
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.parquet(folder, mode="overwrite", partitionBy="snapshot")
+    months = {file.split("/")[0] for file in storage.find(spark, folder, pattern) if file not in earlier}
+    return read_partitions(spark, folder, [f"{folder}/{month}" for month in months], rows.schema)
+
+
 def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType | None) -> DataFrame:
     """Read folders below ``root`` whose paths name their snapshot. Without folders there are no rows."""
     if not folders:
@@ -41,7 +51,8 @@ def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], sche
 class Lake:
     """Tables laid out as ``<root>/snapshot=<month>/table=<name>/``.
 
-    Writing a month again replaces that month's folder of that table and leaves all others alone.
+    Writing a month again replaces that month's folder of that table and leaves all others alone. A write that
+    fails leaves the earlier rows in place.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -57,9 +68,22 @@ class Lake:
         return f"{self.month_folder(month)}/table={storage.partition_name(table)}"
 
     def has(self, table: str, month: str) -> bool:
-        """Whether ``write_month`` finished for this table and month."""
+        """Whether a write of this table and month ran to its end."""
         return storage.is_complete(self.spark, self.folder(table, month))
 
+    def finished_months(self, table: str) -> list[str]:
+        """The months named like YYYY-MM for which the table is finished, oldest first."""
+        pattern = f"snapshot=????-??/table={storage.partition_name(table)}/{storage.SUCCESS_MARKER}"
+        return [path.split("/")[0].removeprefix("snapshot=") for path in storage.find(self.spark, self.root, pattern)]
+
+    def record_input(self, table: str, month: str, version: str) -> None:
+        """Note which input a finished table was made from. The note goes when the table is replaced."""
+        storage.touch(self.spark, f"{self.folder(table, month)}/_input-{version}")
+
+    def is_made_from(self, table: str, month: str, version: str) -> bool:
+        """Whether the table is finished, and was made from this version of its input."""
+        return self.has(table, month) and storage.exists(self.spark, f"{self.folder(table, month)}/_input-{version}")
+
     def read(self, table: str | Sequence[str], schema: StructType | None = None, month: str | None = None) -> DataFrame:
         """All months, or one, of a table or of several with the same columns.
 
@@ -70,9 +94,17 @@ class Lake:
             raise FileNotFoundError(f"{self.root} has no table {table} for {month or 'any month'}")
         return read_partitions(self.spark, self.root, folders, schema)
 
-    def write_month(self, table: str, month: str, rows: DataFrame, compression: str = "snappy") -> DataFrame:
-        """Replace one month of a table, and return it as stored."""
-        write_parquet(rows.drop("snapshot"), self.folder(table, month), compression=compression)
+    def write_month(
+        self, table: str, month: str, rows: DataFrame, compression: str = "snappy", may_empty: bool = True
+    ) -> DataFrame | None:
+        """Replace one month of a table, and return it as stored.
+
+        Unless it ``may_empty`` the table, a write without rows leaves it as it is and returns None.
+        """
+        if not self._replace([table], F.lit(table), rows.withColumn("snapshot", F.lit(month)), compression, month):
+            if not may_empty:
+                return None
+            write_parquet(rows.drop("snapshot").limit(0), self.folder(table, month))
         return self.read(table, rows.schema, month)
 
     def write(
@@ -96,17 +128,27 @@ class Lake:
     ) -> None:
         """Like ``write``, but each row goes to the one of ``tables`` that ``route`` names."""
         months = snapshots_of(source) if source is not None and self._folders(tables) else []
-        folders = [folder for month in months for folder in self._folders(tables, month)]
-        earlier_files = {folder: storage.find(self.spark, folder, "*") for folder in folders}
+        covered = {folder for month in months for folder in self._folders(tables, month)}
+        for folder in covered - self._replace(tables, route, rows, compression):
+            write_parquet(rows.drop("snapshot").limit(0), folder)
+
+    def _replace(
+        self, tables: Sequence[str], route: Column, rows: DataFrame, compression: str, month: str | None = None
+    ) -> set[str]:
+        """Replace the folders that get rows, mark them as finished, and return them."""
 
-        # In dynamic mode Spark replaces just the month-and-table folders that get new rows.
+        def contents() -> dict[str, list[str]]:
+            return {folder: storage.find(self.spark, folder, "part-*") for folder in self._folders(tables, month)}
+
+        earlier = contents()
+        # In dynamic mode Spark stages the new files, and touches the old ones only when all are written.
         writer = rows.withColumn("table", route).write.partitionBy("snapshot", "table")
         writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         writer.parquet(self.root, mode="overwrite", compression=compression)
-
-        for folder, files in earlier_files.items():
-            if storage.find(self.spark, folder, "*") == files:
-                write_parquet(rows.drop("snapshot").limit(0), folder)
+        replaced = {folder for folder, files in contents().items() if files != earlier.get(folder)}
+        for folder in replaced:
+            storage.touch(self.spark, f"{folder}/{storage.SUCCESS_MARKER}")
+        return replaced
 
     def _folders(self, tables: Sequence[str], month: str | None = None) -> list[str]:
         months = "*" if month is None else storage.partition_name(month)

@@ -1,54 +1,78 @@
-"""Dump files that are already extracted. Spark splits them by itself, so no Python is involved."""
+"""Dump files that are already extracted, in a folder. Spark splits them by itself; Python sees only their heads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartorio.functions.labels import first_that_holds
 from cartorio.layouts import SEPARATORS
 from cartorio.operators.joins import broadcast_if_small
-from cartorio.storage import materialize
+from cartorio.sources.delimited import is_broken
+from cartorio.sources.files import map_files
+from cartorio.sources.landing import dump_file_entity
+from cartorio.sources.zip_members import NOT_TEXT, SNIFFED_BYTES, looks_like_text
+from cartorio.storage import Save
 
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 
+_EMPTY_LINES = ("", "\r", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}\r")
 
-def _undecoded_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").select(
-        "*",
-        F.col("_metadata.file_path").alias("path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-    return lines.where(~F.col("value").isin("", "\r"))
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
+def sort_out_files(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Every ``file`` below ``path`` with the ``reason`` to skip it, which is null for a text file of ``entity``."""
+    name = F.substring_index("path", "/", -1).alias("name")
+    files = spark.read.load(path, "binaryFile").select(_file(), "path", name)
+    sniffed = map_files(files, lambda stream: [(looks_like_text(stream.read(SNIFFED_BYTES)),)], "is_text boolean")
+    reasons = {"other_name": ~dump_file_entity().eqNullSafe(entity), NOT_TEXT: ~F.col("is_text")}
+    return sniffed.select("file", first_that_holds(reasons).alias("reason"))
 
 
-def detect_dialects(spark: SparkSession, path: str) -> DataFrame:
+def _dialects(lines: DataFrame) -> DataFrame:
     """Per file: its ``encoding``, UTF-8 only if valid throughout, and the ``separator`` of its first line."""
-    files = _undecoded_lines(spark, path).groupBy("path").agg(
-        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"), F.min_by("value", "place").alias("first_line")
+    files = lines.where(~F.col("value").isin(*_EMPTY_LINES)).groupBy("file").agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.min_by("value", F.struct("split", "row")).alias("first_line"),
     )
     unquoted = F.regexp_replace("first_line", r'"[^"]*+"?', "")
     separator = first_that_holds({mark: unquoted.contains(mark) for mark in SEPARATORS}, SEPARATORS[0])
     encoding = F.when(F.col("is_utf8"), UTF8).otherwise(LATIN1)
-    return files.select("path", encoding.alias("encoding"), separator.alias("separator"))
+    return files.select("file", encoding.alias("encoding"), separator.alias("separator"))
 
 
 def read_dump_lines(
-    spark: SparkSession, path: str, separator: str | None = None, encoding: str | None = None
+    spark: SparkSession, path: str, files: DataFrame, separator: str | None, encoding: str | None, save: Save
 ) -> DataFrame:
-    """The non-empty lines below ``path``, ready for ``delimited.records_of`` and ``delimited.is_broken``.
+    """The lines of the listed ``files`` below ``path``, empty ones too, as ``delimited`` takes them.
 
-    Folders named like ``snapshot=2025-01`` become columns. Unless both ``separator`` and ``encoding`` are
-    given, the files are read once more to detect them.
+    Folders named like ``snapshot=2025-01`` become columns. ``row`` counts up within each ``split`` of a file. Unless
+    both ``separator`` and ``encoding`` are given, the files are read once more to detect them.
     """
-    lines = _undecoded_lines(spark, path)
-    given = {name: F.lit(value) for name, value in (("separator", separator), ("encoding", encoding)) if value}
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
+    lines, files = spark.read.text(path, lineSep="\n").select("*", _file(), *place), files.select("file")
     if not (separator and encoding):
-        lines = lines.join(broadcast_if_small(materialize(detect_dialects(spark, path))), "path")
+        files = save(_dialects(lines.join(broadcast_if_small(files), "file")))
+    given = {name: F.lit(value) for name, value in (("separator", separator), ("encoding", encoding)) if value}
     text = F.col("line")
     return (
-        lines.withColumns(given)
+        lines.join(broadcast_if_small(files), "file")
+        .withColumns(given)
         .withColumn("line", F.call_function("decode", F.col("value").cast("binary"), F.col("encoding")))
         .withColumn("line", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
-        .drop("value", "place", "encoding")
+        .drop("value", "encoding")
     )
+
+
+def numbered_broken_lines(lines: DataFrame, save: Save) -> DataFrame:
+    """(snapshot, file, line_no, line) of the broken lines. Of all others only a count per split is shuffled."""
+    split, is_bad = ["snapshot", "file", "split"], (F.col("line") != "") & is_broken()
+    broken = F.when(is_bad, F.col("row")).alias("broken_row"), F.when(is_bad, F.col("line")).alias("line")
+    counted = save(lines.groupBy(*split, *broken).agg(F.min("row").alias("first"), F.count("*").alias("lines")))
+    lines_before = F.sum(F.sum("lines")).over(Window.partitionBy("file").orderBy("split")) - F.sum("lines")
+    shifts = counted.groupBy(*split).agg((lines_before + 1 - F.min("first")).alias("shift"))
+    numbered = counted.dropna(subset="broken_row").join(shifts, split)
+    return numbered.select("snapshot", "file", (F.col("broken_row") + F.col("shift")).alias("line_no"), "line")

@@ -13,6 +13,7 @@ from cartorio.sinks.lake import Lake
 from cartorio.streaming import deliveries
 from tests.support.compare import assert_rows
 from tests.support.tables import add_lines, archive
+from tests.test_scaling import settings
 
 
 def _write_files(folder, files: dict[str, bytes]) -> str:
@@ -78,18 +79,31 @@ def test_a_landing_folder_can_be_streamed(spark, downloads, output):
 
 def test_extracted_files_each_get_their_own_encoding_and_separator(spark, tmp_path, output):
     files = {
-        "latin.csv": '"1";"joão; filho"\r\n\r\n"2\r\n'.encode("latin1"),
-        "bars.csv": codecs.BOM_UTF8 + '\n3|"山;x"|2062|1|2|3|4|surplus\n4'.encode(),
-        "late-latin.csv": "5,é\n".encode() + b"6,\xe9\n",
+        "EMPRESAS latin.csv": '"1";"joão; filho"\r\n\r\n"2\r\n'.encode("latin1"),
+        "EMPRESAS-bars.CSV": codecs.BOM_UTF8 + '\n3|"山;x"|2062|1|2|3|4|surplus\n4'.encode(),
+        "EMPRESAS-late-latin.csv": "5,é,2062\n".encode() + b"6,\xe9\n",
+        "EMPRESAS-binary.csv": b"7;\0\n",
+        "SOCIOS.csv": b"8;2;someone\n",
     }
     stored = ingest.ingest_dump_files(spark, _write_files(tmp_path / "dumps", files), "empresa", output, "2025-01")
     expected = [(1, "JOÃO; FILHO"), (3, "山;X"), (4, None), (5, "Ã©"), (6, "É")]
     assert_rows(stored.select("cnpj_basico", "razao_social"), expected)
-    assert_rows(Lake(spark, output).read("empresa_broken_lines").select("line"), [('"2',)])
+    assert_rows(Lake(spark, output).read("empresa_broken_lines").select("line_no", "line"), [(3, '"2')])
+    skipped = {Path(row.file).name: row.reason for row in spark.read.json(f"{output}/reports/skipped_files").collect()}
+    assert skipped == {"EMPRESAS-binary.csv": "not_text", "SOCIOS.csv": "other_name"}
+
+
+def test_broken_lines_keep_their_numbers_in_a_file_that_is_split(spark, tmp_path, output):
+    lines = [b'"%d' % number if number % 700 == 0 else b"1;a" * (number % 2) for number in range(1, 3000)]
+    folder = _write_files(tmp_path / "dumps", {"EMPRESAS.csv": b"\n".join(lines)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        ingest.ingest_dump_files(spark, folder, "empresa", output, "2025-01")
+    broken = Lake(spark, output).read("empresa_broken_lines").select("line_no", "line")
+    assert_rows(broken, [(number, f'"{number}') for number in range(700, 3000, 700)])
 
 
 def test_a_given_dialect_overrides_detection(spark, tmp_path):
-    folder = _write_files(tmp_path / "dumps", {"snapshot=2025-01/a.csv": "1|é;x\n".encode()})
+    folder = _write_files(tmp_path / "dumps", {"snapshot=2025-01/EMPRESAS.csv": "1|é;x\n".encode()})
     stored = ingest.ingest_dump_files(spark, folder, "empresa", separator="|", encoding="ISO-8859-1")
     assert_rows(stored.select("snapshot", "cnpj_basico", "razao_social"), [("2025-01", 1, "Ã©;X")])
 
