@@ -26,7 +26,7 @@ from cartorio.operators.panel import (
 )
 from cartorio.operators.profiling import breakdown, row_counts
 from cartorio.operators.ranking import first_per_group
-from cartorio.quality.record_rules import panel_checks
+from cartorio.quality.record_rules import panel_checks, panel_record_checks
 from cartorio.sinks.incremental import MonthlyHistory
 from cartorio.sinks.lake import Lake
 from cartorio.sinks.text import export_csv
@@ -195,6 +195,6 @@ def validate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_error_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's panel rows by the first field whose rule they break; null stands for the valid rows."""
-    checks = panel_checks()
+    checks = panel_record_checks()
     weighted = _weighted(spark, data_dir, list(checks))
     return weighted.groupBy("snapshot", first_that_holds(checks).alias("error")).agg(F.sum("rows").alias("row_count"))

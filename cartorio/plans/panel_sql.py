@@ -123,10 +123,8 @@ GROUP BY snapshot, field
 
 FIRST_PANEL_ERRORS = f"""
 SELECT snapshot,
-    CASE WHEN cnpj_basico < 10000000 THEN 'cnpj_basico' WHEN codigo_situacao > 8 THEN 'codigo_situacao'
-        WHEN tipo_situacao_cadastral = 0 THEN 'tipo_situacao_cadastral'
-        WHEN natureza_juridica NOT BETWEEN 1 AND 9999 THEN 'natureza_juridica'
-        WHEN upper(sigla_uf) NOT IN ({STATES}) THEN 'sigla_uf' END AS error,
+    CASE WHEN cnpj_basico < 10000000 THEN 'cnpj_basico'
+        WHEN natureza_juridica NOT BETWEEN 1 AND 9999 THEN 'natureza_juridica' END AS error,
     count(*) AS row_count
 FROM ({PANEL}) GROUP BY ALL
 """

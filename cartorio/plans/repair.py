@@ -41,12 +41,19 @@ def repair_table(
     Without ``correct``, invalid rows get no second chance. With ``keep_invalid``, rows that stay invalid
     remain in the table, uncorrected and with the status ``invalid``.
     """
-    raw, lake = read_raw(spark, data_dir, entity), Lake(spark, output)
+    kept, _ = store_repaired(Lake(spark, output), read_raw(spark, data_dir, entity), entity, correct, keep_invalid)
+    return kept.drop("corrections", "initial_errors", "errors", "original")
+
+
+def store_repaired(
+    lake: Lake, raw: DataFrame, entity: str, correct: bool = True, keep_invalid: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Repair raw rows in one pass, and return the kept and the removed ones as stored."""
     kept, removed = f"{entity}_repaired", f"{entity}_removed"
     route = F.lit(kept) if keep_invalid else F.when(F.col("row_status") == INVALID, removed).otherwise(kept)
     rows = repair(raw, entity, correct=correct, revert_invalid=keep_invalid)
     lake.write_routed([kept, removed], route, rows, source=raw)
-    return lake.read(kept, rows.schema).drop("corrections", "errors", "original")
+    return lake.read(kept, rows.schema), lake.read(removed, rows.schema)
 
 
 def repair_empresa(spark: SparkSession, data_dir: str, output: str | None = None, **options: bool) -> DataFrame:
@@ -80,9 +87,14 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the repair would keep, correct and remove in each dump and month. Nothing is written."""
+    return summarize_repairs(_outcomes(spark, data_dir))
+
+
+def summarize_repairs(outcomes: DataFrame) -> DataFrame:
+    """The ``repair_report`` of rows with an entity, a snapshot and a row_status."""
     status = F.col("row_status")
     original, cleaned, corrected = F.count("*"), F.count_if(status != INVALID), F.count_if(status == CORRECTED)
-    return _outcomes(spark, data_dir).groupBy("entity", "snapshot").agg(
+    return outcomes.groupBy("entity", "snapshot").agg(
         original.alias("original_rows"),
         cleaned.alias("cleaned_rows"),
         corrected.alias("corrected_rows"),

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from cartorio.codes import ALL
 from cartorio.functions.dates import parse_date, year_month
-from cartorio.functions.labels import first_that_holds
+from cartorio.functions.labels import any_of, first_that_holds, label
 from cartorio.functions.numbers import percent
 from cartorio.layouts import ENTITIES
 from cartorio.operators.cleaning import establishment_number
-from cartorio.operators.joins import broadcast_if_small, union_all
+from cartorio.operators.joins import union_all
 from cartorio.operators.ranking import first_per_group
-from cartorio.quality.rules import Rule, broken_checks
+from cartorio.quality.rules import Rule, broken_checks, error_names
 from cartorio.quality.schema_rules import schema_rules
 from cartorio.session import for_each_table
 from cartorio.sinks.lake import Lake
@@ -26,8 +26,13 @@ VERY_LOW_SUCCESS, MODERATE_SUCCESS = 50, 80
 MANY_ERRORS = 10
 
 
+def checked_rows(raw: DataFrame, entity: str) -> DataFrame:
+    """Raw rows, whose missing values are null, with their ``entity``, ``is_valid`` and ``errors``."""
+    return schema_rules(entity).check(raw).withColumn("entity", F.lit(entity))
+
+
 def _checked(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    return schema_rules(entity).check(read_raw(spark, data_dir, entity)).withColumn("entity", F.lit(entity))
+    return checked_rows(read_raw(spark, data_dir, entity), entity)
 
 
 def validate(
@@ -63,7 +68,7 @@ def validate_socio(spark: SparkSession, data_dir: str, output: str | None = None
     return validate(spark, data_dir, "socio", output)
 
 
-def _error_patterns(checked: DataFrame) -> DataFrame:
+def error_patterns(checked: DataFrame) -> DataFrame:
     """How many rows have each combination of errors. The rules, not the data, bound their number."""
     counts = checked.groupBy("entity", "snapshot", "errors.field", "errors.error_type").agg(F.count("*").alias("rows"))
     return counts.select("entity", "snapshot", F.arrays_zip("field", "error_type").alias("errors"), "rows")
@@ -75,10 +80,15 @@ def validation_summary(spark: SparkSession, data_dir: str, entities: Sequence[st
     A table that cannot be read is logged and does not stop the others.
     """
     patterns = for_each_table(
-        spark, "validate", entities, lambda entity: materialize(_error_patterns(_checked(spark, data_dir, entity)))
+        spark, "validate", entities, lambda entity: materialize(error_patterns(_checked(spark, data_dir, entity)))
     )
     if not patterns:
         raise RuntimeError(f"None of the tables in {data_dir} could be validated")
+    return summarize_patterns(union_all(patterns.values()))
+
+
+def summarize_patterns(patterns: DataFrame) -> DataFrame:
+    """The ``validation_summary`` of stored ``error_patterns``."""
 
     def total(per_row: Column) -> Column:
         return F.coalesce(F.sum(F.col("rows") * per_row.cast("int")), F.lit(0))
@@ -99,16 +109,15 @@ def validation_summary(spark: SparkSession, data_dir: str, entities: Sequence[st
         has_many("value").alias("many_value_errors"),
         has_many("type").alias("many_type_errors"),
     ]
-    pooled = union_all(patterns.values())
-    by_table = pooled.groupingSets([["entity", "snapshot"], ["entity"]], "entity", "snapshot").agg(*measures)
+    by_table = patterns.groupingSets([["entity", "snapshot"], ["entity"]], "entity", "snapshot").agg(*measures)
     # A rollup would give no overall row when all tables are empty.
-    return union_all([by_table, pooled.agg(*measures)]).fillna(ALL, ["entity", "snapshot"])
+    return union_all([by_table, patterns.agg(*measures)]).fillna(ALL, ["entity", "snapshot"])
 
 
 def top_validation_errors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most common validation errors over all dumps and months, with their share of all errors."""
     kind = ["entity", "field", "error_type"]
-    patterns = union_all(_error_patterns(_checked(spark, data_dir, entity)) for entity in ENTITIES)
+    patterns = union_all(error_patterns(_checked(spark, data_dir, entity)) for entity in ENTITIES)
     # A plain ``inline`` would make the optimizer run all rules a second time, in a filter for rows with errors.
     errors = patterns.select("entity", "rows", F.inline_outer("errors")).dropna(subset="field")
     counts = errors.groupBy(*kind).agg(F.sum("rows").alias("error_count"))
@@ -127,25 +136,28 @@ def validation_samples(spark: SparkSession, data_dir: str, count: int = 5) -> Da
     place = ["entity", "line_id", "snapshot", "is_valid"]
     rows = union_all(_checked(spark, data_dir, entity).select(*place, "cnpj_basico", "errors") for entity in ENTITIES)
     samples = first_per_group(rows, ["entity", "snapshot", "is_valid"], ["line_id"], count)
-    errors = F.sort_array(F.transform("errors", lambda error: F.concat_ws(":", error.field, error.error_type)))
-    return samples.select(*place, "position", "cnpj_basico", errors.alias("errors"))
+    return samples.select(*place, "position", "cnpj_basico", error_names("errors").alias("errors"))
 
 
 def validate_first_rows(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
     """A quick gate before a full load: the success rate of the first lines of each dump and month.
 
-    The heads are found from the line ids alone, and only their rows are validated.
+    The heads are found from the line ids alone. Their bounds, one per dump and month, are pushed into the scans,
+    which skip the rest.
     """
     dump = ["entity", "snapshot"]
     tables = {entity: read_raw(spark, data_dir, entity).withColumn("entity", F.lit(entity)) for entity in ENTITIES}
     lines = union_all(raw.select(*dump, "line_id") for raw in tables.values())
     heads = first_per_group(lines, dump, ["line_id"], sample_size).groupBy(*dump).agg(F.max("line_id").alias("last"))
     totals = lines.groupBy(*dump).agg(F.count("*").alias("total_rows"))
-    extents = broadcast_if_small(materialize(heads.join(totals, dump)))
+    extents = heads.join(totals, dump).collect()
 
     def check_head(entity: str) -> DataFrame:
-        head = tables[entity].join(extents, dump).where(F.col("line_id") <= F.col("last"))
-        return schema_rules(entity).check(head).select(*dump, "total_rows", "is_valid")
+        own, snapshot = [extent for extent in extents if extent.entity == entity], F.col("snapshot")
+        in_head = any_of((snapshot == extent.snapshot) & (F.col("line_id") <= extent.last) for extent in own)
+        total = label(snapshot, {extent.snapshot: extent.total_rows for extent in own}).cast("bigint")
+        checked = schema_rules(entity).check(tables[entity].where(in_head))
+        return checked.select(*dump, total.alias("total_rows"), "is_valid")
 
     validated, valid = F.count("*"), F.count_if("is_valid")
     return (

@@ -18,6 +18,7 @@ from cartorio.tuning import built_once
 Checks = dict[str, Column]
 
 ACTIVITY_ID_RANGES = {"divisao": (1, 99), "grupo": (10, 999), "classe": (1000, 9999), "subclasse": (100000, 9999999)}
+_OPTION_FIELDS = ("opcao_simples", "opcao_mei")
 
 
 def _unless(condition: Column) -> Column:
@@ -46,7 +47,7 @@ def company_checks() -> Checks:
 @built_once
 def tax_regime_checks() -> Checks:
     """Checks of a raw tax-regime row."""
-    return {**_root_checks(), **{field: ~F.col(field).isin("S", "N") for field in ("opcao_simples", "opcao_mei")}}
+    return {**_root_checks(), **{field: ~F.col(field).isin("S", "N") for field in _OPTION_FIELDS}}
 
 
 @built_once
@@ -89,6 +90,16 @@ def panel_checks() -> Checks:
     }
 
 
+def panel_record_checks() -> Checks:
+    """The record-level checks of a panel row, named after their fields. Only the root may not be null."""
+    return {
+        "cnpj_basico": _unless(F.col("cnpj_basico").between(*documents.STRICT_ROOT_RANGE)),
+        **{field: ~F.col(field).isin(*codes.OPTIONS.values(), codes.NOT_INFORMED) for field in _OPTION_FIELDS},
+        "natureza_juridica": ~F.col("natureza_juridica").between(1, 9999),
+        "porte_empresa": ~F.col("porte_empresa").between(1, 5),
+    }
+
+
 def municipality_checks() -> Checks:
     """Checks of a row of ``municipio``."""
     state_of_number = label(F.col("uf"), codes.STATE_BY_NUMBER)

@@ -75,12 +75,12 @@ def repair(raw: DataFrame, entity: str, *, correct: bool = True, revert_invalid:
     """Every row of a dump whose missing values are null, typed and with the outcome of its repair.
 
     ``row_status`` is ``valid``, ``corrected`` or ``invalid``. ``corrections`` names the fields that were
-    changed, ``errors`` lists what is still wrong after that, and ``original`` keeps the text of a row that
-    was not valid as JSON. ``revert_invalid`` takes back corrections that did not make their row valid.
+    changed, ``initial_errors`` and ``errors`` list what was wrong before and after that, and ``original`` keeps the
+    text of a row that was not valid as JSON. ``revert_invalid`` takes back corrections that left their row invalid.
     """
     rules, fields = schema_rules(entity), fields_of(entity)
     was_valid, is_valid = F.col("was_valid"), F.col("is_valid")
-    rows = rules.judge(rules.read(raw)).withColumn("was_valid", is_valid)
+    rows = rules.judge(rules.read(raw)).withColumns({"was_valid": is_valid, "initial_errors": F.col("errors")})
     rows = rows.withColumn("original", F.when(~was_valid, seldom(F.struct(*fields))))
     if correct:
         rows = rules.judge(rules.read(rows.withColumns(_corrected_fields(entity)), again_where=~was_valid))
@@ -92,6 +92,7 @@ def repair(raw: DataFrame, entity: str, *, correct: bool = True, revert_invalid:
         *(parsed(field).alias(field) if field in rules.readings else field for field in fields),
         F.when(was_valid, VALID).when(is_valid, CORRECTED).otherwise(INVALID).alias("row_status"),
         _changed_fields(entity).alias("corrections"),
+        "initial_errors",
         "errors",
         F.to_json("original").alias("original"),
     )

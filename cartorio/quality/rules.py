@@ -86,6 +86,11 @@ class RuleSet:
         return self.judge(self.read(rows)).drop(*(f"parsed_{field}" for field in self.readings))
 
 
+def error_names(errors: str) -> Column:
+    """An array of errors as sorted texts like ``cnpj_basico:range``."""
+    return F.sort_array(F.transform(errors, lambda error: F.concat_ws(":", error.field, error.error_type)))
+
+
 def broken_checks(rows: DataFrame, checks: Mapping[str, Column], *columns: str | Column) -> DataFrame:
     """``columns`` and the ``rule``, once for every row and every named check that is true for it."""
     # In a projection of their own, checks share the work on what they have in common.

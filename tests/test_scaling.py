@@ -25,6 +25,7 @@ from cartorio.plans import (
     validation,
 )
 from cartorio.quality.repair import repair
+from cartorio.sources import landing
 from cartorio.sources.registry import read_cleaned, read_raw
 from cartorio.sources.tables import literal_table
 from tests.support.compare import assert_matches_sql, tuples
@@ -189,3 +190,17 @@ def test_intermediate_tables_live_in_the_shared_folder_and_are_cleared(spark):
         assert storage.materialize(spark.range(3), f"{folder}/step").count() == 3
     assert not storage.exists(spark, folder)
     assert storage.exists(spark, storage.shared_folder(spark))
+
+
+def test_unwanted_archives_are_dropped_before_their_bytes_are_shuffled(spark, medium_dir):
+    files = landing.current_files(landing.read_deliveries(spark, medium_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*content#", plan_of(files))) == 1
+    assert operators_in(files)[-3:] == ["Exchange", "Project", "AdaptiveSparkPlan"]
+    tasks = spark.sparkContext.defaultParallelism
+    largest = files.select("size", "file_id", F.spark_partition_id()).orderBy(F.desc("size"), "file_id").take(tasks)
+    assert len({row[2] for row in largest}) == len(largest)
+
+
+def test_the_heads_of_the_dumps_bound_their_scans(spark, small_dir):
+    pushed = re.findall("PushedFilters: .*", plan_of(validation.validate_first_rows(spark, small_dir, 10)))
+    assert ["LessThanOrEqual(line_id" in filters for filters in pushed] == [True] * 4
