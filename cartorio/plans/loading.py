@@ -1,138 +1,51 @@
-"""Loading whole months from their archives."""
+"""Loading whole months from their archives or extracted files, and going on to subsets, panel and catalog."""
 
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio import storage
+from cartorio import codes, storage
 from cartorio.layouts import ENTITIES, PANEL_ENTITIES
-from cartorio.operators.joins import union_all
-from cartorio.operators.loading import archive_outcomes, broken_lines, cleaned_records, no_records
-from cartorio.operators.panel import PANEL_CODE_TABLES, PANEL_COMPRESSION, assemble_panel, panel_columns
-from cartorio.session import run_together
-from cartorio.sinks.catalog import StoredTable, publish, store_table
-from cartorio.sinks.lake import Lake, store
+from cartorio.operators.cleaning import null_missing
+from cartorio.operators.joins import broadcast_if_small, union_all
+from cartorio.operators.loading import ORIGIN, archive_outcomes, broken_lines, line_id_offsets, no_records, raw_records
+from cartorio.operators.panel import PANEL_CODE_TABLES, PANEL_COMPRESSION, PanelFilter, assemble_panel, panel_columns
+from cartorio.plans.ingest import is_private_company
+from cartorio.plans.repair import store_repaired, summarize_repairs
+from cartorio.plans.validation import checked_rows, error_patterns, summarize_patterns
+from cartorio.quality.repair import INVALID
+from cartorio.quality.rules import error_names
+from cartorio.session import for_each_table, run_together
+from cartorio.sinks.lake import Lake, store_months
+from cartorio.sinks.month_load import MonthLoad, roots_of
 from cartorio.sources import landing
 from cartorio.sources.archives import extract, read_blocks
-from cartorio.sources.tables import available_code_tables, literal_table
+from cartorio.sources.tables import SCHEMAS, available_code_tables, home_of, literal_table, table_path
 
 log = logging.getLogger(__name__)
 
+ACTIVE_IN_SAO_PAULO = PanelFilter(state="SP", status=codes.ACTIVE)
+
 _MONTH_SUMMARY = (
     "entity string, snapshot string, archives bigint, failed_archives bigint, broken_lines bigint, "
     "loaded_rows bigint, distinct_roots bigint, published boolean"
 )
-_BACKFILL_SUMMARY = (
-    "snapshot string, entity string, archives bigint, failed_archives bigint, loaded_rows bigint, "
-    "null_roots bigint, min_root bigint, max_root bigint"
+_TABLE_SUMMARY = (
+    "table_name string, snapshot string, row_count bigint, distinct_roots bigint, root_sum bigint, "
+    "invalid_rows bigint, published boolean"
 )
 
 
-class MonthLoad:
-    """One run that loads one month into a lake.
-
-    It leaves its broken lines and its statistics under ``<root>/logs``. The statistics have the columns
-    of ``run_log``, so that folder can be passed to the jobs in ``plans.runs`` as their ``data_dir``.
-    """
-
-    def __init__(self, lake: Lake, month: str) -> None:
-        self.lake = lake
-        self.month = month
-        self.run_id = time.time_ns()
-        self.started = time.time()
-        self.tables: dict[str, DataFrame] = {}
-        self._published_marker = f"{lake.month_folder(month)}/_PUBLISHED"
-
-    def _log_folder(self, name: str) -> str:
-        return f"{self.lake.root}/logs/{name}.parquet/run_id={self.run_id}"
-
-    def extract(self, deliveries: DataFrame, entities: Sequence[str], folder: str) -> DataFrame:
-        """Verify and unpack the month's current archives into ``folder``."""
-        archives = landing.dump_archives(deliveries.where(F.col("folder") == self.month), entities)
-        return extract(landing.current_files(archives), folder)
-
-    def write_tables(self, blocks: DataFrame, entities: Sequence[str]) -> DataFrame:
-        """Replace the month's entity tables, and return the run's statistics, one row per archive.
-
-        The catalog reads a published month in place. So if archives of such a month now fail or are gone, its
-        tables are left alone and the rows go to ``<root>/incomplete`` instead.
-        """
-        spark, blocks = self.lake.spark, blocks.where(F.col("entity").isin(*entities))
-
-        def writes(lake: Lake) -> list[Callable[[], None]]:
-            return [partial(self._write_table, lake, blocks, entity) for entity in entities]
-
-        if not storage.exists(spark, self._published_marker):
-            return run_together(spark, [partial(self._write_logs, blocks), *writes(self.lake)])[0]
-        statistics = self._write_logs(blocks)
-        is_complete = _archive_counts(statistics).where(F.col("failed_archives") == 0).count() == len(entities)
-        run_together(spark, writes(self.lake if is_complete else Lake(spark, f"{self.lake.root}/incomplete")))
-        return statistics
-
-    def run(self, deliveries: DataFrame, entities: Sequence[str]) -> DataFrame:
-        """Extract and write in one go. The extracted text is not kept."""
-        with storage.staging_folder(self.lake.spark) as staging:
-            return self.write_tables(self.extract(deliveries, entities, f"{staging}/blocks"), entities)
-
-    def roots(self) -> DataFrame:
-        """The entity, snapshot and root of every row that was written."""
-        return union_all(
-            rows.select(F.lit(entity).alias("entity"), "snapshot", "cnpj_basico")
-            for entity, rows in self.tables.items()
-        )
-
-    def publish(self, code_tables: dict[str, DataFrame], records: int, database: str | None) -> bool:
-        """Point the catalog at this month's tables and the code tables. Tells whether all of them made it."""
-        started, spark = time.time(), self.lake.spark
-        writes = [partial(store_table, rows, f"{self.lake.root}/catalog/{name}") for name, rows in code_tables.items()]
-        stored = dict(zip(code_tables, run_together(spark, writes)))
-        for entity, rows in self.tables.items():
-            stored[entity] = StoredTable(self.lake.folder(entity, self.month), rows.drop("snapshot").schema)
-        storage.touch(spark, self._published_marker)
-        created = len(publish(self.lake, stored, database))
-        entry = literal_table(
-            spark,
-            [(self.run_id, "publish", started, time.time(), created == len(stored), records, created)],
-            "entry_id bigint, stage string, start_time double, end_time double, success boolean, "
-            "records bigint, tables_created int",
-        )
-        entry.write.parquet(self._log_folder("run_log"), mode="append")
-        return created == len(stored)
-
-    def _write_table(self, lake: Lake, blocks: DataFrame, entity: str) -> None:
-        self.tables[entity] = lake.write_month(entity, self.month, cleaned_records(blocks, entity))
-
-    def _write_logs(self, blocks: DataFrame) -> DataFrame:
-        quarantined = store(broken_lines(blocks), self._log_folder("broken_lines"))
-        entries = archive_outcomes(blocks, quarantined).select(
-            F.xxhash64(F.lit(self.run_id), "file_id").alias("entry_id"),
-            F.lit("process").alias("stage"),
-            F.col("folder").alias("snapshot"),
-            F.col("name").alias("filename"),
-            F.col("entity").alias("file_type"),
-            F.col("size").alias("size_bytes"),
-            F.lit(self.started).alias("start_time"),
-            (F.unix_micros(F.current_timestamp()) / 1e6).alias("end_time"),
-            F.col("failure").isNull().alias("success"),
-            F.col("failure").alias("error"),
-            "records",
-            "broken_lines",
-        )
-        return store(entries, self._log_folder("run_log"))
-
-
-def _archive_counts(statistics: DataFrame) -> DataFrame:
-    return statistics.groupBy(F.col("file_type").alias("entity"), "snapshot").agg(
-        F.count("*").alias("archives"),
-        F.count_if(~F.col("success")).alias("failed_archives"),
-        F.sum(F.when(F.col("success"), F.col("broken_lines")).otherwise(0)).alias("broken_lines"),
-    )
+def _root_counts(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int, int]]:
+    """Read stored tables back: the rows, the distinct roots and the sum of the roots of each."""
+    root = F.col("cnpj_basico")
+    counts = roots_of(tables).groupBy("table_name").agg(F.count("*"), F.count_distinct(root), F.sum(root)).fillna(0)
+    return dict.fromkeys(tables, (0, 0, 0)) | {row.table_name: row[1:] for row in counts.collect()}
 
 
 def monthly_load(
@@ -153,44 +66,161 @@ def monthly_load(
     if month is None:
         return literal_table(spark, [], _MONTH_SUMMARY)
 
-    load, key = MonthLoad(Lake(spark, output), month), ["entity", "snapshot"]
-    archives = _archive_counts(load.run(deliveries, entities))
-    written = load.roots().groupBy(*key).agg(
-        F.count("*").alias("loaded_rows"), F.count_distinct("cnpj_basico").alias("distinct_roots")
-    )
-    expected = literal_table(spark, [(entity, month) for entity in entities], "entity string, snapshot string")
-    summary = expected.join(archives, key, "left").join(written, key, "left").fillna(0).collect()
+    load = MonthLoad(Lake(spark, output), deliveries, month)
+    load.run(entities)
+    counts = _root_counts(load.tables)
+    rows = {entity: counts[entity][0] for entity in entities}
+    code_tables = available_code_tables(spark, data_dir)
+    published = load.is_complete(rows) and load.publish(code_tables, sum(rows.values()), database)
+    summary = [(entity, month, *load.file_counts(entity), *counts[entity][:2], published) for entity in entities]
+    return literal_table(spark, summary, _MONTH_SUMMARY)
 
-    incomplete = [line.entity for line in summary if line.failed_archives or not line.loaded_rows]
-    if incomplete:
-        log.warning("%s is not published; incomplete: %s", month, ", ".join(incomplete))
-    records = sum(line.loaded_rows for line in summary)
-    published = not incomplete and load.publish(available_code_tables(spark, data_dir), records, database)
-    return literal_table(spark, [(*line, published) for line in summary], _MONTH_SUMMARY)
 
+def _validate_blocks(lake: Lake, blocks: DataFrame) -> dict[str, int]:
+    """Save the validation summary of the raw records in ``blocks``, and return each entity's invalid rows."""
+    checked = (checked_rows(null_missing(raw_records(blocks, entity), entity), entity) for entity in ENTITIES)
+    with storage.saved_steps(lake.spark) as save:
+        summary = lake.report("validation_summary", summarize_patterns(save(union_all(map(error_patterns, checked)))))
+    return {row.entity: row.invalid_rows for row in summary.where(F.col("snapshot") == codes.ALL).collect()}
 
-def backfill_snapshots(
-    spark: SparkSession, data_dir: str, output: str | None = None, start_month: str = "2024-11"
+
+def load_with_subsets_and_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    month: str | None = None,
+    private_rule: str | None = "range",
+    subset_state: str | None = "SP",
+    keep: PanelFilter = ACTIVE_IN_SAO_PAULO,
+    database: str | None = None,
 ) -> DataFrame:
-    """Load every month from ``start_month`` on into its own folder, and sum up each month and entity.
+    """The everyday run: ``monthly_load`` with a validation summary, two subsets and a filtered panel.
 
-    The months are independent runs. Should one break down, the others finish before the error is raised.
+    The subsets are the private companies by ``private_rule`` and the establishments in ``subset_state``; None
+    leaves one out. ``keep`` names the panel's state and status, and whether it includes inactive establishments.
+    The panel is only built for a complete month. A subset or panel that fails is listed in the report
+    ``failed_outputs`` and does not keep the month from being published. Returns one line per table.
     """
+    subsets = {"empresa_privada": ("empresa", is_private_company(private_rule))} if private_rule else {}
+    if state := subset_state and codes.state_code(subset_state):
+        subsets[f"uf_{state.lower()}"] = "estabelecimento", F.col("uf") == state
     deliveries, lake = landing.read_deliveries(spark, data_dir), Lake(spark, output)
-    loads = [MonthLoad(lake, month) for month in landing.month_folders(deliveries) if month >= start_month]
-    if not loads:
-        return literal_table(spark, [], _BACKFILL_SUMMARY)
-
-    statistics = run_together(spark, [partial(load.run, deliveries, ENTITIES) for load in loads])
-    root, key = F.col("cnpj_basico"), ["snapshot", "entity"]
-    written = union_all(load.roots() for load in loads).groupBy(*key).agg(
+    month = month or max(landing.month_folders(deliveries), default=None)
+    if month is None:
+        return literal_table(spark, [], _TABLE_SUMMARY)
+
+    load, code_tables = MonthLoad(lake, deliveries, month), available_code_tables(spark, data_dir)
+    with storage.staging_folder(spark) as staging:
+        blocks = load.extract(ENTITIES, staging)
+        steps = [partial(_validate_blocks, lake, blocks), partial(load.write_tables, blocks, ENTITIES)]
+        invalid = dict.fromkeys(ENTITIES, 0) | run_together(spark, steps)[0]
+    counts = _root_counts(load.tables)
+    rows = {entity: counts[entity][0] for entity in ENTITIES}
+    is_complete = load.is_complete(rows)
+
+    def derive(name: str) -> tuple[int, int, int]:
+        if name in subsets:
+            entity, condition = subsets[name]
+            stored = lake.write_month(name, month, load.tables[entity].where(condition), may_empty=rows[entity] > 0)
+        else:
+            stored = lake.write_month(name, month, assemble_panel(load.tables, code_tables, keep), PANEL_COMPRESSION)
+        return (0, 0, 0) if stored is None else _root_counts({name: stored})[name]
+
+    due = [*subsets, "painel"] if is_complete else list(subsets)
+    counts |= for_each_table(spark, "write", due, derive)
+    lake.report("failed_outputs", literal_table(spark, zip(due - counts.keys()), "table_name string"))
+    published = is_complete and load.publish(code_tables, sum(rows.values()), database)
+    names = [*ENTITIES, *subsets, "painel"]
+    summary = [(name, month, *counts.get(name, (0, 0, 0)), invalid.get(name), published) for name in names]
+    return literal_table(spark, summary, _TABLE_SUMMARY)
+
+
+def _load_months(lake: Lake, deliveries: DataFrame, start_month: str, are_archives: bool) -> DataFrame:
+    """The months are independent runs. Should one break down, the others finish before the error is raised."""
+    spark, months = lake.spark, [month for month in landing.month_folders(deliveries) if month >= start_month]
+    loads = [MonthLoad(lake, deliveries, month, are_archives) for month in months]
+    run_together(spark, [partial(load.run, ENTITIES) for load in loads])
+
+    taken = [(load.month, entity, *load.file_counts(entity)[:2]) for load in loads for entity in load.counts]
+    files = literal_table(spark, taken, "snapshot string, entity string, files bigint, failed_files bigint")
+    root, tables = F.col("cnpj_basico"), [load.tables for load in loads] or [{"empresa": no_records(spark, "empresa")}]
+    written = union_all(map(roots_of, tables)).groupBy("snapshot", F.col("table_name").alias("entity")).agg(
         F.count("*").alias("loaded_rows"),
         F.count_if(root.isNull()).alias("null_roots"),
         F.min(root).alias("min_root"),
         F.max(root).alias("max_root"),
     )
-    archives = _archive_counts(union_all(statistics)).drop("broken_lines")
-    return archives.join(written, key, "left").fillna(0, ["loaded_rows", "null_roots"])
+    return files.join(written, ["snapshot", "entity"], "left").fillna(0, ["loaded_rows", "null_roots"])
+
+
+def backfill_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None, start_month: str = "2024-11"
+) -> DataFrame:
+    """Load the archives of every month from ``start_month`` on into its own folder, and sum up each entity."""
+    summary = _load_months(Lake(spark, output), landing.read_deliveries(spark, data_dir), start_month, True)
+    return summary.withColumnsRenamed({"files": "archives", "failed_files": "failed_archives"})
+
+
+def ingest_extracted_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, start_month: str = ""
+) -> DataFrame:
+    """Load the extracted dump files of every month, routed by their names, and sum up each month and entity.
+
+    A file that is no text or has no record counts as failed, and is named in the run log.
+    """
+    deliveries = landing.read_deliveries(spark, data_dir, landing.EXTRACTED)
+    return _load_months(Lake(spark, output), deliveries, start_month, False)
+
+
+def _blocks_for(load: MonthLoad, entities: Sequence[str], force: bool) -> DataFrame:
+    """The unpacked text of some entities. It is kept, so that a restart need not unpack the same files again."""
+    lake, month = load.lake, load.month
+    folder, versions = lake.folder("extracted", month), [load.inputs[entity].deliveries for entity in entities]
+    if not force and all(lake.is_made_from("extracted", month, version) for version in versions):
+        return read_blocks(lake.spark, folder)
+    blocks = load.extract(entities, folder)
+    for version in versions:
+        lake.record_input("extracted", month, version)
+    return blocks
+
+
+def _panel_in_stages(lake: Lake, data_dir: str, area: str, month: str | None, force: bool) -> DataFrame:
+    spark, are_archives = lake.spark, area != landing.EXTRACTED
+    finished, code_tables = lake.finished_months("estabelecimento"), available_code_tables(spark, data_dir)
+    if finished and not landing.has_area(spark, data_dir, area):
+        deliveries = literal_table(spark, [], SCHEMAS["landing_files"])
+    else:
+        deliveries = landing.read_deliveries(spark, data_dir, area)
+    month = month or max(landing.month_folders(deliveries) or finished, default=None)
+    nothing = {entity: no_records(spark, entity) for entity in PANEL_ENTITIES}
+    if month is None:
+        return assemble_panel(nothing, code_tables)
+
+    load = MonthLoad(lake, deliveries, month, are_archives)
+    delivered = [entity for entity in PANEL_ENTITIES if entity in load.inputs]
+    if due := [entity for entity in delivered if force or not load.is_up_to_date(entity)]:
+        load.write_tables(_blocks_for(load, due, force), due)
+        lake.report("skipped_files", load.listing().where(F.col("entity").isNull()).drop("entity"))
+    tables = {entity: lake.read(entity, month=month) for entity in nothing if lake.has(entity, month)} | load.tables
+    absent = sorted(nothing.keys() - tables.keys())
+    lake.report("absent_entities", literal_table(spark, zip(absent), "entity string"))
+    if absent:
+        log.warning("%s has neither files nor a finished table for %s", month, ", ".join(absent))
+        if not are_archives:
+            return assemble_panel(nothing, code_tables)
+
+    lacking = {*absent, *(entity for entity in due if not load.is_up_to_date(entity))}
+    sources = [lake.folder(entity, month) for entity in tables.keys() - lacking]
+    version = storage.version_of(spark, sources + [table_path(data_dir, home_of(name)) for name in PANEL_CODE_TABLES])
+    if not force and lake.is_made_from("painel", month, version):
+        stored = lake.read("painel", month=month)
+        return stored.select(*panel_columns(stored))
+    panel = assemble_panel(nothing | tables, code_tables)
+    stored = lake.write_month("painel", month, panel, PANEL_COMPRESSION, may_empty=not lacking)
+    if stored is None:
+        return panel.limit(0)
+    lake.record_input("painel", month, version)
+    return stored
 
 
 def panel_from_archives(
@@ -198,26 +228,59 @@ def panel_from_archives(
 ) -> DataFrame:
     """Go from a month's archives to its panel: extract, load, join.
 
-    A stage whose output is finished in ``output`` is skipped, with all stages before it, unless ``force`` is set.
+    Unless ``force`` is set, a stage is skipped if its result in ``output`` was made from the input that it has now.
+    A finished entity table without archives is used as it is. If ``data_dir`` has extracted files and no landing
+    area at all, the job starts from those.
     """
-    deliveries, lake = landing.read_deliveries(spark, data_dir), Lake(spark, output)
-    code_tables = available_code_tables(spark, data_dir, PANEL_CODE_TABLES)
-    month = month or max(landing.month_folders(deliveries), default=None)
-    if month is None:
-        return assemble_panel({entity: no_records(spark, entity) for entity in PANEL_ENTITIES}, code_tables)
-
-    def is_due(table: str) -> bool:
-        return force or not lake.has(table, month)
-
-    if not is_due("painel"):
-        panel = lake.read("painel", month=month)
-        return panel.select(*panel_columns(panel))
-
-    load = MonthLoad(lake, month)
-    if entities := [entity for entity in PANEL_ENTITIES if is_due(entity)]:
-        folder = lake.folder("extracted", month)
-        blocks = load.extract(deliveries, PANEL_ENTITIES, folder) if is_due("extracted") else read_blocks(spark, folder)
-        if failed := load.write_tables(blocks, entities).where(~F.col("success")).count():
-            log.warning("%d archives of %s failed; see the run log in %s", failed, month, lake.root)
-    reused = {entity: lake.read(entity, month=month) for entity in PANEL_ENTITIES if entity not in load.tables}
-    return lake.write_month("painel", month, assemble_panel(reused | load.tables, code_tables), PANEL_COMPRESSION)
+    has_archives, has_files = (landing.has_area(spark, data_dir, area) for area in (landing.LANDING, landing.EXTRACTED))
+    area = landing.EXTRACTED if has_files and not has_archives else landing.LANDING
+    return _panel_in_stages(Lake(spark, output), data_dir, area, month, force)
+
+
+def panel_from_extracted_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: str | None = None, force: bool = False
+) -> DataFrame:
+    """``panel_from_archives`` for when only a month's extracted files remain.
+
+    There is no panel if one of its three entities has neither a file nor a finished table. The reports
+    ``absent_entities`` and ``skipped_files`` and the run log say what was not used.
+    """
+    return _panel_in_stages(Lake(spark, output), data_dir, landing.EXTRACTED, month, force)
+
+
+def repair_loaded_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Validate and repair the records of all months' archives, and trace each one's errors and fate to its line.
+
+    The raw records are stored in ``<output>/raw``, which the validation, history and report jobs take as their
+    ``data_dir``. The repaired and the removed rows become monthly tables, as with ``repair.repair_table``.
+    """
+    lake, deliveries = Lake(spark, output), landing.read_deliveries(spark, data_dir).where(landing.in_month_folder())
+
+    def load_and_repair(blocks: DataFrame, offsets: DataFrame, entity: str) -> DataFrame:
+        records = raw_records(blocks, entity).join(broadcast_if_small(offsets), ["file_id", "member_no"])
+        raw = records.select((F.col("offset") + F.col("line_no")).alias("line_id"), "*").drop("offset")
+        raw = store_months(raw, table_path(f"{lake.root}/raw", entity))
+        repaired = union_all(store_repaired(lake, null_missing(raw, entity), entity))
+        errors = F.col("initial_errors").alias("errors")
+        return repaired.select(*ORIGIN, "snapshot", F.lit(entity).alias("entity"), errors, "row_status", "cnpj_basico")
+
+    def set_aside(blocks: DataFrame) -> None:
+        lines, files = (rows.withColumn("snapshot", F.col("folder")) for rows in (broken_lines(blocks), blocks))
+        outcomes = archive_outcomes(blocks, lake.write("broken_lines", lines, source=files))
+        lake.report("failed_archives", outcomes.dropna(subset="failure"))
+
+    with storage.staging_folder(spark) as staging, storage.saved_steps(spark) as save:
+        blocks = extract(landing.current_files(landing.dump_archives(deliveries)), staging)
+        offsets = save(line_id_offsets(blocks))
+        steps = [partial(set_aside, blocks), *(partial(load_and_repair, blocks, offsets, name) for name in ENTITIES)]
+        fates = union_all(run_together(spark, steps)[1:])
+        lake.report("validation_summary", summarize_patterns(save(error_patterns(fates))))
+    lake.report("repair_report", summarize_repairs(fates))
+    is_kept = F.col("row_status") != INVALID
+    return fates.withColumns(
+        {
+            "errors": error_names("errors"),
+            "row_status": F.when(is_kept, F.col("row_status")).otherwise("removed"),
+            "cnpj_basico": F.when(is_kept, F.col("cnpj_basico")),
+        }
+    )

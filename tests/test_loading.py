@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 
 from cartorio.layouts import ENTITIES
-from cartorio.plans import ingest_sql, loading, panel_sql, runs
+from cartorio.operators.panel import PanelFilter
+from cartorio.plans import ingest, ingest_sql, loading, panel_sql, repair_sql, runs, validation, validation_sql
+from cartorio.sinks import catalog
 from cartorio.sinks.lake import Lake
-from tests.support.compare import assert_matches_sql, assert_rows, tuples
-from tests.support.plain_files import monthly_archives, newest_month, raw_tables
-from tests.support.tables import add_rows, archive, delivery, files_in
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.support.plain_files import monthly_archives, monthly_extracted_files, newest_month, raw_tables
+from tests.support.tables import add_lines, add_rows, archive, delivery, files_in
 
 CLEANED_SQL = {
     "empresa": ingest_sql.CLEANED_COMPANIES,
@@ -105,10 +107,10 @@ def test_a_faulty_month_does_not_stop_later_ones_and_a_reload_spares_the_others(
     add_complete_month(data_dir, "2025-02", 10)
     write_month = Lake.write_month
 
-    def fail_in_january(lake, table, month, *arguments):
+    def fail_in_january(lake, table, month, *arguments, **options):
         if month == "2025-01":
             raise OSError("made-up disk failure")
-        return write_month(lake, table, month, *arguments)
+        return write_month(lake, table, month, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Lake, "write_month", fail_in_january)
@@ -145,3 +147,135 @@ def test_the_panel_job_reuses_finished_stages_unless_forced(spark, data_dir, out
     assert rewritten_after_stop_in("painel") == {"painel"}
     assert rewritten_after_stop_in("painel", "simples") == {"painel", "simples"}
     assert rewritten_after_stop_in(force=True) == {"painel", "simples", "empresa", "estabelecimento", "extracted"}
+
+
+def test_a_reload_that_fails_leaves_the_catalog_as_it_was(spark, data_dir, output, monkeypatch):
+    add_complete_month(data_dir)
+    loading.monthly_load(spark, data_dir, output, database="failing")
+    add_complete_month(data_dir, first_id=10, name=b"second")
+    store_table = catalog.store_table
+
+    def fail_for_partners(rows, folder):
+        failing = rows.where("raise_error('made-up failure')::boolean")
+        return store_table(failing if "/socio/" in folder else rows, folder)
+
+    monkeypatch.setattr(catalog, "store_table", fail_for_partners)
+    with pytest.raises(Exception, match="made-up failure"):
+        loading.monthly_load(spark, data_dir, output, database="failing")
+    assert_rows(spark.table("failing.empresa").select("razao_social"), [("FIRST",)])
+    assert spark.table("failing.socio").count() == 1
+
+
+def test_finished_tables_survive_absent_archives_and_give_the_panel(spark, data_dir, output):
+    for entity in ("empresa", "estabelecimento", "simples"):
+        add_lines(data_dir, entity, [{"cnpj_basico": "1"}])
+        ingest.ingest(spark, data_dir, entity, output)
+    before = files_in(output)
+    assert not loading.monthly_load(spark, data_dir, output, month="2025-01").first().published
+    assert_matches_sql(loading.panel_from_archives(spark, data_dir, output, force=True), panel_sql.PANEL, data_dir)
+    assert files_in(output).items() >= before.items()
+
+
+def test_a_redelivered_archive_reaches_the_panel(spark, data_dir, output):
+    sound = archive(b"12345678;0003;57;2\n")
+    add_complete_month(data_dir)
+    for file_id, content, rows in ((10, bytes(len(sound)), 2), (11, sound, 3)):
+        add_rows(data_dir, "landing_files", [delivery(file_id, "Estabelecimentos1.zip", content)])
+        assert loading.panel_from_archives(spark, data_dir, output).count() == rows
+
+
+def test_extracted_files_are_loaded_and_their_tables_reused_for_the_panel(spark, any_data_dir, output):
+    files = monthly_extracted_files(any_data_dir)
+    dumps = {(file.folder, file.entity) for file in files if file.entity}
+    counts = [(*dump, sum(len(file.records) for file in files if (file.folder, file.entity) == dump)) for dump in dumps]
+    summary = loading.ingest_extracted_files(spark, any_data_dir, output)
+    assert_rows(summary.select("snapshot", "entity", "loaded_rows"), counts)
+
+    before, month = files_in(output), max((file.folder for file in files), default=None)
+    tables = raw_tables([file for file in files if file.folder == month])
+    for root in (output, None):
+        panel = loading.panel_from_extracted_files(spark, any_data_dir, root)
+        assert_matches_sql(panel, panel_sql.PANEL, any_data_dir, **tables)
+    assert files_in(output).items() >= before.items()
+
+
+def test_extracted_files_give_no_panel_while_an_entity_is_absent(spark, data_dir, output):
+    names = ("EMPRESAS.csv", "ESTABELE.csv", "SIMPLES.csv.tmp")
+    add_rows(data_dir, "extracted_files", [delivery(file_id, name, b"1\n") for file_id, name in enumerate(names)])
+    assert loading.panel_from_extracted_files(spark, data_dir, output).count() == 0
+    assert_rows(spark.read.json(f"{output}/reports/absent_entities"), [("simples",)])
+    assert_rows(spark.read.json(f"{output}/reports/skipped_files").select("name"), [names[2:]])
+    add_rows(data_dir, "extracted_files", [delivery(9, "SIMPLES.csv", b"\0binary")])
+    assert loading.panel_from_extracted_files(spark, data_dir, output).count() == 1
+
+
+def test_the_everyday_run_counts_every_table_that_it_writes(spark, medium_dir):
+    month = newest_month(medium_dir)
+    tables = raw_tables([file for file in monthly_archives(medium_dir) if file.folder == month])
+    rates = run_sql(f"FROM ({validation_sql.SUCCESS_RATES}) WHERE snapshot = '{month}'", medium_dir, **tables)
+    invalid = {row["entity"]: row["invalid_rows"] for row in rates.to_pylist()}
+    companies, establishments, regimes, _ = (f"({sql})" for sql in CLEANED_SQL.values())
+    sources = {
+        **{entity: f"({sql})" for entity, sql in CLEANED_SQL.items()},
+        "empresa_privada": f"{companies} WHERE natureza_juridica BETWEEN 2000 AND 2999",
+        "uf_sp": f"{establishments} WHERE uf = 'SP'",
+        "painel": f"""{establishments} e JOIN {companies} USING (cnpj_basico) LEFT JOIN {regimes} USING (cnpj_basico)
+            LEFT JOIN municipio ON cod_mn_dados_abertos = codigo_municipio
+            WHERE codigo_situacao = 2 AND coalesce(sigla_uf, e.uf) = 'SP' AND e.uf IS DISTINCT FROM 'EX'""",
+    }
+    counting = "SELECT count(*), count(DISTINCT cnpj_basico), sum(cnpj_basico)::BIGINT FROM "
+    expected = [
+        (name, month, *tuples(run_sql(counting + source, medium_dir, **tables))[0], invalid.get(name), True)
+        for name, source in sources.items()
+    ]
+    assert_rows(loading.load_with_subsets_and_panel(spark, medium_dir, database="everyday"), expected)
+
+
+def test_a_failed_panel_is_reported_and_an_incomplete_month_gets_none(spark, data_dir, output, monkeypatch):
+    def run():
+        summary = loading.load_with_subsets_and_panel(spark, data_dir, output, keep=PanelFilter(), database="reported")
+        return [(row.table_name, row.row_count, row.published) for row in summary.collect()][4:]
+
+    def fail(*_):
+        raise OSError("made-up disk failure")
+
+    add_complete_month(data_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "assemble_panel", fail)
+        assert run() == [("empresa_privada", 1, True), ("uf_sp", 0, True), ("painel", 0, True)]
+    assert_rows(spark.read.json(f"{output}/reports/failed_outputs"), [("painel",)])
+    add_rows(data_dir, "landing_files", [delivery(9, "Socios1.zip", archive(b'"only broken\n'))])
+    assert run() == [("empresa_privada", 1, False), ("uf_sp", 0, False), ("painel", 0, False)]
+    assert spark.read.parquet(f"{output}/logs/broken_lines.parquet").where("file_id = 9").isEmpty()
+
+
+def test_loaded_records_are_judged_like_rows_of_the_registry_tables(spark, hostile_dir, output):
+    archives = monthly_archives(hostile_dir)
+    tables, expected = raw_tables(archives), []
+    judges = {
+        "empresa": (validation_sql.COMPANY_ERRORS, repair_sql.REPAIRED_COMPANIES),
+        "estabelecimento": (validation_sql.ESTABLISHMENT_ERRORS, repair_sql.REPAIRED_ESTABLISHMENTS),
+        "simples": (validation_sql.TAX_REGIME_ERRORS, repair_sql.REPAIRED_TAX_REGIMES),
+        "socio": (validation_sql.PARTNER_ERRORS, repair_sql.REPAIRED_PARTNERS),
+    }
+    for entity, queries in judges.items():
+        errors, repaired = (run_sql(sql, hostile_dir, **tables).to_pylist() for sql in queries)
+        fates = {row["line_id"]: (row["row_status"], row["cnpj_basico"]) for row in repaired}
+        records = [(file, line) for file in archives if file.entity == entity for line in file.lines if line[3]]
+        for line_id, (file, line) in enumerate(records):
+            found = sorted(f"{row['field']}:{row['error_type']}" for row in errors if row["line_id"] == line_id)
+            fate = fates.get(line_id, ("removed", None))
+            expected.append((file.file_id, *line[:2], file.folder, entity, found, *fate))
+    assert_rows(loading.repair_loaded_records(spark, hostile_dir, output), expected)
+    summary = validation.validation_summary(spark, f"{output}/raw")
+    assert_matches_sql(summary, validation_sql.SUCCESS_RATES, hostile_dir, **tables)
+    raw = spark.read.parquet(f"{output}/raw/empresa.parquet").orderBy("snapshot", "file_id", "member_no", "line_no")
+    line_ids = [row.line_id for row in raw.select("line_id").collect()]
+    assert line_ids == sorted(set(line_ids))
+
+
+def test_repairing_loaded_records_again_adds_no_rows(spark, data_dir, output):
+    assert loading.repair_loaded_records(spark, data_dir, output).count() == 0
+    for first_id in (1, 10):
+        add_complete_month(data_dir, first_id=first_id)
+        assert loading.repair_loaded_records(spark, data_dir, output).count() == 5
