@@ -29,6 +29,20 @@ CASCADE_EVENTS, CASCADE_TYPES, CASCADE_COMPONENTS = 5, 2, 2
 SEVERE_LEVELS = ("critical", "fatal")
 SYSTEM_FAILURES = ("disk_space", "memory", "permissions")
 
+# What the text of an error holds, in lower case, when the machine is at fault.
+_SYSTEM_SYMPTOMS = {
+    "disk_space": ("no space left", "quota exceeded", "quotaexceeded"),
+    "permissions": ("permission denied", "accessdenied", "accesscontrolexception", "read-only file system"),
+    "memory": ("outofmemory",),
+}
+
+
+def write_failure_type(error: Exception) -> str:
+    """The failure type of an error that a write ended in."""
+    text = str(error).lower()
+    found = (kind for kind, symptoms in _SYSTEM_SYMPTOMS.items() if any(symptom in text for symptom in symptoms))
+    return next(found, "processing_failure")
+
 
 def microseconds(period: timedelta) -> int:
     """The length of a period in the unit of Spark's timestamps."""

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.functions.labels import all_of, flag, label
 from cartorio.layouts import ENTITIES, PANEL_ENTITIES
 from cartorio.operators.failures import first_stops
+from cartorio.operators.joins import union_all
 from cartorio.operators.loading import NO_RECORDS
 from cartorio.operators.manifest import COMPLETED, ERROR, latest_entries, with_pending_reason
 from cartorio.operators.profiling import row_counts
+from cartorio.operators.ranking import running_totals
 from cartorio.session import run_together
 from cartorio.sinks.archive_tables import NOT_LOADED, ArchiveTables
-from cartorio.sinks.catalog import PARQUET_MAGIC
+from cartorio.sinks.catalog import PARQUET_MAGIC, publish_together
 from cartorio.sinks.lake import Lake
 from cartorio.sources import landing
 from cartorio.sources.outputs import list_lake_files
-from cartorio.sources.tables import read_table, read_table_if_present
-from cartorio.storage import materialize
+from cartorio.sources.tables import available_code_tables, literal_table, read_table, read_table_if_present
+from cartorio.storage import materialize, saved_steps
 
 MIN_OUTPUT_BYTES = 1024
+ARCHIVES_PER_CORE = 8
 
 # What the names of the panel's extracted files and archives contain, one marker per entity.
 EXTRACTED_NAME_MARKERS = ("ESTABELE", "SIMPLES", "EMPRESAS")
@@ -44,8 +47,8 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _actions(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """What happened to each planned archive. One without an outcome was done before."""
-    status = F.col("status")
+    """What happened to each planned archive. One without an outcome was done before, or was never opened."""
+    status = F.coalesce("status", F.when(F.col("reason").isNotNull(), NOT_LOADED))
     return plan.join(outcomes.select("file_id", "status", "records"), "file_id", "left").select(
         "folder",
         "name",
@@ -68,61 +71,105 @@ def resume_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     return _actions(plan, tables.load(landing.fetch(archives, plan.dropna(subset="reason"))))
 
 
-def _failure_events(outcomes: DataFrame) -> DataFrame:
-    """One event per failed archive, at the time it landed, so that a rerun comes to the same decision."""
-    is_empty = F.col("failure") == NO_RECORDS
-    return outcomes.dropna(subset="failure").select(
-        F.col("file_id").alias("event_id"),
-        F.lit(0).alias("run_id"),
-        F.col("mtime").alias("ts"),
-        F.when(is_empty, "processing_failure").otherwise("data_corruption").alias("failure_type"),
-        F.lit("moderate").alias("criticality"),
-        F.col("entity").alias("component"),
-    )
-
-
 class _FailureMonitor:
-    """Admits the archives that landed before the failure that trips a stop rule.
+    """Follows the failures of a load wave by wave, until one of them trips a stop rule.
 
-    Archives that failed in an earlier run are retried but do not count again, so every restart gets further.
+    An archive that was found faulty in an earlier run is retried but does not count again, so every restart gets
+    further. A failure happens at the time its archive landed, so a rerun comes to the same decision.
     """
 
-    def __init__(self, known_failures: DataFrame) -> None:
-        self.known_failures = known_failures
-        self.stop_reason: str | None = None
+    def __init__(self, retried: DataFrame) -> None:
+        self.retried = retried.select("file_id", F.lit(True).alias("is_retried"))
+        self.earlier: list[DataFrame] = []
+        self.stop: Row | None = None
 
-    def __call__(self, outcomes: DataFrame) -> DataFrame:
-        events = _failure_events(outcomes.join(self.known_failures, "file_id", "left_anti"))
-        stop = first_stops(events).dropna(subset="reason").first()
-        if stop is None:
+    def admit(self, outcomes: DataFrame) -> DataFrame:
+        """The archives of a wave up to and including the one whose failure stops the load."""
+        self._judge([*self.earlier, outcomes.withColumn("write_error", F.lit(None).cast("string"))])
+        if self.stop is None:
             return outcomes
-        self.stop_reason = stop.reason
-        stopped_at = outcomes.where(F.col("file_id") == stop.event_id).select("mtime").scalar()
-        landed = F.col("mtime")
-        return outcomes.where((landed < stopped_at) | ((landed == stopped_at) & (F.col("file_id") < stop.event_id)))
+        place = F.struct("mtime", "file_id")
+        return outcomes.where(place <= outcomes.where(F.col("file_id") == self.stop.event_id).select(place).scalar())
+
+    def note(self, outcomes: DataFrame) -> None:
+        """Take in how a wave ended; by then, writing may have failed too."""
+        self.earlier.append(outcomes.where(F.col("status") == ERROR))
+        if not outcomes.dropna(subset="write_error").isEmpty():
+            self._judge(self.earlier)
+
+    def _judge(self, waves: list[DataFrame]) -> None:
+        failure, outcomes = F.col("failure"), union_all(waves).join(self.retried, "file_id", "left")
+        fault = F.when(failure == NO_RECORDS, "processing_failure").when(failure.isNotNull(), "data_corruption")
+        events = outcomes.select(
+            F.col("file_id").alias("event_id"),
+            F.lit(0).alias("run_id"),
+            F.col("mtime").alias("ts"),
+            F.coalesce("write_error", F.when(F.col("is_retried").isNull(), fault)).alias("failure_type"),
+            F.lit("moderate").alias("criticality"),
+            F.col("entity").alias("component"),
+        ).dropna(subset="failure_type")
+        self.stop = None if events.isEmpty() else first_stops(events).dropna(subset="reason").first()
 
 
 def load_with_failure_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    month: str | None = None,
+    archives_per_wave: int | None = None,
+    area: str = landing.LANDING,
+    database: str | None = None,
 ) -> DataFrame:
     """Load a month, by default the newest, in the order its archives landed, until failures trip a stop rule.
 
-    Everything before the stop is committed and later archives are ``deferred``; ``stop_reason`` names the
-    rule. Run again with the same ``output``, the job goes on from there.
+    Archives are opened in waves, by default of eight per core, and no wave begins after the stop. Faulty archives and
+    failed writes both count. What landed before the stop is committed, the rest is ``deferred``, and ``stop_reason``
+    names the rule. Run again with the same ``output``, the job goes on from there. The month is ``published`` once
+    all its archives are loaded and every entity has readable rows.
     """
-    deliveries, tables = landing.read_deliveries(spark, data_dir), ArchiveTables(spark, output)
+    deliveries, tables = landing.read_deliveries(spark, data_dir, area), ArchiveTables(spark, output)
     month = month or max(landing.month_folders(deliveries), default=None)
     archives = landing.dump_archives(deliveries.where(F.col("folder") == F.lit(month)))
     plan = materialize(with_pending_reason(landing.current_listing(archives), tables.manifest.read(), tables.outputs()))
-    monitor = _FailureMonitor(plan.where(F.col("reason") == "retry"))
-    outcomes = tables.load(landing.fetch(archives, plan.dropna(subset="reason")), admit=monitor)
-    return _actions(plan, outcomes).withColumn("stop_reason", F.lit(monitor.stop_reason).cast("string"))
+    pending, monitor = plan.dropna(subset="reason"), _FailureMonitor(plan.where(F.col("reason") == "retry"))
+    wave = archives_per_wave or ARCHIVES_PER_CORE * spark.sparkContext.defaultParallelism
+    waves = [literal_table(spark, [], "file_id bigint, status string, records bigint")]
+    with saved_steps(spark) as save:
+        queue = save(running_totals(pending, ["folder"], ["mtime", "file_id"], {"place": F.lit(1)}))
+        for start in range(0, queue.count(), wave):
+            due = landing.fetch(archives, queue.where(F.col("place").between(start + 1, start + wave)))
+            waves.append(tables.load(due, monitor.admit, survive_write_errors=True))
+            monitor.note(waves[-1])
+            if monitor.stop:
+                break
+
+    actions = _actions(plan, union_all(waves))
+    is_clean = actions.where(F.col("action").isin("failed", "deferred")).isEmpty()
+    published = is_clean and _publish_month(tables, month, available_code_tables(spark, data_dir), database)
+    reason = F.lit(monitor.stop.reason if monitor.stop else None).cast("string")
+    return actions.withColumns({"stop_reason": reason, "published": F.lit(published)})
+
+
+def load_mirror_with_failure_stop(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """``load_with_failure_stop`` for the mirror, a second source whose transfers tend to fail in bursts."""
+    return load_with_failure_stop(spark, data_dir, area=landing.MIRROR, **options)
+
+
+def _publish_month(tables: ArchiveTables, month: str, code_tables: dict[str, DataFrame], database: str | None) -> bool:
+    loaded = {name: tables.read(name).where(F.col("snapshot") == F.lit(month)).drop("snapshot") for name in ENTITIES}
+    if any(run_together(tables.spark, [rows.isEmpty for rows in loaded.values()])):
+        return False
+    loaded |= code_tables
+    return publish_together(Lake(tables.spark, tables.root), loaded, database) == len(loaded)
 
 
 def consolidate_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy what was loaded archive by archive into ``data_dir`` to plain monthly tables, and count their rows."""
     tables, lake = ArchiveTables(spark, data_dir), Lake(spark, output)
     stored = run_together(spark, [partial(lake.write, entity, tables.read(entity)) for entity in ENTITIES])
+    versions = tables.loaded_versions().groupBy("entity", "folder").agg(landing.set_version())
+    for entity, month, version in versions.collect():
+        lake.record_input(entity, month, version)
     return row_counts(dict(zip(ENTITIES, stored)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -9,18 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio import storage
+from cartorio.functions.failures import write_failure_type
+from cartorio.functions.labels import first_that_holds, label
 from cartorio.layouts import ENTITIES
 from cartorio.operators.history import latest_rows
 from cartorio.operators.joins import broadcast_if_small, union_all
 from cartorio.operators.loading import archive_outcomes, broken_lines, cleaned_records, no_records
 from cartorio.operators.manifest import COMPLETED, ERROR
-from cartorio.session import run_together
+from cartorio.session import JOB_ERRORS, run_together
 from cartorio.sinks.incremental import VersionedTable
 from cartorio.sinks.lake import store, write_parquet
 from cartorio.sources.archives import extract
 from cartorio.sources.landing import FILE_KEY, LISTING_COLUMNS, VERSION_KEY
 from cartorio.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 NOT_LOADED = "not_loaded"
 
 MANIFEST_SCHEMA = (
@@ -28,7 +33,7 @@ MANIFEST_SCHEMA = (
     "message string, ts timestamp, file_id bigint, entity string, load int"
 )
 
-# Takes the outcomes of the archives on offer, and returns those to load.
+# Takes the outcomes of the archives on offer, and returns those to load or, if they failed, to record as errors.
 Admission = Callable[[DataFrame], DataFrame]
 
 
@@ -69,20 +74,28 @@ class ArchiveTables:
         counting = broadcast_if_small(self.loaded_versions().select("file_id", "load"))
         return rows.join(counting, ["file_id", "load"], "left_semi").select(*empty.columns)
 
-    def load(self, archives: DataFrame, admit: Admission = lambda outcomes: outcomes) -> DataFrame:
-        """Load those dump archives that do not fail and that ``admit`` lets in; quarantine broken lines.
+    def load(
+        self, archives: DataFrame, admit: Admission = lambda outcomes: outcomes, survive_write_errors: bool = False
+    ) -> DataFrame:
+        """Load those dump archives that ``admit`` lets in and that do not fail; quarantine broken lines.
 
-        Returns each archive's outcome with its ``status``: completed, error or not_loaded.
+        Returns each archive's outcome with its ``status``: completed, error or not_loaded. To
+        ``survive_write_errors`` is to give the archives whose rows could not be written a ``write_error``.
         """
         load = self.manifest.version() + 1
         with storage.staging_folder(self.spark) as staging:
             blocks = extract(archives, f"{staging}/blocks")
             quarantined = store(broken_lines(blocks), f"{self.root}/broken_lines/load={load}")
-            decided = self._decide(archive_outcomes(blocks, quarantined), admit)
-            outcomes = store(decided, f"{self.root}/outcomes/load={load}")
-            completed = outcomes.where(F.col("status") == COMPLETED).select("file_id")
+            opened = storage.materialize(archive_outcomes(blocks, quarantined), f"{staging}/outcomes")
+            decided, is_completed = self._decide(opened, admit), F.col("status") == COMPLETED
+            completed = storage.materialize(decided.where(is_completed).select("file_id"), f"{staging}/completed")
             blocks = blocks.join(broadcast_if_small(completed), "file_id", "left_semi")
-            run_together(self.spark, [partial(self._write_rows, blocks, entity, load) for entity in ENTITIES])
+            writes = [partial(self._write_rows, blocks, entity, load, survive_write_errors) for entity in ENTITIES]
+            errors = {entity: error for entity, error in zip(ENTITIES, run_together(self.spark, writes)) if error}
+            write_error = F.when(is_completed, label(F.col("entity"), errors)).cast("string")
+            status = F.when(write_error.isNotNull(), ERROR).otherwise(F.col("status"))
+            outcomes = decided.withColumns({"write_error": write_error, "status": status})
+            outcomes = store(outcomes, f"{self.root}/outcomes/load={load}")
         self._record(outcomes, load)
         return outcomes
 
@@ -92,12 +105,20 @@ class ArchiveTables:
 
     @staticmethod
     def _decide(outcomes: DataFrame, admit: Admission) -> DataFrame:
-        admitted = admit(outcomes).select("file_id", F.lit(COMPLETED).alias("status"))
-        status = F.when(F.col("failure").isNotNull(), ERROR).otherwise(F.coalesce("status", F.lit(NOT_LOADED)))
-        return outcomes.join(admitted, "file_id", "left").withColumn("status", status)
-
-    def _write_rows(self, blocks: DataFrame, entity: str, load: int) -> None:
-        write_parquet(cleaned_records(blocks, entity), f"{self.root}/{entity}/load={load}", ["snapshot"])
+        admitted = admit(outcomes).select("file_id", F.lit(True).alias("is_admitted"))
+        statuses = {NOT_LOADED: F.col("is_admitted").isNull(), ERROR: F.col("failure").isNotNull()}
+        decided = outcomes.join(admitted, "file_id", "left").withColumn("status", first_that_holds(statuses, COMPLETED))
+        return decided.drop("is_admitted")
+
+    def _write_rows(self, blocks: DataFrame, entity: str, load: int, survive_errors: bool) -> str | None:
+        try:
+            write_parquet(cleaned_records(blocks, entity), f"{self.root}/{entity}/load={load}", ["snapshot"])
+        except JOB_ERRORS as error:
+            if not survive_errors:
+                raise
+            log.exception("Could not write the rows of %s", entity)
+            return write_failure_type(error)
+        return None
 
     def _record(self, outcomes: DataFrame, load: int) -> None:
         folder = F.concat(F.lit(f"{self.root}/"), "entity", F.lit(f"/load={load}"))
@@ -106,7 +127,7 @@ class ArchiveTables:
             "entity",
             "status",
             F.when(F.col("status") == COMPLETED, folder).alias("output_path"),
-            F.col("failure").alias("message"),
+            F.coalesce("failure", "write_error").alias("message"),
             F.current_timestamp().alias("ts"),
             F.lit(load).alias("load"),
         )

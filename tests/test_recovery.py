@@ -6,11 +6,13 @@ import pytest
 
 from cartorio.layouts import ENTITIES
 from cartorio.plans import recovery, recovery_sql
+from cartorio.sinks import archive_tables
 from cartorio.sinks.archive_tables import ArchiveTables
 from cartorio.sinks.incremental import VersionedTable
 from tests.support.compare import assert_rows, run_sql
 from tests.support.plain_files import monthly_archives, newest_month
 from tests.support.tables import add_rows, archive, delivery
+from tests.test_loading import add_complete_month
 
 
 def test_a_restart_loads_what_is_pending_and_a_second_one_only_retries(spark, any_data_dir, output):
@@ -100,6 +102,39 @@ def test_a_monitored_load_accounts_for_every_archive_of_the_month(spark, any_dat
     assert sorted(row.file_id for row in rows) == sorted(archives)
     for row in rows:
         records = len(archives[row.file_id].records)
-        assert (row.action == "failed") == (records == 0)
+        assert row.action in ("loaded" if records else "failed", "deferred")
         assert row.loaded_rows == (records if row.action == "loaded" else None)
         assert row.action != "deferred" or row.stop_reason
+
+
+def test_no_wave_is_opened_after_the_stop_and_a_second_burst_stops_the_restart(spark, data_dir, output):
+    bursts = [*(_corrupt(10 + step, 10) for step in range(5)), *(_corrupt(20 + step, 60) for step in range(8))]
+    add_rows(data_dir, "mirror_files", [_good(1, 0), _good(2, 30), _good(3, 90), *bursts])
+
+    def run(**options):
+        rows = recovery.load_mirror_with_failure_stop(spark, data_dir, output=output, **options).collect()
+        return Counter(row.action for row in rows), {(row.stop_reason, row.published) for row in rows}
+
+    assert run(archives_per_wave=4) == ({"loaded": 1, "failed": 5, "deferred": 10}, {("threshold", False)})
+    assert spark.read.parquet(f"{output}/outcomes").count() == 8
+    assert run() == ({"skipped": 1, "loaded": 1, "failed": 10, "deferred": 4}, {("threshold", False)})
+
+
+def test_a_write_error_stops_the_load_and_a_clean_restart_publishes(spark, data_dir, output, monkeypatch):
+    add_complete_month(data_dir)
+    write = archive_tables.write_parquet
+
+    def fail_for_partners(rows, folder, *arguments):
+        if "/socio/" in folder:
+            raise OSError("made-up: No space left on device")
+        write(rows, folder, *arguments)
+
+    def run():
+        actions = recovery.load_with_failure_stop(spark, data_dir, output, database="monitored")
+        return tuple(actions.where("entity = 'socio'").select("action", "stop_reason", "published").first())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(archive_tables, "write_parquet", fail_for_partners)
+        assert run() == ("failed", "threshold", False)
+    assert run() == ("loaded", None, True)
+    assert [spark.table(f"monitored.{entity}").count() for entity in ENTITIES] == [1, 2, 1, 1]
