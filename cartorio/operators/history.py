@@ -112,15 +112,16 @@ def versions(standing: DataFrame, key: str, tracked: Sequence[str], snapshots: S
 def merge_snapshot(current: DataFrame | None, dump: DataFrame, key: str) -> DataFrame:
     """Upsert a dump into the table of current records, which tracks each one's first and last snapshot.
 
-    The row of the greatest snapshot wins, so dumps may be merged in any order and more than once.
-    Rows with a null key are left out.
+    The row of the greatest snapshot wins, so dumps may be merged in any order and more than once; a revised
+    dump replaces what it brought before. Rows with a null key are left out.
     """
     snapshot = F.col("snapshot")
     rows = dump.withColumns({"first_snapshot": snapshot, "last_snapshot": snapshot}).drop("snapshot")
-    if current is not None:
-        rows = current.unionByName(rows)
     values = [column for column in rows.columns if column not in (key, "first_snapshot", "last_snapshot", "line_id")]
-    newest = F.max(F.struct("last_snapshot", "line_id", *values)).alias("newest")
+    both = rows.withColumn("is_new", F.lit(True))
+    if current is not None:
+        both = both.unionByName(current, allowMissingColumns=True)
+    newest = F.max(F.struct("last_snapshot", "is_new", "line_id", *values)).alias("newest")
     first_seen = F.min(F.when(F.col(key).isNotNull(), F.col("first_snapshot"))).alias("first_snapshot")
-    merged = rows.groupBy(key).agg(newest, first_seen).dropna(subset="first_snapshot")
+    merged = both.groupBy(key).agg(newest, first_seen).dropna(subset="first_snapshot")
     return merged.select(key, "first_snapshot", "newest.*").select(*rows.columns)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Container, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartorio import storage
@@ -21,13 +23,18 @@ def _finished(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 class VersionedTable:
     """A table for upserts. Each state is a folder ``version=<n>``, and readers take the last finished one.
 
-    Earlier versions are left in place for readers that are still at work on them.
+    Of the states that it commits, an instance retains the last few for readers that are still at work on them. It
+    never removes those of other runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, retained: int = 2) -> None:
+        if retained < 1:
+            raise ValueError("The current state must be retained")
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.retained = retained
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def version(self) -> int:
         """The number of the current state; 0 for a table that was never written."""
@@ -42,7 +49,59 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the current state, the next state."""
-        write_parquet(rows, f"{self.folder}/version={self.version() + 1}")
+        version = self._write_next(rows)
+        self._remove_all_but(range(version - self.retained + 1, version + 1))
+
+    def _write_next(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        version = self.version() + 1
+        self._removers[version] = storage.claim(self.spark, f"{self.folder}/version={version}")
+        write_parquet(rows, f"{self.folder}/version={version}", partition_by)
+        return version
+
+    def _remove_all_but(self, needed: Iterable[int]) -> None:
+        for version in self._removers.keys() - needed:
+            self._removers.pop(version)()
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table whose keys are hashed into buckets. A version holds only the buckets that changed.
+
+    The number of ``buckets`` must stay the same for the life of the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], buckets: int, retained: int = 2
+    ) -> None:
+        if set(storage.find(spark, folder, "buckets=*")) - {f"buckets={buckets}"}:
+            raise ValueError(f"{folder} does not have {buckets} buckets")
+        super().__init__(spark, f"{folder}/buckets={buckets}", schema, retained)
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+    def read(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The current state, or some buckets of it."""
+        homes = self._homes(self.version()).items()
+        folders = [f"version={home}/bucket={bucket}" for bucket, home in homes if buckets is None or bucket in buckets]
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
+
+    def commit(self, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` fall into."""
+        version = self._write_next(rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket"), ["bucket"])
+        states = (self._homes(version - age) for age in range(self.retained))
+        self._remove_all_but({home for homes in states for home in homes.values()})
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``merge`` make one row per key of the ``changes`` and of the buckets that they touch."""
+        if touched := {row[0] for row in changes.select(self.bucket).distinct().collect()}:
+            self.commit(merge(self.read(touched).unionByName(changes)))
+
+    def _homes(self, as_of: int) -> dict[int, int]:
+        """The version that holds each bucket's rows."""
+        finished = {version for version in map(int, _finished(self.spark, self.folder, "version=")) if version <= as_of}
+        folders = storage.find(self.spark, self.folder, "version=*/bucket=*")
+        places = sorted(tuple(map(int, re.findall("[0-9]+", folder))) for folder in folders)
+        return {bucket: version for version, bucket in places if version in finished}
 
 
 class MonthlyHistory:
@@ -81,8 +140,9 @@ class BatchLog:
         """Store the rows of one batch; fit to be passed to ``foreachBatch``."""
         write_parquet(rows, f"{self.folder}/batch={batch_id}", self.partition_by)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
+    def read(self, numbered: bool = False) -> DataFrame:
+        """The rows of all batches; if ``numbered``, each with its ``batch``."""
+        schema = StructType([*self.schema]).add("batch", "long") if numbered else self.schema
         if not storage.exists(self.spark, self.folder):
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.folder).select(*schema.names)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,43 +17,57 @@ from cartorio.storage import output_folder
 from cartorio.streaming.runner import append_to_table, catch_up
 
 WINDOW_STEP = timedelta(minutes=1)
+FILES_PER_BATCH = 1000
 
-# Spark also drops an event that lies exactly on the watermark, so that trails the allowed lateness a little.
-_WATERMARK_MARGIN = timedelta(seconds=1)
+_EVENT = ("event_id", "run_id", "ts", "failure_type", "component")
 
 
 def _interval(period: timedelta) -> str:
     return f"{failures.microseconds(period)} microseconds"
 
 
-def _timely_events(events: DataFrame, lateness: timedelta) -> DataFrame:
-    """Each event once, unless it arrived more than ``lateness`` after it happened. Expects arrival order.
+class _WindowRule(NamedTuple):
+    """An alert on the events with equal ``keys`` in a sliding window. More events never make a measure smaller."""
 
-    Lateness is judged by the event's own two times, so batch boundaries do not matter. The watermark
-    only serves to let go of state.
-    """
-    delay = _interval(lateness + _WATERMARK_MARGIN)
-    is_timely = F.unix_micros("received_at") - F.unix_micros("ts") <= failures.microseconds(lateness)
-    timely = events.where(is_timely).select("event_id", "run_id", "ts", "failure_type", "component")
-    # A query follows its slowest watermark. This one has no rows and moves with the arrival times, so that an
-    # event stamped by a clock that runs ahead cannot make the events after it look late.
-    arrivals = events.select(F.col("received_at").alias("ts")).withWatermark("ts", delay).where(F.col("ts").isNull())
-    paced = timely.withWatermark("ts", delay).unionByName(arrivals, allowMissingColumns=True)
-    return paced.dropDuplicates(["event_id", "ts"])
+    table: str
+    period: timedelta
+    keys: Sequence[str]
+    measures: Mapping[str, Column]
+    is_alert: Column
+
+    def alerts(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The windows that earn an alert and hold an event that first came with this batch."""
+        distinct = events.groupBy(*_EVENT).agg((F.min("batch") == batch_id).alias("is_new"))
+        windows = distinct.groupBy(*self.keys, F.window("ts", _interval(self.period), _interval(WINDOW_STEP)))
+        measures = (value.alias(name) for name, value in self.measures.items())
+        changed = windows.agg(F.bool_or("is_new").alias("has_changed"), *measures).where("has_changed")
+        bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+        return changed.where(self.is_alert).select(*self.keys, *bounds, *self.measures)
 
 
-def _sliding_window(period: timedelta) -> Column:
-    return F.window("ts", _interval(period), _interval(WINDOW_STEP))
+def _follow(events: DataFrame, rule: _WindowRule, lateness: timedelta, root: str) -> DataFrame:
+    """Write an alert as soon as a window earns it, and again when its counts grow. Returns the final counts.
+
+    An event is late by its own two times. A watermark would also drop timely events whose file comes out of order,
+    so there is none: timely events are logged, and each batch counts its windows again from the stretch of the log
+    around it. Nothing is held between batches, and neither their order nor their size changes the result.
+    """
+    is_timely = F.unix_micros("received_at") - F.unix_micros("ts") <= failures.microseconds(lateness)
+    spark, timely = events.sparkSession, events.where(is_timely).select(*_EVENT)
+    seen = BatchLog(spark, f"{root}/{rule.table}_events", timely.schema)
+    alerts = BatchLog(spark, f"{root}/{rule.table}", rule.alerts(seen.read(numbered=True), 0).schema)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        seen.write(batch, batch_id)
+        logged, time = seen.read(numbered=True), F.unix_micros("ts")
+        extent = logged.where(F.col("batch") == batch_id).agg(F.min(time), F.max(time)).first()
+        first, last = (F.timestamp_micros(F.lit(bound)) for bound in extent)
+        around = logged.where(F.col("ts").between(first - rule.period, last + rule.period))
+        alerts.write(rule.alerts(around, batch_id), batch_id)
 
-def _alert_table(counts: DataFrame, is_alert: Column, keys: Sequence[str], root: str, table: str) -> DataFrame:
-    """Write an alert as soon as a window earns it, and again when its counts grow. Returns the final counts."""
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    measures = [column for column in counts.columns if column not in (*keys, "window")]
-    alerts = counts.where(is_alert).select(*keys, *bounds, *measures)
-    log = BatchLog(counts.sparkSession, f"{root}/{table}", alerts.schema)
-    catch_up({table: alerts.writeStream.outputMode("update").foreachBatch(log.write)}, root)
-    return log.read().groupBy(*keys, "window_start", "window_end").agg(*(F.max(name).alias(name) for name in measures))
+    catch_up({rule.table: timely.writeStream.foreachBatch(update)}, root)
+    windows = alerts.read().groupBy(*rule.keys, "window_start", "window_end")
+    return windows.agg(*(F.max(name).alias(name) for name in rule.measures))
 
 
 def stream_threshold_alerts(
@@ -60,15 +75,13 @@ def stream_threshold_alerts(
     data_dir: str,
     output: str | None = None,
     lateness: timedelta = failures.THRESHOLD_PERIOD,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert on every sliding ten-minute window in which a run has too many failures of one type."""
-    events = _timely_events(stream_table(spark, data_dir, "failure_events", files_per_batch), lateness)
-    keys = ["run_id", "failure_type"]
-    counts = events.groupBy(*keys, _sliding_window(failures.THRESHOLD_PERIOD)).agg(F.count("*").alias("event_count"))
-    is_alert = F.col("event_count") >= failures.threshold()
-    alerts = _alert_table(counts, is_alert, keys, output_folder(spark, output), "threshold_alerts")
-    return alerts.withColumn("threshold", failures.threshold())
+    counts, is_alert = {"event_count": F.count("*")}, F.col("event_count") >= failures.threshold()
+    rule = _WindowRule("threshold_alerts", failures.THRESHOLD_PERIOD, ["run_id", "failure_type"], counts, is_alert)
+    events = stream_table(spark, data_dir, "failure_events", files_per_batch)
+    return _follow(events, rule, lateness, output_folder(spark, output)).withColumn("threshold", failures.threshold())
 
 
 def stream_cascade_alerts(
@@ -76,18 +89,19 @@ def stream_cascade_alerts(
     data_dir: str,
     output: str | None = None,
     lateness: timedelta = failures.CASCADE_PERIOD,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert on every sliding five-minute window in which a run's failures span several types and components."""
-    events = _timely_events(stream_table(spark, data_dir, "failure_events", files_per_batch), lateness)
     # The sets hold names of failure types and of parts of the loader; more events do not make them larger.
-    counts = events.groupBy("run_id", _sliding_window(failures.CASCADE_PERIOD)).agg(
-        F.count("*").alias("event_count"),
-        F.size(F.collect_set("failure_type")).cast("bigint").alias("type_count"),
-        F.size(F.collect_set("component")).cast("bigint").alias("component_count"),
-    )
-    is_alert = failures.is_cascade(F.col("event_count"), F.col("type_count"), F.col("component_count"))
-    return _alert_table(counts, is_alert, ["run_id"], output_folder(spark, output), "cascade_alerts")
+    counts = {
+        "event_count": F.count("*"),
+        "type_count": F.size(F.collect_set("failure_type")).cast("bigint"),
+        "component_count": F.size(F.collect_set("component")).cast("bigint"),
+    }
+    is_alert = failures.is_cascade(*map(F.col, counts))
+    rule = _WindowRule("cascade_alerts", failures.CASCADE_PERIOD, ["run_id"], counts, is_alert)
+    events = stream_table(spark, data_dir, "failure_events", files_per_batch)
+    return _follow(events, rule, lateness, output_folder(spark, output))
 
 
 def stream_immediate_alerts(

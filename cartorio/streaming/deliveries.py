@@ -10,7 +10,7 @@ from cartorio.layouts import ENTITIES
 from cartorio.operators.joins import union_all
 from cartorio.operators.manifest import COMPLETED, ERROR
 from cartorio.sinks.archive_tables import ArchiveTables
-from cartorio.sinks.incremental import VersionedTable
+from cartorio.sinks.incremental import BucketedTable
 from cartorio.sources import landing
 from cartorio.sources.tables import stream_table
 from cartorio.storage import output_folder
@@ -33,8 +33,9 @@ def _newer_than_loaded(deliveries: DataFrame, loaded: DataFrame) -> DataFrame:
     return compared.where(~flag(version <= F.col("loaded_version")))
 
 
-def _newest_without_failure(outcomes: DataFrame) -> DataFrame:
-    return landing.current_listing(outcomes.where(F.col("failure").isNull()))
+def _failed_or_newest_sound(outcomes: DataFrame) -> DataFrame:
+    is_sound = F.col("failure").isNull()
+    return union_all([outcomes.where(~is_sound), landing.current_listing(outcomes.where(is_sound))])
 
 
 def stream_load_archives(
@@ -49,7 +50,7 @@ def stream_load_archives(
 
     def load_batch(deliveries: DataFrame, _batch_id: int) -> None:
         newer = _newer_than_loaded(deliveries, tables.loaded_versions())
-        tables.load(landing.fetch(deliveries, newer), admit=_newest_without_failure)
+        tables.load(landing.fetch(deliveries, newer), admit=_failed_or_newest_sound)
 
     deliveries = landing.stream_deliveries(spark, data_dir, files_per_batch).where(landing.in_month_folder())
     catch_up({"archives": landing.dump_archives(deliveries).writeStream.foreachBatch(load_batch)}, tables.root)
@@ -70,21 +71,27 @@ def _as_status(entries: DataFrame) -> DataFrame:
 
 
 def stream_file_status(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 32,
+    retained: int = 2,
 ) -> DataFrame:
     """Keep a manifest with every file's latest status and its open error, which only a completion clears.
 
-    The upsert keeps maxima, so late, repeated and replayed entries cannot set a file back.
+    The upsert keeps maxima, so late, repeated and replayed entries cannot set a file back. A batch rewrites
+    only the ``buckets`` of the files that it names.
     """
     root = output_folder(spark, output)
     statuses = _as_status(stream_table(spark, data_dir, "file_status", files_per_batch))
-    manifest = VersionedTable(spark, f"{root}/file_status", statuses.schema)
+    manifest = BucketedTable(spark, f"{root}/file_status", statuses.schema, landing.FILE_KEY, buckets, retained)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        files = manifest.read().unionByName(batch).groupBy("name", "folder")
-        manifest.commit(files.agg(F.max("latest").alias("latest"), F.max("outcome").alias("outcome")))
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("name", "folder").agg(F.max("latest").alias("latest"), F.max("outcome").alias("outcome"))
 
-    catch_up({"file_status": statuses.writeStream.foreachBatch(upsert)}, root)
+    writer = statuses.writeStream.foreachBatch(lambda batch, _: manifest.upsert(batch, keep_latest))
+    catch_up({"file_status": writer}, root)
     has_open_error = flag(F.col("outcome.status") == ERROR)
     return manifest.read().select(
         *landing.FILE_KEY,

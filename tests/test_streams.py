@@ -110,3 +110,26 @@ def test_the_quarantine_keeps_raw_fields(spark, data_dir, output):
     fan_out.stream_fan_out(spark, data_dir, output)
     quarantine = spark.read.parquet(f"{output}/empresa_quarantine")
     assert_rows(quarantine.select("cnpj_basico", "razao_social"), [("n/a", " as typed ")])
+
+
+@pytest.mark.parametrize("job", [alerts.stream_threshold_alerts, alerts.stream_cascade_alerts])
+def test_files_out_of_arrival_order_lose_no_alert(spark, hostile_dir, job):
+    assert_matches_sql(job(spark, hostile_dir, files_per_batch=1), STAGED_RUNS[job][0], hostile_dir)
+
+
+def test_a_repeated_event_raises_no_second_alert(spark, data_dir, output):
+    event = {"event_id": 1, "run_id": 1, "ts": at(0), "received_at": at(0), "failure_type": "disk_space"}
+    for _ in range(2):
+        add_rows(data_dir, "failure_events", [event])
+    alerts.stream_threshold_alerts(spark, data_dir, output, files_per_batch=1)
+    assert spark.read.parquet(f"{output}/threshold_alerts").count() == 10
+
+
+def test_a_status_entry_rewrites_one_bucket_of_the_manifest(spark, data_dir, output):
+    failed = {"folder": "2025-01", "status": "error", "ts": at(0)}
+    entries = [failed | {"event_id": number, "name": f"{number}.zip"} for number in range(99)]
+    add_rows(data_dir, "file_status", entries)
+    add_rows(data_dir, "file_status", [entries[0] | {"status": "completed", "ts": at(1)}])
+    manifest = deliveries.stream_file_status(spark, data_dir, output, files_per_batch=1, buckets=4, retained=1)
+    assert_rows(manifest.groupBy("status").count(), [("error", 98), ("completed", 1)])
+    assert [len(list(Path(output).glob(f"file_status/*/version={version}/bucket=*"))) for version in (1, 2)] == [4, 1]
