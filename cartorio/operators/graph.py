@@ -6,10 +6,12 @@ and a lost executor only costs the step at hand. All joins go through ``_join``,
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartorio.operators.joins import JoinSide, salted_join
+from cartorio.operators.joins import JoinSide, broadcast_if_small, salted_join
 from cartorio.storage import Save, materialize, saved_steps
 
 
@@ -107,19 +109,23 @@ def _shortcut_chains(links: DataFrame, save: Save) -> DataFrame:
 
 
 def _spread_distances(arcs: DataFrame, ends: DataFrame, save: Save) -> DataFrame:
-    """Shortest paths along weighted ``arcs`` to the ``ends``. Each step passes on only what has just improved."""
-    known, improved = ends.limit(0), ends
+    """Shortest paths along weighted ``arcs`` to the ``ends``.
+
+    Each step passes on, and writes, only what has just improved. The paths to an end for which nothing improved are
+    final, and take no part in later steps.
+    """
+    pair, depth, reader = ["source", "target", "snapshot"], F.min("depth").alias("depth"), arcs.sparkSession.read
+    known, improved, folders = ends.limit(0), ends, []
     while True:
+        open_ends = broadcast_if_small(improved.select(*pair[1:]).distinct())
+        rivals = known.join(open_ends, pair[1:], "left_semi").withColumn("known_depth", F.col("depth"))
         offers = _extend(arcs, improved).drop("next").withColumn("known_depth", F.lit(None))
-        best = save(
-            offers.unionByName(known.withColumn("known_depth", F.col("depth")))
-            .groupBy("source", "target", "snapshot")
-            .agg(F.min("depth").alias("depth"), F.min("known_depth").alias("known_depth"))
-        )
-        known = best.drop("known_depth")
-        improved = best.where(~F.col("known_depth").eqNullSafe(F.col("depth"))).drop("known_depth")
+        best = offers.unionByName(rivals).groupBy(*pair).agg(depth, F.min("known_depth").alias("known_depth"))
+        improved = save(best.where(~F.col("known_depth").eqNullSafe(F.col("depth"))).drop("known_depth"))
         if improved.isEmpty():
-            return known
+            return save(known.groupBy(*pair).agg(depth))
+        folders.append(unquote(improved.inputFiles()[0]).rpartition("/")[0])
+        known = reader.schema(improved.schema).parquet(*folders)
 
 
 def reachable_ends(links: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartorio import codes, storage
+from cartorio.functions.labels import first_that_holds, label
+from cartorio.layouts import COMPANY_KEY
 from cartorio.operators.cleaning import clean, lacks_establishment_number
 from cartorio.operators.history import changes, merge_snapshot, snapshots_of, versions
-from cartorio.session import run_together
 from cartorio.sinks.incremental import VersionedTable
 from cartorio.sinks.lake import Lake
 from cartorio.sources.registry import read_standing
@@ -26,24 +30,29 @@ VERSIONED_COMPANY_FIELDS = ("razao_social", "natureza_juridica", "capital_social
 KEPT_ESTABLISHMENT_FIELDS = ("cnpj_basico", "nome_fantasia", "codigo_situacao", "codigo_cnae", "uf", "codigo_municipio")
 
 
-def upsert_establishments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_establishments(
+    spark: SparkSession, data_dir: str, output: str | None = None, retained: int = 2
+) -> DataFrame:
     """Merge the monthly dumps, oldest first, into one stored table with the last known state of each establishment.
 
-    Nothing is deleted; ``in_latest`` tells whether the newest dump still has it. Rows without a full number
-    are quarantined. A stop during a merge leaves the state before it readable.
+    Nothing is deleted; ``in_latest`` tells whether the newest dump still has it. Rows without a full number are
+    quarantined. A month that was merged before is skipped unless its rows have changed. A stop during a merge leaves
+    the state before it readable, and the last ``retained`` states of a run are kept.
     """
-    raw, lake = read_table(spark, data_dir, "estabelecimento"), Lake(spark, output)
-    key, months = "cnpj_completo", snapshots_of(raw)
-    unidentified = raw.where(lacks_establishment_number())
+    raw, lake, key = read_table(spark, data_dir, "estabelecimento"), Lake(spark, output), "cnpj_completo"
     dumps = clean(raw, "estabelecimento").select(key, "line_id", *KEPT_ESTABLISHMENT_FIELDS, "snapshot")
-    table = VersionedTable(spark, f"{lake.root}/estabelecimento_atual", merge_snapshot(None, dumps, key).schema)
-
-    def merge_months() -> None:
-        for month in months:
-            table.commit(merge_snapshot(table.read(), dumps.where(F.col("snapshot") == month), key))
-
-    run_together(spark, [merge_months, lambda: lake.write("estabelecimento_without_number", unidentified, source=raw)])
-    return table.read().withColumn("in_latest", F.col("last_snapshot") == max(months, default=""))
+    schema = merge_snapshot(None, dumps, key).schema
+    table = VersionedTable(spark, f"{lake.root}/estabelecimento_atual", schema, retained)
+    read_fields = F.struct("snapshot", "line_id", "cnpj_ordem", "cnpj_dv", *KEPT_ESTABLISHMENT_FIELDS)
+    digests = dict(raw.groupBy("snapshot").agg(F.hex(F.bit_xor(F.xxhash64(read_fields.cast("string"))))).collect())
+    records = {month: f"{table.folder}/_merged/{digests[month]}" for month in sorted(digests)}
+    if due := [month for month, record in records.items() if not storage.exists(spark, record)]:
+        changed = raw.where(F.col("snapshot").isin(due))
+        lake.write("estabelecimento_without_number", changed.where(lacks_establishment_number()), source=changed)
+    for month in due:
+        table.commit(merge_snapshot(table.read(), dumps.where(F.col("snapshot") == month), key))
+        storage.touch(spark, records[month])
+    return table.read().withColumn("in_latest", F.col("last_snapshot") == max(digests, default=""))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +74,36 @@ def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's name, legal form, capital and size as versions with the months in which they held."""
     months = snapshots_of(read_table(spark, data_dir, "empresa"))
     return versions(read_standing(spark, data_dir, "empresa"), "cnpj_basico", VERSIONED_COMPANY_FIELDS, months)
+
+
+def _regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and month: its tax ``regime`` and the ``uf`` of its head office."""
+    establishments = read_standing(spark, data_dir, "estabelecimento")
+    offices = establishments.where(F.col("matriz_filial") == codes.HEAD_OFFICE).groupBy(*COMPANY_KEY)
+    chosen = {"mei": F.col("opcao_mei") == "S", "simples": F.col("opcao_simples") == "S"}
+    return (
+        read_standing(spark, data_dir, "empresa")
+        .join(read_standing(spark, data_dir, "simples"), list(COMPANY_KEY), "left")
+        .join(offices.agg(F.min_by("uf", "cnpj_completo").alias("uf")), list(COMPANY_KEY), "left")
+        .select(*COMPANY_KEY, first_that_holds(chosen, "none").alias("regime"), "uf")
+    )
+
+
+def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per state, the companies that enter, leave, keep or switch tax regimes from one dump to the next.
+
+    A regime is mei, simples or none, or else ``absent`` where the dump lacks the company. The state is that of the
+    head office in the later dump, or in the earlier one for a company that has left.
+    """
+    steps = dict(pairwise(snapshots_of(read_table(spark, data_dir, "empresa"))))
+    snapshot, later, earlier_of = F.col("snapshot"), F.col("later"), {after: before for before, after in steps.items()}
+    # A company's month ends one step and begins the next.
+    ends = _regimes(spark, data_dir).withColumn("later", F.explode(F.array(snapshot, label(snapshot, steps))))
+    companies = ends.where(later.isin(*earlier_of)).groupBy("cnpj_basico", "later").agg(
+        F.max_by("uf", snapshot).alias("uf"),
+        F.max(F.when(snapshot < later, F.col("regime"))).alias("old_regime"),
+        F.max(F.when(snapshot == later, F.col("regime"))).alias("new_regime"),
+    )
+    named = companies.fillna({"uf": "unknown", "old_regime": "absent", "new_regime": "absent"})
+    months = later.alias("snapshot"), label(later, earlier_of).cast("string").alias("previous_snapshot")
+    return named.groupBy(*months, "uf", "old_regime", "new_regime").agg(F.count("*").alias("companies"))

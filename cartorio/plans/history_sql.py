@@ -1,6 +1,6 @@
 """The results of ``history`` in DuckDB SQL."""
 
-from cartorio.plans.terms_sql import COMPANIES, STANDING_ESTABLISHMENTS, standing
+from cartorio.plans.terms_sql import COMPANIES, STANDING_ESTABLISHMENTS, TAX_REGIMES, standing
 
 
 def _calendar(table: str) -> str:
@@ -49,3 +49,24 @@ SELECT cnpj_basico, (row_number() OVER (PARTITION BY cnpj_basico ORDER BY min(sn
     razao_social, natureza_juridica, capital_social, porte_empresa
 FROM runs GROUP BY cnpj_basico, razao_social, natureza_juridica, capital_social, porte_empresa, run
 """
+
+REGIME_TRANSITIONS = f"""
+WITH steps AS (
+    SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS previous_snapshot
+    FROM (SELECT DISTINCT snapshot FROM empresa) QUALIFY previous_snapshot IS NOT NULL
+), offices AS (
+    SELECT snapshot, cnpj_basico, uf FROM {STANDING_ESTABLISHMENTS} WHERE matriz_filial = 1
+    QUALIFY row_number() OVER (PARTITION BY snapshot, cnpj_basico ORDER BY cnpj_completo) = 1
+), regimes AS (
+    SELECT snapshot, cnpj_basico, coalesce(uf, 'unknown') AS uf,
+        CASE WHEN opcao_mei = 'S' THEN 'mei' WHEN opcao_simples = 'S' THEN 'simples' ELSE 'none' END AS regime
+    FROM {standing(COMPANIES)} c
+    LEFT JOIN {standing(TAX_REGIMES)} r USING (snapshot, cnpj_basico) LEFT JOIN offices USING (snapshot, cnpj_basico))
+SELECT s.snapshot, previous_snapshot, coalesce(n.uf, o.uf) AS uf, coalesce(o.regime, 'absent') AS old_regime,
+    coalesce(n.regime, 'absent') AS new_regime, count(*) AS companies
+FROM steps s CROSS JOIN (SELECT DISTINCT cnpj_basico AS root FROM regimes) roots
+LEFT JOIN regimes o ON o.cnpj_basico = root AND o.snapshot = previous_snapshot
+LEFT JOIN regimes n ON n.cnpj_basico = root AND n.snapshot = s.snapshot
+WHERE o.regime IS NOT NULL OR n.regime IS NOT NULL
+GROUP BY ALL
+"""

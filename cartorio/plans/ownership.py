@@ -1,4 +1,4 @@
-"""Companies that own companies."""
+"""Companies that own companies, or that share partners."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.functions.documents import CNPJ_LENGTH, company_root
-from cartorio.functions.text import digits
+from cartorio.functions.text import digits, tidy, trim
 from cartorio.operators.graph import connected_components, reachable_ends
+from cartorio.operators.overlaps import count_overlaps
 from cartorio.sources.registry import read_raw
 from cartorio.tuning import filter_in_place
 
@@ -38,3 +39,19 @@ def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("target").alias("owner_root"),
         F.col("depth").cast("int"),
     )
+
+
+def related_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each company's partners, those it shares, and the other companies with which it shares any.
+
+    A partner is a name with a document, masked or not. The count is exact, however many companies a partner has.
+    """
+    name, document = tidy(F.col("nome_socio")), trim(F.col("cnpj_cpf_socio"))
+    rows = read_raw(spark, data_dir, "socio").select(
+        "snapshot",
+        company_root(F.col("cnpj_basico")).alias("holder"),
+        F.struct(name.alias("name"), document.alias("document")).alias("item"),
+    )
+    is_whole = F.col("holder").isNotNull() & (F.col("item.name") != "") & (F.col("item.document") != "")
+    counts = count_overlaps(filter_in_place(rows, is_whole))
+    return counts.toDF("snapshot", "cnpj_basico", "partners", "shared_partners", "related_companies")

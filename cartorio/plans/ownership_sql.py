@@ -1,6 +1,6 @@
 """The results of ``ownership`` in DuckDB SQL."""
 
-from cartorio.plans.terms_sql import ROOT, digits, raw
+from cartorio.plans.terms_sql import ROOT, digits, raw, tidy, trimmed
 
 _LINKS = f"""(
     SELECT DISTINCT * FROM (
@@ -30,3 +30,16 @@ paths(snapshot, node, top, visited) AS (
     FROM paths p JOIN links l ON l.snapshot = p.snapshot AND holder = node WHERE NOT list_contains(visited, held))
 SELECT snapshot, node AS cnpj_basico, top AS owner_root, min(len(visited))::INTEGER AS depth FROM paths GROUP BY ALL
 """
+
+RELATED_COMPANIES = f"""
+WITH held AS (
+    SELECT DISTINCT * FROM (
+        SELECT snapshot, {ROOT} AS root, {tidy("nome_socio")} AS person, {trimmed("cnpj_cpf_socio")} AS document
+        FROM {raw("socio")})
+    WHERE root IS NOT NULL AND person <> '' AND document <> '')
+SELECT snapshot, a.root AS cnpj_basico, count(DISTINCT (person, document)) AS partners,
+    count(DISTINCT (person, document)) FILTER (a.root <> b.root) AS shared_partners,
+    count(DISTINCT b.root) - 1 AS related_companies
+FROM held a JOIN held b USING (snapshot, person, document)
+GROUP BY ALL
+"""

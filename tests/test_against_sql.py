@@ -114,12 +114,14 @@ JOBS_AND_SQL = {
     history.upsert_establishments: history_sql.CURRENT_ESTABLISHMENTS,
     history.snapshot_changes: history_sql.SNAPSHOT_CHANGES,
     history.company_history: history_sql.COMPANY_VERSIONS,
+    history.regime_transitions: history_sql.REGIME_TRANSITIONS,
     economy.openings_and_closures: economy_sql.OPENINGS_AND_CLOSURES,
     economy.cohort_survival: economy_sql.COHORT_SURVIVAL,
     economy.sector_rollup: economy_sql.SECTOR_ROLLUP,
     economy.top_activities_per_municipality: economy_sql.TOP_LOCAL_ACTIVITIES,
     ownership.corporate_groups: ownership_sql.CORPORATE_GROUPS,
     ownership.ultimate_owners: ownership_sql.ULTIMATE_OWNERS,
+    ownership.related_companies: ownership_sql.RELATED_COMPANIES,
     estimates.frequent_partners: estimates_sql.FREQUENT_PARTNERS,
 }
 

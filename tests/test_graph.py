@@ -7,6 +7,7 @@ import pytest
 
 from cartorio.operators import joins
 from cartorio.operators.graph import connected_components, reachable_ends
+from cartorio.operators.overlaps import count_overlaps
 from cartorio.sources.tables import literal_table
 from tests.support.compare import assert_rows
 
@@ -63,3 +64,18 @@ def test_reachable_ends(links):
             reached = _distances(shape, node)
             expected += [(snapshot, node, end, reached[end]) for end in reached.keys() - sources]
     assert_rows(reachable_ends(links), expected)
+
+
+def test_overlaps_are_exact_for_narrow_and_wide_holders(links):
+    expected = []
+    for snapshot, shape in _shapes().items():
+        held = {holder: {item for other, item in shape if other == holder} for holder, _ in shape}
+        for holder, items in held.items():
+            common = [items & theirs for other, theirs in held.items() if other != holder and items & theirs]
+            expected.append((snapshot, holder, len(items), len(set().union(*common)), len(common)))
+    assert_rows(count_overlaps(links.toDF("snapshot", "holder", "item"), max_narrow_items=2), expected)
+
+
+def test_overlaps_of_hubs_are_counted_without_listing_pairs(spark):
+    holders = spark.range(200_000).selectExpr("'m' AS snapshot", "id AS holder", "explode(array(-1, id % 2)) AS item")
+    assert_rows(count_overlaps(holders).select("related").distinct(), [(199_999,)])

@@ -180,8 +180,55 @@ def test_publishing_skips_bad_files_and_goes_on_after_bad_tables(spark, output,
     assert "Could not publish the table absent" in caplog.text
 
 
-def test_an_unreadable_input_does_not_keep_the_other_tables_from_the_catalog(spark, data_dir, caplog):
-    Path(data_dir, "socio.parquet", "cut.parquet").write_bytes(b"made-up junk")
-    names = {row.table_name for row in ingest.publish_catalog(spark, data_dir, database="partly").collect()}
-    assert len(names) == 8 and "socio" not in names
-    assert "Could not write the table socio" in caplog.text
+@pytest.mark.parametrize("junk_bytes", [1_000, 70_000])
+def test_a_corrupt_file_of_any_size_is_skipped_in_its_own_table_only(spark, output, junk_bytes):
+    tables = {name: store_table(spark.range(3), f"{output}/{name}") for name in ("damaged", "healthy")}
+    Path(output, "damaged/junk.parquet").write_bytes(b"PAR1" + b"x" * junk_bytes + b"PAR1")
+    published = publish(Lake(spark, output), tables, "junk")
+    assert published["damaged"].count() == 3
+    assert spark.read.json(f"{output}/reports/unreadable_files").count() == 1
+    Path(output, "healthy/later.parquet").write_bytes(b"made-up junk")
+    spark.catalog.refreshTable("junk.healthy")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.table("junk.healthy").collect()
+
+
+def test_publishing_again_skips_bad_input_and_never_loses_rows(spark, data_dir, output, monkeypatch):
+    def publish_again():
+        counts = ingest.publish_catalog(spark, data_dir, output, database="again")
+        return counts.count(), spark.table("again.socio").count()
+
+    def fail_for_partners(rows, entity):
+        return rows.selectExpr("raise_error('made-up failure')::int AS x") if entity == "socio" else rows
+
+    add_lines(data_dir, "socio", [{"cnpj_basico": "1"}, {"cnpj_basico": "2"}])
+    assert publish_again() == (9, 2)
+    Path(data_dir, "socio.parquet", "cut 100%.parquet").write_bytes(b"made-up junk")
+    assert publish_again() == (9, 2)
+    assert "cut" in spark.read.json(f"{output}/reports/unreadable_files").first().path
+    monkeypatch.setattr(ingest, "clean", fail_for_partners)
+    assert publish_again() == (8, 2)
+
+
+def test_a_failed_write_leaves_the_month_as_it_was(spark, output):
+    lake, rows = Lake(spark, output), spark.range(9).selectExpr("id", "'2025-01' AS snapshot")
+    lake.write("numbers", rows)
+    with pytest.raises(Exception, match="made-up failure"):
+        lake.write_month("numbers", "2025-01", rows.selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"))
+    assert lake.has("numbers", "2025-01") and lake.read("numbers").count() == 9
+
+
+def test_only_new_and_revised_months_are_merged(spark, data_dir, tmp_path, output):
+    def merge(folder):
+        states = [row.uf for row in history.upsert_establishments(spark, folder, output).collect()]
+        return states, sorted(path.name for path in Path(output).glob("estabelecimento_atual/version=*"))
+
+    number = {"cnpj_basico": "1", "cnpj_ordem": "1", "cnpj_dv": "1"}
+    for month in ("2025-01", "2025-02", "2025-03"):
+        add_lines(data_dir, "estabelecimento", [number | {"uf": "RJ"}], month)
+    assert merge(data_dir) == merge(data_dir) == (["RJ"], ["version=2", "version=3"])
+    add_lines(data_dir, "estabelecimento", [number | {"uf": "SP"}], "2025-04")
+    assert merge(data_dir) == (["SP"], ["version=2", "version=3", "version=4"])
+    revised = write_empty_tables(tmp_path / "revised")
+    add_lines(revised, "estabelecimento", [number | {"uf": "BA"}], "2025-04")
+    assert merge(revised)[0] == ["BA"]
