@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -47,6 +48,26 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each word, with no byte left out, and the offsets of each text's words."""
+    data, bounds = bytes_of(texts)
+    is_cut = _word_starts(data)
+    is_cut[bounds] = True
+    # A text's last byte begins no word, whatever the next text starts with.
+    is_cut[bounds[1:][np.diff(bounds) > 1] - 1] = False
+    cuts = np.flatnonzero(is_cut)
+    return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _distinct_words(portions: Iterable[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct words of all portions, and per portion its words as places among them, with each text's offsets."""
+    cut = list(map(_cut_into_words, portions))
+    distinct = pa.chunked_array([words.dictionary for words, _ in cut]).dictionary_encode().combine_chunks()
+    places, shifts = distinct.indices.to_numpy(), offsets_of([len(words.dictionary) for words, _ in cut])
+    coded = [(places[shift:][words.indices.to_numpy()], edges) for (words, edges), shift in zip(cut, shifts)]
+    return distinct.dictionary, coded
+
+
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
@@ -54,6 +75,8 @@ class BatchEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task per core already; more threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -64,37 +87,29 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """(which texts, their ids, the offsets of each text in those) for one portion after the other."""
+        parts = list(text_portions(texts, _PORTION_BYTES))
         if not self.word_by_word:
-            yield from ((part, *self._encode_each(texts[part])) for part in text_portions(texts, _PORTION_BYTES))
+            yield from ((part, *self._encode_each(texts[part])) for part in parts)
             return
-        data, bounds = bytes_of(texts)
-        is_cut = _word_starts(data)
-        is_cut[bounds] = True
-        # A text's last byte begins no word, whatever the next text starts with.
-        is_cut[bounds[1:][np.diff(bounds) > 1] - 1] = False
-        cuts = np.flatnonzero(is_cut)
-        words, first_words = binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
-        del is_cut, cuts
-        ids, offsets = self._encode_words(words.dictionary)
-        for part in text_portions(texts, _PORTION_BYTES):
-            edges = first_words[part.start : part.stop + 1]
-            codes = words.indices[edges[0] : edges[-1]].to_numpy()
+        words, portions = _distinct_words(texts[part] for part in parts)
+        pa.default_memory_pool().release_unused()
+        ids, offsets = self._encode_words(words)
+        for part, (codes, edges) in zip(parts, portions):
             lengths = offsets[codes + 1] - offsets[codes]
-            yield part, ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[edges - edges[0]]
+            yield part, ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[edges]
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for part in text_portions(texts, _PORTION_BYTES // 8):
-            strings = texts[part].cast(pa.string()).to_pylist()
-            rows = [row.ids for row in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(rows), np.uint32))
-            lengths += map(len, rows)
-        return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
+        strings = texts.cast(pa.string()).to_pylist()
+        rows = [row.ids for row in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(list(map(len, rows)))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words strung together, which is cheaper, and tell their ids apart by the bytes they stand for."""
-        data, offsets = bytes_of(words)
-        can_follow = _word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
-        can_follow[::_WORDS_PER_CALL] = False
-        ids, _ = self._encode_each(binaries(data, offsets[~can_follow]))
-        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for part in text_portions(words, _PORTION_BYTES // 16):
+            data, offsets = bytes_of(words[part])
+            can_follow = _word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
+            can_follow[::_WORDS_PER_CALL] = False
+            ids.append(self._encode_each(binaries(data, offsets[~can_follow]))[0])
+            lengths.append(np.diff(np.searchsorted(offsets_of(self.token_bytes[ids[-1]]), offsets)))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
