@@ -20,6 +20,9 @@ from cartorio.llm.words import hash_strings, split_words
 SUBWORD_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
 
+# Every bag also holds this many zero vectors, or one chance n-gram would decide a text of a word or two.
+_PADDING = 256
+
 # A subword gets a vector if one label has it this many times as often as the other. A few sightings that favour
 # neither are added first, and a text gives only a few, so that neither chance nor one text makes a subword telling.
 _LEAST_RATIO, _NEUTRAL_SIGHTINGS, _SIGHTINGS_PER_TEXT = 3, 8, 3
@@ -62,7 +65,7 @@ class _Bags(NamedTuple):
         """Subwords without a row count towards a text's length, as zero vectors."""
         words = split_words(pc.utf8_lower(texts))
         owners, buckets = _subwords(words.vocabulary)
-        lengths = row_sums(np.bincount(owners)[words.codes], words.offsets)
+        lengths = row_sums(np.bincount(owners)[words.codes], words.offsets) + _PADDING
         rows = row_of_bucket.take(buckets)
         owners, rows = owners[rows >= 0], rows[rows >= 0]
         rows, widths = rows[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words.vocabulary))

@@ -53,6 +53,7 @@ def test_toxicity_carries_over_to_unseen_misspellings(spark):
     scores = scores_of(score_toxicity(docs, train_toxicity(docs, labels)), rows)
     assert [number for number in range(300, 341) if scores[number] >= 0.5] == list(range(300, 321))
     assert scores[-1] == scores[-2] == scores[-3] < 0.5
+    assert scores[-4] < 0.5, "a lone word that shares one trigram with an insult is clean"
 
 
 def test_quality_tells_prose_from_junk(spark):
