@@ -8,26 +8,34 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from cartorio import plans, streaming
 from cartorio.operators.panel import PanelFilter
 from cartorio.session import build_session
+from cartorio.storage import materialize
+
+Job = Callable[..., DataFrame]
 
 # Options whose values are more than JSON.
 _CONVERTERS = {"keep": lambda criteria: PanelFilter(**criteria), "lateness": lambda minutes: timedelta(minutes=minutes)}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in ``plans`` and ``streaming``, by name."""
-    modules = (
+def jobs() -> dict[str, Job]:
+    """The jobs in ``plans`` and ``streaming``."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of ``(spark, data_dir)`` in some modules, by name."""
     return {
         name: function
         for module in modules
@@ -47,9 +55,9 @@ def _option(text: str) -> tuple[str, object]:
     return name, _CONVERTERS[name](value) if name in _CONVERTERS else value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    available = jobs()
+    available = available or jobs()
     purposes = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(available.items()))
     parser = argparse.ArgumentParser(
         prog="cartorio", epilog="jobs:\n" + "\n".join(purposes), formatter_class=argparse.RawDescriptionHelpFormatter
@@ -59,6 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("options", nargs="*", type=_option, help="the job's parameters, as name=text or name=JSON")
     parser.add_argument("--master", help="the Spark master, unless run through spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
+    parser.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
     arguments = parser.parse_args(argv)
 
     job, options = available[arguments.job], dict(arguments.options)
@@ -67,4 +76,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     except TypeError as error:
         parser.error(f"{arguments.job}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    job(build_session(arguments.master), arguments.data_dir, **options).show(arguments.rows, truncate=False)
+    result = job(build_session(arguments.master), arguments.data_dir, **options)
+    (materialize(result, arguments.save) if arguments.save else result).show(arguments.rows, truncate=False)

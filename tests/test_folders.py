@@ -131,3 +131,8 @@ def test_the_command_line_refuses_an_unknown_option(capsys):
     with pytest.raises(SystemExit):
         cli.main(["monthly_load", "anywhere", "moth=2025-01"])
     assert "moth" in capsys.readouterr().err
+
+
+def test_the_command_line_can_save_a_whole_report(spark, small_dir, output):
+    cli.main(["failure_summary", small_dir, "--save", output, "--rows", "1"])
+    assert spark.read.parquet(output).count() > 1
