@@ -33,10 +33,9 @@ LABEL_FOLD, LANGUAGE_FOLD = (0, 5), (2, 4)
 _ROWS_PER_BATCH = 256
 
 
-def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+def training_labels(labels: DataFrame, column: str) -> DataFrame:
     """(doc_id, label) from one column of ``labels``, without the held-out fold."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*LABEL_FOLD))
-    return labels.select("doc_id", F.col(column).alias("label"))
+    return labels.where(~in_fold(*LABEL_FOLD)).select("doc_id", F.col(column).alias("label"))
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -75,14 +74,14 @@ def _decided(scores: DataFrame, threshold: float) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return _decided(score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir, "toxic"))), TOXIC_FROM)
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return _decided(score_toxicity(docs, train_toxicity(docs, training_labels(labels, "toxic"))), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good prose."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return _decided(score_quality(docs, train_quality(docs, training_labels(spark, data_dir, "quality"))), GOOD_FROM)
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return _decided(score_quality(docs, train_quality(docs, training_labels(labels, "quality"))), GOOD_FROM)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
