@@ -35,7 +35,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that score 0.5 or more."""
     docs = _documents(docs)
-    model = train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    model = train_toxicity(docs, training_labels(read_corpus_table(spark, sf_dir, "labels"), "toxic"))
     return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
 
