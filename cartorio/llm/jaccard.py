@@ -93,11 +93,12 @@ def _place(suspects: DataFrame, threshold: float, block_grams: int, save: Save)
     return save(placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
 
 
-def _tiles(postings: DataFrame, placed: DataFrame) -> DataFrame:
+def _tiles(postings: DataFrame, placed: DataFrame, save: Save) -> DataFrame:
     """(doc_id, tile, is_left, is_right): each document goes to the blocks of the cells in its buckets."""
     located = postings.select("bucket", "doc_id").join(broadcast_if_small(placed), "doc_id")
     cells = located.select("bucket", F.col("cell").alias("other"), F.col("blocks").alias("other_blocks")).distinct()
-    meetings = located.join(cells, "bucket").where(~F.col("is_core") | (F.col("cell") != F.col("other")))
+    meetings = look_up(located, save(cells), ["bucket"], ["doc_id"])
+    meetings = meetings.where(~F.col("is_core") | (F.col("cell") != F.col("other")))
     meetings = meetings.select("doc_id", "cell", "block", "other", "other_blocks").distinct()
     meetings = meetings.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     own, other = F.array("cell", "block"), F.array("other", "other_block")
@@ -186,7 +187,7 @@ def jaccard_join(
         in_cores = placed.where("is_core").select(
             "doc_id", (F.col("cell_copies") - F.col("copies")).alias("links"), F.col("cell").alias("leader")
         )
-        tiles = suspects.drop("home").join(broadcast_if_small(save(_tiles(postings, placed))), "doc_id")
+        tiles = suspects.drop("home").join(broadcast_if_small(save(_tiles(postings, placed, save))), "doc_id")
         found = save(_verify(tiles, threshold).unionByName(in_cores))
 
         edges = found.selectExpr("0 AS snapshot", "doc_id AS source", "leader AS target")
