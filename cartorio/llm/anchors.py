@@ -10,7 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cartorio.llm.arrays import GOLDEN_RATIO, offsets_of, ranges, run_offsets
+from cartorio.llm.arrays import GOLDEN_RATIO, offsets_of, ranges, row_sums, run_offsets
+
+# The sightings of a run whose windows are known to repeat, and that need not meet any other.
+SETTLED = 0
 
 
 class Runs(NamedTuple):
@@ -66,3 +69,17 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, reach: int)
     is_anchor = hashes[ranges(starts, substrings)] == np.repeat(anchors[starts], substrings)
     sightings = np.diff(np.searchsorted(np.flatnonzero(is_anchor), offsets_of(substrings))).clip(max=2)
     return Runs(texts, starts - offsets[texts], windows, anchors[starts].view(np.int64), sightings)
+
+
+def fold_equal_runs(runs: Runs, data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
+    """Keep one of the runs that have the very same bytes, and add what all of them cover as ``SETTLED`` runs."""
+    text, firsts = data.tobytes(), {}
+    starts = offsets[runs.text] + runs.first
+    extents = enumerate(zip(starts.tolist(), (starts + runs.windows + length - 1).tolist()))
+    copies = np.array([firsts.setdefault(text[start:end], run) for run, (start, end) in extents])
+    folded = np.flatnonzero(np.bincount(copies)[copies] > 1)
+    joined = run_offsets(folded - np.arange(len(folded)), runs.text[folded])
+    settled = Runs(*(column[folded[joined[:-1]]] for column in runs))._replace(
+        windows=row_sums(runs.windows[folded], joined), sightings=np.full(len(joined) - 1, SETTLED)
+    )
+    return Runs(*(np.append(column[list(firsts.values())], more) for column, more in zip(runs, settled)))

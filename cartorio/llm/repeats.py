@@ -15,11 +15,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartorio.llm.anchors import anchor_runs
-from cartorio.llm.arrays import bytes_of, run_offsets, text_portions
+from cartorio.llm.anchors import SETTLED, Runs, anchor_runs, fold_equal_runs
+from cartorio.llm.arrays import bytes_of, portions, run_offsets, text_portions
 from cartorio.llm.burrows_wheeler import repeated_windows
 from cartorio.llm.corpus import document_texts
 from cartorio.operators.joins import broadcast_if_small, look_up, union_all
@@ -29,6 +30,7 @@ _SPAN = "doc_id bigint, start bigint, end bigint"
 _PLACE = ("doc_id", "start")
 _WINDOWS_PER_SLICE = 1 << 16
 _PORTION_BYTES = 1 << 16
+_RUNS_AT_ONCE = 1 << 16
 
 # About this many neighbouring anchors travel together.
 _ANCHORS_PER_GROUP = 24
@@ -42,28 +44,37 @@ def _slices(texts: DataFrame, length: int) -> DataFrame:
     return data.withColumn("start", starts).select("doc_id", F.col("start").cast("bigint"), piece.alias("data"))
 
 
-def _runs(excerpts: DataFrame, length: int, reach: int) -> DataFrame:
+def _runs(excerpts: DataFrame, length: int, reach: int, fold: bool) -> DataFrame:
+    """The ``anchor_runs`` of the excerpts. Those of frequent anchors are much alike, so it pays to ``fold`` them."""
+
+    def runs_of(texts: pa.Array) -> Runs:
+        found = []
+        for part in text_portions(texts, _PORTION_BYTES):
+            runs = anchor_runs(*bytes_of(texts[part]), length, reach)
+            found.append(runs._replace(text=runs.text + part.start))
+        runs = Runs(*map(np.concatenate, zip(*found)))
+        return fold_equal_runs(runs, *bytes_of(texts), length) if fold else runs
+
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for part in text_portions(batch["data"], _PORTION_BYTES):
-                runs = anchor_runs(*bytes_of(batch["data"][part]), length, reach)
-                found.append(runs._replace(text=runs.text + part.start))
-            texts, *columns = map(np.concatenate, zip(*found))
-            yield pa.record_batch([*batch.select(_PLACE).take(texts).columns, *columns], [*_PLACE, *runs._fields[1:]])
+            for part in portions(pc.binary_length(batch["data"]).to_numpy() - length + reach, _RUNS_AT_ONCE * reach):
+                texts, *columns = runs_of(batch["data"][part])
+                places = batch[part].select(_PLACE).take(texts)
+                yield pa.record_batch([*places.columns, *columns], [*_PLACE, *Runs._fields[1:]])
 
     return excerpts.select(*_PLACE, "data").mapInArrow(
         anchor, "doc_id bigint, start bigint, first bigint, windows bigint, anchor bigint, sightings bigint"
     )
 
 
-def _suspect_excerpts(excerpts: DataFrame, length: int, reach: int, max_sightings: int, save: Save) -> DataFrame:
+def _suspect_excerpts(
+    excerpts: DataFrame, runs: DataFrame, length: int, reach: int, max_sightings: int, save: Save
+) -> DataFrame:
     """The parts of ``excerpts`` whose anchor is seen more than once. Equal anchors get an equal ``group``.
 
     An anchor takes its group from one of the places where it is seen, so the anchors of a copied passage all get the
     same and their runs join up again. One that ``is_frequent`` is a group by itself.
     """
-    runs = save(_runs(excerpts, length, reach))
     neighbourhood = F.floor(F.col("first") / (_ANCHORS_PER_GROUP * (reach + 1) // 2))
     place = F.shiftleft(F.xxhash64(*_PLACE), 16).bitwiseOR(neighbourhood)
     anchors = runs.groupBy("anchor").agg(F.sum("sightings").alias("seen"), F.min(place).alias("place"))
@@ -135,17 +146,21 @@ def repeated_spans(
     if min_length < 1:
         raise ValueError("min_length must be positive")
     widest = min_length - max(min_length // 6, 1) + 1
+    start, is_settled = F.col("start") + F.col("first"), F.col("sightings") == SETTLED
+    end = start + F.col("windows") + min_length - 1
     with saved_steps(docs.sparkSession) as save:
-        waiting, settled, spans = _slices(document_texts(docs), min_length), [], []
+        waiting, sharded, spans = _slices(document_texts(docs), min_length), [], []
         for reach in sorted({widest, math.isqrt(widest), 1}, reverse=True):
-            suspects = save(_suspect_excerpts(waiting, min_length, reach, max_sightings, save))
-            settled.append(suspects.where(~F.col("is_frequent")))
+            runs = save(_runs(waiting, min_length, reach, fold=reach < widest))
+            spans.append(runs.where(is_settled).select("doc_id", start.alias("start"), end.alias("end")))
+            suspects = save(_suspect_excerpts(waiting, runs.where(~is_settled), min_length, reach, max_sightings, save))
+            sharded.append(suspects.where(~F.col("is_frequent")))
             waiting = suspects.where("is_frequent")
             if waiting.isEmpty():
                 break
             waiting, copies = _fold_copies(waiting, save)
             spans.append(copies)
-        spans.append(_search_shards(union_all([*settled, waiting]), min_length, shard_bytes))
+        spans.append(_search_shards(union_all([*sharded, waiting]), min_length, shard_bytes))
         return materialize(_merge(union_all(spans)))
 
 

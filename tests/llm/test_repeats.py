@@ -53,7 +53,7 @@ def test_common_prefixes_equal_those_of_the_sorted_rotations(text, limit):
 @given(st.lists(st.text("ab", min_size=1, max_size=25), min_size=1, max_size=5), st.integers(1, 9))
 def test_windows_never_cross_texts(texts, length):
     data, offsets = bytes_of(pa.array(texts))
-    places = {at: window for text, shift in zip(texts, offsets) for at, window in enumerate(windows(text, length), shift)}
+    places = dict(pair for text, shift in zip(texts, offsets) for pair in enumerate(windows(text, length), shift))
     seen = Counter(places.values())
     assert repeated_windows(data, offsets, length).tolist() == [place for place in places if seen[places[place]] > 1]
 
