@@ -59,7 +59,7 @@ def test_a_template_that_rewrites_history_is_noticed_and_still_masked(spark):
     assert part.text[part.turns[1].start : part.turns[1].end] == "assistant: hello\n"
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_its_rendering(spark):
+def test_the_parts_of_a_long_conversation_add_up_to_its_rendering(spark, nothing_is_small):
     messages = [(("user", "assistant")[turn % 2], f"text {turn}") for turn in range(40)]
     rows = conversations(spark, [(1, 3 * turn, *message) for turn, message in enumerate(messages)][::-1])
     parts = format_conversations(rows, ChatTemplate(trimming), turns_per_part=4).orderBy("part").collect()

@@ -24,7 +24,7 @@ def scan_for(terms, words, slop):
 
 
 @pytest.mark.parametrize("slop", [0, 2])
-def test_the_index_finds_what_a_scan_finds(spark, output, slop):
+def test_the_index_finds_what_a_scan_finds(spark, output, nothing_is_small, slop):
     rng = random.Random(11)
     texts = [rng.choices("aaabbcdé", k=rng.randrange(30)) for _ in range(60)]
     phrases = [(f"q{number}", rng.choices("abcdéz", k=rng.randint(1, 5))) for number in range(80)]

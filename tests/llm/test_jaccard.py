@@ -47,9 +47,8 @@ def test_bands_agree_as_often_as_the_theory_says():
     assert np.mean(hashes[::2] == hashes[1::2]) == pytest.approx(0.8**6, abs=0.015)
 
 
-@pytest.mark.parametrize("block_grams", [1 << 19, 5000])
-def test_classes_and_links_equal_those_of_all_pairs(spark, block_grams):
-    rng = random.Random(3)
+def test_classes_and_links_equal_those_of_all_pairs(spark, is_large):
+    rng, bounds = random.Random(3), {"block_grams": 5000} if is_large else {}
     crowd, long_text, chain, tie = prose(rng, 200), prose(rng, 20_000), [prose(rng, 120)], prose(rng, 49)
     for _ in range(25):
         chain.append(with_word_changed(rng, chain[-1], 2))
@@ -62,7 +61,7 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, block_grams):
     ]
     rng.shuffle(texts)
     rows = with_odd_rows(texts)
-    assert_rows(jaccard_join(documents(spark, rows), block_grams=block_grams), all_pairs_join(by_id(rows)))
+    assert_rows(jaccard_join(documents(spark, rows), **bounds), all_pairs_join(by_id(rows)))
 
 
 def test_no_documents_give_no_rows(spark):

@@ -7,7 +7,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -70,9 +69,8 @@ def test_equal_windows_share_an_anchor_that_is_seen_twice(texts, reach):
     assert all(sightings[anchor] > 1 for (_, anchor), count in Counter(anchored).items() if count > 1)
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_sightings": 3, "shard_bytes": 2000}])
-def test_spans_equal_those_of_counting_every_window(spark, bounds):
-    rng = random.Random(10)
+def test_spans_equal_those_of_counting_every_window(spark, is_large):
+    rng, bounds = random.Random(10), {"max_sightings": 3, "shard_bytes": 2000} if is_large else {}
     passage, article, exact = prose(rng, 30, "bb"), prose(rng, 100, "dd"), string.printable[:40]
     texts = [
         *(f"{prose(rng, rng.randrange(12))} {passage} {prose(rng, rng.randrange(12))}" for _ in range(40)),
