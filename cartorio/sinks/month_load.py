@@ -70,6 +70,8 @@ class MonthLoad:
         writes = [partial(self._write_table, blocks, entity) for entity in entities]
         self.counts, inputs, *tables = run_together(spark, [partial(self._log, blocks), lambda: self.inputs, *writes])
         for entity, rows in zip(entities, tables):
+            if rows is None and entity in inputs and not self.lake.has(entity, self.month):
+                rows = self.lake.write_month(entity, self.month, no_records(spark, entity))
             self.tables[entity] = no_records(spark, entity) if rows is None else rows
             if rows is not None:
                 # After a failure even a second delivery of the same version is worth loading.
