@@ -49,7 +49,7 @@ def store_version(lake: Lake, name: str, rows: DataFrame) -> StoredTable:
 def unreadable_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """The files at or below ``paths`` that have no readable Parquet footer, whatever their size.
 
-    They are some of the files that Spark lists on the driver anyway.
+    The list is never longer than the listing that Spark keeps of any table it reads.
     """
     paths, path = [path for path in paths if storage.exists(spark, path)], F.col("_metadata.file_path").alias("file")
     if not paths:
