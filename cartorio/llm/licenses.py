@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def _normalized(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _bigrams(combine) -> Column:
+def _bigrams(combine: Callable[[Column, Column], Column]) -> Column:
     """The distinct pairs of neighbouring ``words``."""
     words = F.col("words")
     followers = F.slice(words, 2, F.size(words))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartorio.llm.arrays import owners_of, ranges, values_of
@@ -73,7 +73,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     return matrices
 
 
-def _usable(rows: DataFrame, key: str) -> DataFrame:
+def _vectors_by(rows: DataFrame, key: str) -> DataFrame:
     vectors = rows.select(F.col(key).cast("bigint"), F.col("vector").cast("array<bigint>"))
     return one_row_per(vectors, key)
 
@@ -106,10 +106,10 @@ def top_k_search(
             found.append([query_ids[part][asking], vec_ids[rows], scores.clip(_LONG.min, _LONG.max).astype(np.int64)])
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    sides = {"query_id": _usable(queries, "query_id"), "vec_id": _usable(candidates, "vec_id")}
+    sides = {"query_id": _vectors_by(queries, "query_id"), "vec_id": _vectors_by(candidates, "vec_id")}
     blocks = {key: rows.count() // block_rows + 1 for key, rows in sides.items()}
 
-    def dealt(key: str, other: str):
+    def dealt(key: str, other: str) -> GroupedData:
         is_whole = F.forall("vector", lambda x: x.isNotNull())
         all_blocks = F.when(is_whole, F.sequence(F.lit(0).cast("bigint"), F.lit(blocks[other] - 1)))
         rows = sides[key].withColumn(f"{key}_block", F.pmod(F.xxhash64(key), F.lit(blocks[key])))
