@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartorio.functions.labels import label
 from cartorio.llm.arrays import portions
 from cartorio.llm.corpus import text_or_empty
-from cartorio.operators.ranking import first_per_group
 from cartorio.sources.tables import literal_table
 from cartorio.storage import saved_steps
 
@@ -33,7 +33,7 @@ class Sample(NamedTuple):
     def weights(self) -> np.ndarray:
         """How many documents each text stands for."""
         drawn = Counter(self.labels.tolist())
-        return np.array([self.population[label] / drawn[label] for label in self.labels.tolist()])
+        return np.array([self.population[name] / drawn[name] for name in self.labels.tolist()])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int) -> Sample:
@@ -48,22 +48,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, byt
     with saved_steps(docs.sparkSession) as save:
         copies = labelled.groupBy("label", "draw", "size")
         offered = save(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
-        population = dict(offered.groupBy("label").sum("rows").take(MAX_LABELS + 1))
-        if len(population) > MAX_LABELS:
+        fits = F.col("size").between(1, bytes_per_label)
+        counts = offered.groupBy("label").agg(F.sum("rows"), F.count_if(fits)).take(MAX_LABELS + 1)
+        if len(counts) > MAX_LABELS:
             raise ValueError(f"There are more than {MAX_LABELS} different labels")
-        fitting = offered.where(F.col("size").between(1, bytes_per_label))
-        drawn = first_per_group(fitting, ["label"], ["draw"], rows_per_label).collect()
+        # Hashes are uniform, so a draw tells about which place it has in its label, and no label need be sorted.
+        on_offer = label(F.col("label"), {name: fitting for name, _, fitting in counts}).cast("bigint")
+        place, ample = (F.col("draw") / 2.0**64 + 0.5) * on_offer, 2 * rows_per_label + 64
+        drawn = offered.where(fits & (place < ample)).orderBy(place).take(2 * ample * len(counts))
 
-    chosen, used = [], Counter()
+    chosen, rows, used = [], Counter(), Counter()
     for row in sorted(drawn, key=lambda row: row.draw):
-        if used[row.label] + row.size <= bytes_per_label:
+        rows[row.label] += 1
+        if rows[row.label] <= rows_per_label and used[row.label] + row.size <= bytes_per_label:
             used[row.label] += row.size
             chosen.append((row.doc_id, row.draw, row.label))
     wanted = literal_table(docs.sparkSession, chosen, offered.select("doc_id", "draw", "label").schema)
     fetched = texts.join(F.broadcast(wanted), ["doc_id", "draw"])
     table = fetched.select("draw", "label", F.make_valid_utf8("text").alias("text")).distinct().toArrow()
     table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
-    return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), population)
+    return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), {name: total for name, total, _ in counts})
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:
