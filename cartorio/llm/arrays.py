@@ -97,3 +97,9 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def values_of(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and lengths of Arrow lists of numbers."""
     return pc.list_flatten(rows).to_numpy(), pc.list_value_length(rows).to_numpy().astype(np.int64)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each allocator hoards its own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartorio.llm.arrays import binaries, bytes_of, offsets_of, owners_of, ranges, text_portions
+from cartorio.llm.arrays import binaries, bytes_of, offsets_of, owners_of, ranges, release_memory, text_portions
 from cartorio.llm.corpus import document_texts
 from cartorio.llm.tokenizing import BatchEncoder, id_type
 
@@ -82,10 +82,13 @@ def pack_documents(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in (batch[part] for batch in batches for part in text_portions(batch["text"], _ENCODED_BYTES)):
+            release_memory()
             encoder = encoder or BatchEncoder(definition.value)
             for part, ids, offsets in encoder.encode(batch["text"]):
                 ended = np.insert(ids.astype(shuffled_type), offsets[1:], end_id)
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, sequence_length)
+        del encoder
+        release_memory()
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])

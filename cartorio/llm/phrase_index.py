@@ -24,6 +24,7 @@ from cartorio.llm.arrays import (
     owners_of,
     portions,
     ranges,
+    release_memory,
     run_offsets,
     tally,
     text_portions,
@@ -144,6 +145,7 @@ class PhraseIndex:
             parts = (batch[part] for batch in batches for part in text_portions(batch["text"], segment_bytes))
             for segment, part in enumerate(parts, TaskContext.get().partitionId() << 32):
                 yield _segment_rows(segment, part)
+                release_memory()
 
         replacing_writer(document_texts(docs).mapInArrow(index, _INDEX), folder).save(format="parquet")
         return cls(docs.sparkSession, folder)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cartorio.llm.arrays import binaries, bytes_of, offsets_of, ranges, text_portions
+from cartorio.llm.arrays import binaries, bytes_of, offsets_of, ranges, release_memory, text_portions
 
 _PORTION_BYTES = 1 << 20
 _WORDS_PER_CALL = 64
@@ -92,7 +92,7 @@ class BatchEncoder:
             yield from ((part, *self._encode_each(texts[part])) for part in parts)
             return
         words, portions = _distinct_words(texts[part] for part in parts)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         ids, offsets = self._encode_words(words)
         for part, (codes, edges) in zip(parts, portions):
             lengths = offsets[codes + 1] - offsets[codes]

@@ -75,7 +75,7 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
 
 
-def model_portions(texts: pa.Array, limit: int = 2 << 20) -> list[pa.Array]:
+def model_portions(texts: pa.Array, limit: int = 1 << 20) -> list[pa.Array]:
     """The texts in parts small enough for a model to take at once; at least one part."""
     return [texts[part] for part in portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)] or [texts]
 

@@ -37,7 +37,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
     """The longest runs of ``word_bytes`` in texts without nulls."""
     data, bounds = bytes_of(texts)
-    inside = word_bytes.take(data)
+    inside = np.frombuffer(data.tobytes().translate(word_bytes.tobytes()), bool)
     continues = np.concatenate([[False], inside])
     continues[bounds] = False
     begins = inside & ~continues[:-1]
