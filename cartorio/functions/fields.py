@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartorio import codes
 from cartorio.functions.numbers import integer, long_integer, null_outside
 from cartorio.functions.text import SPACE, digits, punctuate, tidy, zero_pad
-from cartorio.tuning import seldom
 
 
 def is_valid_state(text: Column, allow_abroad: bool = True) -> Column:
@@ -25,7 +24,7 @@ def state(text: Column, allow_abroad: bool = True) -> Column:
     """The tidy state if it is valid, else null."""
     letters = tidy(text)
     tidied = F.when(is_valid_state(letters, allow_abroad), letters)
-    return F.when(is_valid_state(text, allow_abroad), text).otherwise(seldom(tidied))
+    return F.when(is_valid_state(text, allow_abroad), text).otherwise(tidied)
 
 
 def postcode(text: Column) -> Column:
@@ -43,7 +42,7 @@ def option(text: Column) -> Column:
     """``S`` or ``N`` for the known spellings of yes and no, else null."""
     word = tidy(text)
     spelled_out = F.when(word.isin(*codes.YES_WORDS), "S").when(word.isin(*codes.NO_WORDS), "N")
-    return F.when(text.isin("S", "N"), text).otherwise(seldom(spelled_out))
+    return F.when(text.isin("S", "N"), text).otherwise(spelled_out)
 
 
 def company_size(text: Column) -> Column:

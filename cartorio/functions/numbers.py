@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartorio.functions.text import SPACE, WHITE_SPACE
-from cartorio.tuning import seldom
 
 MEGABYTE = 1024 * 1024
 
@@ -16,7 +15,7 @@ def matching_integer(text: Column, pattern: str, data_type: str) -> Column:
     unwrapped = F.btrim(text, F.lit('"' + WHITE_SPACE))
     is_bare = text.rlike(rf"^{pattern}\z")
     is_wrapped = text.rlike(rf'^"*+{SPACE}*+{pattern}{SPACE}*+"*+\z')
-    return F.when(is_bare, text).otherwise(seldom(F.when(is_wrapped, unwrapped))).try_cast(data_type)
+    return F.when(is_bare, text).when(is_wrapped, unwrapped).try_cast(data_type)
 
 
 def integer(text: Column) -> Column:
@@ -38,7 +37,7 @@ def decimal_text(text: Column, thousands: str = "") -> Column:
     is_bare = text.rlike(rf"^[0-9]++[{marks}]?+[0-9]*+\z")
     reduced = F.regexp_replace(text, f"[^0-9{marks}]+", "")
     readable = F.regexp_substr(reduced, F.lit(r"^(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)\z"))
-    return F.replace(F.when(is_bare, text).otherwise(seldom(readable)), F.lit(","), F.lit("."))
+    return F.replace(F.when(is_bare, text).otherwise(readable), F.lit(","), F.lit("."))
 
 
 def amount(text: Column, thousands: str = "", data_type: str = "double") -> Column:

@@ -35,6 +35,8 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The JVM never optimises a larger method, so such a stage is better compiled operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes building a plan much slower.
