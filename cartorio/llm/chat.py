@@ -26,8 +26,8 @@ Message = tuple[str, str]
 Render = Callable[[Sequence[Message]], str]
 
 _FORMATTED = (
-    "conv_id bigint, part bigint, text string, rewrites_history boolean, turns array<struct<role: string, "
-    "start: bigint, end: bigint, text_start: bigint, text_end: bigint, in_loss: boolean>>"
+    "conv_id bigint, part bigint, parts bigint, text string, rewrites_history boolean, turns array<struct<"
+    "role: string, start: bigint, end: bigint, text_start: bigint, text_end: bigint, in_loss: boolean>>"
 )
 _ORDER = ("is_unnumbered", "turn", "role", "text")
 _CONTEXT_TURNS = 2
@@ -111,7 +111,7 @@ def locate_turns(render: Render, messages: Sequence[Message]) -> tuple[str, list
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """(conv_id, part, messages). A later part begins with the turns just before it, marked as not its own."""
+    """(conv_id, part, parts, messages). A later part begins with the turns just before it, marked as not its own."""
     long_ones = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
     marked = look_up(turns, materialize(long_ones), ["conv_id"], ["turn", "text"], "left")
     whole = marked.where(F.col("count").isNull()).withColumns({"part": F.lit(0), "is_own": F.lit(True)})
@@ -122,7 +122,8 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     split = numbered.withColumn("part", F.explode(F.sequence(own, served))).withColumn("is_own", F.col("part") == own)
 
     messages = F.sort_array(F.collect_list(F.struct("is_own", *_ORDER))).alias("messages")
-    return whole.unionByName(split.drop("place")).groupBy("conv_id", "part").agg(messages)
+    parts = F.coalesce(F.ceil(F.col("count") / turns_per_part), F.lit(1)).alias("parts")
+    return whole.unionByName(split.drop("place")).groupBy("conv_id", "part", parts).agg(messages)
 
 
 def format_conversations(
@@ -131,7 +132,7 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 64,
 ) -> DataFrame:
-    """Escape and render the rows (conv_id, turn, role, text) as (conv_id, part, text, rewrites_history, turns).
+    """Escape and render rows (conv_id, turn, role, text) as (conv_id, part, parts, text, rewrites_history, turns).
 
     ``turns`` holds each turn's role, its ``Span`` in the part's text, and whether its text is ``in_loss``. A long
     conversation comes in parts of ``turns_per_part`` turns, so that none needs a task of its own size. A later part is
@@ -143,13 +144,13 @@ def format_conversations(
     """
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
-    def format_part(conv_id: int, part: int, messages: list[dict]) -> dict:
+    def format_part(conv_id: int, part: int, parts: int, messages: list[dict]) -> dict:
         escaped = [(template.escape(message["role"]), template.escape(message["text"])) for message in messages]
         text, spans, rewrites_history = locate_turns(template.render, escaped)
         own = [(message["role"], span) for message, span in zip(messages, spans) if message["is_own"]]
         cut = own[0][1].start
         turns = [(role, *(place - cut for place in span), role in loss_roles) for role, span in own]
-        return dict(zip(schema.names, (conv_id, part, text[cut:], rewrites_history, turns)))
+        return dict(zip(schema.names, (conv_id, part, parts, text[cut:], rewrites_history, turns)))
 
     def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,10 +6,13 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartorio.llm.chat import TAGGED, read_tagged
 from cartorio.llm.corpus import document_texts, in_fold, read_corpus_table
@@ -30,6 +33,7 @@ TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 # The (fold, folds) that no model learns from.
 LABEL_FOLD, LANGUAGE_FOLD = (0, 5), (2, 4)
 
+_DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _ROWS_PER_BATCH = 256
 
 
@@ -91,7 +95,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _read_back(conv_id: int, parts: Iterable[dict]) -> dict:
+def _read_back(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
     turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
     for part in parts:
         formatted_chars += len(part["text"])
@@ -103,33 +107,33 @@ def _read_back(conv_id: int, parts: Iterable[dict]) -> dict:
                 text = TAGGED.unescape(part["text"][turn["text_start"] : turn["text_end"]])
                 loss.update(text.encode())
                 loss_chars += len(text)
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
 def transcript_digests(formatted: DataFrame) -> DataFrame:
     """Read conversations that were formatted with ``TAGGED`` back, and digest their turns and their loss text.
 
-    A digest must see its bytes in order, so a conversation's parts stream past it and are never held together.
+    A conversation in one part is digested where it lies. A digest must see its bytes in order, so the parts of a
+    longer one are brought together and stream past it.
     """
+    columns = StructType([*formatted.schema]).add("digest", StructType.fromDDL(_DIGEST))
+    schema, names = to_arrow_schema(columns), columns["digest"].dataType.names
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digested(rows: Iterator[dict], are_together: bool) -> Iterator[dict]:
+        for (conv_id, count), parts in groupby(rows, itemgetter("conv_id", "parts")):
+            if count == 1 or (count and are_together):
+                yield {"conv_id": conv_id, "digest": dict(zip(names, _read_back(parts)))}
+            else:
+                yield from parts
+
+    def digest(batches: Iterator[pa.RecordBatch], are_together: bool) -> Iterator[pa.RecordBatch]:
         slices = (rows for batch in batches for rows in pa.table(batch).to_batches(_ROWS_PER_BATCH))
-        conversations = groupby((part for rows in slices for part in rows.to_pylist()), lambda part: part["conv_id"])
-        for rows in batched((_read_back(*conversation) for conversation in conversations), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows))
-
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
-        digest,
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-        "formatted_chars bigint",
-    )
+        results = digested((row for rows in slices for row in rows.to_pylist()), are_together)
+        return (pa.RecordBatch.from_pylist(list(rows), schema) for rows in batched(results, _ROWS_PER_BATCH))
+
+    in_place = formatted.mapInArrow(lambda batches: digest(batches, False), columns)
+    together = in_place.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return together.mapInArrow(lambda batches: digest(batches, True), columns).select("conv_id", "digest.*")
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
