@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections import Counter
 from typing import NamedTuple, Protocol
 
@@ -89,9 +91,13 @@ class TextModel(Protocol):
 
 def prediction(model: TextModel, text: Column, result_type: str) -> Column:
     """The model's result for each whole text; null counts as empty. The model is broadcast, nothing is shuffled."""
-    kind, fields = type(model), SparkSession.active().sparkContext.broadcast(tuple(model))
+    # A model is mostly sparse tables, and every executor keeps a broadcast on its disk as it is.
+    fields = SparkSession.active().sparkContext.broadcast(zlib.compress(pickle.dumps(tuple(model)), level=1))
+    kind, unpacked = type(model), None
 
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kind(*fields.value).predict(part) for part in model_portions(texts)])
+        nonlocal unpacked
+        unpacked = unpacked or kind(*pickle.loads(zlib.decompress(fields.value)))
+        return pa.concat_arrays([unpacked.predict(part) for part in model_portions(texts)])
 
     return F.arrow_udf(predict, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
