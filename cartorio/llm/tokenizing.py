@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cartorio.llm.arrays import binaries, bytes_of, offsets_of, ranges, release_memory, text_portions
+from cartorio.llm.arrays import binaries, bytes_of, offsets_of, ranges, release_memory, row_sums, text_portions
 
 _PORTION_BYTES = 1 << 20
 _WORDS_PER_CALL = 64
@@ -19,6 +22,14 @@ _WORDS_PER_CALL = 64
 # The bytes that never begin a white-space character in UTF-8.
 _BEGINS_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
+# The splitting pattern cuts only next to white space and between letters, digits and signs. That can be told from the
+# bytes of a word, unless it has an apostrophe or anything beyond ASCII but these Latin, Cyrillic and Han letters.
+_NEEDS_PATTERN = r"'|[^\x00-\x7F\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}\x{4E00}-\x{9FA5}]"
+_UNCUT_RUNS = ([*string.ascii_letters.encode(), *range(128, 256)], string.digits.encode(), string.punctuation.encode())
+
+# A byte-level vocabulary writes these bytes as themselves, and the others in order as the code points from 256 on.
+_PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 
 def id_type(definition: str) -> np.dtype:
     """The narrowest unsigned integer that holds every id of a tokenizer."""
@@ -32,6 +43,8 @@ def _encodes_word_by_word(settings: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and model.get("type") == "BPE"
+        and not model.get("ignore_merges")
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
@@ -40,6 +53,29 @@ def _encodes_word_by_word(settings: dict) -> bool:
     )
 
 
+def _bridging_pairs(model: dict) -> np.ndarray:
+    """A table of the byte pairs that the splitting pattern may part, although some token holds them side by side."""
+    is_printed = np.isin(np.arange(256), _PRINTED_BYTES)
+    symbols = np.where(is_printed, np.arange(256), 255 + np.cumsum(~is_printed))
+    foreign = symbols.max() + 1
+    spelled = np.minimum(np.frombuffer(" ".join(model["vocab"]).encode("utf-32-le"), "<u4"), foreign)
+    in_token = np.zeros((foreign + 1, foreign + 1), bool)
+    in_token[spelled[:-1], spelled[1:]] = True
+    bridging = in_token[np.ix_(symbols, symbols)]
+    for run in _UNCUT_RUNS:
+        bridging[np.ix_([ord(" "), *run], [*run])] = False
+    return bridging
+
+
+def _needs_splitting(words: pa.Array, bridging: np.ndarray) -> np.ndarray:
+    """Whether the splitting pattern can change a word's ids, alone or before another word."""
+    data, offsets = bytes_of(words)
+    following = np.roll(data, -1)
+    following[offsets[1:] - 1] = ord(" ")
+    is_unclear = pc.match_substring_regex(words.cast(pa.string()), _NEEDS_PATTERN).to_numpy(zero_copy_only=False)
+    return is_unclear | row_sums(bridging[data, following], offsets)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks each space before a visible character. There is one place more than there are bytes."""
     marks = np.zeros(len(data) + 1, bool)
@@ -62,7 +98,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def _distinct_words(portions: Iterable[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
     """The distinct words of all portions, and per portion its words as places among them, with each text's offsets."""
     cut = list(map(_cut_into_words, portions))
-    distinct = pa.chunked_array([words.dictionary for words, _ in cut]).dictionary_encode().combine_chunks()
+    distinct = pa.concat_arrays([words.dictionary for words, _ in cut]).dictionary_encode()
     places, shifts = distinct.indices.to_numpy(), offsets_of([len(words.dictionary) for words, _ in cut])
     coded = [(places[shift:][words.indices.to_numpy()], edges) for (words, edges), shift in zip(cut, shifts)]
     return distinct.dictionary, coded
@@ -71,7 +107,8 @@ def _distinct_words(portions: Iterable[pa.Array]) -> tuple[pa.Array, list[tuple[
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level tokenizer treats every word by itself, so each distinct word of a batch is encoded only once.
+    A byte-level tokenizer treats every word by itself, so each distinct word of a batch is encoded only once. Its
+    splitting pattern, which costs more than the merges, is left out wherever no token could span one of its cuts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -80,7 +117,9 @@ class BatchEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.word_by_word = _encodes_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self.bridging = _bridging_pairs(settings["model"]) if _encodes_word_by_word(settings) else None
+        del settings
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -88,28 +127,39 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """(which texts, their ids, the offsets of each text in those) for one portion after the other."""
         parts = list(text_portions(texts, _PORTION_BYTES))
-        if not self.word_by_word:
+        if self.bridging is None:
             yield from ((part, *self._encode_each(texts[part])) for part in parts)
             return
         words, portions = _distinct_words(texts[part] for part in parts)
         release_memory()
-        ids, offsets = self._encode_words(words)
+        ids, starts, counts = self._encode_words(words)
         for part, (codes, edges) in zip(parts, portions):
-            lengths = offsets[codes + 1] - offsets[codes]
-            yield part, ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[edges]
+            lengths = counts.take(codes)
+            yield part, ids.take(ranges(starts.take(codes), lengths)), offsets_of(lengths)[edges]
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.string()).to_pylist()
         rows = [row.ids for row in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(list(map(len, rows)))
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words strung together, which is cheaper, and tell their ids apart by the bytes they stand for."""
-        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, where those of each word start, and how many it has."""
+        ids, (starts, counts), total = [np.empty(0, np.uint32)], np.zeros((2, len(words)), np.int32), 0
         for part in text_portions(words, _PORTION_BYTES // 16):
-            data, offsets = bytes_of(words[part])
-            can_follow = _word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
-            can_follow[::_WORDS_PER_CALL] = False
-            ids.append(self._encode_each(binaries(data, offsets[~can_follow]))[0])
-            lengths.append(np.diff(np.searchsorted(offsets_of(self.token_bytes[ids[-1]]), offsets)))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+            needs_splitting = _needs_splitting(words[part], self.bridging)
+            for split in np.unique(needs_splitting).tolist():
+                chosen = part.start + np.flatnonzero(needs_splitting == split)
+                found, offsets = self._encode_together(words.take(chosen), split)
+                starts[chosen], counts[chosen] = total + offsets[:-1], np.diff(offsets)
+                ids.append(found)
+                total += len(found)
+        return np.concatenate(ids), starts, counts
+
+    def _encode_together(self, words: pa.Array, split: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words strung together, which is cheaper, and tell their ids apart by the bytes they stand for."""
+        data, offsets = bytes_of(words)
+        can_follow = _word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        can_follow[::_WORDS_PER_CALL] = False
+        self.tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=split)
+        ids = self._encode_each(binaries(data, offsets[~can_follow]))[0]
+        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -18,7 +19,7 @@ from cartorio.llm.tokenizing import BatchEncoder
 from tests.llm.samples import by_id, documents, prose, with_odd_rows
 
 SPACES = (" ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85", "\x1c")
-AWKWARD = (*SPACES, "a", "é", "'s", "'", "1", "!", "日", "😀", "<|endoftext|>")
+AWKWARD = (*SPACES, "a", "é", "'s", "'", "1", "!", "日", "😀", "<|endoftext|>", "æ", "×", "…", ".", "я", "t", "\x7f")
 
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
@@ -43,6 +44,18 @@ def test_a_batch_gets_the_ids_of_its_single_texts(name, texts):
     assert found == [ids_of(text, name) for text in texts]
 
 
+def test_tokens_that_span_a_cut_of_the_pattern_are_not_used():
+    definition = json.loads(Path(tokenizer_path()).read_text())
+    definition["added_tokens"], model = [], definition["model"]
+    # Merges made up for the test; Ġ is a space and Ċ a line feed.
+    for pair in (["a", "."], ["1", "a"], ["b", "Ġ"], [".", "Ċ"], ["Ċ", "c"]):
+        model["vocab"]["".join(pair)] = len(model["vocab"])
+        model["merges"].insert(0, pair)
+    text, definition = "so a. 1a b c d.\ne x\nc, plain words!", json.dumps(definition)
+    ((_, ids, _),) = BatchEncoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 @settings(database=None)
 @given(st.lists(st.integers(1, 10), max_size=40))
 def test_the_tournament_tree_picks_the_bins_of_a_linear_scan(lengths):
