@@ -12,6 +12,7 @@ from cartorio.llm.license_templates import STANDARD_TEMPLATES
 from cartorio.operators.joins import broadcast_if_small
 from cartorio.sources.tables import literal_table
 from cartorio.storage import materialize
+from cartorio.tuning import filter_in_place
 
 # Where paragraphs, lines and sentences end.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?] ")
@@ -19,6 +20,9 @@ _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?] ")
 # Keeps rounding from tightening a size bound.
 _SLACK = 1e-9
 
+# At most this many probes are written into the plan, to screen whole texts with.
+MAX_SCREEN_PROBES = 20_000
+
 
 def _with_words(passages: DataFrame) -> DataFrame:
     return passages.withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), 0))
@@ -28,11 +32,14 @@ def _normalized(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _bigrams(combine: Callable[[Column, Column], Column]) -> Column:
-    """The distinct pairs of neighbouring ``words``."""
+def _neighbours(combine: Callable[[Column, Column], Column]) -> Column:
+    """The pairs of neighbouring ``words``."""
     words = F.col("words")
-    followers = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(followers, lambda follower, place: combine(words[place], follower)))
+    return F.transform(F.slice(words, 2, F.size(words)), lambda follower, place: combine(words[place], follower))
+
+
+def _bigrams(combine: Callable[[Column, Column], Column]) -> Column:
+    return F.array_distinct(_neighbours(combine))
 
 
 def _template_index(templates: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -55,10 +62,22 @@ def _template_index(templates: DataFrame, threshold: float) -> tuple[DataFrame,
     return known, known.select("template", least.alias("least"), most.alias("most"), probes.alias("bigram"))
 
 
+def _screened(texts: DataFrame, probes: DataFrame) -> DataFrame:
+    """The texts that are worth cutting into passages; all of them if the probes are too many to list.
+
+    Every bigram of a passage is one of its whole text too, so a text without any probe has no match.
+    """
+    listed = [row.bigram for row in probes.select("bigram").distinct().take(MAX_SCREEN_PROBES + 1)]
+    if len(listed) > MAX_SCREEN_PROBES:
+        return texts
+    are_probes = _neighbours(lambda one, other: F.xxhash64(one, other).isin(listed))
+    return filter_in_place(_with_words(texts), F.array_contains(are_probes, True)).drop("words")
+
+
 def license_matches(texts: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """(doc_id, license, dice) of the closest template, for each distinct passage that reaches ``threshold``."""
     known, probes = _template_index(templates, threshold)
-    whole = texts.select("doc_id", _normalized(F.col("text")).alias("text"))
+    whole = _screened(texts.select("doc_id", _normalized(F.col("text")).alias("text")), probes)
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS)))
     passages = _with_words(whole.select("doc_id", F.explode(cuts).alias("text")))
     passages = passages.select("doc_id", _bigrams(F.xxhash64).alias("found"))

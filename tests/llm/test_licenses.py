@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from cartorio.llm import licenses
 from cartorio.llm.license_templates import STANDARD_TEMPLATES
 from cartorio.llm.licenses import scan_licenses
 from cartorio.sources.tables import literal_table
@@ -23,7 +26,9 @@ def scan_every_template(text, templates):
     return (matches[0][1], -matches[0][0], sorted({name for _, name in matches})) if matches else (None, None, [])
 
 
-def test_pruning_loses_no_match(spark):
+@pytest.mark.parametrize("screen_probes", [licenses.MAX_SCREEN_PROBES, 0], ids=["screened", "unscreened"])
+def test_pruning_loses_no_match(spark, monkeypatch, screen_probes):
+    monkeypatch.setattr(licenses, "MAX_SCREEN_PROBES", screen_probes)
     rng, texts = random.Random(4), []
     for _, template in STANDARD_TEMPLATES:
         flat = " ".join(template.split())
