@@ -42,8 +42,12 @@ def _bigrams(combine: Callable[[Column, Column], Column]) -> Column:
     return F.array_distinct(_neighbours(combine))
 
 
+def _dice() -> Column:
+    return 2 * F.size(F.array_intersect("found", "wanted")) / (F.size("found") + F.size("wanted"))
+
+
 def _template_index(templates: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Each template's bigram hashes, and its *probes* with the sizes of the passages that can reach it.
+    """Each template's length in words and bigram hashes, and its *probes* with the passage sizes that can reach it.
 
     A passage of p bigrams reaches a Dice coefficient t against q bigrams only if p, like the bigrams they share, is
     at least q t / (2 - t), and p is at most q (2 - t) / t. It therefore misses at most q minus that least size of
@@ -53,13 +57,16 @@ def _template_index(templates: DataFrame, threshold: float) -> tuple[DataFrame,
     sized = _bigrams(lambda one, other: F.struct(-F.length(F.concat(one, other)), F.xxhash64(one, other).alias("hash")))
     known = materialize(
         _with_words(distinct.distinct()).select(
-            F.xxhash64("license", "text").alias("template"), "license", F.sort_array(sized)["hash"].alias("wanted")
+            F.xxhash64("license", "text").alias("template"),
+            "license",
+            F.size("words").alias("length"),
+            F.sort_array(sized)["hash"].alias("wanted"),
         )
     )
     size, ratio = F.size("wanted"), threshold / (2 - threshold)
     least, most = F.ceil(size * ratio - _SLACK).cast("int"), F.floor(size / ratio + _SLACK)
     probes = F.explode(F.slice("wanted", 1, size - least + 1))
-    return known, known.select("template", least.alias("least"), most.alias("most"), probes.alias("bigram"))
+    return known, known.select("template", "length", least.alias("least"), most.alias("most"), probes.alias("bigram"))
 
 
 def _screened(texts: DataFrame, probes: DataFrame) -> DataFrame:
@@ -74,10 +81,8 @@ def _screened(texts: DataFrame, probes: DataFrame) -> DataFrame:
     return filter_in_place(_with_words(texts), F.array_contains(are_probes, True)).drop("words")
 
 
-def license_matches(texts: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+def _passage_matches(whole: DataFrame, known: DataFrame, probes: DataFrame, threshold: float) -> DataFrame:
     """(doc_id, license, dice) of the closest template, for each distinct passage that reaches ``threshold``."""
-    known, probes = _template_index(templates, threshold)
-    whole = _screened(texts.select("doc_id", _normalized(F.col("text")).alias("text")), probes)
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS)))
     passages = _with_words(whole.select("doc_id", F.explode(cuts).alias("text")))
     passages = passages.select("doc_id", _bigrams(F.xxhash64).alias("found"))
@@ -85,13 +90,65 @@ def license_matches(texts: DataFrame, templates: DataFrame, threshold: float) ->
     probed = passages.withColumn("bigram", F.explode_outer("found")).join(broadcast_if_small(probes), "bigram")
     candidates = probed.where(F.size("found").between(F.col("least"), F.col("most")))
     candidates = candidates.select("doc_id", "found", "template").distinct().join(broadcast_if_small(known), "template")
-    dice = 2 * F.size(F.array_intersect("found", "wanted")) / (F.size("found") + F.size("wanted"))
-    scored = candidates.select("doc_id", F.xxhash64("found").alias("passage"), "license", dice.alias("dice"))
+    scored = candidates.select("doc_id", F.xxhash64("found").alias("passage"), "license", _dice().alias("dice"))
     closest = F.row_number().over(Window.partitionBy("doc_id", "passage").orderBy(F.desc("dice"), "license"))
     ranked = scored.where(F.col("dice") >= threshold).withColumn("rank", closest)
     return ranked.where(F.col("rank") == 1).select("doc_id", "license", "dice")
 
 
+def _window_matches(whole: DataFrame, known: DataFrame, probes: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, start, end, license, dice) of each run of as many words as a template has that reaches ``threshold``.
+
+    A text of fewer words is one window. A matching window holds a probe, and is scored with the first one in it.
+    """
+    texts = _with_words(whole).select("doc_id", _neighbours(F.xxhash64).alias("pairs"))
+    placed = texts.select("doc_id", (F.size("pairs") + 1).alias("n_words"), "pairs")
+    placed = placed.select("doc_id", "n_words", F.posexplode_outer("pairs").alias("place", "bigram"))
+    hits = placed.join(broadcast_if_small(probes), "bigram")
+
+    place, length, first = F.col("place"), F.col("length"), F.col("first")
+    previous = F.lag("place", default=-1).over(Window.partitionBy("doc_id", "template").orderBy("place"))
+    last = F.least(place, F.greatest(F.col("n_words") - length, F.lit(0)))
+    starts = hits.withColumn("first", F.greatest(previous + 1, place - length + 2)).withColumn("shifts", last - first)
+    stretches = texts.join(starts.where(F.col("shifts") >= 0), "doc_id")
+    stretches = stretches.withColumn("pairs", F.slice("pairs", first + 1, F.col("shifts") + length - 1))
+    stretches = stretches.join(broadcast_if_small(known.drop("length")), "template")
+
+    may_match = F.size(F.array_intersect("pairs", "wanted")) >= F.col("least")
+    windows = stretches.withColumn("shift", F.explode(F.when(may_match, F.sequence(F.lit(0), "shifts"))))
+    windows = windows.withColumn("found", F.array_distinct(F.slice("pairs", F.col("shift") + 1, length - 1)))
+    start = first + F.col("shift")
+    end = F.least(start + length, "n_words")
+    scored = windows.select("doc_id", start.alias("start"), end.alias("end"), "license", _dice().alias("dice"))
+    return filter_in_place(scored, F.col("dice") >= threshold)
+
+
+def _closest_windows(matches: DataFrame, longest: int) -> DataFrame:
+    """(doc_id, license, dice) of the windows of which no closer match covers more than half.
+
+    Related licences differ in a few words, so the text of one would otherwise count for all of them.
+    """
+    start, end = F.col("start"), F.col("end")
+    ranked = matches.withColumn("rank", F.struct(-F.col("dice"), start - end, "license"))
+    nearby = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-longest, longest)
+
+    def displaces(rival: Column) -> Column:
+        shared = F.least(end, rival["end"]) - F.greatest(start, rival["start"])
+        return (rival["rank"] < F.col("rank")) & (2 * shared > end - start)
+
+    contested = ranked.withColumn("rivals", F.collect_list(F.struct("start", "end", "rank")).over(nearby))
+    return contested.where(~F.exists("rivals", displaces)).select("doc_id", "license", "dice")
+
+
+def license_matches(texts: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, license, dice) of the closest template, for the passages and word windows that reach ``threshold``."""
+    known, probes = _template_index(templates, threshold)
+    whole = materialize(_screened(texts.select("doc_id", _normalized(F.col("text")).alias("text")), probes))
+    longest = known.agg(F.max("length")).first()[0] or 0
+    windows = _closest_windows(_window_matches(whole, known, probes, threshold), longest)
+    return _passage_matches(whole, known, probes, threshold).unionByName(windows)
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, threshold: float = 0.8) -> DataFrame:
     """Compare each whole text, and each of its paragraphs, lines and sentences, with the licence ``templates``.
 
@@ -99,6 +156,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, threshold
     has the columns (license, text) and defaults to ``STANDARD_TEMPLATES``. Returns for every document (doc_id,
     license, dice, licenses): its closest match and the sorted names of all licences found in it.
 
+    Each template is also compared with every run of as many words as it has, so a licence is found across paragraphs
+    and inside a sentence. Such a window gives way to a closer one, or an equally close and longer one, that covers
+    more than half of it.
+
     Documents are those of ``document_texts``. One without a match, such as an empty one, has nulls and an empty
     list. Ties go to the name that sorts first. Templates without a name or a bigram match nothing, repeated ones
     count once, and an empty table gives no rows.

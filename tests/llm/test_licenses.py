@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -11,18 +12,36 @@ from tests.llm.samples import by_id, documents, prose, with_odd_rows, with_word_
 from tests.support.compare import assert_rows
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+    return set(pairwise(words_of(text)))
+
+
+def scan_every_window(text, templates):
+    words, present, matches = words_of(text), bigrams(text), []
+    for name, wanted, length in templates:
+        for start in range(max(len(words) - length, 0) + 1) if wanted & present else ():
+            end = min(start + length, len(words))
+            found = set(pairwise(words[start:end]))
+            if (dice := 2 * len(found & wanted) / (len(found) + len(wanted))) >= 0.8:
+                matches.append(((-dice, start - end, name), set(range(start, end))))
+    return [
+        (rank[0], rank[2])
+        for rank, places in matches
+        if not any(other < rank and 2 * len(places & covered) > len(places) for other, covered in matches)
+    ]
 
 
 def scan_every_template(text, templates):
     passages = {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n"), *re.split(r"\n|[.!?] ", text)}
     closest = [
-        min((-2 * len(found & wanted) / (len(found) + len(wanted)), name) for name, wanted in templates)
+        min((-2 * len(found & wanted) / (len(found) + len(wanted)), name) for name, wanted, _ in templates)
         for found in map(bigrams, passages)
     ]
-    matches = sorted(match for match in closest if match[0] <= -0.8)
+    matches = sorted(match for match in closest + scan_every_window(text, templates) if match[0] <= -0.8)
     return (matches[0][1], -matches[0][0], sorted({name for _, name in matches})) if matches else (None, None, [])
 
 
@@ -37,11 +56,35 @@ def test_pruning_loses_no_match(spark, monkeypatch, screen_probes):
         gap = rng.choice(["\n", "\n\n", ". "])
         texts += [f"{prose(rng, 20)}{gap}{variant}{gap}{prose(rng, 5)}" for variant in variants] + [template]
     rows = with_odd_rows([*texts, prose(rng, 50_000) + "\nAll rights reserved."])
-    templates = [(name, bigrams(text)) for name, text in STANDARD_TEMPLATES]
+    templates = [(name, bigrams(text), len(words_of(text))) for name, text in STANDARD_TEMPLATES]
     expected = [(doc_id, *scan_every_template(text, templates)) for doc_id, text in by_id(rows).items()]
     assert_rows(scan_licenses(documents(spark, rows)), expected)
 
 
+def test_licences_are_found_across_paragraphs_and_inside_sentences(spark, is_large):
+    rng, full_texts = random.Random(5), dict(STANDARD_TEMPLATES)
+    two, three = (re.sub(r" (?=\d\. |THIS SOFTWARE IS)", "\n\n", full_texts[f"BSD-{n}-Clause"]) for n in (2, 3))
+    # The notices and their owner are made up for the test.
+    stated = [
+        (two, ["BSD-2-Clause"]),
+        (three, ["BSD-3-Clause"]),
+        (f"{two}\n\n{three}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        ("Copyright 2024 Acme, all rights reserved.", ["Proprietary"]),
+        ("as this work is licensed under the GNU General Public License, version 3, and", ["GPL-3.0"]),
+    ]
+    cases = [
+        (f"{prose(rng, before)} {text} {prose(rng, after)}", (names[0], 1.0, names))
+        for text, names in stated
+        for before, after in ((300, 300), (0, 300), (300, 0))
+    ]
+    interrupted = three.replace("\n\n", " All rights reserved.\n\n", 1)
+    cases.append((f"{prose(rng, 300)} {interrupted}", ("Proprietary", 1.0, ["BSD-3-Clause", "Proprietary"])))
+    assert_rows(
+        scan_licenses(documents(spark, enumerate(text for text, _ in cases))),
+        [(doc_id, *found) for doc_id, (_, found) in enumerate(cases)],
+    )
+
+
 def test_notices_are_told_apart_without_python(spark):
     texts = ["Licenced under CC BY-NC 4.0.", "(c) Me. ALL RIGHTS RESERVED!\nReleased under the MIT License", "MIT"]
     scanned = scan_licenses(documents(spark, enumerate(texts)))
