@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import accumulate, batched, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -30,7 +31,6 @@ _FORMATTED = (
     "role: string, start: bigint, end: bigint, text_start: bigint, text_end: bigint, in_loss: boolean>>"
 )
 _ORDER = ("is_unnumbered", "turn", "role", "text")
-_CONTEXT_TURNS = 2
 _PARTS_PER_BATCH = 256
 
 # Stands in for a text to show where the template puts it. These code points are reserved for internal use.
@@ -41,10 +41,14 @@ class ChatTemplate(NamedTuple):
     """A function from (role, text) messages to one string, and the strings that it uses to mark them.
 
     Control strings hold no backslash and begin with neither a digit nor a semicolon, so no escape can form one.
+
+    Giving ``context_turns`` declares that the template keeps history, and that what it adds for a turn depends on no
+    more than so many turns before it. One that numbers its turns has no such bound; one with a heading needs 1.
     """
 
     render: Render
     control_strings: tuple[str, ...] = ()
+    context_turns: int | None = None
 
     def escape(self, text: str) -> str:
         """Write each backslash and each control string as a backslash, its number and a semicolon."""
@@ -61,7 +65,7 @@ def _render_tagged(messages: Sequence[Message]) -> str:
     return "".join(f"<turn>{role}<text>{text}</turn>\n" for role, text in messages)
 
 
-TAGGED = ChatTemplate(_render_tagged, ("<turn>", "<text>", "</turn>"))
+TAGGED = ChatTemplate(_render_tagged, ("<turn>", "<text>", "</turn>"), context_turns=0)
 
 
 def read_tagged(formatted: str) -> list[Message]:
@@ -110,18 +114,33 @@ def locate_turns(render: Render, messages: Sequence[Message]) -> tuple[str, list
     return output, spans, rewrites_history
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """(conv_id, part, parts, messages). A later part begins with the turns just before it, marked as not its own."""
+def _divide(spans: Sequence[Span], turns_per_part: int) -> list[int]:
+    """The turns that begin a part. None begins where a template has moved a turn across the cut."""
+    reached = list(accumulate(map(max, spans), max))
+    to_come = list(accumulate(map(min, reversed(spans)), min))[::-1]
+    later = range(turns_per_part, len(spans), turns_per_part)
+    return [0, *(turn for turn in later if reached[turn - 1] <= spans[turn].start <= to_come[turn])]
+
+
+def _parts(turns: DataFrame, turns_per_part: int, context_turns: int | None) -> DataFrame:
+    """(conv_id, part, parts, messages). A later part begins with the turns just before it, marked as not its own.
+
+    Without ``context_turns`` every conversation stays whole.
+    """
+    messages = F.sort_array(F.collect_list(F.struct("is_own", *_ORDER))).alias("messages")
+    undivided = {"part": F.lit(0), "is_own": F.lit(True)}
+    if context_turns is None:
+        return turns.withColumns(undivided).groupBy("conv_id", "part", F.lit(1).alias("parts")).agg(messages)
+
     long_ones = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
     marked = look_up(turns, materialize(long_ones), ["conv_id"], ["turn", "text"], "left")
-    whole = marked.where(F.col("count").isNull()).withColumns({"part": F.lit(0), "is_own": F.lit(True)})
+    whole = marked.where(F.col("count").isNull()).withColumns(undivided)
 
     numbered = running_totals(marked.where(F.col("count").isNotNull()), ["conv_id"], _ORDER, {"place": F.lit(1)})
-    own, served = (F.floor((F.col("place") - 1 + ahead) / turns_per_part) for ahead in (0, _CONTEXT_TURNS))
+    own, served = (F.floor((F.col("place") - 1 + ahead) / turns_per_part) for ahead in (0, context_turns))
     served = F.least(served, F.floor((F.col("count") - 1) / turns_per_part))
     split = numbered.withColumn("part", F.explode(F.sequence(own, served))).withColumn("is_own", F.col("part") == own)
 
-    messages = F.sort_array(F.collect_list(F.struct("is_own", *_ORDER))).alias("messages")
     parts = F.coalesce(F.ceil(F.col("count") / turns_per_part), F.lit(1)).alias("parts")
     return whole.unionByName(split.drop("place")).groupBy("conv_id", "part", parts).agg(messages)
 
@@ -135,28 +154,39 @@ def format_conversations(
     """Escape and render rows (conv_id, turn, role, text) as (conv_id, part, parts, text, rewrites_history, turns).
 
     ``turns`` holds each turn's role, its ``Span`` in the part's text, and whether its text is ``in_loss``. A long
-    conversation comes in parts of ``turns_per_part`` turns, so that none needs a task of its own size. A later part is
-    rendered after the two turns before it, which are cut off again. The parts in order are thus the whole rendering,
-    for any template that keeps history and looks no further back.
+    conversation comes in parts of ``turns_per_part`` turns, which in order are its whole rendering.
+
+    If the template declares ``context_turns``, each part is rendered by itself after so many earlier turns, and no
+    conversation needs a task of its own size; a part that then shows rewritten history fails the job. Any other
+    template is run on the true prefixes of the conversation, in one task and in time quadratic in its turns. Its
+    output is divided afterwards, and parts between which it moved a turn stay joined.
 
     Turns are ordered by number, null last, then by role and text; repeated rows are all kept. A null role or text is
     empty, rows without a conv_id are left out, other columns are ignored, and an empty table gives no rows.
     """
+    if (template.context_turns or 0) < 0:
+        raise ValueError("context_turns must not be negative")
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
-    def format_part(conv_id: int, part: int, parts: int, messages: list[dict]) -> dict:
+    def format_part(conv_id: int, part: int, parts: int, messages: list[dict]) -> Iterator[dict]:
         escaped = [(template.escape(message["role"]), template.escape(message["text"])) for message in messages]
         text, spans, rewrites_history = locate_turns(template.render, escaped)
+        if rewrites_history and parts > 1:
+            raise ValueError(f"The template declares context_turns but rewrites history in conversation {conv_id}")
         own = [(message["role"], span) for message, span in zip(messages, spans) if message["is_own"]]
-        cut = own[0][1].start
-        turns = [(role, *(place - cut for place in span), role in loss_roles) for role, span in own]
-        return dict(zip(schema.names, (conv_id, part, parts, text[cut:], rewrites_history, turns)))
+        firsts = _divide(spans, turns_per_part) if len(own) > turns_per_part else [0]
+        parts = max(parts, len(firsts))
+        for number, (first, following) in enumerate(pairwise([*firsts, None]), part):
+            cut, end = own[first][1].start, following and own[following][1].start
+            turns = [(role, *(at - cut for at in span), role in loss_roles) for role, span in own[first:following]]
+            yield dict(zip(schema.names, (conv_id, number, parts, text[cut:end], rewrites_history, turns)))
 
     def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _PARTS_PER_BATCH):
                 rows = batch.slice(start, _PARTS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([format_part(**row) for row in rows], schema)
+                for parts in batched((part for row in rows for part in format_part(**row)), _PARTS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(parts), schema)
 
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
@@ -164,4 +194,4 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")),
     )
-    return _parts(turns, turns_per_part).mapInArrow(format_parts, _FORMATTED)
+    return _parts(turns, turns_per_part, template.context_turns).mapInArrow(format_parts, _FORMATTED)

@@ -2,8 +2,10 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from cartorio.llm.chat import TAGGED, ChatTemplate, format_conversations, locate_turns, read_tagged
 from cartorio.llm.queries import transcript_digests
@@ -28,6 +30,14 @@ def forgetting_earlier_thoughts(messages):
     return trimming([*((role, text.rpartition(")")[2]) for role, text in messages[:-1]), messages[-1]])
 
 
+def numbering(messages):
+    return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(messages))
+
+
+def newest_first(messages):
+    return trimming(messages[::-1])
+
+
 def digests(conv_id, messages):
     loss = "".join(text for role, text in messages if role == "assistant")
     turns = "".join(f"{role}\n{text}\n" for role, text in messages)
@@ -68,6 +78,34 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_rendering(spark, nothing
     assert located == messages
 
 
+@pytest.mark.parametrize(
+    ("template", "count"),
+    [
+        (ChatTemplate(forgetting_earlier_thoughts), 3),
+        (ChatTemplate(numbering), 3),
+        (ChatTemplate(newest_first), 1),
+        (ChatTemplate(trimming, context_turns=1), 3),
+    ],
+    ids=["forgetting", "numbering", "reordering", "declared"],
+)
+def test_parts_keep_the_text_and_spans_of_the_whole_rendering(spark, nothing_is_small, template, count):
+    messages = TALK * 35
+    rows = conversations(spark, [(1, turn, *message) for turn, message in enumerate(messages)])
+    parts = format_conversations(rows, template).orderBy("part").collect()
+    text, spans = "", []
+    for part in parts:
+        spans += [tuple(len(text) + place for place in turn[1:5]) for turn in part.turns]
+        text += part.text
+    assert (text, spans, *{part.rewrites_history for part in parts}) == locate_turns(template.render, messages)
+    assert [(part.part, part.parts) for part in parts] == [(number, count) for number in range(count)]
+
+
+def test_a_declared_context_is_refused_when_parts_show_rewritten_history(spark):
+    rows = conversations(spark, [(1, turn, *message) for turn, message in enumerate(TALK * 35)])
+    with pytest.raises(PythonException, match="rewrites history"):
+        format_conversations(rows, ChatTemplate(forgetting_earlier_thoughts, context_turns=2)).collect()
+
+
 def test_digests_are_read_back_from_odd_conversations(spark):
     long_talk = [(("user", "assistant")[turn % 2], f"</turn> \\ 😀 {turn}") for turn in range(300)]
     odd = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "assistant", "b"), *[(1, 1, "assistant", "a")] * 2]
