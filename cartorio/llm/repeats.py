@@ -10,8 +10,10 @@ twice, and the rest are anchored again by longer substrings, in the end by whole
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from cartorio.llm.anchors import SETTLED, Runs, anchor_runs, fold_equal_runs
 from cartorio.llm.arrays import bytes_of, portions, run_offsets, text_portions
 from cartorio.llm.burrows_wheeler import repeated_windows
 from cartorio.llm.corpus import document_texts
+from cartorio.llm.words import VISIBLE
 from cartorio.operators.joins import broadcast_if_small, look_up, union_all
 from cartorio.storage import Save, materialize, saved_steps
 
@@ -31,6 +34,7 @@ _PLACE = ("doc_id", "start")
 _WINDOWS_PER_SLICE = 1 << 16
 _PORTION_BYTES = 1 << 16
 _RUNS_AT_ONCE = 1 << 16
+_PASSAGES_AT_ONCE = 1 << 13
 
 # About this many neighbouring anchors travel together.
 _ANCHORS_PER_GROUP = 24
@@ -164,6 +168,48 @@ def repeated_spans(
         return materialize(_merge(union_all(spans)))
 
 
+def _word_windows(data: np.ndarray, words: int, length: int) -> Iterator[tuple[int, int]]:
+    """The (start, end) of each run of ``words`` words in a text that takes fewer than ``length`` bytes."""
+    edges = np.flatnonzero(np.diff(VISIBLE[data], prepend=False, append=False))
+    ends = edges[2 * words - 1 :: 2]
+    starts = edges[: 2 * len(ends) : 2]
+    is_short = ends - starts < length
+    return zip(starts[is_short].tolist(), ends[is_short].tolist())
+
+
+def _short_passages(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """(doc_id, start, end, digest) of the ``_word_windows`` of all texts."""
+
+    def passages(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
+        data, offsets = bytes_of(batch["text"])
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), np.split(data, offsets[1:-1])):
+            for start, end in _word_windows(text, words, length):
+                yield doc_id, start, end, hashlib.blake2b(text[start:end], digest_size=16).digest()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batched(passages(batch), _PASSAGES_AT_ONCE):
+                yield pa.record_batch([pa.array(column) for column in zip(*rows)], [*_PLACE, "end", "digest"])
+
+    return texts.mapInArrow(digest, f"{_SPAN}, digest binary")
+
+
+def repeated_passages(docs: DataFrame, min_length: int, min_words: int) -> DataFrame:
+    """``repeated_spans``, together with every run of ``min_words`` words that occurs twice, however few its bytes.
+
+    Words are whole runs of visible characters, and two runs are equal if their bytes are. Only the runs that are too
+    short for ``repeated_spans`` are compared here, by a 128-bit digest.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    long_ones = repeated_spans(docs, min_length).select("doc_id", F.inline("spans"))
+    with saved_steps(docs.sparkSession) as save:
+        passages = save(_short_passages(document_texts(docs), min_words, min_length))
+        shared = save(passages.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+        short_ones = look_up(passages, shared, ["digest"], _PLACE).select(*_PLACE, "end")
+        return materialize(_merge(union_all([long_ones, short_ones])))
+
+
 def _between_spans(text: Column, spans: Column, join: Callable[[list[bytes]], bytes]) -> Column:
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         kept = []

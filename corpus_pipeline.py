@@ -14,14 +14,15 @@ from cartorio.llm.corpus import DOCUMENT_COLUMNS, one_row_per, read_corpus_table
 from cartorio.llm.decontamination import find_contamination
 from cartorio.llm.jaccard import jaccard_join
 from cartorio.llm.queries import TOXIC_FROM, checksummed_pieces, training_labels
-from cartorio.llm.repeats import kept_text, repeated_spans
+from cartorio.llm.repeats import kept_text, repeated_passages
 from cartorio.llm.toxicity import train_toxicity
 from cartorio.operators.joins import broadcast_if_small
 from cartorio.storage import materialize, saved_steps
 from cartorio.tuning import filter_in_place
 
-# Fifty short words and their spaces.
+# A repeated passage is cut if it reaches either length.
 MIN_REPEAT_BYTES = 250
+MIN_REPEAT_WORDS = 51
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a passage that repeats. A document of which that leaves only white space goes."""
-    marked = _documents(docs).join(broadcast_if_small(repeated_spans(docs, MIN_REPEAT_BYTES)), "doc_id", "left")
+    repeats = repeated_passages(docs, MIN_REPEAT_BYTES, MIN_REPEAT_WORDS)
+    marked = _documents(docs).join(broadcast_if_small(repeats), "doc_id", "left")
     is_cut = F.col("spans").isNotNull()
     return (
         marked.withColumn("text", kept_text(F.col("text"), F.col("spans")))

@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -37,6 +38,18 @@ def test_only_clean_text_reaches_the_sequences(spark, corpus_dir):
     assert sorted(texts) == sorted([*CLEAN, FIRST, SECOND, "", " ?! ", "twice", "bbb"])
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_short_the_words(spark, corpus_dir, is_large):
+    letters = " ".join(string.ascii_letters[:51])
+    accented, fifty, chain = ([f"{mark}{n}" for n in range(size)] for mark, size in (("é", 51), ("f", 50), ("c", 60)))
+    accented, fifty, head, tail, chain = map(" ".join, (accented, fifty, chain[:45], chain[15:], chain))
+    cut = {f"één {letters} two": "één  two", f"three\n{letters}": "three\n", f"{accented} or {accented}": " or "}
+    # Each word of the chain lies in a repeat, but in none of over fifty words.
+    kept = [f"one {fifty} two", f"three {fifty} four", chain, head, tail]
+    rows = documents(spark, enumerate([letters, *cut, *kept]))
+    left = corpus_pipeline.cut_repeated_passages(spark, rows, corpus_dir).collect()
+    assert {row.doc_id: row.text for row in left} == dict(enumerate([*cut.values(), *kept], 1))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     rows = with_odd_rows([CLEAN[-1]])
