@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,10 +23,11 @@ from cartorio.sinks.lake import Lake
 from cartorio.sources import landing
 from cartorio.sources.outputs import list_lake_files
 from cartorio.sources.tables import available_code_tables, literal_table, read_table, read_table_if_present
-from cartorio.storage import materialize, saved_steps
+from cartorio.storage import Save, materialize, saved_steps
 
 MIN_OUTPUT_BYTES = 1024
 ARCHIVES_PER_CORE = 8
+WAVE_GROWTH = 4
 
 # What the names of the panel's extracted files and archives contain, one marker per entity.
 EXTRACTED_NAME_MARKERS = ("ESTABELE", "SIMPLES", "EMPRESAS")
@@ -111,6 +113,28 @@ class _FailureMonitor:
         self.stop = None if events.isEmpty() else first_stops(events).dropna(subset="reason").first()
 
 
+def _waves(archives: DataFrame, pending: DataFrame, archives_per_wave: int | None, save: Save) -> Iterator[DataFrame]:
+    """The pending archives with their bytes, wave by wave in the order they landed.
+
+    A wave costs dozens of Spark jobs and a new manifest however little it holds. So unless their size is given, waves
+    grow by ``WAVE_GROWTH``, as far as their bytes fit into one task per archive of the first wave. Only waves of small
+    archives grow, which keeps the work that a stop or a crash can waste bounded.
+    """
+    least = archives_per_wave or ARCHIVES_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism
+    amounts = {"place": F.lit(1), "packed": F.coalesce("size", F.lit(0))}
+    queue = save(running_totals(pending, ["folder"], ["mtime", "file_id"], amounts))
+    place, mtime, time = F.col("place"), F.col("mtime"), F.unix_micros("mtime")
+    total, start, packed, most = queue.count(), 0, 0, least
+    while start < total:
+        fits = (place <= start + least) | (F.col("packed") <= packed + least * landing.PACKED_BYTES_PER_TASK)
+        wave = queue.where(place.between(start + 1, start + most) & fits)
+        start, packed, *times = wave.agg(F.max(place), F.max("packed"), F.min(time), F.max(time)).first()
+        # The range lets the scan skip the bytes of other waves.
+        in_range = mtime.between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in times))
+        yield landing.fetch(archives.where(in_range | mtime.isNull()), wave)
+        most = archives_per_wave or min(most * WAVE_GROWTH, total)
+
+
 def load_with_failure_stop(
     spark: SparkSession,
     data_dir: str,
@@ -122,22 +146,19 @@ def load_with_failure_stop(
 ) -> DataFrame:
     """Load a month, by default the newest, in the order its archives landed, until failures trip a stop rule.
 
-    Archives are opened in waves, by default of eight per core, and no wave begins after the stop. Faulty archives and
-    failed writes both count. What landed before the stop is committed, the rest is ``deferred``, and ``stop_reason``
-    names the rule. Run again with the same ``output``, the job goes on from there. The month is ``published`` once
-    all its archives are loaded and every entity has readable rows.
+    Archives are opened in waves, which by default start at eight per core and grow, and no wave begins after the stop.
+    Faulty archives and failed writes both count. What landed before the stop is committed, the rest is ``deferred``,
+    and ``stop_reason`` names the rule. Run again with the same ``output``, the job goes on from there. The month is
+    ``published`` once all its archives are loaded and every entity has readable rows.
     """
     deliveries, tables = landing.read_deliveries(spark, data_dir, area), ArchiveTables(spark, output)
     month = month or max(landing.month_folders(deliveries), default=None)
     archives = landing.dump_archives(deliveries.where(F.col("folder") == F.lit(month)))
     plan = materialize(with_pending_reason(landing.current_listing(archives), tables.manifest.read(), tables.outputs()))
     pending, monitor = plan.dropna(subset="reason"), _FailureMonitor(plan.where(F.col("reason") == "retry"))
-    wave = archives_per_wave or ARCHIVES_PER_CORE * spark.sparkContext.defaultParallelism
     waves = [literal_table(spark, [], "file_id bigint, status string, records bigint")]
     with saved_steps(spark) as save:
-        queue = save(running_totals(pending, ["folder"], ["mtime", "file_id"], {"place": F.lit(1)}))
-        for start in range(0, queue.count(), wave):
-            due = landing.fetch(archives, queue.where(F.col("place").between(start + 1, start + wave)))
+        for due in _waves(archives, pending, archives_per_wave, save):
             waves.append(tables.load(due, monitor.admit, survive_write_errors=True))
             monitor.note(waves[-1])
             if monitor.stop:

@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark import SparkContext
 
 from cartorio.layouts import ENTITIES
 from cartorio.plans import recovery, recovery_sql
 from cartorio.sinks import archive_tables
 from cartorio.sinks.archive_tables import ArchiveTables
 from cartorio.sinks.incremental import VersionedTable
+from cartorio.sources import landing
 from tests.support.compare import assert_rows, run_sql
 from tests.support.plain_files import monthly_archives, newest_month
 from tests.support.tables import add_rows, archive, delivery
@@ -138,3 +140,31 @@ def test_a_write_error_stops_the_load_and_a_clean_restart_publishes(spark, data_
         assert run() == ("failed", "threshold", False)
     assert run() == ("loaded", None, True)
     assert [spark.table(f"monitored.{entity}").count() for entity in ENTITIES] == [1, 2, 1, 1]
+
+
+@pytest.fixture
+def one_core(monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+
+
+def _wave_sizes(spark, output):
+    waves = spark.read.parquet(f"{output}/outcomes").groupBy("load").count()
+    return [count for _, count in sorted(waves.collect())]
+
+
+def test_waves_of_small_archives_grow_and_the_stop_stays_exact(spark, data_dir, output, one_core):
+    files = [(_corrupt if 30 <= number < 35 else _good)(number, number // 3) for number in range(60)]
+    add_rows(data_dir, "landing_files", files)
+    actions = recovery.load_with_failure_stop(spark, data_dir, output)
+    assert_rows(actions.select("file_id", "action"), enumerate(["loaded"] * 30 + ["failed"] * 5 + ["deferred"] * 25))
+    assert_rows(ArchiveTables(spark, output).read("empresa").select("file_id"), [(number,) for number in range(30)])
+    assert _wave_sizes(spark, output) == [8, 32]
+
+
+def test_waves_grow_no_further_than_their_bytes_allow(spark, data_dir, output, one_core, monkeypatch):
+    sizes = [8000] * 8 + [2000] * 14
+    add_rows(data_dir, "landing_files", [_good(number, number) | {"size": size} for number, size in enumerate(sizes)])
+    monkeypatch.setattr(landing, "PACKED_BYTES_PER_TASK", 3000)
+    actions = recovery.load_with_failure_stop(spark, data_dir, output)
+    assert_rows(actions.select("file_id", "action"), enumerate(["loaded"] * 22))
+    assert _wave_sizes(spark, output) == [8, 12, 2]
