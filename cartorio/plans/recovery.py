@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartorio.functions.failures import CASCADE_PERIOD, THRESHOLD_PERIOD
 from cartorio.functions.labels import all_of, flag, label
 from cartorio.layouts import ENTITIES, PANEL_ENTITIES
 from cartorio.operators.failures import first_stops
@@ -78,16 +79,19 @@ class _FailureMonitor:
 
     An archive that was found faulty in an earlier run is retried but does not count again, so every restart gets
     further. A failure happens at the time its archive landed, so a rerun comes to the same decision.
+
+    Waves come in the order of that time, so only the failures that a rule can still look back on are remembered.
     """
 
-    def __init__(self, retried: DataFrame) -> None:
+    def __init__(self, retried: DataFrame, save: Save) -> None:
         self.retried = retried.select("file_id", F.lit(True).alias("is_retried"))
-        self.earlier: list[DataFrame] = []
+        self.save = save
+        self.recent: list[DataFrame] = []
         self.stop: Row | None = None
 
     def admit(self, outcomes: DataFrame) -> DataFrame:
         """The archives of a wave up to and including the one whose failure stops the load."""
-        self._judge([*self.earlier, outcomes.withColumn("write_error", F.lit(None).cast("string"))])
+        self._judge(self._events(outcomes.withColumn("write_error", F.lit(None).cast("string"))))
         if self.stop is None:
             return outcomes
         place = F.struct("mtime", "file_id")
@@ -95,14 +99,24 @@ class _FailureMonitor:
 
     def note(self, outcomes: DataFrame) -> None:
         """Take in how a wave ended; by then, writing may have failed too."""
-        self.earlier.append(outcomes.where(F.col("status") == ERROR))
+        events = self._events(outcomes.where(F.col("status") == ERROR))
+        if events.isEmpty():
+            return
         if not outcomes.dropna(subset="write_error").isEmpty():
-            self._judge(self.earlier)
+            self._judge(events)
+        if self.stop is None:
+            known, reach = union_all([*self.recent, events]), F.lit(max(THRESHOLD_PERIOD, CASCADE_PERIOD))
+            self.recent = [self.save(known.where(F.col("ts") >= known.agg(F.max("ts")).scalar() - reach))]
+
+    def _judge(self, events: DataFrame) -> None:
+        """Earlier failures tripped no rule, so only a new one can."""
+        if not events.isEmpty():
+            self.stop = first_stops(union_all([*self.recent, events])).dropna(subset="reason").first()
 
-    def _judge(self, waves: list[DataFrame]) -> None:
-        failure, outcomes = F.col("failure"), union_all(waves).join(self.retried, "file_id", "left")
+    def _events(self, outcomes: DataFrame) -> DataFrame:
+        failure, outcomes = F.col("failure"), outcomes.join(self.retried, "file_id", "left")
         fault = F.when(failure == NO_RECORDS, "processing_failure").when(failure.isNotNull(), "data_corruption")
-        events = outcomes.select(
+        return outcomes.select(
             F.col("file_id").alias("event_id"),
             F.lit(0).alias("run_id"),
             F.col("mtime").alias("ts"),
@@ -110,7 +124,6 @@ class _FailureMonitor:
             F.lit("moderate").alias("criticality"),
             F.col("entity").alias("component"),
         ).dropna(subset="failure_type")
-        self.stop = None if events.isEmpty() else first_stops(events).dropna(subset="reason").first()
 
 
 def _waves(archives: DataFrame, pending: DataFrame, archives_per_wave: int | None, save: Save) -> Iterator[DataFrame]:
@@ -155,10 +168,10 @@ def load_with_failure_stop(
     month = month or max(landing.month_folders(deliveries), default=None)
     archives = landing.dump_archives(deliveries.where(F.col("folder") == F.lit(month)))
     plan = materialize(with_pending_reason(landing.current_listing(archives), tables.manifest.read(), tables.outputs()))
-    pending, monitor = plan.dropna(subset="reason"), _FailureMonitor(plan.where(F.col("reason") == "retry"))
     waves = [literal_table(spark, [], "file_id bigint, status string, records bigint")]
     with saved_steps(spark) as save:
-        for due in _waves(archives, pending, archives_per_wave, save):
+        monitor = _FailureMonitor(plan.where(F.col("reason") == "retry"), save)
+        for due in _waves(archives, plan.dropna(subset="reason"), archives_per_wave, save):
             waves.append(tables.load(due, monitor.admit, survive_write_errors=True))
             monitor.note(waves[-1])
             if monitor.stop:

@@ -168,3 +168,24 @@ def test_waves_grow_no_further_than_their_bytes_allow(spark, data_dir, output, o
     actions = recovery.load_with_failure_stop(spark, data_dir, output)
     assert_rows(actions.select("file_id", "action"), enumerate(["loaded"] * 22))
     assert _wave_sizes(spark, output) == [8, 12, 2]
+
+
+def test_only_new_failures_are_judged_and_with_those_that_still_count(spark, data_dir, monkeypatch):
+    waves = [
+        [_corrupt(1, 0), _corrupt(2, 20), _corrupt(3, 30)],
+        [_good(4, 30), _good(5, 30), _good(6, 30)],
+        [_corrupt(7, 30), _corrupt(8, 30), _corrupt(9, 30)],
+        [_good(10, 31)],
+    ]
+    add_rows(data_dir, "mirror_files", [file for wave in waves for file in wave])
+    judged, first_stops = [], recovery.first_stops
+
+    def note_and_judge(events):
+        judged.append(sorted(row.event_id for row in events.collect()))
+        return first_stops(events)
+
+    monkeypatch.setattr(recovery, "first_stops", note_and_judge)
+    rows = recovery.load_mirror_with_failure_stop(spark, data_dir, archives_per_wave=3).collect()
+    assert Counter(row.action for row in rows) == {"loaded": 3, "failed": 6, "deferred": 1}
+    assert {row.stop_reason for row in rows} == {"threshold"}
+    assert judged == [[1, 2, 3], [2, 3, 7, 8, 9]]
